@@ -1,0 +1,13 @@
+"""Small nested constants, such as model parameters, as one expression."""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def nested_literal(value: list | dict, data_type: str) -> Column:
+    """A list or dict as a single constant, instead of an expression tree with a node per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

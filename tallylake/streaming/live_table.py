@@ -1,0 +1,138 @@
+"""A Parquet table that a stream keeps up to date, one micro-batch at a time.
+
+Plain Parquet has no atomic update, so a batch never changes files. It adds a folder, which counts
+once it is marked as complete; a replayed batch simply supersedes its earlier attempt. While the
+table is small, that folder is a *snapshot* of all rows. Once rewriting it for every batch would
+be wasteful, batches add only their *changes*, which are folded into a new snapshot from time to time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+from tallylake.operators.conform import union_by_name
+from tallylake.operators.joins import attach
+from tallylake.sources.storage import Folder, OwnFolder
+
+REMOVED = "removed"
+REWRITE_BELOW_BYTES = 256 * 1024 * 1024
+MAX_PENDING_CHANGES = 32
+
+_COMPLETE = "_COMPLETE"
+
+
+class _Part(NamedTuple):
+    number: int
+    batch_id: int
+    is_snapshot: bool
+    folder: Folder
+
+
+class LiveTable:
+    """The table at ``path``. A change replaces or removes all rows that have its ``keys``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        rewrite_below_bytes: int = REWRITE_BELOW_BYTES,
+    ) -> None:
+        self.spark = spark
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.keys = list(keys)
+        self._root = Folder(spark, path)
+        self._rewrite_below_bytes = rewrite_below_bytes
+        self._written: list[_Part] = []
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those just before a batch, which is what makes a replay repeatable.
+
+        ``matching`` has some of the key columns and limits the result to the rows that agree with it.
+        """
+        parts = self._live_parts(before)
+        if not parts:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
+
+        def rows_of(some: list[_Part]) -> DataFrame:
+            rows = union_by_name(self._load(part).withColumn("_part", F.lit(part.number)) for part in some)
+            return rows if matching is None else attach(rows, matching, matching.columns, "semi")
+
+        rows = rows_of(parts[:1])
+        if parts[1:]:
+            changes = rows_of(parts[1:])
+            newest = changes.groupBy(*self.keys).agg(F.max("_part").alias("_part"))
+            changed = attach(changes, newest, newest.columns, "semi").where(~F.col(REMOVED))
+            rows = attach(rows, newest.drop("_part"), self.keys, "anti").unionByName(changed)
+        return rows.select(*self.schema.names)
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Make the rows the whole table as of that batch."""
+        self._begin(batch_id)
+        self._add(rows, batch_id, is_snapshot=True)
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Apply a batch's rows; those with a true column ``REMOVED`` only remove their key.
+
+        ``changes`` is computed once. Returns the stored changes, for updating other tables from them.
+        """
+        earlier = self._begin(batch_id)
+        if REMOVED not in changes.columns:
+            changes = changes.withColumn(REMOVED, F.lit(False))
+        if not earlier:
+            return self._load(self._add(changes.where(~F.col(REMOVED)), batch_id, is_snapshot=True))
+
+        snapshot, *pending = *earlier, self._add(changes, batch_id, is_snapshot=False)
+        affordable = max(self._rewrite_below_bytes, sum(part.folder.size() for part in pending))
+        if snapshot.folder.size() <= affordable or len(pending) >= MAX_PENDING_CHANGES:
+            self._add(self.read().hint("rebalance"), batch_id, is_snapshot=True)
+        return self._load(pending[-1])
+
+    def _parts(self) -> list[_Part]:
+        """All complete folders, oldest first."""
+        parts = []
+        for name in self._root.names():
+            number, _, batch_id, kind, _ = name.split("-")
+            if self._root.is_marked(f"{name}/{_COMPLETE}"):
+                parts.append(_Part(int(number), int(batch_id), kind == "snapshot", self._root / name))
+        return parts
+
+    def _live_parts(self, before: int | None) -> list[_Part]:
+        """The latest snapshot and the changes after it."""
+        live: list[_Part] = []
+        for part in self._parts():
+            if before is None or part.batch_id < before:
+                live = [part] if part.is_snapshot else [*live, part]
+        return live
+
+    def _begin(self, batch_id: int) -> list[_Part]:
+        """Return the parts that the batch builds on, and drop this run's folders that nothing needs any more.
+
+        The generation before the live one stays, for readers that are still at work on it.
+        """
+        parts = self._parts()
+        if parts and parts[-1].batch_id > batch_id:
+            raise ValueError(f"{self._root.path} is ahead of the stream; a table belongs to one checkpoint folder")
+        snapshots = [part.number for part in parts if part.is_snapshot and part.batch_id < batch_id]
+        while len(snapshots) > 1 and self._written and self._written[0].number < snapshots[-2]:
+            self._written.pop(0).folder.remove()
+        return self._live_parts(batch_id)
+
+    def _add(self, rows: DataFrame, batch_id: int, is_snapshot: bool) -> _Part:
+        number = max((part.number for part in self._parts()), default=0) + 1
+        folder = OwnFolder(self._root, f"{number:010d}-batch-{batch_id}-{'snapshot' if is_snapshot else 'changes'}")
+        removed = F.lit(False).alias(REMOVED) if is_snapshot else REMOVED
+        rows.select(*self.schema.names, removed).write.parquet(folder.path, mode="append")
+        folder.mark(_COMPLETE)
+        self._written.append(_Part(number, batch_id, is_snapshot, folder))
+        return self._written[-1]
+
+    def _load(self, part: _Part) -> DataFrame:
+        stored = StructType([*self.schema, StructField(REMOVED, BooleanType())])
+        return self.spark.read.schema(stored).parquet(part.folder.path)
