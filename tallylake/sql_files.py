@@ -9,14 +9,19 @@ from __future__ import annotations
 import re
 from importlib.resources import files
 
-_PACKAGES = ("plans", "jobs", "streaming")
+_FILES = {
+    source.name.removesuffix(".sql"): source
+    for package in ("plans", "jobs", "streaming")
+    for source in (files(__package__) / package / "sql").iterdir()
+}
+
+
+def has_sql(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return name in _FILES
 
 
 def load_sql(name: str) -> str:
     """Return the statement of that name as one self-contained query."""
-    for package in _PACKAGES:
-        source = files(__package__) / package / "sql" / f"{name}.sql"
-        if source.is_file():
-            text = source.read_text(encoding="utf-8")
-            return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{load_sql(match[1])})", text)
-    raise KeyError(f"no SQL statement is named {name!r}")
+    text = _FILES[name].read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{load_sql(match[1])})", text)

@@ -9,8 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from tallylake.sources.tables import SCHEMAS, table_path
+from tallylake.sources.storage import Folder
 
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
@@ -23,18 +24,18 @@ STATE_SETTINGS = {
 }
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a table of the data folder, with its declared schema, as Parquet files are added to it.
+def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Stream a Parquet table with a declared schema, as files are added to it.
 
     A backlog is worked off in batches of about one input split per core, or of ``files_per_batch``.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    # The file source insists on a folder unless it is given a pattern; this one also matches a single file.
-    return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", table_path(data_dir, name)))
+    # The file source takes a folder or a pattern, so a single file is named by a pattern.
+    return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", path) if Folder(spark, path).is_file() else path)
 
 
 def first_deliveries(feed: DataFrame, key: str) -> DataFrame:

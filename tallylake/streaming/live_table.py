@@ -8,6 +8,7 @@ be wasteful, batches add only their *changes*, which are folded into a new snaps
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -24,6 +25,7 @@ REWRITE_BELOW_BYTES = 256 * 1024 * 1024
 MAX_PENDING_CHANGES = 32
 
 _COMPLETE = "_COMPLETE"
+_PART_NAME = re.compile(r"(?P<number>\d+)-batch-(?P<batch>\d+)-(?P<kind>snapshot|changes)-\w+")
 
 
 class _Part(NamedTuple):
@@ -36,19 +38,11 @@ class _Part(NamedTuple):
 class LiveTable:
     """The table at ``path``. A change replaces or removes all rows that have its ``keys``."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        rewrite_below_bytes: int = REWRITE_BELOW_BYTES,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self._root = Folder(spark, path)
-        self._rewrite_below_bytes = rewrite_below_bytes
         self._written: list[_Part] = []
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -89,19 +83,19 @@ class LiveTable:
             return self._load(self._add(changes.where(~F.col(REMOVED)), batch_id, is_snapshot=True))
 
         snapshot, *pending = *earlier, self._add(changes, batch_id, is_snapshot=False)
-        affordable = max(self._rewrite_below_bytes, sum(part.folder.size() for part in pending))
+        affordable = max(REWRITE_BELOW_BYTES, sum(part.folder.size() for part in pending))
         if snapshot.folder.size() <= affordable or len(pending) >= MAX_PENDING_CHANGES:
             self._add(self.read().hint("rebalance"), batch_id, is_snapshot=True)
         return self._load(pending[-1])
 
     def _parts(self) -> list[_Part]:
         """All complete folders, oldest first."""
-        parts = []
-        for name in self._root.names():
-            number, _, batch_id, kind, _ = name.split("-")
-            if self._root.is_marked(f"{name}/{_COMPLETE}"):
-                parts.append(_Part(int(number), int(batch_id), kind == "snapshot", self._root / name))
-        return parts
+        named = filter(None, map(_PART_NAME.fullmatch, self._root.names()))
+        return [
+            _Part(int(name["number"]), int(name["batch"]), name["kind"] == "snapshot", self._root / name[0])
+            for name in named
+            if self._root.is_marked(f"{name[0]}/{_COMPLETE}")
+        ]
 
     def _live_parts(self, before: int | None) -> list[_Part]:
         """The latest snapshot and the changes after it."""

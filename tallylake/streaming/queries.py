@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallylake.questionnaire import EDITION
 from tallylake.sources.lake import read_gold
 from tallylake.sources.storage import scratch_folder
+from tallylake.sources.tables import SCHEMAS, table_path
 from tallylake.streaming import landing, monitors, respondents
 from tallylake.streaming.feed import read_feed
 
@@ -63,5 +64,6 @@ def _drain(
     spark: SparkSession, data_dir: str, table: str, stream: Callable[[DataFrame, str, str], StreamingQuery]
 ) -> str:
     folder = scratch_folder(spark, "stream")
-    stream(read_feed(spark, data_dir, table), f"{folder}/output", f"{folder}/checkpoint").awaitTermination()
+    feed = read_feed(spark, table_path(data_dir, table), SCHEMAS[table])
+    stream(feed, f"{folder}/output", f"{folder}/checkpoint").awaitTermination()
     return f"{folder}/output"

@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -24,6 +26,26 @@ def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run the query and return the physical plan that it ended up with."""
+    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        result.collect()
+        return result._jdf.queryExecution().executedPlan().toString()
+
+
 def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[tuple | Mapping]) -> DataFrame:
     """A DataFrame from tuples, or from dicts that leave out their null columns."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -93,3 +115,14 @@ def band(text: str | None) -> tuple[float, float] | None:
 def pay(text: str | None) -> float | None:
     ends = band(text)
     return ends and (ends[0] if math.isinf(ends[1]) else sum(ends) / 2)
+
+
+def greedy_steps(sets: Mapping[Iterable[str], int], steps: int) -> list[tuple]:
+    """Step, item, newly reached rows and cumulative percentage of the greedy cover of counted sets."""
+    base, chosen = sum(sets.values()), []
+    while sets and len(chosen) < steps:
+        gains = sum((Counter(dict.fromkeys(items, total)) for items, total in sets.items()), Counter())
+        best = min(gains, key=lambda item: (-gains[item], item))
+        sets = {items: total for items, total in sets.items() if best not in items}
+        chosen.append((len(chosen) + 1, best, gains[best], 100 * (base - sum(sets.values())) / base))
+    return chosen

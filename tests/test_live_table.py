@@ -1,0 +1,59 @@
+"""The table behind the streams, against a plain dict."""
+
+import random
+
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from tallylake.streaming import live_table
+from tallylake.streaming.live_table import LiveTable
+from tests.support import frame, rows_of
+
+CHANGES = "key int, value string, removed boolean"
+
+
+def table_at(spark, path):
+    return LiveTable(spark, str(path), "key int, value string", ["key"])
+
+
+def test_changes_and_snapshots_give_the_rows_of_a_dict(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_table, "REWRITE_BELOW_BYTES", 0)
+    monkeypatch.setattr(live_table, "MAX_PENDING_CHANGES", 3)
+    chance, table, expected = random.Random(1), table_at(spark, tmp_path), {}
+    for batch_id in range(6):
+        keys = chance.sample([None, *range(8)], 5) if batch_id else range(5_000)
+        changes = [(key, f"{batch_id} {chance.random()}", chance.random() < 0.3) for key in keys]
+        previous = dict(expected)
+        expected = {key: value for key, value in expected.items() if key not in keys}
+        expected |= {key: value for key, value, removed in changes if not removed}
+
+        table.upsert(frame(spark, CHANGES, changes), batch_id)
+        assert sorted(rows_of(table.read()), key=str) == sorted(expected.items(), key=str)
+        assert dict(rows_of(table.read(before=batch_id))) == previous
+    assert len(list(tmp_path.glob("*snapshot*"))) == 2
+
+
+def test_a_failed_write_is_invisible_and_a_replay_changes_nothing(spark, tmp_path):
+    table_at(spark, tmp_path).upsert(frame(spark, CHANGES, [(1, "a", False), (1, "b", False), (2, "c", False)]), 0)
+    second = frame(spark, CHANGES, [(1, "d", False)])
+    with pytest.raises(PySparkException):
+        table_at(spark, tmp_path).upsert(second.withColumn("value", F.raise_error("lost").cast("string")), 1)
+    assert rows_of(table_at(spark, tmp_path).read()) == [(1, "a"), (1, "b"), (2, "c")]
+    for _ in range(2):
+        table_at(spark, tmp_path).upsert(second, 1)
+        assert rows_of(table_at(spark, tmp_path).read()) == [(1, "d"), (2, "c")]
+    with pytest.raises(ValueError, match="ahead of the stream"):
+        table_at(spark, tmp_path).upsert(second, 0)
+
+
+def test_a_run_clears_away_only_its_own_old_folders(spark, tmp_path):
+    rows = frame(spark, CHANGES, [(1, "a", False)])
+    table_at(spark, tmp_path).replace(rows, 0)
+    (tmp_path / "notes.txt").write_text("kept")
+    inherited = set(tmp_path.iterdir())
+    table = table_at(spark, tmp_path)
+    for batch_id in range(1, 7):
+        table.replace(rows, batch_id)
+    assert inherited < set(tmp_path.iterdir())
+    assert len(set(tmp_path.iterdir()) - inherited) == 3
