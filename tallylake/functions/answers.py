@@ -37,17 +37,21 @@ def pay_band(band: str = "faixa_salarial") -> Column:
 
     The lowest band starts at 0 and the open top band has no ``high``.
     """
-    amounts = F.regexp_extract_all(F.replace(band, F.lit(".")), F.lit("[0-9]+"), 0).cast("array<double>")
-    first, second, found = F.get(amounts, 0), F.get(amounts, 1), F.array_size(amounts)
 
     def bounds(low: Column, high: Column) -> Column:
         return F.struct(low.alias("low"), high.cast("double").alias("high"))
 
-    return (
-        F.when((found == 2) & (first < second), bounds(first, second))
-        .when((found == 1) & F.lower(band).contains(OPEN_BAND), bounds(first, F.lit(None)))
-        .when((found == 1) & (first > 0), bounds(F.lit(0.0), first))
-    )
+    def read(amounts: Column) -> Column:
+        first, second, found = F.get(amounts, 0), F.get(amounts, 1), F.array_size(amounts)
+        return (
+            F.when((found == 2) & (first < second), bounds(first, second))
+            .when((found == 1) & F.lower(band).contains(OPEN_BAND), bounds(first, F.lit(None)))
+            .when((found == 1) & (first > 0), bounds(F.lit(0.0), first))
+        )
+
+    amounts = F.regexp_extract_all(F.replace(band, F.lit(".")), F.lit("[0-9]+"), 0).cast("array<double>")
+    # As a lambda's argument, the amounts are extracted once rather than in every branch.
+    return F.transform(F.array(amounts), read)[0]
 
 
 def band_midpoint(bounds: Column) -> Column:

@@ -11,7 +11,7 @@ from tallylake.operators.conform import require_schema
 from tallylake.operators.joins import salted_join
 from tallylake.plans.quality import repeated_ids
 from tallylake.questionnaire import EDITION, GOLD_COLUMNS, GOLD_SCHEMA, PLAUSIBLE_AGES, QUESTIONS, RESPONDENT
-from tallylake.sources.lake import read_gold
+from tallylake.sources.lake import read_gold, write_by_edition
 from tallylake.sources.storage import Folder
 
 ACCEPTED = "accepted"
@@ -44,8 +44,7 @@ def validate_gold(spark: SparkSession, gold_dir: str, output_dir: str) -> None:
 
     destination = F.when(F.col("reasons") == "", ACCEPTED).otherwise(QUARANTINE)
     routed = with_reasons(read_gold(spark, gold_dir)).withColumn("destination", destination)
-    writer = routed.write.option("partitionOverwriteMode", "static")
-    writer.parquet(output_dir, mode="overwrite", partitionBy=["destination", EDITION])
+    write_by_edition(routed, output_dir, split_by=["destination"])
     for table in (ACCEPTED, QUARANTINE):
         Folder(spark, destination_path(output_dir, table)).create()
 

@@ -5,28 +5,36 @@ After Bögeholz, Brand and Todor, "In-database connected component analysis" (IC
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.session import session_defaults
 from tallylake.sources.storage import materialize
 
+BATCH_EDGES = 200_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, batch_edges: int = BATCH_EDGES) -> DataFrame:
     """Label the nodes of the undirected edges ``a``-``b``: one row per linked ``node`` with its ``component``.
 
-    The label is one of the component's own nodes. In each pass, every node takes the name of its
-    neighbour with the smallest hash, itself included. That removes a constant share of the nodes
-    whatever the graph's shape, so even a chain needs only logarithmically many passes, and the
-    edges never grow. A hub is reduced by partial aggregation, and both sides of every join are
-    stored tables, so adaptive execution can split the hub's partition.
+    The label is one of the component's own nodes. In each pass, every node takes the name of the
+    node with the smallest hash that it reaches within any one batch of ``batch_edges`` edges. That
+    removes a constant share of the nodes whatever the graph's shape, so even a chain needs only
+    logarithmically many passes, and the edges never grow. A hub gives one row per batch, and both
+    sides of every join are stored tables, so adaptive execution can split the hub's partition.
     """
     renamings = []
     edges = materialize(_simplify(edges), "edges")
-    while not renamings or not edges.isEmpty():
-        renaming = materialize(_rename_nodes(edges, seed=len(renamings)), "renaming")
-        renamings.append(renaming)
+    while (remaining := edges.count()) or not renamings:
+        batches = edges.coalesce(remaining // batch_edges + 1)
+        with session_defaults(edges.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_edges)}):
+            renamings.append(materialize(_rename_nodes(batches, seed=len(renamings)), "renaming"))
         for end in ("a", "b"):
-            edges = edges.join(renaming.toDF(end, "renamed"), end).drop(end).withColumnRenamed("renamed", end)
+            edges = edges.join(renamings[-1].toDF(end, "renamed"), end).drop(end).withColumnRenamed("renamed", end)
         edges = materialize(_simplify(edges), "edges")
 
     labels = renamings.pop()
@@ -42,6 +50,30 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _rename_nodes(edges: DataFrame, seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in ("a", "b"))
-    offers = edges.select(F.least(*ends).alias("offer"), F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy("node").agg(F.min("offer")["name"].alias("component"))
+    hashed = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in ("a", "b")))
+    node_type = edges.schema["a"].dataType.simpleString()
+    offers = hashed.mapInArrow(_offer_names, f"node {node_type}, hash bigint, name {node_type}")
+    return offers.groupBy("node").agg(F.min(F.struct("hash", "name"))["name"].alias("component"))
+
+
+def _offer_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a batch, the node with the smallest hash that the batch connects it to."""
+    for batch in batches:
+        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+        nodes, codes = ends.dictionary, ends.indices.to_numpy()
+        hashes = np.empty(len(nodes), np.int64)
+        hashes[codes] = np.concatenate([batch["hash_a"], batch["hash_b"]])
+        by_hash = np.argsort(hashes, kind="stable")
+        a, b = np.argsort(by_hash)[codes].reshape(2, -1)
+        roots = by_hash[_least_connected(a, b, len(nodes))]
+        yield pa.record_batch({"node": nodes.take(by_hash), "hash": hashes[roots], "name": nodes.take(roots)})
+
+
+def _least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node number, the least one that the edges connect it to, by hooking and pointer jumping."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root

@@ -4,27 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.literals import nested_literal
 from tallylake.functions.stats import exact_product
 from tallylake.operators.frequencies import regroup, tally
 from tallylake.operators.joins import attach
+from tallylake.sources.storage import materialize
 
+Pair = tuple[str, str]
 
-def crosstabs(rows: DataFrame, by: str, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+
+def crosstabs(rows: DataFrame, by: str, pairs: Sequence[Pair]) -> DataFrame:
     """The non-empty cells of the table of each pair of text columns, over the rows where neither is null.
 
     Returns ``by``, the names ``column_a`` and ``column_b``, the values ``a`` and ``b``, the cell's
     ``total``, its margins ``total_a`` and ``total_b``, and the table's ``table_total``, ``levels_a``
     and ``levels_b``.
     """
-    stacked = [part for number, (a, b) in enumerate(pairs) for part in (F.lit(number), F.col(a), F.col(b))]
-    paired = rows.select(by, F.stack(F.lit(len(pairs)), *stacked).alias("pair", "a", "b"))
     table = [by, "pair"]
-    cells = tally(paired.where(F.isnotnull("a") & F.isnotnull("b")), *table, "a", "b")
-
+    cells = materialize(_count_pairs(rows, by, pairs), "crosstab-cells")
     margin_a = regroup(cells, *table, "a", name="total_a")
     margin_b = regroup(cells, *table, "b", name="total_b")
     shapes = (
@@ -61,3 +61,24 @@ def association(cells: DataFrame, by: str) -> DataFrame:
             "cramers_v": F.sqrt(F.try_divide(chi_square / F.col("table_total"), freedom)),
         }
     ).drop("from_filled", "covered")
+
+
+def _count_pairs(rows: DataFrame, by: str, pairs: Sequence[Pair]) -> DataFrame:
+    """Tally by ``by``, the number of the ``pair`` and its values ``a`` and ``b``.
+
+    The columns are dealt into three groups, and the rows are first tallied by every two of these.
+    Each pair lies within one such tally, so a row is counted three times however many pairs there are.
+    """
+    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
+    groups = [columns[start::3] for start in range(3)]
+    left_out = F.col("left_out")
+    masked = (F.when(left_out != place % 3, F.col(name)).alias(name) for place, name in enumerate(columns))
+    wide = tally(rows.withColumn("left_out", F.explode(F.lit([0, 1, 2]))), by, "left_out", *masked)
+
+    def cell(number: int, pair: Pair) -> tuple[Column, ...]:
+        unused = next(place for place, group in enumerate(groups) if set(group).isdisjoint(pair))
+        return F.when(left_out == unused, number), *map(F.col, pair)
+
+    stacked = [part for number, pair in enumerate(pairs) for part in cell(number, pair)]
+    paired = wide.select(by, "total", F.stack(F.lit(len(pairs)), *stacked).alias("pair", "a", "b"))
+    return regroup(paired.dropna(subset=["pair", "a", "b"]), by, "pair", "a", "b")

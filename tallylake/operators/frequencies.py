@@ -27,6 +27,16 @@ def regroup(counts: DataFrame, *keys: Column | str, name: str = "total") -> Data
     return counts.groupBy(*keys).agg(F.sum("total").alias(name))
 
 
+def value_counts(rows: DataFrame, by: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:
+    """Tally many columns in one scan: ``by``, the column's ``name``, its ``value`` as text, and ``total``.
+
+    Columns are counted under their number and named afterwards, which keeps the grouping keys short.
+    """
+    cells = F.array(*(F.col(column).cast("string") for column in columns))
+    counts = tally(rows.select(*by, F.posexplode(cells).alias(name, value)), *by, name, value)
+    return counts.withColumn(name, F.lit(list(columns))[F.col(name)])
+
+
 def with_parsed(counts: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly value to a tally and keep the rows where it is not null.
 

@@ -12,6 +12,7 @@ from tallylake.functions.stats import percent
 from tallylake.functions.text import fold_spelling, is_filled, list_pieces
 from tallylake.operators.frequencies import regroup, tally
 from tallylake.operators.joins import attach
+from tallylake.plans.answers import answer_counts
 from tallylake.questionnaire import EDITION, LIST_QUESTIONS, SINGLE_CHOICE_QUESTIONS
 
 MAX_TYPING_SLIPS = 2
@@ -25,7 +26,7 @@ def off_codebook_answers(gold: DataFrame, codebook: DataFrame) -> DataFrame:
     ``repaired`` is the option that differs from the answer only in case, accents or outer white space.
     """
     listed = codebook.select(*_QUESTION, F.col("option_text").alias("answer"))
-    unknown = _answer_counts(gold, SINGLE_CHOICE_QUESTIONS).join(listed, [*_QUESTION, "answer"], "anti")
+    unknown = answer_counts(gold, SINGLE_CHOICE_QUESTIONS).join(listed, [*_QUESTION, "answer"], "anti")
     repairs = (
         codebook.withColumn("folded", fold_spelling("option_text"))
         .groupBy(*_QUESTION, "folded")
@@ -66,7 +67,7 @@ def codebook_multiselect_counts(gold: DataFrame, codebook: DataFrame) -> DataFra
         list_pieces("option_text")[0].alias("piece"),
         delimited(list_pieces("option_text")).alias("needle"),
     )
-    answers = _answer_counts(gold, LIST_QUESTIONS).where(F.col("question").isin(*LIST_QUESTIONS))
+    answers = answer_counts(gold, LIST_QUESTIONS)
     pieces = answers.withColumn("haystack", delimited(list_pieces("answer"))).withColumn(
         "piece", F.explode(F.array_distinct(list_pieces("answer")))
     )
@@ -76,8 +77,3 @@ def codebook_multiselect_counts(gold: DataFrame, codebook: DataFrame) -> DataFra
     counted = attach(counted, regroup(answers, *_QUESTION, name="answered"), _QUESTION, "left")
     counted = counted.fillna(0, ["total", "answered"])
     return counted.select(*_QUESTION, "option_text", "total", "answered", percent("total", "answered").alias("pct"))
-
-
-def _answer_counts(gold: DataFrame, questions: tuple[str, ...]) -> DataFrame:
-    cells = gold.unpivot(EDITION, list(questions), "question", "answer").where(is_filled("answer"))
-    return tally(cells, *_QUESTION, "answer")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.stats import percent
 from tallylake.functions.text import is_filled, names_where
-from tallylake.operators.frequencies import tally
+from tallylake.operators.frequencies import tally, value_counts
 from tallylake.operators.joins import salted_join
 from tallylake.operators.sketches import distinct_cube, heavy_hitters
 from tallylake.questionnaire import CLOUDS, EDITION, GOLD_COLUMNS, LANGUAGES, QUESTIONS_IN_FORM_ORDER, RESPONDENT
@@ -42,8 +42,7 @@ def duplicate_respondents(gold: DataFrame) -> DataFrame:
 def gold_column_profile(gold: DataFrame) -> DataFrame:
     """Nulls, blanks, variety, greatest length and most frequent value of every column in each edition."""
     columns = [name for name in GOLD_COLUMNS if name != EDITION]
-    as_text = gold.withColumns({name: F.col(name).cast("string") for name in columns})
-    values = tally(as_text.unpivot(EDITION, columns, "column_name", "value"), EDITION, "column_name", "value")
+    values = value_counts(gold, [EDITION], columns, "column_name", "value")
     mode = F.min(F.when(F.isnotnull("value"), F.struct((-F.col("total")).alias("negated"), "value")))
     return values.groupBy(EDITION, "column_name").agg(
         F.sum("total").alias("total"),

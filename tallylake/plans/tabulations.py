@@ -13,6 +13,7 @@ from tallylake.functions.text import blank_to_null, empty_to_null, is_filled, li
 from tallylake.operators.crosstabs import association, crosstabs
 from tallylake.operators.frequencies import regroup, share_matrix, tally, top_per_group, with_parsed
 from tallylake.operators.joins import attach
+from tallylake.plans.answers import answer_counts
 from tallylake.plans.reports import MIN_RESPONDENTS
 from tallylake.questionnaire import (
     AI_USE,
@@ -34,9 +35,8 @@ def topline_frequencies(gold: DataFrame) -> DataFrame:
 
     A list answer counts once for every option it names. All questions share one scan.
     """
-    cells = gold.unpivot(EDITION, list(QUESTIONS), "question", "cell").where(is_filled("cell"))
-    given = F.when(F.col("question").isin(*LIST_QUESTIONS), list_options("cell")).otherwise(F.array("cell"))
-    parsed = with_parsed(tally(cells, EDITION, "question", "cell"), "given", empty_to_null(given))
+    given = F.when(F.col("question").isin(*LIST_QUESTIONS), list_options("answer")).otherwise(F.array("answer"))
+    parsed = with_parsed(answer_counts(gold, QUESTIONS), "given", empty_to_null(given))
     answers = regroup(parsed.withColumn("answer", F.explode("given")), EDITION, "question", "answer")
     bases = regroup(parsed, EDITION, "question", name="answered")
     return attach(answers, bases, [EDITION, "question"]).withColumn("pct", percent("total", "answered"))

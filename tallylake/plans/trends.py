@@ -14,6 +14,7 @@ from tallylake.functions.stats import percent, two_proportion_z
 from tallylake.functions.text import is_filled
 from tallylake.operators.frequencies import tally, with_rank
 from tallylake.operators.joins import attach
+from tallylake.plans.answers import answer_counts
 from tallylake.questionnaire import EDITION, EDITION_NAMES, GOLD_COLUMNS, RESPONDENT, SINGLE_CHOICE_QUESTIONS
 from tallylake.sources.storage import materialize
 
@@ -22,8 +23,7 @@ _SIDES = ("before", "after")
 
 def share_change_between_editions(gold: DataFrame, editions: Sequence[str] = EDITION_NAMES) -> DataFrame:
     """How the share and rank of each single-choice answer moved, with a z score for the move."""
-    cells = gold.unpivot(EDITION, list(SINGLE_CHOICE_QUESTIONS), "question", "answer").where(is_filled("answer"))
-    counts = tally(cells, EDITION, "question", "answer")
+    counts = answer_counts(gold, SINGLE_CHOICE_QUESTIONS)
     answers = _side_by_side(with_rank(counts, [EDITION, "question"]), editions, ["question", "answer"], ["rank"])
     compared = attach(answers, _bases(counts, editions, ["question"]), [EDITION, "question"])
 

@@ -1,9 +1,10 @@
-"""Creating a Spark session, and running independent Spark actions side by side in one."""
+"""Creating a Spark session, adjusting it for one step, and running independent actions side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,6 +41,19 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return get_session({**sizing, **(settings or {})})
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those for which the session has made its own choice."""
+    missing = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    for key, value in missing.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark action per item at the same time, so that short stages fill each other's gaps.
 

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.questionnaire import EDITION, EDITIONS, GOLD_SCHEMA, Edition
+from tallylake.session import session_defaults
 from tallylake.sources.storage import Folder, OwnFolder
 from tallylake.sources.tables import table_path
 
 # Some stores cannot hold a column name that starts with a digit and put this before it.
 DIGIT_PREFIX = "q_"
 
+# A task writes to only a few folders, so it can keep a file open in each instead of sorting its rows.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
+_STREAM_LOG = "_spark_metadata"
 _REWRITES = "_rewrites"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
@@ -40,9 +45,12 @@ def read_gold(spark: SparkSession, gold_dir: str) -> DataFrame:
     return spark.read.schema(GOLD_SCHEMA).parquet(gold_dir)
 
 
-def write_by_edition(rows: DataFrame, path: str) -> None:
-    """Replace the whole table at ``path`` by the rows, with one folder per edition."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=EDITION)
+def write_by_edition(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> None:
+    """Replace the whole table at ``path`` by the rows, with one folder per edition.
+
+    Columns in ``split_by`` become levels of folders above the editions.
+    """
+    _overwrite(rows, path, [*split_by, EDITION], "static")
 
 
 def replace_editions(rows: DataFrame, gold_dir: str, editions: Iterable[str]) -> None:
@@ -50,7 +58,7 @@ def replace_editions(rows: DataFrame, gold_dir: str, editions: Iterable[str]) ->
 
     The old files stay until the new ones are written. An edition without new rows ends up empty.
     """
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(gold_dir, mode="overwrite", partitionBy=EDITION)
+    _overwrite(rows, gold_dir, [EDITION], "dynamic")
     for edition in editions:
         remaining = rows.where(rows[EDITION] == edition).drop(EDITION)
         if remaining.isEmpty():
@@ -75,12 +83,21 @@ def rewrite_editions(rows: DataFrame, gold_dir: str, editions: Iterable[str]) ->
 def finish_rewrites(spark: SparkSession, gold_dir: str) -> None:
     """Publish what ``rewrite_editions`` has fully staged but not yet published.
 
-    Every job that changes the gold table in place calls this before it reads the table.
+    Every job that changes the gold table in place calls this before it reads the table. A table that
+    a stream appends to is refused, because its readers see only the files in the stream's own log.
     """
-    rewrites = Folder(spark, gold_dir) / _REWRITES
+    gold = Folder(spark, gold_dir)
+    if gold.is_marked(_STREAM_LOG):
+        raise ValueError(f"{gold_dir} is written by a stream and cannot be changed in place")
+    rewrites = gold / _REWRITES
     for stage in (rewrites / name for name in rewrites.names()):
         markers = stage.names()
         if _STAGED in markers and _PUBLISHED not in markers:
             editions = [marker.removeprefix(_REPLACES) for marker in markers if marker.startswith(_REPLACES)]
             replace_editions(read_gold(spark, f"{stage.path}/rows"), gold_dir, editions)
             stage.mark(_PUBLISHED)
+
+
+def _overwrite(rows: DataFrame, path: str, partitions: Sequence[str], mode: str) -> None:
+    with session_defaults(rows.sparkSession, _UNSORTED_WRITE):
+        rows.write.option("partitionOverwriteMode", mode).parquet(path, mode="overwrite", partitionBy=partitions)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallylake.session import session_defaults
 from tallylake.sources.storage import Folder
 
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
@@ -21,6 +22,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs an extra lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -59,11 +62,5 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, ev
     apply to this stream unless the session makes its own choice.
     """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    defaults = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    for key, value in defaults.items():
-        spark.conf.set(key, value)
-    try:
+    with session_defaults(spark, STATE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint_dir).start()
-    finally:
-        for key in defaults:
-            spark.conf.unset(key)
