@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.jobs import audit, flow, gold, long_answers, merge, publish, silver, validate
+from tallylake.jobs import audit, flow, gold, long_answers, merge, publish, repair, silver, validate
 from tallylake.jobs import queries as job_queries
 from tallylake.plans import queries as plan_queries
 from tallylake.questionnaire import EDITION_NAMES, editions_named
@@ -17,9 +17,9 @@ from tallylake.session import get_session
 from tallylake.sources import catalog, lake
 from tallylake.sources.csv_folder import read_csv_folder
 from tallylake.sources.tables import SCHEMAS
-from tallylake.streaming import landing, monitors, respondents
 from tallylake.streaming import queries as stream_queries
-from tallylake.streaming.feed import read_feed
+from tallylake.streaming.feed import read_csv_feed, read_feed
+from tallylake.streaming.queries import STREAMS
 
 QUERIES = {
     name: query
@@ -28,17 +28,6 @@ QUERIES = {
     if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
 }
 
-# Each stream, with the table whose schema its source has.
-STREAMS = {
-    "csv-to-gold": ("export_files", landing.load_arriving_files),
-    "submission-log": ("submissions", landing.log_submissions),
-    "current-responses": ("submissions", respondents.track_current_responses),
-    "ai-shares": ("submissions", respondents.track_ai_shares),
-    "daily-languages": ("submissions", monitors.track_daily_languages),
-    "hourly-intake": ("submissions", monitors.track_hourly_intake),
-    "token-bursts": ("submissions", monitors.track_token_bursts),
-}
-
 _PATHS = {
     "bronze": "folder of CSV files, or a table of deliveries whose name ends in .parquet",
     "silver": "folder of the per-edition tables",
@@ -49,7 +38,9 @@ _PATHS = {
     "anonymous": "side table for submissions without id",
     "ragged": "side table for short and long records",
     "data": "folder of the input tables",
-    "source": "table to read as a stream",
+    "codebook": "table of the listed options",
+    "source": "table to read as a stream; for csv-to-gold, like --bronze",
+    "kept": "the folder that the stream writes",
     "checkpoint": "folder in which the stream keeps its progress and state",
     "output": "folder to write",
 }
@@ -83,31 +74,37 @@ def _parser() -> ArgumentParser:
     whole.add_argument("--stages", nargs="+", choices=flow.STAGES, default=flow.STAGES)
     for loader in (whole, command("silver", _silver, "bronze", "silver", editions=True)):
         loader.add_argument("--resume", action="store_true", help="keep editions already loaded from the same files")
+        loader.add_argument("--infer-types", action="store_true", help="store numbers and times as such, not as text")
     command("gold", _gold, "silver", "gold", editions=True)
     command("reports", _reports, "gold", "reports")
     command("reload", _reload, "silver", "gold").add_argument("--edition", required=True, choices=EDITION_NAMES)
     command("merge", _merge, "submissions", "gold", "anonymous")
     command("validate", _validate, "gold", "output")
+    command("repair", _repair, "gold", "codebook", "output")
     command("audit", _audit, "bronze", "ragged", result=True)
     command("long", _long, "silver", "output", editions=True)
     command("register", _register, "gold", result=True).add_argument("--table", required=True)
     command("sql", _sql, "gold", result=True).add_argument("statement")
-    command("query", _query, "data", result=True).add_argument("name", choices=QUERIES, metavar="name", help="%(choices)s")
+    query = command("query", _query, "data", result=True)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="%(choices)s")
     stream = command("stream", _stream, "source", "output", "checkpoint")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='keep running and poll at this interval, such as "1 minute"')
+    command("snapshot", _snapshot, "kept", result=True).add_argument("name", choices=STREAMS)
     return parser
 
 
 def _flow(spark: SparkSession, args: Namespace) -> None:
     """Run the stages from CSV files to reports, or some of them."""
     files = _read_bronze(spark, args.bronze) if args.bronze and "silver" in args.stages else None
-    flow.run_flow(spark, files, flow.Lake.under(args.lake), args.stages, editions_named(args.editions), args.resume)
+    folders, editions = flow.Lake.under(args.lake), editions_named(args.editions)
+    flow.run_flow(spark, files, folders, args.stages, editions, infer_types=args.infer_types, resume=args.resume)
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Load CSV files into one table per edition."""
-    silver.load_silver(_read_bronze(spark, args.bronze), args.silver, editions_named(args.editions), args.resume)
+    files, editions = _read_bronze(spark, args.bronze), editions_named(args.editions)
+    silver.load_silver(files, args.silver, editions, infer_types=args.infer_types, resume=args.resume)
 
 
 def _gold(spark: SparkSession, args: Namespace) -> None:
@@ -136,6 +133,12 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
     validate.validate_gold(spark, args.gold, args.output)
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Write a copy of the gold table with answers in the codebook's spelling."""
+    codebook = spark.read.schema(SCHEMAS["answer_options"]).parquet(args.codebook)
+    repair.repair_gold(lake.read_gold(spark, args.gold), codebook, args.output)
+
+
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Check CSV files for ragged records and repeated deliveries."""
     _deliver(audit.audit_files(_read_bronze(spark, args.bronze), args.ragged), args.output)
@@ -165,12 +168,25 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run or resume a stream, by default until it has caught up."""
-    table, stream = STREAMS[args.name]
-    stream(read_feed(spark, args.source, SCHEMAS[table]), args.output, args.checkpoint, args.every).awaitTermination()
+    stream = STREAMS[args.name]
+    if stream.source == "export_files" and not _is_table(args.source):
+        feed = read_csv_feed(spark, args.source)
+    else:
+        feed = read_feed(spark, args.source, SCHEMAS[stream.source])
+    stream.start(feed, args.output, args.checkpoint, args.every).awaitTermination()
+
+
+def _snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Show or export the current rows of the table that a stream keeps."""
+    _deliver(STREAMS[args.name].read(spark, args.kept), args.output)
+
+
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
 
 
 def _read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_table(path):
         return spark.read.schema(SCHEMAS["export_files"]).parquet(path)
     return read_csv_folder(spark, path)
 

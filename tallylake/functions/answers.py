@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallylake.functions.expressions import let
 from tallylake.questionnaire import AI_USE, EDITION, LATEST_EDITION_PREFIX
 
 # Phrases that mark answers: the first band above R$ 16,000, the open top band, and not using AI.
@@ -49,9 +50,7 @@ def pay_band(band: str = "faixa_salarial") -> Column:
             .when((found == 1) & (first > 0), bounds(F.lit(0.0), first))
         )
 
-    amounts = F.regexp_extract_all(F.replace(band, F.lit(".")), F.lit("[0-9]+"), 0).cast("array<double>")
-    # As a lambda's argument, the amounts are extracted once rather than in every branch.
-    return F.transform(F.array(amounts), read)[0]
+    return let(F.regexp_extract_all(F.replace(band, F.lit(".")), F.lit("[0-9]+"), 0).cast("array<double>"), read)
 
 
 def band_midpoint(bounds: Column) -> Column:

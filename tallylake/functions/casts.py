@@ -6,8 +6,6 @@ These give null for what they do not accept, in every session.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, NumericType, StringType
@@ -66,10 +64,11 @@ def fitting_types(text: Column) -> Column:
     )
 
 
+def fits_type(mask: Column, name: str) -> Column:
+    """Whether a mask of ``fitting_types`` holds the type of that name."""
+    return F.bit_get(mask, F.lit(INFERRED_TYPES.index(name))) == 1
+
+
 def narrowest_type(mask: Column) -> Column:
     """The name of the first type in a mask of ``fitting_types``; ``string`` if it is 0 or null."""
-    return reduce(
-        lambda wider, bit: F.when(F.bit_get(mask, F.lit(bit)) == 1, INFERRED_TYPES[bit]).otherwise(wider),
-        reversed(range(len(INFERRED_TYPES))),
-        F.lit("string"),
-    )
+    return F.coalesce(*(F.when(fits_type(mask, name), name) for name in INFERRED_TYPES), F.lit("string"))

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallylake.functions.expressions import let
+
 _QUOTED = r"""(?:'(?:[^'\\\n]|\\.)*+'|"(?:[^"\\\n]|\\.)*+")"""
 _TUPLE = rf"\A\s*\(\s*{_QUOTED}\s*,\s*({_QUOTED})\s*(?:,\s*{_QUOTED}\s*)*+,?\s*\)\s*\z"
 _ESCAPE = r"\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U\p{XDigit}{8}|[0-7]{1,3}|[abfnrtv\\])"
@@ -46,6 +48,6 @@ def column_names(headers: Column, tuple_style: Column) -> Column:
 
     def name(header: Column, place: Column) -> Column:
         cleaned = safe_name(F.when(tuple_style, tuple_label(header)).otherwise(header))
-        return F.when(cleaned != "", cleaned).otherwise(F.concat_ws("_", F.lit("col"), place + 1))
+        return let(cleaned, lambda text: F.when(text != "", text).otherwise(F.concat_ws("_", F.lit("col"), place + 1)))
 
     return unique_names(F.transform(headers, name))

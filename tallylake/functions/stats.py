@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The standard normal quantile of a two-sided 95% interval.
+Z_95 = 1.96
+
 
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``100 * part / whole`` as a double; null where ``whole`` is 0."""
@@ -16,7 +19,7 @@ def exact_product(left: str, right: str) -> Column:
     return F.col(left).cast("decimal(18,0)") * F.col(right).cast("decimal(18,0)")
 
 
-def wilson_interval(hits: Column, total: Column, z: float = 1.96) -> tuple[Column, Column]:
+def wilson_interval(hits: Column, total: Column, z: float = Z_95) -> tuple[Column, Column]:
     """Lower and upper end, in percent, of the Wilson score interval of ``hits / total``."""
     centre = hits + z * z / 2
     reach = z * F.sqrt(hits * ((total - hits) / total) + z * z / 4)

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.csv_text import split_cells
-from tallylake.operators.frequencies import tally
+from tallylake.operators.frequencies import tally, total_where
 from tallylake.operators.joins import attach
 from tallylake.questionnaire import EDITION
-from tallylake.sources.deliveries import delivery_digest, read_blocks, read_records
+from tallylake.sources.deliveries import delivery_digest, header_width, read_records
 from tallylake.sources.storage import materialize
 
 
@@ -19,8 +18,7 @@ def audit_files(files: DataFrame, ragged_dir: str) -> DataFrame:
     The short and long records are written, with file and record number, to the table in
     ``ragged_dir``, which is replaced. Both results come from parsing the files once.
     """
-    records = read_records(read_blocks(files).withColumn("header_cells", F.array_size(split_cells("header"))))
-    records = records.withColumn("cells", F.array_size(split_cells("record")))
+    records = read_records(files, header_cells=header_width()).withColumn("cells", F.array_size("cells"))
     ragged = F.col("cells") != F.col("header_cells")
     shapes = tally(
         records,
@@ -36,7 +34,7 @@ def audit_files(files: DataFrame, ragged_dir: str) -> DataFrame:
     side_table.write.parquet(ragged_dir, mode="overwrite")
 
     def data_records(condition: Column) -> Column:
-        return F.sum(F.when(F.col("is_data") & condition, F.col("total")))
+        return total_where(F.col("is_data") & condition)
 
     counts = shapes.groupBy("file_id").agg(
         F.max("header_cells").alias("header_cells"),

@@ -59,7 +59,7 @@ def check_row_counts(
 ) -> None:
     """Raise ``ValueError`` unless each edition has as many gold rows as silver rows. No column is read."""
     silver = lake.read_silver(spark, silver_dir, editions)
-    layers = [table.select(F.lit(name).alias(EDITION), F.lit("silver").alias("layer")) for name, table in silver.items()]
+    layers = [silver[name].select(F.lit(name).alias(EDITION), F.lit("silver").alias("layer")) for name in silver]
     gold = lake.read_gold(spark, gold_dir).where(F.col(EDITION).isin(list(silver)))
     rows = union_by_name([*layers, gold.select(EDITION, F.lit("gold").alias("layer"))])
     counts = {(name, layer): total for name, layer, total in tally(rows, EDITION, "layer").collect()}

@@ -11,10 +11,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.jobs import audit, flow, gold, long_answers, merge, publish, silver, validate
+from tallylake.jobs import audit, flow, gold, long_answers, merge, publish, repair, silver, validate
 from tallylake.operators.conform import union_by_name
 from tallylake.plans.editions import column_fill
-from tallylake.questionnaire import EDITION, EDITION_NAMES, EDITIONS
+from tallylake.questionnaire import EDITION, EDITION_NAMES, EDITIONS, LOAD_TIME
 from tallylake.sources import catalog, lake
 from tallylake.sources.storage import scratch_folder
 from tallylake.sources.tables import read_table, table_path
@@ -27,6 +27,13 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_fill(lake.read_silver(spark, silver_dir)).where(F.col("records") > 0).drop("data_type")
 
 
+def typed_silver_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered CSV files into silver with inferred types, and tell how each column is stored."""
+    silver_dir = scratch_folder(spark, "silver")
+    silver.load_silver(read_table(spark, data_dir, "export_files"), silver_dir, infer_types=True)
+    return column_fill(lake.read_silver(spark, silver_dir)).where(~F.col("column_name").isin(EDITION, LOAD_TIME))
+
+
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gold table from the silver tables."""
     gold_dir = scratch_folder(spark, "gold")
@@ -86,6 +93,14 @@ def gold_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gold_repair_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the responses with their single-choice answers in the codebook's spelling."""
+    output_dir = scratch_folder(spark, "repaired")
+    codebook = read_table(spark, data_dir, "answer_options")
+    repair.repair_gold(read_table(spark, data_dir, "responses"), codebook, output_dir)
+    return lake.read_gold(spark, output_dir)
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every delivered file for its size, ragged records and earlier copies."""
     return audit.audit_files(read_table(spark, data_dir, "export_files"), scratch_folder(spark, "ragged-records"))

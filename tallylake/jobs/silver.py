@@ -4,50 +4,44 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from tallylake.questionnaire import EDITION, EDITIONS, LOAD_TIME, Edition
-from tallylake.session import run_concurrently
+from tallylake.operators.conform import with_inferred_types
+from tallylake.questionnaire import EDITION, EDITIONS, GOLD_SCHEMA, LOAD_TIME, Edition
+from tallylake.session import run_concurrently, session_defaults
 from tallylake.sources.deliveries import clean_headers, header_record, read_columns
 from tallylake.sources.lake import silver_path
-from tallylake.sources.storage import Folder
+from tallylake.sources.storage import Folder, materialize
 
 MAX_COLUMNS = 20_000
 
-log = logging.getLogger(__name__)
-
-
-@dataclass
-class _Layout:
-    """The columns of an edition's files, each with a checksum of the files that have it."""
-
-    checksums: dict[str, int] = field(default_factory=dict)
+# Code for dozens of columns must be split into methods that are small enough for the JVM to compile.
+_WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-    @property
-    def columns(self) -> list[str]:
-        return [name for name in self.checksums if name not in (EDITION, LOAD_TIME)]
+# The columns of an edition's files in header order, each with a checksum of the files that have it.
+Layout = dict[str, int]
 
-    @property
-    def marker(self) -> str:
-        """Marks a silver table as loaded in full, and from exactly these files."""
-        return "_LOADED_" + sha256(repr(self.checksums).encode()).hexdigest()[:32]
+log = logging.getLogger(__name__)
 
 
 def load_silver(
     files: DataFrame,
     silver_dir: str,
     editions: Sequence[Edition] = EDITIONS,
+    *,
+    infer_types: bool = False,
     resume: bool = False,
     before_commit: Callable[[str], None] | None = None,
 ) -> list[str]:
     """Write, or replace, one table per edition, and return the names of the editions written.
 
-    A table has the columns of all its files, the edition and the load time. Cells stay text, so
-    none is lost to a guessed type and the schema does not depend on the values.
+    A table has the columns of all its files, the edition and the load time. Cells stay text, so that
+    the schema does not depend on the values, unless ``infer_types`` asks for a pass that finds
+    numbers, truth values and times.
 
     With ``resume``, an edition is skipped if an earlier run loaded it in full from the same files.
     ``before_commit`` is called with an edition's name once its data is written; if it raises, that
@@ -58,25 +52,37 @@ def load_silver(
 
     def load(edition: Edition) -> bool:
         layout, table = layouts[edition.name], Folder(spark, silver_path(silver_dir, edition.name))
-        if resume and table.is_marked(layout.marker):
+        # Written last, this marks the table as loaded in full, in this way and from exactly these files.
+        marker = "_LOADED_" + sha256(repr((layout, infer_types)).encode()).hexdigest()[:32]
+        if resume and table.is_marked(marker):
             log.info("silver %s is up to date", edition.name)
             return False
-        own_files = files.where(F.col(EDITION) == edition.name)
-        rows = read_columns(own_files, {name: F.lit(name) for name in layout.columns}, [edition])
-        rows.withColumn(LOAD_TIME, F.current_timestamp()).write.parquet(table.path, mode="overwrite")
+        _edition_rows(files, edition, layout, infer_types).write.parquet(table.path, mode="overwrite")
         if before_commit:
             before_commit(edition.name)
-        table.mark(layout.marker)
+        table.mark(marker)
         log.info("wrote silver %s to %s", edition.name, table.path)
         return True
 
-    written = run_concurrently(spark, load, editions)
+    with session_defaults(spark, _WIDE_ROWS):
+        written = run_concurrently(spark, load, editions)
     return [edition.name for edition, loaded in zip(editions, written) if loaded]
 
 
-def _discover_layouts(files: DataFrame, editions: Sequence[Edition]) -> dict[str, _Layout]:
-    """Find every edition's columns, in header order, in one scan. Only the names leave the cluster."""
-    layouts = {edition.name: _Layout() for edition in editions}
+def _edition_rows(files: DataFrame, edition: Edition, layout: Layout, infer_types: bool) -> DataFrame:
+    columns = [name for name in layout if name not in (EDITION, LOAD_TIME)]
+    own_files = files.where(F.col(EDITION) == edition.name)
+    rows = read_columns(own_files, {name: F.lit(name) for name in columns}, [edition])
+    if infer_types:
+        # What gold keeps as text must reach it unchanged, even if it looks like a number: 007 is not 7.
+        text = {source for name, source in edition.columns.items() if GOLD_SCHEMA[name].dataType == StringType()}
+        rows = with_inferred_types(materialize(rows, "silver-text"), [name for name in columns if name not in text])
+    return rows.withColumn(LOAD_TIME, F.current_timestamp())
+
+
+def _discover_layouts(files: DataFrame, editions: Sequence[Edition]) -> dict[str, Layout]:
+    """Find every edition's columns in one scan. Only their names and checksums leave the cluster."""
+    layouts: dict[str, Layout] = {edition.name: {} for edition in editions}
     forms = (
         files.where(F.col(EDITION).isin(list(layouts)))
         .groupBy(EDITION, header_record())
@@ -91,5 +97,5 @@ def _discover_layouts(files: DataFrame, editions: Sequence[Edition]) -> dict[str
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"the files have more than {MAX_COLUMNS} different columns; do some lack their header?")
     for row in found:
-        layouts[row[EDITION]].checksums[row["name"]] = int(row["checksum"])
+        layouts[row[EDITION]][row["name"]] = int(row["checksum"])
     return layouts

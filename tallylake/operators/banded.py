@@ -6,7 +6,6 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,56 +19,65 @@ def fit_lognormal(bands: DataFrame, keys: Sequence[str], min_total: int, min_ban
     histogram is all the likelihood depends on, so a task sees one row per band and none of the
     respondents. Both values are null if the likelihood has no maximum, as when all bands overlap.
     """
-    keys = list(keys)
-
-    def log_tail(z: float) -> float:
-        """The logarithm of the standard normal's upper tail; by its asymptotic series where erfc underflows."""
-        if z < 35:
-            return math.log(math.erfc(z / math.sqrt(2)) / 2)
-        return -z * z / 2 - math.log(z * math.sqrt(2 * math.pi)) + math.log1p(-(z**-2) + 3 * z**-4 - 15 * z**-6)
-
-    def log_mass(z: np.ndarray) -> np.ndarray:
-        """The log probability of each band, taken in the nearer tail to avoid cancellation."""
-        near, far = np.vectorize(log_tail)(np.where(z[0] > -z[1], z, -z[::-1]))
-        return near + np.log(-np.expm1(far - near))
-
-    def maximise(ends: np.ndarray, share: np.ndarray) -> tuple[float, float]:
-        """Newton's method in (mu / sigma, 1 / sigma), in which the log-likelihood is concave."""
-        closed = np.isfinite(ends)
-        finite = np.where(closed, ends, 0.0)
-        middle = finite.sum(0) / np.maximum(closed.sum(0), 1)
-        theta = np.array([share @ middle, 1.0]) / max(math.sqrt(share @ (middle - share @ middle) ** 2), 0.1)
-        slopes = np.stack([-np.ones_like(finite), finite])
-        for _ in range(MAX_NEWTON_STEPS):
-            z = theta[1] * ends - theta[0]
-            mass = log_mass(z)
-            density = np.exp(-z * z / 2 - mass) / math.sqrt(2 * math.pi) * [[-1.0], [1.0]]
-            score = (slopes * density).sum(1)
-            bend = np.einsum("ieb,jeb,eb,b->ij", slopes, slopes, np.where(closed, z, 0.0) * density, share)
-            step = np.linalg.pinv(bend + (score * share) @ score.T) @ (score @ share)
-            if np.abs(step).max() < 1e-10 * np.abs(theta).max():
-                theta = theta + step
-                return theta[0] / theta[1], 1 / theta[1]
-            for trial in (theta + step / 2**halvings for halvings in range(40)):
-                if trial[1] > 0 and share @ log_mass(trial[1] * ends - trial[0]) >= share @ mass - 1e-12:
-                    theta = trial
-                    break
-            else:
-                break
-        return math.nan, math.nan
-
-    def fit(table: pd.DataFrame) -> pd.DataFrame:
-        total = table["total"].sum()
-        result = table[keys].head(1).assign(total=total, mu=math.nan, sigma=math.nan)
-        if total < min_total or len(table) < min_bands:
-            return result.head(0)
-        table = table.fillna({"high": math.inf}).sort_values(["low", "high"])
-        if table["low"].max() > table["high"].min():
-            with np.errstate(divide="ignore", invalid="ignore"):
-                ends = np.log(table[["low", "high"]].to_numpy(float).T)
-                result["mu"], result["sigma"] = maximise(ends, table["total"].to_numpy(float) / total)
-        return result
-
-    unknown = F.lit(None).cast("double")
-    schema = bands.select(*keys, "total", unknown.alias("mu"), unknown.alias("sigma")).schema
-    return bands.groupBy(*keys).applyInPandas(fit, schema)
+    histograms = bands.groupBy(*keys).agg(
+        F.sum("total").alias("total"),
+        F.sort_array(F.collect_list(F.array("low", F.coalesce("high", F.lit(math.inf)), "total"))).alias("bands"),
+    )
+    large = histograms.where((F.col("total") >= min_total) & (F.array_size("bands") >= min_bands))
+    fit = F.udf(_fit_histogram, "mu double, sigma double", useArrow=True)
+    return large.withColumn("fit", fit("bands")).select(*keys, "total", "fit.*")
+
+
+def _fit_histogram(bands: Sequence[Sequence[float]]) -> tuple[float, float] | None:
+    low, high, total = np.array(bands, float).T
+    if low.max() <= high.min():
+        return None
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return _maximise(np.log([low, high]), total / total.sum())
+
+
+def _maximise(ends: np.ndarray, share: np.ndarray) -> tuple[float, float] | None:
+    """Newton's method in theta = (mu / sigma, 1 / sigma), in which the log-likelihood is concave.
+
+    ``ends`` has the bands' lower ends in its first row and the upper ends in its second.
+    """
+    closed = np.isfinite(ends)
+    middle = np.where(closed, ends, 0.0).sum(0) / np.maximum(closed.sum(0), 1)
+    spread = math.sqrt(share @ (middle - share @ middle) ** 2)
+    theta = np.array([share @ middle, 1.0]) / max(spread, 0.1)
+    for _ in range(MAX_NEWTON_STEPS):
+        step = _newton_step(theta, ends, share)
+        if np.abs(step).max() < 1e-10 * np.abs(theta).max():
+            scaled_mu, precision = theta + step
+            return float(scaled_mu / precision), float(1 / precision)
+        so_far = share @ _log_mass(theta, ends) - 1e-12
+        trials = (theta + step / 2**halvings for halvings in range(40))
+        theta = next((trial for trial in trials if trial[1] > 0 and share @ _log_mass(trial, ends) >= so_far), None)
+        if theta is None:
+            break
+    return None
+
+
+def _newton_step(theta: np.ndarray, ends: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """The log-likelihood's gradient divided by its curvature. Axes are parameter, end and band."""
+    closed = np.isfinite(ends)
+    z = theta[1] * ends - theta[0]
+    density = np.exp(-z * z / 2 - _log_mass(theta, ends)) / math.sqrt(2 * math.pi) * [[-1.0], [1.0]]
+    slopes = np.stack([-np.ones_like(ends), np.where(closed, ends, 0.0)])
+    score = (slopes * density).sum(1)
+    bend = np.einsum("ieb,jeb,eb,b->ij", slopes, slopes, np.where(closed, z, 0.0) * density, share)
+    return np.linalg.pinv(bend + (score * share) @ score.T) @ (score @ share)
+
+
+def _log_mass(theta: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The log probability of each band, taken in the nearer tail to avoid cancellation."""
+    z = theta[1] * ends - theta[0]
+    near, far = np.vectorize(_log_tail)(np.where(z[0] > -z[1], z, -z[::-1]))
+    return near + np.log(-np.expm1(far - near))
+
+
+def _log_tail(z: float) -> float:
+    """The logarithm of the standard normal's upper tail; by its asymptotic series where erfc underflows."""
+    if z < 35:
+        return math.log(math.erfc(z / math.sqrt(2)) / 2)
+    return -z * z / 2 - math.log(z * math.sqrt(2 * math.pi)) + math.log1p(-(z**-2) + 3 * z**-4 - 15 * z**-6)

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.literals import nested_literal
+from tallylake.functions.expressions import nested_literal
+from tallylake.operators.frequencies import total_where
 from tallylake.sources.storage import materialize
 
 MAX_ITERATIONS = 50
@@ -62,7 +63,7 @@ def _segment_means(assigned: DataFrame, k: int) -> Centres | None:
     """Each item's mean in each segment, or None if a segment is empty."""
     # Every set also counts towards a null item, which thus comes first and holds the segment sizes.
     items = assigned.withColumn("item", F.explode(F.array_append("items", F.lit(None).cast("string"))))
-    sums = F.array(*(F.sum(F.when(F.col("segment") == segment, F.col("total")).otherwise(0)) for segment in range(k)))
+    sums = F.array(*(total_where(F.col("segment") == segment) for segment in range(k)))
     counted = items.groupBy("item").agg(sums.alias("sums"), F.sum("total").alias("total"))
     sizes, *common = counted.orderBy(F.desc("total"), "item").limit(CENTRE_ITEMS + 1).collect()
     if not all(sizes["sums"]):

@@ -1,15 +1,17 @@
-"""Bringing tables with differing schemas onto one schema."""
+"""Schemas: inferring column types, bringing differing tables onto one schema, and checking a schema."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tallylake.functions.casts import convert
+from tallylake.functions.casts import convert, fitting_types, narrowest_type
+
+_DOUBLE_DIGITS = 15
 
 
 def conform(table: DataFrame, sources: Mapping[str, str], schema: StructType) -> DataFrame:
@@ -29,6 +31,25 @@ def conform(table: DataFrame, sources: Mapping[str, str], schema: StructType) ->
     return table.select(*(value(field).alias(field.name) for field in schema))
 
 
+def with_inferred_types(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give each of the text columns the narrowest type that holds every one of its cells.
+
+    A single unfit cell keeps a column text, as does a number with more digits than a double holds.
+    This takes one pass over the table, which should therefore be a stored one.
+    """
+
+    def inferred(name: str) -> Column:
+        narrowest = narrowest_type(F.bit_and(fitting_types(F.col(name))))
+        return (
+            F.when((narrowest == "double") & (F.max(F.length(name)) > _DOUBLE_DIGITS), "string")
+            .when(narrowest == "timestamp", "timestamp_ntz")
+            .otherwise(narrowest)
+        )
+
+    types = table.agg(*map(inferred, columns)).first() if columns else ()
+    return table.withColumns({name: F.col(name).cast(data_type) for name, data_type in zip(columns, types)})
+
+
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, repeats included."""
     return reduce(DataFrame.unionByName, tables)

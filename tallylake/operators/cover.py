@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.literals import nested_literal
+from tallylake.functions.expressions import nested_literal
 from tallylake.functions.stats import percent
 from tallylake.operators.frequencies import regroup, top_per_group
 from tallylake.sources.storage import materialize

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.literals import nested_literal
+from tallylake.functions.expressions import nested_literal
 from tallylake.functions.stats import exact_product
 from tallylake.operators.frequencies import regroup, tally
 from tallylake.operators.joins import attach

@@ -27,6 +27,11 @@ def regroup(counts: DataFrame, *keys: Column | str, name: str = "total") -> Data
     return counts.groupBy(*keys).agg(F.sum("total").alias(name))
 
 
+def total_where(condition: Column) -> Column:
+    """An aggregate over a tally: the rows for which the condition holds, 0 if there are none."""
+    return F.sum(F.when(condition, F.col("total")).otherwise(0))
+
+
 def value_counts(rows: DataFrame, by: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:
     """Tally many columns in one scan: ``by``, the column's ``name``, its ``value`` as text, and ``total``.
 

@@ -9,7 +9,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.literals import nested_literal
+from tallylake.functions.expressions import nested_literal
 
 MODEL_VALUES = 2_000
 MIN_VALUE_ROWS = 5

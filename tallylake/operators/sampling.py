@@ -17,8 +17,6 @@ from tallylake.operators.frequencies import tally, with_group_total
 from tallylake.operators.joins import attach
 from tallylake.sources.storage import materialize
 
-BUCKET_BITS = 14
-
 
 def file_position() -> Column:
     """What tells a row of a Parquet table from every other, exact copies included, without a shuffle."""
@@ -31,16 +29,18 @@ def stratified_sample(
     """Draw exactly ``ceil(fraction * n)`` of each stratum's n rows, and add their ``weight``.
 
     ``row_key`` must be unique within a stratum. Each row gets a ticket from its hash and the lowest
-    tickets win. No stratum is sorted: a histogram of the tickets' leading bits shows the bucket in
-    which the draw ends, only that bucket is ranked, and the rows are filtered by its last winner.
+    tickets win. No stratum is sorted: a histogram of the tickets shows the bucket in which the draw
+    ends, only that bucket is ranked, and the rows are filtered by its last winner.
     """
     ticket = F.struct(F.xxhash64(F.lit(seed), *strata, row_key).alias("number"), row_key.alias("row"))
     ticketed = rows.withColumn("_ticket", ticket)
-    tickets = ticketed.select(*strata, "_ticket", F.shiftright("_ticket.number", 64 - BUCKET_BITS).alias("_bucket"))
+    tickets = ticketed.select(*strata, "_ticket", _bucket(F.col("_ticket.number"), fraction).alias("_bucket"))
 
     stratum = Window.partitionBy(*strata)
-    buckets = tally(tickets, *strata, "_bucket").withColumns(
-        {"size": F.sum("total").over(stratum), "below": F.sum("total").over(stratum.orderBy("_bucket")) - F.col("total")}
+    buckets = (
+        tally(tickets, *strata, "_bucket")
+        .withColumn("size", F.sum("total").over(stratum))
+        .withColumn("below", F.sum("total").over(stratum.orderBy("_bucket")) - F.col("total"))
     )
     drawn = F.expr(f"(size * {fraction.numerator} + {fraction.denominator - 1}) div {fraction.denominator}")
     needed = drawn - F.col("below")
@@ -68,7 +68,8 @@ def bootstrap_mean(
     @F.arrow_udf("array<bigint>")
     def draws(seeds: pa.Array, totals: pa.Array) -> pa.Array:
         cells = zip(seeds.to_numpy().view(np.uint64), totals.to_numpy())
-        return pa.array([np.random.default_rng(s).poisson(total, resamples) for s, total in cells], pa.list_(pa.int64()))
+        drawn = [np.random.default_rng(cell_seed).poisson(total, resamples) for cell_seed, total in cells]
+        return pa.array(drawn, pa.list_(pa.int64()))
 
     large = with_group_total(histogram, keys, "size").where(F.col("size") >= min_total)
     # Resample 0 is the data itself.
@@ -82,3 +83,12 @@ def bootstrap_mean(
     return means.groupBy(*keys, F.col("size").alias("total")).agg(
         F.min_by("mean", "resample").alias("mean"), interval[0].alias("ci_low"), interval[1].alias("ci_high")
     )
+
+
+def _bucket(number: Column, fraction: Fraction) -> Column:
+    """One of about 50 ordered buckets of 64-bit numbers, which narrow towards where the draw should end.
+
+    Among n rows it really ends about sqrt(n) rows from there, so in a bucket of about that many.
+    """
+    offset = (number / 2.0**64 + 0.5 - float(fraction)) * 2.0**36
+    return (F.signum(offset) * F.log1p(F.abs(offset))).cast("int")

@@ -44,6 +44,7 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], min_percent: int) ->
     candidates = found.select("name", F.explode("items").alias("candidate"))
     cells = rows.unpivot([], list(columns), "column_name", "cell").where(F.isnotnull("cell"))
     matches = (F.col("column_name") == F.col("name")) & (F.col("cell") == F.col("candidate"))
-    counts = tally(cells.join(F.broadcast(candidates), matches, "left"), "column_name", F.col("candidate").alias("value"))
+    matched = cells.join(F.broadcast(candidates), matches, "left")
+    counts = tally(matched, "column_name", F.col("candidate").alias("value"))
     counts = counts.withColumn("filled", F.sum("total").over(Window.partitionBy("column_name")))
     return counts.where(F.isnotnull("value") & (F.col("total") * 100 >= F.col("filled") * min_percent))

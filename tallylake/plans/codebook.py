@@ -5,15 +5,16 @@ Answers are tallied first, so every comparison runs once per distinct text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.stats import percent
 from tallylake.functions.text import fold_spelling, is_filled, list_pieces
-from tallylake.operators.frequencies import regroup, tally
+from tallylake.operators.frequencies import regroup, tally, with_parsed
 from tallylake.operators.joins import attach
 from tallylake.plans.answers import answer_counts
 from tallylake.questionnaire import EDITION, LIST_QUESTIONS, SINGLE_CHOICE_QUESTIONS
+from tallylake.sources.storage import materialize
 
 MAX_TYPING_SLIPS = 2
 
@@ -25,15 +26,14 @@ def off_codebook_answers(gold: DataFrame, codebook: DataFrame) -> DataFrame:
 
     ``repaired`` is the option that differs from the answer only in case, accents or outer white space.
     """
-    listed = codebook.select(*_QUESTION, F.col("option_text").alias("answer"))
-    unknown = answer_counts(gold, SINGLE_CHOICE_QUESTIONS).join(listed, [*_QUESTION, "answer"], "anti")
-    repairs = (
+    options = (
         codebook.withColumn("folded", fold_spelling("option_text"))
         .groupBy(*_QUESTION, "folded")
-        .agg(F.min_by("option_text", "option_id").alias("repaired"))
+        .agg(F.collect_set("option_text").alias("listed"), F.min_by("option_text", "option_id").alias("repaired"))
     )
-    folded = unknown.withColumn("folded", fold_spelling("answer"))
-    return attach(folded, repairs, [*_QUESTION, "folded"], "left").drop("folded")
+    answers = answer_counts(gold, SINGLE_CHOICE_QUESTIONS).withColumn("folded", fold_spelling("answer"))
+    unlisted = F.isnull("listed") | ~F.array_contains("listed", F.col("answer"))
+    return attach(answers, options, [*_QUESTION, "folded"], "left").where(unlisted).drop("folded", "listed")
 
 
 def code_free_text_roles(gold: DataFrame, codebook: DataFrame) -> DataFrame:
@@ -54,6 +54,38 @@ def code_free_text_roles(gold: DataFrame, codebook: DataFrame) -> DataFrame:
     return coded.select("cargo", "total", "nearest.listed_role", "nearest.distance")
 
 
+def answer_repairs(gold: DataFrame, codebook: DataFrame) -> DataFrame:
+    """The unlisted single-choice answers that can be ``repaired``: by spelling, or else as a slip of a role."""
+    unknown = materialize(off_codebook_answers(gold, codebook), "unknown-answers")
+    titles = unknown.where(F.col("question") == "cargo").select(F.col("answer").alias("cargo"))
+    slips = code_free_text_roles(titles, codebook).select(
+        F.lit("cargo").alias("question"), F.col("cargo").alias("answer"), "listed_role"
+    )
+    repaired = F.coalesce("repaired", "listed_role").alias("repaired")
+    return unknown.join(slips, ["question", "answer"], "left").select(*_QUESTION, "answer", repaired).dropna()
+
+
+def region_state_conflicts(gold: DataFrame, codebook: DataFrame) -> DataFrame:
+    """Listed regions given with a listed state that most respondents place in another, its ``usual_region``.
+
+    ``pct`` is their share of the state's rows in the edition. Only listed options are compared, so
+    the windows here hold at most a row per edition and region of the codebook.
+    """
+    homes = tally(gold, EDITION, "estado", "regiao")
+    for question in ("estado", "regiao"):
+        options = codebook.where(F.col("question") == question).select(EDITION, F.col("option_text").alias(question))
+        homes = homes.join(options.distinct(), [EDITION, question])
+
+    votes = F.sum("total").over(Window.partitionBy("estado", "regiao"))
+    usual = F.first("regiao").over(Window.partitionBy("estado").orderBy(F.desc("votes"), "regiao"))
+    pct = percent("total", F.sum("total").over(Window.partitionBy("estado", EDITION)))
+    return (
+        homes.withColumn("votes", votes)
+        .select(EDITION, "estado", "regiao", usual.alias("usual_region"), "total", pct.alias("pct"))
+        .where(F.col("regiao") != F.col("usual_region"))
+    )
+
+
 def codebook_multiselect_counts(gold: DataFrame, codebook: DataFrame) -> DataFrame:
     """How many respondents chose each option of the list questions, keeping options with a comma whole."""
 
@@ -68,9 +100,8 @@ def codebook_multiselect_counts(gold: DataFrame, codebook: DataFrame) -> DataFra
         delimited(list_pieces("option_text")).alias("needle"),
     )
     answers = answer_counts(gold, LIST_QUESTIONS)
-    pieces = answers.withColumn("haystack", delimited(list_pieces("answer"))).withColumn(
-        "piece", F.explode(F.array_distinct(list_pieces("answer")))
-    )
+    lists = with_parsed(answers, "pieces", list_pieces("answer")).withColumn("haystack", delimited(F.col("pieces")))
+    pieces = lists.withColumn("piece", F.explode(F.array_distinct("pieces")))
     chosen = attach(pieces, needles, [*_QUESTION, "piece"]).where(F.contains("haystack", "needle"))
 
     counted = options.join(regroup(chosen, "option_id"), "option_id", "left")

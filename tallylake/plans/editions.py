@@ -11,13 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.casts import parse_day_first_time
-from tallylake.functions.literals import nested_literal
+from tallylake.functions.expressions import nested_literal, nulls_last
 from tallylake.functions.stats import exact_product
 from tallylake.functions.text import is_filled, list_pieces
 from tallylake.operators.conform import union_by_name
-from tallylake.operators.frequencies import regroup, tally
+from tallylake.operators.frequencies import regroup, tally, total_where
 from tallylake.operators.joins import attach
-from tallylake.operators.latest import nulls_last
 from tallylake.questionnaire import EDITION, EDITIONS, LANGUAGES, LOAD_TIME, RESPONDENT, Edition, editions_named
 from tallylake.sources.lake import DIGIT_PREFIX, stored_name
 
@@ -42,7 +41,7 @@ def latest_response_per_token(silver: Mapping[str, DataFrame], editions: Sequenc
 
     forms = union_by_name(map(attempts, editions_named(silver, editions)))
     newest_first = F.expr("TIMESTAMP_NTZ '1970-01-01'") - F.col("sent_at")
-    kept = F.min_by(F.struct("sent_at", *_KEPT_ANSWERS), nulls_last(newest_first, *map(F.col, _KEPT_ANSWERS)))
+    kept = F.min_by(F.struct("sent_at", *_KEPT_ANSWERS), nulls_last([newest_first, *map(F.col, _KEPT_ANSWERS)]))
     tokens = forms.groupBy(*RESPONDENT).agg(kept.alias("kept"), F.count("*").alias("attempts"))
     return tokens.select(*RESPONDENT, "kept.*", "attempts")
 
@@ -59,8 +58,7 @@ def multiselect_flag_check(silver: Mapping[str, DataFrame], editions: Sequence[E
         return forms.select(EDITION, "pieces", "total", F.explode(F.create_map(*pairs)).alias("lang", "flag"))
 
     def forms_with(listed: bool, flag: int) -> Column:
-        matches = (F.array_contains("pieces", F.col("lang")) == listed) & (F.col("flag") == flag)
-        return F.sum(F.when(matches, F.col("total")).otherwise(0))
+        return total_where((F.array_contains("pieces", F.col("lang")) == listed) & (F.col("flag") == flag))
 
     decided = {
         "in_both": forms_with(True, 1),
@@ -79,9 +77,13 @@ def column_fill(silver: Mapping[str, DataFrame]) -> DataFrame:
     def inventory(edition: str, table: DataFrame) -> DataFrame:
         filled = F.array(*(F.count(name) for name in table.columns))
         counted = table.agg(F.count("*").alias("records"), filled.alias("counts"))
-        name, data_type = (nested_literal(table.dtypes, "array<array<string>>")[F.col("place")][part] for part in (0, 1))
+        field = nested_literal(table.dtypes, "array<array<string>>")[F.col("place")]
         return counted.select("records", F.posexplode("counts").alias("place", "filled")).select(
-            F.lit(edition).alias(EDITION), name.alias("column_name"), data_type.alias("data_type"), "records", "filled"
+            F.lit(edition).alias(EDITION),
+            field[0].alias("column_name"),
+            field[1].alias("data_type"),
+            "records",
+            "filled",
         )
 
     return union_by_name(inventory(edition, table) for edition, table in silver.items())

@@ -22,11 +22,9 @@ def approx_duration_quantiles(submissions: DataFrame) -> DataFrame:
     """
     timed = submissions.where(is_answer() & F.isnotnull("duration_s"))
     fractions = [percentile / 100 for percentile in DURATION_PERCENTILES]
-    editions = (
-        timed.select("submission_id", EDITION, "duration_s")
-        .distinct()
-        .groupBy(EDITION)
-        .agg(F.count("*").alias("total"), F.percentile_approx("duration_s", fractions, QUANTILE_ACCURACY).alias("found"))
+    once = timed.select("submission_id", EDITION, "duration_s").distinct()
+    editions = once.groupBy(EDITION).agg(
+        F.count("*").alias("total"), F.percentile_approx("duration_s", fractions, QUANTILE_ACCURACY).alias("found")
     )
     quantiles = F.explode(F.map_from_arrays(F.lit(list(DURATION_PERCENTILES)), "found"))
     return editions.select("*", quantiles.alias("percentile", "duration_s")).select(

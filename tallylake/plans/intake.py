@@ -7,18 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.casts import NUMERIC_TYPES, fitting_types, narrowest_type
-from tallylake.functions.csv_text import cell_value, count_records, split_cells
-from tallylake.functions.literals import nested_literal
+from tallylake.functions.casts import NUMERIC_TYPES, fits_type, fitting_types, narrowest_type
+from tallylake.functions.csv_text import cell_value, count_records
+from tallylake.functions.expressions import nested_literal
 from tallylake.questionnaire import EDITION, EDITIONS, GOLD_COLUMNS, Edition
-from tallylake.sources.deliveries import clean_headers, file_text, header_record, raw_headers, read_blocks, read_records
+from tallylake.sources.deliveries import (
+    clean_headers,
+    file_text,
+    header_record,
+    header_width,
+    raw_headers,
+    read_records,
+)
 
 
 def csv_records(files: DataFrame) -> DataFrame:
     """The data records of every file, each with exactly as many ``cells`` as the file's header."""
-    blocks = read_blocks(files).withColumn("width", F.array_size(split_cells("header")))
-    records = read_records(blocks).where(F.col("record_no") > 0)
-    padded = F.concat(split_cells("record"), F.array_repeat(F.lit(""), "width"))
+    records = read_records(files, width=header_width()).where(F.col("record_no") > 0)
+    padded = F.concat("cells", F.array_repeat(F.lit(""), "width"))
     return records.select("file_id", "record_no", F.transform(F.slice(padded, 1, "width"), cell_value).alias("cells"))
 
 
@@ -32,15 +38,15 @@ def clean_header_names(files: DataFrame, editions: Sequence[Edition] = EDITIONS)
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """The narrowest type that holds every filled cell under each raw header, with the range of numbers."""
-    records = read_records(read_blocks(files).withColumn("headers", raw_headers()))
+    records = read_records(files, headers=raw_headers())
     # The header record stays, without cells, so that columns without any data are listed too.
-    rows = records.select(EDITION, "headers", F.when(F.col("record_no") > 0, split_cells("record")).alias("cells"))
+    rows = records.select(EDITION, "headers", F.when(F.col("record_no") > 0, F.col("cells")).alias("cells"))
     cells = (
         rows.select(EDITION, "cells", F.posexplode_outer("headers").alias("place", "raw_header"))
         .withColumn("cell", F.nullif(F.get("cells", "place"), F.lit("")))
         .withColumn("fits", fitting_types(F.col("cell")))
     )
-    number = F.when(narrowest_type(F.col("fits")).isin(*NUMERIC_TYPES), F.col("cell").try_cast("double"))
+    number = F.when(fits_type(F.col("fits"), "double"), F.col("cell").try_cast("double"))
     data_type = narrowest_type(F.bit_and("fits"))
     return cells.groupBy(EDITION, "raw_header").agg(
         data_type.alias("data_type"),
@@ -55,10 +61,12 @@ def mapping_coverage(files: DataFrame, editions: Sequence[Edition] = EDITIONS) -
 
     A missing source turns into nulls during the load; this is where that becomes visible.
     """
-    sized = files.select(EDITION, header_record(), F.greatest(count_records(file_text()) - 1, F.lit(0)).alias("records"))
+    records = F.greatest(count_records(file_text()) - 1, F.lit(0))
+    sized = files.select(EDITION, header_record(), records.alias("records"))
     forms = sized.groupBy(EDITION, "header").agg(F.count("header").alias("files"), F.sum("records").alias("records"))
 
-    maps = nested_literal({edition.name: dict(edition.columns) for edition in editions}, "map<string,map<string,string>>")
+    column_maps = {edition.name: dict(edition.columns) for edition in editions}
+    maps = nested_literal(column_maps, "map<string,map<string,string>>")
     wanted = (
         forms.withColumn("names", clean_headers(editions))
         .withColumn("gold_column", F.explode(F.lit([name for name in GOLD_COLUMNS if name != EDITION])))

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.answers import HIGH_PAY_FLOOR, band_midpoint, has_high_pay, pay_band
+from tallylake.functions.answers import HIGH_PAY_FLOOR, band_midpoint, has_high_pay, in_latest_edition, pay_band
 from tallylake.functions.stats import percent, wilson_interval
 from tallylake.functions.text import is_filled
 from tallylake.operators.banded import fit_lognormal
-from tallylake.operators.frequencies import hit_rates, regroup, tally, with_parsed
+from tallylake.operators.frequencies import hit_rates, regroup, tally, top, total_where, with_parsed
 from tallylake.operators.regression import ridge_on_factors
 from tallylake.operators.sampling import bootstrap_mean
-from tallylake.plans.reports import MIN_RESPONDENTS
-from tallylake.questionnaire import EDITION, MEN, WOMEN
+from tallylake.questionnaire import EDITION, MEN, MIN_RESPONDENTS, WOMEN
 
 PAY_FACTORS = ("cargo", "senioridade", "regiao", "nivel_ensino", "genero")
 MIN_ROWS_TO_ESTIMATE = 100
@@ -41,6 +40,22 @@ def salary_band_bounds(gold: DataFrame) -> DataFrame:
     )
 
 
+def high_pay_rate_by_amount(gold: DataFrame) -> DataFrame:
+    """The ranking of roles by high-pay rate when every band that starts above R$ 16,000 counts.
+
+    ``standard_pct`` is the rate in the standard report, whose rule misses some of these bands.
+    """
+    bands = tally(gold.where(in_latest_edition() & F.isnotnull("cargo")), "cargo", "faixa_salarial")
+    earners, total = total_where(pay_band()["low"] > HIGH_PAY_FLOOR), F.sum("total")
+    roles = bands.groupBy("cargo").agg(
+        total.alias("tot"),
+        earners.alias("alta"),
+        percent(earners, total).alias("pct"),
+        percent(total_where(has_high_pay()), total).alias("standard_pct"),
+    )
+    return top(roles.where((F.col("tot") >= MIN_RESPONDENTS) & (F.col("alta") > 0)), "cargo", by="pct")
+
+
 def high_pay_rate_intervals(gold: DataFrame) -> DataFrame:
     """The high-pay rate of each role and edition with its 95% Wilson interval, leaving out tiny roles."""
     rates = hit_rates(gold.where(F.isnotnull("cargo")), [EDITION, "cargo"], has_high_pay(), MIN_RESPONDENTS)

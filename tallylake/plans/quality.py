@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.stats import percent
 from tallylake.functions.text import is_filled, names_where
-from tallylake.operators.frequencies import tally, value_counts
+from tallylake.operators.frequencies import tally, total_where, value_counts
 from tallylake.operators.joins import salted_join
 from tallylake.operators.sketches import distinct_cube, heavy_hitters
 from tallylake.questionnaire import CLOUDS, EDITION, GOLD_COLUMNS, LANGUAGES, QUESTIONS_IN_FORM_ORDER, RESPONDENT
@@ -46,8 +46,8 @@ def gold_column_profile(gold: DataFrame) -> DataFrame:
     mode = F.min(F.when(F.isnotnull("value"), F.struct((-F.col("total")).alias("negated"), "value")))
     return values.groupBy(EDITION, "column_name").agg(
         F.sum("total").alias("total"),
-        _rows_where(F.isnull("value")).alias("nulls"),
-        _rows_where(F.trim("value") == "").alias("blanks"),
+        total_where(F.isnull("value")).alias("nulls"),
+        total_where(F.trim("value") == "").alias("blanks"),
         F.count("value").alias("distinct_values"),
         F.max(F.length("value")).alias("max_length"),
         mode["value"].alias("top_value"),
@@ -63,14 +63,14 @@ def questionnaire_breakoff(gold: DataFrame) -> DataFrame:
     questions = patterns.unpivot([EDITION, "last", "total"], list(QUESTIONS_IN_FORM_ORDER), "question", "given")
 
     question_no = F.array_position(F.lit(list(QUESTIONS_IN_FORM_ORDER)), F.col("question")).cast("int")
-    reached = _rows_where(F.col("last") >= F.col("question_no"))
+    reached = total_where(F.col("last") >= F.col("question_no"))
     return (
         questions.withColumn("question_no", question_no)
         .groupBy(EDITION, "question", "question_no")
         .agg(
-            _rows_where(F.col("given")).alias("answered"),
+            total_where(F.col("given")).alias("answered"),
             reached.alias("reached"),
-            _rows_where(F.col("last") == F.col("question_no")).alias("stopped"),
+            total_where(F.col("last") == F.col("question_no")).alias("stopped"),
             percent(reached, F.sum("total")).alias("reached_pct"),
         )
     )
@@ -85,7 +85,3 @@ def approx_distinct_respondents(gold: DataFrame) -> DataFrame:
 def approx_frequent_values(gold: DataFrame) -> DataFrame:
     """The tokens, typed roles and whole list answers that hold at least 1% of their column."""
     return heavy_hitters(gold, MANY_VALUED_COLUMNS, min_percent=1).withColumnRenamed("total", "estimate")
-
-
-def _rows_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("total")).otherwise(0))

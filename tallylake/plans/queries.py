@@ -10,6 +10,7 @@ from tallylake.plans import (
     fieldwork,
     intake,
     models,
+    panel,
     pay,
     quality,
     reports,
@@ -139,7 +140,17 @@ def high_pay_change_decomposition(spark: SparkSession, data_dir: str) -> DataFra
 
 def seniority_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How returning respondents moved between seniority levels."""
-    return trends.seniority_transitions(_gold(spark, data_dir))
+    return panel.seniority_transitions(_gold(spark, data_dir))
+
+
+def panel_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of respondents answer again in the next edition."""
+    return panel.panel_retention(_gold(spark, data_dir))
+
+
+def cloud_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users that each cloud kept, lost and gained among returning respondents."""
+    return panel.cloud_switching(_gold(spark, data_dir))
 
 
 def salary_band_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +158,11 @@ def salary_band_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.salary_band_bounds(_gold(spark, data_dir))
 
 
+def high_pay_rate_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten roles in which high pay is most common, counting every high band."""
+    return pay.high_pay_rate_by_amount(_gold(spark, data_dir))
+
+
 def high_pay_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each role's high-pay rate with its confidence interval."""
     return pay.high_pay_rate_intervals(_gold(spark, data_dir))
@@ -212,6 +228,11 @@ def code_free_text_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return codebook.code_free_text_roles(_gold(spark, data_dir), read_table(spark, data_dir, "answer_options"))
 
 
+def region_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions that do not fit the state given on the same form."""
+    return codebook.region_state_conflicts(_gold(spark, data_dir), read_table(spark, data_dir, "answer_options"))
+
+
 def codebook_multiselect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many chose each listed option of the list questions."""
     return codebook.codebook_multiselect_counts(_gold(spark, data_dir), read_table(spark, data_dir, "answer_options"))
@@ -297,6 +318,11 @@ def raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighting.raking_weights(_gold(spark, data_dir), read_table(spark, data_dir, "population_targets"))
 
 
+def weighted_topline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every answer's share under the raking weights, with its margin of error."""
+    return weighting.weighted_topline(_gold(spark, data_dir), read_table(spark, data_dir, "population_targets"))
+
+
 def poststratified_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work-model shares with each region weighted to its workforce."""
     return weighting.poststratified_shares(_gold(spark, data_dir), read_table(spark, data_dir, "population_targets"))

@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 from tallylake.functions.answers import ai_status, has_high_pay, in_latest_edition
 from tallylake.functions.text import is_filled
 from tallylake.operators.frequencies import hit_rates, mentions, share_table, tally, top
-from tallylake.questionnaire import AI_USE, CLOUDS, EDITION, LANGUAGES, MAIN_SENIORITY_LEVELS, MEN, WOMEN
-
-MIN_RESPONDENTS = 10
+from tallylake.questionnaire import (
+    AI_USE,
+    CLOUDS,
+    EDITION,
+    LANGUAGES,
+    MAIN_SENIORITY_LEVELS,
+    MEN,
+    MIN_RESPONDENTS,
+    WOMEN,
+)
 
 
 def top_roles(gold: DataFrame) -> DataFrame:

@@ -1,7 +1,4 @@
-WITH single AS (
-    SELECT * FROM (SELECT DISTINCT * FROM responses WHERE trim(id, ' ') <> '')
-    QUALIFY count(*) OVER (PARTITION BY ano_pesquisa, id) = 1 AND trim(senioridade, ' ') <> ''
-)
+WITH single AS (SELECT * FROM {{single_forms}} WHERE trim(senioridade, ' ') <> '')
 SELECT a.senioridade AS level_before, b.senioridade AS level_after, count(*) AS total,
        100 * count(*) / sum(count(*)) OVER (PARTITION BY a.senioridade) AS pct,
        count(*) FILTER (trim(a.cargo, ' ') <> '' AND trim(b.cargo, ' ') <> '' AND a.cargo <> b.cargo) AS changed_role

@@ -14,12 +14,12 @@ from tallylake.operators.crosstabs import association, crosstabs
 from tallylake.operators.frequencies import regroup, share_matrix, tally, top_per_group, with_parsed
 from tallylake.operators.joins import attach
 from tallylake.plans.answers import answer_counts
-from tallylake.plans.reports import MIN_RESPONDENTS
 from tallylake.questionnaire import (
     AI_USE,
     EDITION,
     LIST_QUESTIONS,
     MAIN_SENIORITY_LEVELS,
+    MIN_RESPONDENTS,
     PLAUSIBLE_AGES,
     QUESTIONS,
     SINGLE_CHOICE_QUESTIONS,
@@ -64,7 +64,8 @@ def banner_crosstabs(gold: DataFrame) -> DataFrame:
     # The table of two banners is counted once and read in both directions.
     both_ways = F.inline(F.array(read_across("a", "b"), read_across("b", "a")))
     representation = F.col("total") / F.col("total_a") * F.col("table_total") / F.col("total_b")
-    return cells.select(EDITION, both_ways, representation.alias("representation")).where(F.col("banner").isin(*BANNERS))
+    readings = cells.select(EDITION, both_ways, representation.alias("representation"))
+    return readings.where(F.col("banner").isin(*BANNERS))
 
 
 def question_association(gold: DataFrame) -> DataFrame:

@@ -15,8 +15,7 @@ from tallylake.operators.cover import greedy_cover
 from tallylake.operators.frequencies import option_sets, regroup, tally, with_parsed
 from tallylake.operators.itemsets import frequent_itemsets
 from tallylake.operators.joins import attach
-from tallylake.plans.reports import MIN_RESPONDENTS
-from tallylake.questionnaire import CLOUDS, EDITION, LANGUAGES, NO_LANGUAGE
+from tallylake.questionnaire import CLOUDS, EDITION, LANGUAGES, MIN_RESPONDENTS, NO_LANGUAGE
 
 COVER_STEPS = 10
 STACK_SEGMENTS = 6
@@ -76,7 +75,9 @@ def frequent_tool_sets(gold: DataFrame) -> DataFrame:
     tools = empty_to_null(F.sort_array(F.concat(tagged(LANGUAGES, "lang:"), tagged(CLOUDS, "cloud:"))))
     baskets = with_parsed(tally(gold.where(in_latest_edition()), LANGUAGES, CLOUDS), "items", tools)
     sets = frequent_itemsets(regroup(baskets, "items"), MIN_RESPONDENTS, MIN_TOOL_SET_SHARE)
-    return sets.select(F.array_join("items", ",").alias("tools"), F.array_size("items").alias("set_size"), "total", "pct")
+    return sets.select(
+        F.array_join("items", ",").alias("tools"), F.array_size("items").alias("set_size"), "total", "pct"
+    )
 
 
 def language_stack_segments(gold: DataFrame) -> DataFrame:

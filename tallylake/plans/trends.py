@@ -9,14 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.answers import has_high_pay
-from tallylake.functions.literals import nested_literal
+from tallylake.functions.expressions import nested_literal
 from tallylake.functions.stats import percent, two_proportion_z
 from tallylake.functions.text import is_filled
 from tallylake.operators.frequencies import tally, with_rank
 from tallylake.operators.joins import attach
 from tallylake.plans.answers import answer_counts
-from tallylake.questionnaire import EDITION, EDITION_NAMES, GOLD_COLUMNS, RESPONDENT, SINGLE_CHOICE_QUESTIONS
-from tallylake.sources.storage import materialize
+from tallylake.questionnaire import EDITION, EDITION_NAMES, SINGLE_CHOICE_QUESTIONS
 
 _SIDES = ("before", "after")
 
@@ -48,7 +47,8 @@ def high_pay_change_decomposition(gold: DataFrame, editions: Sequence[str] = EDI
     """
     counts = tally(gold.where(is_filled("senioridade")), EDITION, "senioridade", has_high_pay().alias("high"))
     earners = counts.withColumn("hits", F.when(F.col("high"), F.col("total")).otherwise(0))
-    levels = attach(_side_by_side(earners, editions, ["senioridade"], ["hits"]), _bases(counts, editions, []), [EDITION])
+    levels = _side_by_side(earners, editions, ["senioridade"], ["hits"])
+    levels = attach(levels, _bases(counts, editions, []), [EDITION])
 
     observed = [percent(f"hits_{side}", f"total_{side}") for side in _SIDES]
     rate_before, rate_after = F.coalesce(*observed), F.coalesce(*reversed(observed))
@@ -63,33 +63,6 @@ def high_pay_change_decomposition(gold: DataFrame, editions: Sequence[str] = EDI
     )
 
 
-def seniority_transitions(gold: DataFrame, editions: Sequence[str] = EDITION_NAMES[-2:]) -> DataFrame:
-    """Moves between seniority levels, and changes of role, among those who answered both editions.
-
-    An id is followed only if all its rows within an edition are equal, which rules out shared tokens.
-    The least and greatest row tell that in one aggregation, however many rows an id has.
-    """
-    form = F.struct(*(name for name in GOLD_COLUMNS if name not in RESPONDENT))
-
-    def only_form(edition: str) -> Column:
-        forms = F.when(F.col(EDITION) == edition, form)
-        return F.when(F.min(forms) == F.max(forms), F.min(forms))
-
-    people = gold.where(is_filled("id") & F.col(EDITION).isin(*editions)).groupBy("id")
-    panel = people.agg(*(only_form(edition).alias(side) for edition, side in zip(editions, _SIDES, strict=True)))
-    new_role = is_filled("before.cargo") & is_filled("after.cargo") & (F.col("before.cargo") != F.col("after.cargo"))
-    moves = materialize(
-        panel.where(is_filled("before.senioridade") & is_filled("after.senioridade"))
-        .groupBy(*(F.col(f"{side}.senioridade").alias(f"level_{side}") for side in _SIDES))
-        .agg(F.count("*").alias("total"), F.count_if(new_role).alias("changed_role")),
-        "moves",
-    )
-    bases = moves.groupBy("level_before").agg(F.sum("total").alias("base"))
-    return attach(moves, bases, ["level_before"]).select(
-        "level_before", "level_after", "total", percent("total", "base").alias("pct"), "changed_role"
-    )
-
-
 def _side_by_side(counts: DataFrame, editions: Sequence[str], keys: list[str], measures: list[str]) -> DataFrame:
     """For each pair of consecutive editions and key, the sums ``<measure>_before`` and ``<measure>_after``.
 

@@ -10,13 +10,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.stats import percent
+from tallylake.functions.stats import Z_95, percent
 from tallylake.functions.text import is_filled
 from tallylake.operators import sampling
 from tallylake.operators.frequencies import regroup, tally
 from tallylake.operators.joins import attach
 from tallylake.operators.raking import rake
-from tallylake.questionnaire import EDITION
+from tallylake.plans.answers import answer_counts
+from tallylake.questionnaire import EDITION, SINGLE_CHOICE_QUESTIONS
+from tallylake.sources.storage import materialize
 
 RAKING_MARGINS = ("genero", "regiao", "nivel_ensino")
 RAKING_SWEEPS = 25
@@ -34,6 +36,39 @@ def raking_weights(gold: DataFrame, targets: DataFrame) -> DataFrame:
     return rake(cells, EDITION, RAKING_MARGINS, RAKING_SWEEPS)
 
 
+def weighted_topline(gold: DataFrame, targets: DataFrame) -> DataFrame:
+    """The raw and the raked share of every answer to the single-choice questions that are not raked on.
+
+    ``margin_pct`` is the 95% margin of error of the raked share, taking the weights as given.
+    ``effective_base`` is Kish's: the size of an unweighted sample that would be as precise.
+    """
+    questions = [name for name in SINGLE_CHOICE_QUESTIONS if name not in RAKING_MARGINS]
+    weights = raking_weights(gold, targets).drop("total")
+    counts = attach(answer_counts(gold, questions, *RAKING_MARGINS), weights, [EDITION, *RAKING_MARGINS])
+    answers = counts.groupBy(EDITION, "question", "answer").agg(
+        F.sum("total").alias("total"),
+        F.sum(F.col("total") * F.col("weight")).alias("people"),
+        F.sum(F.col("total") * F.col("weight") ** 2).alias("squares"),
+    )
+    answers = materialize(answers, "weighted-answers")
+    bases = answers.groupBy(EDITION, "question").agg(
+        *(F.sum(name).alias(f"all_{name}") for name in ("total", "people", "squares"))
+    )
+
+    share = F.col("people") / F.col("all_people")
+    scatter = F.col("squares") * (1 - share) ** 2 + (F.col("all_squares") - F.col("squares")) * share**2
+    return attach(answers, bases, [EDITION, "question"]).select(
+        EDITION,
+        "question",
+        "answer",
+        "total",
+        percent("total", "all_total").alias("raw_pct"),
+        (100 * share).alias("weighted_pct"),
+        percent(Z_95 * F.sqrt(scatter), "all_people").alias("margin_pct"),
+        (F.col("all_people") ** 2 / F.col("all_squares")).alias("effective_base"),
+    )
+
+
 def poststratified_shares(gold: DataFrame, targets: DataFrame) -> DataFrame:
     """The share of each work model, as answered and with every region weighted to its workforce."""
     region = [EDITION, "regiao"]

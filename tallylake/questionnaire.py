@@ -46,6 +46,8 @@ NO_LANGUAGE = "Nenhuma delas"
 
 PLAUSIBLE_AGES = (14, 100)
 LATEST_EDITION_PREFIX = "2025"
+# Rates and averages of smaller groups are not reported.
+MIN_RESPONDENTS = 10
 
 
 @dataclass(frozen=True)

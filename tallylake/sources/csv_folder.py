@@ -20,6 +20,7 @@ from tallylake.sources.storage import Folder, materialize
 
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 CHUNK_LINES = 400
+CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
 
 _FILE = ["file_name", EDITION, "arrived_at"]
 
@@ -37,8 +38,8 @@ def read_csv_folder(
     ``answers_2024.csv``; a file that names none raises ``ValueError``. A file above
     ``whole_file_bytes`` becomes many small deliveries, each with the header and some whole records.
     """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-    about = _describe_file(Folder(spark, folder), editions)
+    reader = spark.read.options(**CSV_FILES)
+    about = describe_file(Folder(spark, folder), editions)
     small = F.col("_metadata.file_size") <= whole_file_bytes
 
     listing = reader.format("binaryFile").load(folder).select(*about, small.alias("small"))
@@ -49,13 +50,13 @@ def read_csv_folder(
     parts = reader.text(folder, wholetext=True).where(small).select(*about, F.lit(0).alias("part"), "value")
     if all_small is False:
         lines = reader.text(folder, wholetext=False, lineSep="\n").where(~small)
-        parts = parts.unionByName(_cut_into_parts(lines.select(*about, "_metadata.file_block_start", "value"), chunk_lines))
-    file_id = F.xxhash64("file_name", F.col("part").cast("bigint")).alias("file_id")
-    return parts.select(file_id, EDITION, "file_name", "arrived_at", F.col("value").alias("csv_text"))
+        placed = lines.select(*about, "_metadata.file_block_start", "value")
+        parts = parts.unionByName(_cut_into_parts(placed, chunk_lines))
+    return as_deliveries(parts)
 
 
-def _describe_file(root: Folder, editions: Sequence[Edition]) -> list[Column]:
-    """The columns in ``_FILE``, from a file source's metadata."""
+def describe_file(root: Folder, editions: Sequence[Edition] = EDITIONS) -> list[Column]:
+    """``file_name``, the edition and ``arrived_at``, from the metadata of a file source below ``root``."""
     steps = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/+")
     name = F.array_join(F.slice(steps, len(re.split("/+", root.uri.rstrip("/"))) + 1, F.array_size(steps)), "/")
     known = "|".join(sorted((re.escape(edition.name) for edition in editions), key=len, reverse=True))
@@ -64,6 +65,12 @@ def _describe_file(root: Folder, editions: Sequence[Edition]) -> list[Column]:
     return [value.alias(column) for value, column in zip((name, edition, modified), _FILE)]
 
 
+def as_deliveries(parts: DataFrame) -> DataFrame:
+    """Turn the described text ``value`` of each ``part`` of a file into a row of ``export_files``."""
+    file_id = F.xxhash64("file_name", F.col("part").cast("bigint")).alias("file_id")
+    return parts.select(file_id, EDITION, "file_name", "arrived_at", F.col("value").alias("csv_text"))
+
+
 def _cut_into_parts(lines: DataFrame, chunk_lines: int) -> DataFrame:
     """Group the lines into chunks, and glue each chunk that starts inside quotes to the one before it."""
     numbered = lines.withColumn("line", F.monotonically_increasing_id())

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions import csv_text
+from tallylake.functions.expressions import let
 from tallylake.functions.headers import column_names
 from tallylake.questionnaire import EDITION, EDITIONS, Edition
 
@@ -44,29 +45,40 @@ def clean_headers(editions: Iterable[Edition] = EDITIONS) -> Column:
     return column_names(raw_headers(), tuple_style)
 
 
-def read_blocks(files: DataFrame) -> DataFrame:
+def header_width() -> Column:
+    """The number of cells in the column ``header``."""
+    return F.array_size(csv_text.split_cells("header"))
+
+
+def read_blocks(files: DataFrame, **per_file: Column) -> DataFrame:
     """Cut files into blocks of whole records and spread them evenly, so that no task parses a huge file alone.
 
-    Returns ``file_id``, the edition, ``header``, ``block_no`` and the text of the ``block``.
+    Returns ``file_id``, the edition, ``block_no``, the text of the ``block`` and the columns in
+    ``per_file``. These may refer to the file's ``header``; they are computed before the shuffle,
+    since Spark would otherwise evaluate them again for every record.
     """
     text = file_text()
     small = F.octet_length("csv_text") <= SMALL_FILE_BYTES
     blocks = F.when(small, F.array(text)).otherwise(csv_text.split_blocks(text, BLOCK_RECORDS))
     return (
         files.select("file_id", EDITION, "csv_text", header_record())
-        .select("file_id", EDITION, "header", F.posexplode(blocks).alias("block_no", "block"))
+        .withColumns(per_file)
+        .select("file_id", EDITION, *per_file, F.posexplode(blocks).alias("block_no", "block"))
         .repartition("file_id", "block_no")
     )
 
 
-def read_records(blocks: DataFrame) -> DataFrame:
-    """Replace each block by its rows of ``record_no`` and ``record``; the header is record 0.
+def read_records(files: DataFrame, **per_file: Column) -> DataFrame:
+    """One row per record: ``file_id``, the edition, ``record_no``, the ``record`` and its ``cells``.
 
-    Whatever depends only on the header is best added to the blocks first, so it is computed once.
+    The header is record 0. Finish the cells that are needed with ``cell_value``. ``per_file`` adds
+    columns as in ``read_blocks``.
     """
     return (
-        blocks.select("*", F.posexplode(csv_text.split_records("block")).alias("place", "record"))
+        read_blocks(files, **per_file)
+        .select("*", F.posexplode(csv_text.split_records("block")).alias("place", "record"))
         .withColumn("record_no", F.col("block_no").cast("bigint") * BLOCK_RECORDS + F.col("place"))
+        .withColumn("cells", csv_text.split_cells("record"))
         .drop("block_no", "block", "place")
     )
 
@@ -77,9 +89,11 @@ def read_columns(files: DataFrame, sources: Mapping[str, Column], editions: Iter
     ``sources`` gives the cleaned header name to take each column from. The value is null where the
     cell is empty, the record is too short or the file has no such header.
     """
-    places = F.array(*(F.array_position("names", source).cast("int") - 1 for source in sources.values()))
-    blocks = read_blocks(files).withColumn("names", clean_headers(editions)).withColumn("places", places)
-    records = read_records(blocks).where(F.col("record_no") > 0).withColumn("cells", csv_text.split_cells("record"))
+
+    def find_sources(names: Column) -> Column:
+        return F.array(*(F.array_position(names, source).cast("int") - 1 for source in sources.values()))
+
+    records = read_records(files, places=let(clean_headers(editions), find_sources)).where(F.col("record_no") > 0)
     values = [
         csv_text.cell_value(F.get("cells", F.col("places")[index])).alias(name) for index, name in enumerate(sources)
     ]

@@ -1,17 +1,20 @@
-"""Reading a growing table as a stream, removing repeated deliveries, and starting a stream."""
+"""Reading a growing table or folder as a stream, removing repeated deliveries, and starting a stream."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallylake.questionnaire import EDITION
 from tallylake.session import session_defaults
+from tallylake.sources.csv_folder import CSV_FILES, as_deliveries, describe_file
 from tallylake.sources.storage import Folder
 
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
@@ -32,27 +35,36 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batc
 
     A backlog is worked off in batches of about one input split per core, or of ``files_per_batch``.
     """
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
-    return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", path) if Folder(spark, path).is_file() else path)
+    source = re.sub(r"[^/]+$", r"{\g<0>}", path) if Folder(spark, path).is_file() else path
+    return _paced_reader(spark, files_per_batch).schema(schema).parquet(source)
+
+
+def read_csv_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the CSV files that are dropped into a folder, named as for ``read_csv_folder``.
+
+    A file whose path names no edition stops the stream. Each file becomes one row, so exports too
+    large for an executor's memory belong to the batch load.
+    """
+    texts = _paced_reader(spark, files_per_batch).options(**CSV_FILES).text(folder, wholetext=True)
+    files = as_deliveries(texts.select(*describe_file(Folder(spark, folder)), F.lit(0).alias("part"), "value"))
+    stray = F.raise_error(F.concat(F.lit("cannot tell the edition of "), "file_name"))
+    return files.withColumn(EDITION, F.coalesce(EDITION, stray))
 
 
 def first_deliveries(feed: DataFrame, key: str) -> DataFrame:
     """Keep one row per non-null key, however far apart its deliveries are. The state holds only the keys.
 
     Streaming deduplication has no map-side step of its own, so a flood of one key would all go to
-    one task. Dropping the repeats within each Arrow batch before the shuffle prevents that.
+    one task. Dropping the repeats within each Arrow batch before the shuffle prevents that; only the
+    keys are sent to Python for it.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+    @F.arrow_udf("boolean")
+    def first_in_batch(keys: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(keys, value_set=keys), np.arange(len(keys)))
 
-    return feed.mapInArrow(thin, feed.schema).dropDuplicates([key])
+    return feed.where(first_in_batch.asNondeterministic()(key)).dropDuplicates([key])
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> StreamingQuery:
@@ -64,3 +76,9 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, ev
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with session_defaults(spark, STATE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint_dir).start()
+
+
+def _paced_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)

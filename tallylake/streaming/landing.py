@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallylake.functions.literals import nested_literal
+from tallylake.functions.expressions import nested_literal
 from tallylake.functions.submissions import timeliness
 from tallylake.operators.conform import conform
 from tallylake.questionnaire import EDITION, EDITIONS, GOLD_COLUMNS, GOLD_SCHEMA, Edition

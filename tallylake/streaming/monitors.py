@@ -19,11 +19,9 @@ BURST_GAP = "30 minutes"
 MIN_BURST_SUBMISSIONS = 3
 
 
-def hourly_intake_table(spark: SparkSession, output_dir: str) -> LiveTable:
+def read_hourly_intake(spark: SparkSession, output_dir: str) -> DataFrame:
     """The table that ``track_hourly_intake`` keeps."""
-    counts = "answers bigint, withdrawals bigint, late bigint, mean_duration_s double"
-    schema = f"hour_start timestamp_ntz, regiao string, {counts}"
-    return LiveTable(spark, f"{output_dir}/hours", schema, ["hour_start", "regiao"])
+    return _hourly_intake_table(spark, output_dir).read()
 
 
 def track_hourly_intake(
@@ -44,14 +42,14 @@ def track_hourly_intake(
         )
         .withColumn("hour_start", F.col("window.start"))
     )
-    table = hourly_intake_table(feed.sparkSession, output_dir)
+    table = _hourly_intake_table(feed.sparkSession, output_dir)
     writer = hours.writeStream.outputMode("update").foreachBatch(table.upsert)
     return start(feed.sparkSession, writer, checkpoint_dir, every)
 
 
-def daily_languages_table(spark: SparkSession, output_dir: str) -> LiveTable:
+def read_daily_languages(spark: SparkSession, output_dir: str) -> DataFrame:
     """The table that ``track_daily_languages`` keeps."""
-    return LiveTable(spark, f"{output_dir}/ranking", "sent_on date, place int, lang string, mentions bigint", ["sent_on"])
+    return _daily_languages_table(spark, output_dir).read()
 
 
 def track_daily_languages(
@@ -61,7 +59,7 @@ def track_daily_languages(
 
     Counts only rise, so a day's new top ten lie among its old top ten and the counts just changed.
     """
-    table = daily_languages_table(feed.sparkSession, output_dir)
+    table = _daily_languages_table(feed.sparkSession, output_dir)
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
         contenders = table.read(before=batch_id).drop("place").unionByName(changed)
@@ -76,10 +74,9 @@ def track_daily_languages(
     return start(feed.sparkSession, writer, checkpoint_dir, every)
 
 
-def token_bursts_table(spark: SparkSession, output_dir: str) -> LiveTable:
+def read_token_bursts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The table that ``track_token_bursts`` keeps."""
-    burst = "first_at timestamp_ntz, last_at timestamp_ntz, total bigint, devices bigint"
-    return LiveTable(spark, f"{output_dir}/bursts", f"{EDITION} string, id string, {burst}", RESPONDENT)
+    return _token_bursts_table(spark, output_dir).read()
 
 
 def find_bursts(submissions: DataFrame) -> DataFrame:
@@ -97,12 +94,29 @@ def track_token_bursts(
     times go to a narrow table, and each batch recomputes the bursts of the tokens it touches.
     """
     spark = feed.sparkSession
-    sendings = feed.dropna(subset=["id", "submitted_at"]).select(*RESPONDENT, "submission_id", "submitted_at", "device_id")
+    timed = feed.dropna(subset=["id", "submitted_at"])
+    sendings = timed.select(*RESPONDENT, "submission_id", "submitted_at", "device_id")
     history = LiveTable(spark, f"{output_dir}/sendings", sendings.schema, [*RESPONDENT, "submission_id"])
-    bursts = token_bursts_table(spark, output_dir)
+    bursts = _token_bursts_table(spark, output_dir)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         tokens = history.upsert(batch.distinct(), batch_id).select(*RESPONDENT).distinct()
         bursts.upsert(find_bursts(history.read(matching=tokens)), batch_id)
 
     return start(spark, sendings.writeStream.foreachBatch(refresh), checkpoint_dir, every)
+
+
+def _hourly_intake_table(spark: SparkSession, output_dir: str) -> LiveTable:
+    counts = "answers bigint, withdrawals bigint, late bigint, mean_duration_s double"
+    schema = f"hour_start timestamp_ntz, regiao string, {counts}"
+    return LiveTable(spark, f"{output_dir}/hours", schema, ["hour_start", "regiao"])
+
+
+def _daily_languages_table(spark: SparkSession, output_dir: str) -> LiveTable:
+    schema = "sent_on date, place int, lang string, mentions bigint"
+    return LiveTable(spark, f"{output_dir}/ranking", schema, ["sent_on"])
+
+
+def _token_bursts_table(spark: SparkSession, output_dir: str) -> LiveTable:
+    burst = "first_at timestamp_ntz, last_at timestamp_ntz, total bigint, devices bigint"
+    return LiveTable(spark, f"{output_dir}/bursts", f"{EDITION} string, id string, {burst}", RESPONDENT)

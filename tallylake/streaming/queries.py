@@ -7,6 +7,7 @@ To keep a stream running or to resume it, call the stream itself or use the comm
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,51 +20,63 @@ from tallylake.streaming import landing, monitors, respondents
 from tallylake.streaming.feed import read_feed
 
 
+class Stream(NamedTuple):
+    """The input table of a stream, the function that starts it, and the one that reads its output folder."""
+
+    source: str
+    start: Callable[..., StreamingQuery]
+    read: Callable[[SparkSession, str], DataFrame]
+
+
+STREAMS = {
+    "csv-to-gold": Stream("export_files", landing.load_arriving_files, read_gold),
+    "submission-log": Stream("submissions", landing.log_submissions, landing.read_submission_log),
+    "current-responses": Stream("submissions", respondents.track_current_responses, respondents.read_current_responses),
+    "ai-shares": Stream("submissions", respondents.track_ai_shares, respondents.read_ai_shares),
+    "daily-languages": Stream("submissions", monitors.track_daily_languages, monitors.read_daily_languages),
+    "hourly-intake": Stream("submissions", monitors.track_hourly_intake, monitors.read_hourly_intake),
+    "token-bursts": Stream("submissions", monitors.track_token_bursts, monitors.read_token_bursts),
+}
+
+
 def stream_csv_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivered CSV file into a gold table once, as it arrives."""
-    return read_gold(spark, _drain(spark, data_dir, "export_files", landing.load_arriving_files))
+    return _drain(spark, data_dir, STREAMS["csv-to-gold"])
 
 
 def stream_dedupe_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log each submission once, with its timeliness."""
-    log = landing.read_submission_log(spark, _drain(spark, data_dir, "submissions", landing.log_submissions))
+    log = _drain(spark, data_dir, STREAMS["submission-log"])
     return log.select("submission_id", "change_kind", EDITION, "id", "submitted_at", "timeliness")
 
 
 def stream_current_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each respondent's current answers."""
-    output_dir = _drain(spark, data_dir, "submissions", respondents.track_current_responses)
-    return respondents.current_responses_table(spark, output_dir).read()
+    return _drain(spark, data_dir, STREAMS["current-responses"])
 
 
 def stream_live_ai_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the share of AI users per seniority level."""
-    output_dir = _drain(spark, data_dir, "submissions", respondents.track_ai_shares)
-    return respondents.ai_shares_table(spark, output_dir).read()
+    return _drain(spark, data_dir, STREAMS["ai-shares"])
 
 
 def stream_top_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each day's ten most mentioned languages."""
-    output_dir = _drain(spark, data_dir, "submissions", monitors.track_daily_languages)
-    return monitors.daily_languages_table(spark, output_dir).read()
+    return _drain(spark, data_dir, STREAMS["daily-languages"])
 
 
 def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the intake per hour and region."""
-    output_dir = _drain(spark, data_dir, "submissions", monitors.track_hourly_intake)
-    return monitors.hourly_intake_table(spark, output_dir).read()
+    return _drain(spark, data_dir, STREAMS["hourly-intake"])
 
 
 def stream_token_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the bursts of submissions under one token."""
-    output_dir = _drain(spark, data_dir, "submissions", monitors.track_token_bursts)
-    return monitors.token_bursts_table(spark, output_dir).read()
+    return _drain(spark, data_dir, STREAMS["token-bursts"])
 
 
-def _drain(
-    spark: SparkSession, data_dir: str, table: str, stream: Callable[[DataFrame, str, str], StreamingQuery]
-) -> str:
+def _drain(spark: SparkSession, data_dir: str, stream: Stream) -> DataFrame:
     folder = scratch_folder(spark, "stream")
-    feed = read_feed(spark, table_path(data_dir, table), SCHEMAS[table])
-    stream(feed, f"{folder}/output", f"{folder}/checkpoint").awaitTermination()
-    return f"{folder}/output"
+    feed = read_feed(spark, table_path(data_dir, stream.source), SCHEMAS[stream.source])
+    stream.start(feed, f"{folder}/output", f"{folder}/checkpoint").awaitTermination()
+    return stream.read(spark, f"{folder}/output")

@@ -21,26 +21,25 @@ from tallylake.streaming.feed import start
 from tallylake.streaming.live_table import REMOVED, LiveTable
 
 
-def current_responses_table(spark: SparkSession, output_dir: str) -> LiveTable:
+def read_current_responses(spark: SparkSession, output_dir: str) -> DataFrame:
     """The table that ``track_current_responses`` keeps: the winning submission's id and its gold columns."""
-    return LiveTable(spark, f"{output_dir}/responses", f"submission_id bigint, {GOLD_SCHEMA.toDDL()}", RESPONDENT)
+    return _current_responses_table(spark, output_dir).read()
 
 
 def track_current_responses(
     feed: DataFrame, output_dir: str, checkpoint_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Insert, replace and remove each respondent's row as their submissions arrive."""
-    table = current_responses_table(feed.sparkSession, output_dir)
+    table = _current_responses_table(feed.sparkSession, output_dir)
     changes = feed.where(F.isnotnull("id")).select(*SUBMISSION_ORDER, is_withdrawal().alias(REMOVED), *GOLD_COLUMNS)
     winners = latest_per_key(changes, RESPONDENT, SUBMISSION_ORDER)
     writer = winners.writeStream.outputMode("update").foreachBatch(table.upsert)
     return start(feed.sparkSession, writer, checkpoint_dir, every)
 
 
-def ai_shares_table(spark: SparkSession, output_dir: str) -> LiveTable:
+def read_ai_shares(spark: SparkSession, output_dir: str) -> DataFrame:
     """The table that ``track_ai_shares`` keeps."""
-    schema = "senioridade string, status string, total bigint, pct double"
-    return LiveTable(spark, f"{output_dir}/shares", schema, ["senioridade", "status"])
+    return _ai_shares_table(spark, output_dir).read()
 
 
 def track_ai_shares(feed: DataFrame, output_dir: str, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
@@ -52,7 +51,7 @@ def track_ai_shares(feed: DataFrame, output_dir: str, checkpoint_dir: str, every
     spark = feed.sparkSession
     cell = ["senioridade", "status"]
     votes = LiveTable(spark, f"{output_dir}/votes", "id string, senioridade string, status string", ["id"])
-    shares = ai_shares_table(spark, output_dir)
+    shares = _ai_shares_table(spark, output_dir)
 
     def refresh(winners: DataFrame, batch_id: int) -> None:
         changed = votes.upsert(winners, batch_id)
@@ -70,3 +69,12 @@ def track_ai_shares(feed: DataFrame, output_dir: str, checkpoint_dir: str, every
     changes = submissions.select("id", *SUBMISSION_ORDER, *cell, uncounted.alias(REMOVED))
     writer = latest_per_key(changes, ["id"], SUBMISSION_ORDER).writeStream.outputMode("update").foreachBatch(refresh)
     return start(spark, writer, checkpoint_dir, every)
+
+
+def _current_responses_table(spark: SparkSession, output_dir: str) -> LiveTable:
+    return LiveTable(spark, f"{output_dir}/responses", f"submission_id bigint, {GOLD_SCHEMA.toDDL()}", RESPONDENT)
+
+
+def _ai_shares_table(spark: SparkSession, output_dir: str) -> LiveTable:
+    schema = "senioridade string, status string, total bigint, pct double"
+    return LiveTable(spark, f"{output_dir}/shares", schema, ["senioridade", "status"])

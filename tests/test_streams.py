@@ -4,22 +4,21 @@ import random
 
 import pytest
 
-from tallylake.cli import STREAMS
-from tallylake.sources.lake import read_gold
 from tallylake.sources.tables import SCHEMAS
 from tallylake.sql_files import load_sql
-from tallylake.streaming import landing, live_table, monitors, respondents
+from tallylake.streaming import live_table
 from tallylake.streaming.feed import STATE_SETTINGS, read_feed
+from tallylake.streaming.queries import STREAMS
 from tests.support import assert_matches_sql, load_rows, run_sql, write_rows
 
-RESULTS = {
-    "csv-to-gold": ("stream_csv_to_gold", read_gold),
-    "submission-log": ("stream_dedupe_submissions", landing.read_submission_log),
-    "current-responses": ("stream_current_responses", respondents.current_responses_table),
-    "ai-shares": ("stream_live_ai_shares", respondents.ai_shares_table),
-    "daily-languages": ("stream_top_languages", monitors.daily_languages_table),
-    "hourly-intake": ("stream_hourly_intake", monitors.hourly_intake_table),
-    "token-bursts": ("stream_token_bursts", monitors.token_bursts_table),
+STATEMENTS = {
+    "csv-to-gold": "stream_csv_to_gold",
+    "submission-log": "stream_dedupe_submissions",
+    "current-responses": "stream_current_responses",
+    "ai-shares": "stream_live_ai_shares",
+    "daily-languages": "stream_top_languages",
+    "hourly-intake": "stream_hourly_intake",
+    "token-bursts": "stream_token_bursts",
 }
 
 
@@ -27,7 +26,7 @@ RESULTS = {
 def test_batches_and_restarts_do_not_change_the_result(spark, data_dir, tmp_path, monkeypatch, name):
     # Make the tables keep change folders, as large ones do.
     monkeypatch.setattr(live_table, "REWRITE_BELOW_BYTES", 0)
-    table, stream = STREAMS[name]
+    table, stream, read = STREAMS[name]
     source, output, checkpoint = (tmp_path / part for part in ("source", "output", "checkpoint"))
     rows = load_rows(data_dir, table)
     random.Random(name).shuffle(rows)
@@ -45,10 +44,7 @@ def test_batches_and_restarts_do_not_change_the_result(spark, data_dir, tmp_path
     write_rows(source / "2.parquet", table, rows[3::4] + rows[::5])
     catch_up()
 
-    query, reader = RESULTS[name]
-    result = reader(spark, str(output))
-    result = result.read() if isinstance(result, live_table.LiveTable) else result
-    statement = load_sql(query)
+    result, statement = read(spark, str(output)), load_sql(STATEMENTS[name])
     assert_matches_sql(result.select(*run_sql(statement, data_dir).column_names), statement, data_dir)
     assert (checkpoint / "commits" / "2").exists()
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
