@@ -4,31 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import attach
 
 
-def sessionize(events: DataFrame, keys: Sequence[str], time: str, gap: str, distinct: str) -> DataFrame:
+def sessionize(
+    events: DataFrame, keys: Sequence[str], time: str, gap: str, distinct: str, min_total: int = 1
+) -> DataFrame:
     """Cut each key's events into sessions wherever more than ``gap``, such as "30 minutes", passes.
 
-    Returns the keys, ``first_at``, ``last_at``, the ``total`` events and, as ``distinct``, the exact number
-    of different non-null values in the column of that name.
+    Returns the sessions of at least ``min_total`` events: the keys, ``first_at``, ``last_at``, the ``total``
+    events and, as ``distinct``, the exact number of different non-null values in the column of that name.
 
     Events within one time slot as long as the gap always share a session. They are aggregated per
-    slot first, so what is sorted for a key depends on the length of the period, not on its traffic.
+    slot and the slots merged per day, so a key with unbroken traffic sends one row a day to its task.
     """
+    limit = F.expr(f"INTERVAL {gap}")
     slotted = events.select(*keys, time, distinct, F.window(time, gap)["start"].alias("slot"))
-    slots = slotted.groupBy(*keys, "slot").agg(F.min(time).alias("opens"), F.max(time).alias("closes"))
+    slots = slotted.groupBy(*keys, "slot").agg(
+        F.min(time).alias("first_at"), F.max(time).alias("last_at"), F.count("*").alias("total")
+    )
+    within_days = _merge_spans(slots.withColumn("day", F.to_date("slot")), [*keys, "day"], limit)
+    sessions = _merge_spans(within_days, keys, limit).where(F.col("total") >= min_total)
+
+    covered = sessions.withColumn("slot", F.explode(F.sequence("slot", "last_at", limit)))
+    return (
+        attach(slotted, covered, [*keys, "slot"])
+        .groupBy(*keys, "first_at", "last_at", "total")
+        .agg(F.count_distinct(distinct).alias("distinct"))
+    )
 
-    in_order = Window.partitionBy(*keys).orderBy("slot")
-    continues = F.col("opens") - F.lag("closes").over(in_order) <= F.expr(f"INTERVAL {gap}")
-    starts = slots.withColumn("start", F.when(continues, None).otherwise(F.col("opens")))
-    sessions = starts.select(*keys, "slot", F.max("start").over(in_order).alias("first_at"))
 
+def _merge_spans(spans: DataFrame, keys: Sequence[str], limit: Column) -> DataFrame:
+    """Unite each key's consecutive spans that lie at most ``limit`` apart; ``slot`` is where a span starts."""
+    in_order = Window.partitionBy(*keys).orderBy("slot")
     return (
-        attach(slotted, sessions, [*keys, "slot"])
-        .groupBy(*keys, "first_at")
-        .agg(F.max(time).alias("last_at"), F.count("*").alias("total"), F.count_distinct(distinct).alias("distinct"))
+        spans.withColumn("after_pause", F.col("first_at") - F.lag("last_at").over(in_order) > limit)
+        .withColumn("pauses", F.count_if("after_pause").over(in_order))
+        .groupBy(*keys, "pauses")
+        .agg(
+            F.min("slot").alias("slot"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("total").alias("total"),
+        )
     )

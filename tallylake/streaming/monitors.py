@@ -81,8 +81,8 @@ def read_token_bursts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def find_bursts(submissions: DataFrame) -> DataFrame:
     """The runs of at least three submissions that one token sent at most half an hour apart."""
-    sessions = sessionize(submissions, RESPONDENT, "submitted_at", BURST_GAP, distinct="device_id")
-    return sessions.where(F.col("total") >= MIN_BURST_SUBMISSIONS).withColumnRenamed("distinct", "devices")
+    bursts = sessionize(submissions, RESPONDENT, "submitted_at", BURST_GAP, "device_id", MIN_BURST_SUBMISSIONS)
+    return bursts.withColumnRenamed("distinct", "devices")
 
 
 def track_token_bursts(

@@ -21,11 +21,16 @@ settings.register_profile(
 settings.load_profile("spark")
 
 
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    session = local_session(
-        4, {"spark.driver.memory": "4g", "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
-    )
+@pytest.fixture(scope="module")
+def spark_settings() -> dict[str, str]:
+    """A module overrides this to start its session with further settings."""
+    return {}
+
+
+@pytest.fixture(scope="module")
+def spark(tmp_path_factory, spark_settings):
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
+    session = local_session(4, {"spark.driver.memory": "4g", "spark.sql.warehouse.dir": warehouse, **spark_settings})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -62,7 +62,10 @@ FILES = [
     ("2023", "﻿\"('a', 'Idade')\",\"('b', 'd'água')\",\"('c',)\",\"('d', \"\"id\"\", 'e')\"\r\n 031.9 ,x,y,7\r\n-0.5"),
     ("2024", "\"('a', 'Idade')\",a,a,a_1,,?,Ano pesquisa,data ingestao silver\n1,2,3,4,5,6,1999,never,surplus\n,\n"),
     ("2024", "\n\n1.a) Idade\n\"\"\n \n+31\n31.\n2147483648\n\"3\n\"\n3e1\n\\\n"),
-    ("2025_2026", "big,huge,flag,day,time,no day\n2147483648,9223372036854775808,TRUE,2024-02-29,2025-03-30 02:30:00,2023-02-29"),
+    (
+        "2025_2026",
+        "big,huge,flag,day,time,no day\n2147483648,9223372036854775808,TRUE,2024-02-29,2025-03-30 02:30:00,2023-02-29",
+    ),
     ("2025_2026", "big,huge,flag,day,time,late\n-1,+1.50,false,,,2025-01-01 24:00:00\n"),
     ("2024", LONG_FILE),
     ("2024", LONG_FILE),
@@ -102,6 +105,7 @@ def write_odd_tables(source: str, target: Path) -> None:
     submissions = [submission(number) for number in range(300)]
     loaded = {"data_ingestao_silver": [START]}
     times_2024 = [None, "01/02/2024 10:00:00", "1/2/2024 10:00:00", "30/02/2024 10:00:00", "01/03/2024 10:00:00 "]
+    typed_ages = ["031", " 31.5", "+7 ", "-2147483648.9", "2147483648", "3e1", "31\n", "\t31", "31 anos", ""]
     extra = {
         "responses": [*forms, *forms[:60], *returning, *returning[:30], {"ano_pesquisa": "2024"}],
         "submissions": [*submissions, *submissions[:50], *[submissions[0]] * 200],
@@ -131,7 +135,7 @@ def write_odd_tables(source: str, target: Path) -> None:
             silver_form(
                 "q_4_c_linguagem_preferida",
                 "q_4_c_4_java",
-                q_1_a_idade=["031", " 31.5", "+7 ", "-2147483648.9", "2147483648", "3e1", "31\n", "\t31", "31 anos", ""],
+                q_1_a_idade=typed_ages,
                 q_0_b_enviado_em=[None, START, START, datetime(1960, 1, 1)],
                 ano_pesquisa=["2025_2026"],
                 **loaded,

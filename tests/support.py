@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 import os
 import re
@@ -20,6 +22,7 @@ from pyspark.sql.types import StructType
 from tallylake.sources.tables import SCHEMAS
 
 TABLES = (*SCHEMAS, "silver_2023", "silver_2024", "silver_2025_2026")
+FILES = "file_id bigint, ano_pesquisa string, csv_text string"
 
 
 def sample_dir(scale: str) -> str:
@@ -29,14 +32,17 @@ def sample_dir(scale: str) -> str:
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def final_plan(result: DataFrame) -> str:
@@ -53,6 +59,12 @@ def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[tuple |
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def as_csv(records: Iterable[Iterable[str]], line_end: str = "\n") -> str:
+    text = io.StringIO()
+    csv.writer(text, lineterminator=line_end).writerows(records)
+    return text.getvalue()
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table])), path)

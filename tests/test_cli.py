@@ -1,6 +1,7 @@
 """The command line, from real CSV files to SQL."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallylake.cli import main
 from tallylake.jobs.publish import read_reports
@@ -27,6 +28,27 @@ def test_a_folder_of_csv_files_becomes_the_reports_and_stays_unchanged(spark, da
     assert "2025_2026" in capsys.readouterr().out
 
 
+def test_dropped_files_are_streamed_into_gold_once(spark, tmp_path):
+    inbox, gold = tmp_path / "inbox", tmp_path / "gold"
+    stream = f"stream csv-to-gold --source {inbox} --output {gold} --checkpoint {tmp_path}/progress".split()
+    (inbox / "2024").mkdir(parents=True)
+    (inbox / "2024" / "first.csv").write_text('0.a) Token,1.a) Idade\n"x\ny",31\n')
+    main(stream, spark)
+    (inbox / "2024" / "again.csv").write_text('0.a) Token,1.a) Idade\n"x\ny",31\n')
+    (inbox / "late_2023.csv").write_text("id\n7\n")
+    main(stream, spark)
+
+    main(f"snapshot csv-to-gold --kept {gold} --output {tmp_path}/copy".split(), spark)
+    loaded = spark.read.parquet(f"{tmp_path}/copy").select("ano_pesquisa", "id", "idade")
+    assert rows_of(loaded) == [("2023", "7", None), ("2024", "x\ny", 31)]
+    with pytest.raises(ValueError, match="written by a stream"):
+        main(f"reload --silver {tmp_path} --gold {gold} --edition 2024".split(), spark)
+
+    (inbox / "stray.csv").write_text("id\n8\n")
+    with pytest.raises(StreamingQueryException, match="cannot tell the edition of stray.csv"):
+        main(stream, spark)
+
+
 def test_a_named_query_is_written_as_a_table(spark, data_dir, tmp_path):
     main(f"query top_clouds --data {data_dir} --output {tmp_path}/clouds".split(), spark)
     assert len(rows_of(spark.read.parquet(f"{tmp_path}/clouds"))) == 10

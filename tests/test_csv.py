@@ -1,7 +1,5 @@
 """CSV parsing and header names, against Python's own CSV writer and literal syntax."""
 
-import csv
-import io
 import re
 
 import pytest
@@ -10,19 +8,12 @@ from hypothesis import strategies as st
 
 from tallylake.plans.intake import clean_header_names, csv_records, infer_column_types
 from tallylake.sources.deliveries import BLOCK_RECORDS, read_blocks
-from tests.support import frame, rows_of
+from tests.support import FILES, as_csv, frame, rows_of
 
-FILES = "file_id bigint, ano_pesquisa string, csv_text string"
 cells = st.text(',"\n\r\\ \taé\U0001f600', max_size=6)
 tables = st.lists(st.lists(cells, min_size=1, max_size=4), max_size=6)
 
 
-def as_csv(records, line_end="\n"):
-    text = io.StringIO()
-    csv.writer(text, lineterminator=line_end).writerows(records)
-    return text.getvalue()
-
-
 def names_of(spark, edition, headers):
     files = frame(spark, FILES, [(1, edition, as_csv([headers]))])
     return [row.column_name for row in clean_header_names(files).orderBy("header_no").collect()]
@@ -55,7 +46,8 @@ def test_a_huge_cell_stays_whole(spark):
 @pytest.mark.parametrize(
     ("edition", "headers", "names"),
     [
-        ("2024", ["Opções?", " Cor/raca/etnia ", "__A  b__", "0.a) Token"], ["op_es", "cor_raca_etnia", "a_b", "0_a_token"]),
+        ("2024", ["Opções?", " Cor/raca/etnia ", "__A  b__"], ["op_es", "cor_raca_etnia", "a_b"]),
+        ("2024", ["0.a) Token"], ["0_a_token"]),
         ("2024", ["a", "a", "b", "A!"], ["a", "a_1", "b", "a_2"]),
         ("2024", ["a", "a", "a_1", "a_2", "a"], ["a", "a_1", "a_1_1", "a_2", "a_3"]),
         ("2024", ["col 2", "???", "", "K"], ["col_2", "col_2_1", "col_3", "col_4"]),

@@ -5,8 +5,7 @@ import pytest
 from tallylake.plans.intake import csv_records
 from tallylake.sources.csv_folder import read_csv_folder
 from tallylake.sources.tables import SCHEMAS
-from tests.support import rows_of, settings
-from tests.test_csv import as_csv
+from tests.support import as_csv, rows_of, settings
 
 
 def test_files_get_the_edition_that_their_path_names(spark, tmp_path):
@@ -32,7 +31,8 @@ def test_a_file_without_edition_is_not_skipped_silently(spark, tmp_path):
 def test_a_large_file_is_split_between_records_only(spark, tmp_path, prefix, line_end):
     # Some cells look like whole records, and one is longer than several input splits.
     fillings = ["plain", 'a\n1,"b"\n\n2,c', '"', "\n", "x,\r\ny"]
-    records = [[str(number), fillings[number % 5]] for number in range(3_000)] + [["long", "line\n" * 5_000], ["end", "é"]]
+    records = [[str(number), fillings[number % 5]] for number in range(3_000)]
+    records += [["long", "line\n" * 5_000], ["end", "é"]]
     (tmp_path / "2024.csv").write_bytes((prefix + as_csv([["n", "two\nlines"], *records], line_end)).encode())
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):

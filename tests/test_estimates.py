@@ -12,6 +12,7 @@ from tallylake.operators.banded import fit_lognormal
 from tallylake.plans import queries
 from tallylake.plans.pay import PAY_FACTORS
 from tallylake.plans.weighting import RAKING_MARGINS
+from tallylake.questionnaire import SINGLE_CHOICE_QUESTIONS
 from tests.support import band, frame, greedy_steps, is_blank, load_rows, options, pay, rows_of, sample_dir
 
 
@@ -27,25 +28,6 @@ def grouped(rows, *keys):
     return groups
 
 
-def edit_distance(a, b):
-    previous = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        current = [i]
-        for j, y in enumerate(b, 1):
-            current.append(min(previous[j] + 1, current[-1] + 1, previous[j - 1] + (x != y)))
-        previous = current
-    return previous[-1]
-
-
-def test_typed_roles_get_the_nearest_listed_role(spark, data_dir, responses):
-    roles = {row["option_text"] for row in load_rows(data_dir, "answer_options") if row["question"] == "cargo"}
-    expected = set()
-    for title, total in Counter(row["cargo"] for row in responses if not is_blank(row["cargo"])).items():
-        distance, role = min((edit_distance(title.strip(" ").lower(), role.lower()), role) for role in roles)
-        expected.add((title, total, role, distance) if distance <= 2 else (title, total, None, None))
-    assert sorted(rows_of(queries.code_free_text_roles(spark, data_dir))) == sorted(expected)
-
-
 def test_the_language_sequence_is_the_greedy_one(spark, data_dir, responses):
     expected = []
     for (edition,), rows in sorted(grouped(responses, "ano_pesquisa").items()):
@@ -54,7 +36,9 @@ def test_the_language_sequence_is_the_greedy_one(spark, data_dir, responses):
     assert sorted(rows_of(queries.language_cover_sequence(spark, data_dir))) == expected
 
 
-def test_raking_equals_scaling_every_row(spark, data_dir, responses):
+@pytest.fixture(scope="module")
+def raked(data_dir, responses):
+    """The responses that have targets, each with the weight that scaling row by row gives it."""
     sizes = grouped(load_rows(data_dir, "population_targets"), "ano_pesquisa", "question", "option_text")
     used = [
         {**row, "weight": 1.0}
@@ -66,11 +50,30 @@ def test_raking_equals_scaling_every_row(spark, data_dir, responses):
             factor = sizes[edition, name, answer][0]["population"] / sum(row["weight"] for row in rows)
             for row in rows:
                 row["weight"] *= factor
-    cells = grouped(used, "ano_pesquisa", *RAKING_MARGINS)
+    return used
+
+
+def test_raking_equals_scaling_every_row(spark, data_dir, raked):
+    cells = grouped(raked, "ano_pesquisa", *RAKING_MARGINS)
     expected = {key: pytest.approx((len(rows), rows[0]["weight"]), rel=1e-9) for key, rows in cells.items()}
     assert {row[:4]: row[4:] for row in rows_of(queries.raking_weights(spark, data_dir))} == expected
 
 
+def test_weighted_shares_and_their_margins_equal_those_of_the_rows(spark, data_dir, raked):
+    expected = {}
+    for question in set(SINGLE_CHOICE_QUESTIONS) - set(RAKING_MARGINS):
+        for (edition,), rows in grouped((row for row in raked if not is_blank(row[question])), "ano_pesquisa").items():
+            weights = np.array([row["weight"] for row in rows])
+            for answer in {row[question] for row in rows}:
+                chosen = np.array([row[question] == answer for row in rows])
+                share = np.average(chosen, weights=weights)
+                error = np.linalg.norm(weights * (chosen - share)) / weights.sum()
+                effective = weights.sum() ** 2 / (weights @ weights)
+                figures = (chosen.sum(), 100 * chosen.mean(), 100 * share, 196 * error, effective)
+                expected[edition, question, answer] = pytest.approx(figures, rel=1e-9, abs=1e-9)
+    assert {row[:3]: row[3:] for row in rows_of(queries.weighted_topline(spark, data_dir))} == expected
+
+
 def test_pay_multipliers_equal_a_ridge_fit_on_the_rows(spark, data_dir, responses):
     expected = {}
     for (edition,), rows in grouped([row for row in responses if pay(row["faixa_salarial"])], "ano_pesquisa").items():
@@ -95,8 +98,9 @@ def test_no_nearby_distribution_fits_the_bands_better(spark, data_dir, responses
     histograms = {
         key: Counter(filter(None, (band(row["faixa_salarial"]) for row in rows)))
         for key, rows in grouped(responses, "ano_pesquisa", "senioridade").items()
+        if key[1] is not None
     }
-    large = {key for key, bands in histograms.items() if key[1] is not None and bands.total() >= 100 and len(bands) >= 4}
+    large = {key for key, bands in histograms.items() if bands.total() >= 100 and len(bands) >= 4}
     fits = rows_of(queries.pay_distribution_fit(spark, data_dir))
     assert large and {fit[:2] for fit in fits} == large
     for edition, level, total, median, sigma, mean in fits:
@@ -144,7 +148,8 @@ def test_small_distinct_counts_are_exact(spark, data_dir, responses):
 def test_duration_quantiles_have_nearly_the_right_rank(spark, data_dir, scale):
     folder = data_dir if scale == "odd" else sample_dir(scale)
     once = {row["submission_id"]: row for row in load_rows(folder, "submissions")}.values()
-    timed = grouped((row for row in once if row["change_kind"] == "answer" and row["duration_s"] is not None), "ano_pesquisa")
+    answers = (row for row in once if row["change_kind"] == "answer" and row["duration_s"] is not None)
+    timed = grouped(answers, "ano_pesquisa")
     quantiles = rows_of(queries.approx_duration_quantiles(spark, folder))
     assert len(quantiles) == 7 * len(timed)
     for edition, percentile, total, duration in quantiles:

@@ -12,8 +12,7 @@ from tallylake.plans.reports import REPORTS
 from tallylake.questionnaire import EDITION_NAMES, EDITIONS, GOLD_COLUMNS, GOLD_SCHEMA, Edition
 from tallylake.sources import catalog, lake
 from tallylake.sources.tables import SCHEMAS
-from tests.support import final_plan, frame, rows_of
-from tests.test_csv import FILES
+from tests.support import FILES, as_csv, final_plan, frame, rows_of
 
 DELIVERIES = [
     (1, "2023", "\"('a', 'id')\",\"('b', 'Idade')\"\n1,31.5\n2,\n"),
@@ -95,6 +94,28 @@ def test_resuming_redoes_only_unfinished_or_changed_editions(spark, folders):
     assert silver.load_silver(delivered_again, folders.silver, resume=True) == ["2024"]
 
 
+def test_inferred_types_lose_no_cell_and_leave_gold_unchanged(spark, folders):
+    columns = {
+        "0.a) Token": ("007", "8"),
+        "1.a) Idade": ("31.5", "40"),
+        "leads": ("True", ""),
+        "sent": ("2025-03-30 02:30:00", ""),
+        "serial": ("12345678901234567890123", "1"),
+        "mixed": ("1", "one"),
+    }
+    files = frame(spark, FILES, [(1, "2024", as_csv([columns, *zip(*columns.values())]))])
+    run_flow(spark, files, folders, ["silver", "gold"], resume=True)
+    from_text = rows_of(lake.read_gold(spark, folders.gold))
+
+    run_flow(spark, files, folders, ["silver", "gold"], resume=True, infer_types=True)
+    typed = lake.read_silver(spark, folders.silver)["2024"]
+    assert rows_of(typed.drop("ano_pesquisa", "data_ingestao_silver")) == [
+        ("007", 31.5, True, datetime(2025, 3, 30, 2, 30), "12345678901234567890123", "1"),
+        ("8", 40.0, None, None, "1", "one"),
+    ]
+    assert rows_of(lake.read_gold(spark, folders.gold)) == from_text
+
+
 def test_too_many_columns_stop_the_load(spark, folders, monkeypatch):
     monkeypatch.setattr(silver, "MAX_COLUMNS", 3)
     with pytest.raises(ValueError, match="more than 3"):
@@ -177,7 +198,9 @@ def lose_editions_and_stop(rows, gold_dir, editions):
     raise Stop
 
 
-@pytest.mark.parametrize(("step", "failure"), [("write_by_edition", stop), ("replace_editions", lose_editions_and_stop)])
+@pytest.mark.parametrize(
+    ("step", "failure"), [("write_by_edition", stop), ("replace_editions", lose_editions_and_stop)]
+)
 def test_a_stopped_merge_can_be_run_again(spark, gold_dir, tmp_path, monkeypatch, step, failure):
     noon = datetime(2025, 11, 1, 12)
     names = ("submission_id", "change_kind", "submitted_at", "ano_pesquisa", "id")

@@ -16,6 +16,7 @@ from tallylake.operators.cover import greedy_cover
 from tallylake.operators.frequencies import tally, with_group_total
 from tallylake.operators.itemsets import frequent_itemsets
 from tallylake.operators.joins import salted_join
+from tallylake.operators.recode import recode
 from tallylake.operators.sampling import stratified_sample
 from tallylake.operators.sessions import sessionize
 from tallylake.operators.sketches import distinct_cube, heavy_hitters
@@ -33,7 +34,8 @@ def random_sets(seed, count, items, largest):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_the_plain_one(spark, how):
     rows = spark.range(0, 600, 1, 6).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id % 2 AS n")
-    lookup = frame(spark, "key bigint, label string", [(7, "hot"), (7, "twice"), (4, "cold"), (-1, "no"), (None, "null")])
+    labels = [(7, "hot"), (7, "twice"), (4, "cold"), (-1, "no"), (None, "null")]
+    lookup = frame(spark, "key bigint, label string", labels)
     joined = salted_join(rows, lookup, ["key"], how, key_sizes=tally(rows, "key"), hot_rows=50)
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
 
@@ -57,17 +59,36 @@ def test_a_hot_group_is_split_when_its_total_is_put_back(spark):
         assert "skew=true" in final_plan(with_group_total(counts, ["g"], "base"))
 
 
-def test_components_of_a_long_chain_a_hub_and_loose_ends(spark):
+@pytest.mark.parametrize("batch_edges", [3, 100, 10_000])
+def test_components_of_a_long_chain_a_hub_and_loose_ends(spark, batch_edges):
     groups = [[f"chain{n:04d}" for n in range(400)], ["hub", *(f"spoke{n}" for n in range(500))], ["", "x", "y"]]
     edges = [*pairwise(groups[0]), *((spoke, "hub") for spoke in groups[1]), *combinations(groups[2], 2)]
     edges += [("y", "x"), ("alone", "alone"), ("x", None), (None, "chain0001")]
-    found = connected_components(frame(spark, "a string, b string", edges)).groupBy("component")
-    assert sorted(row[1] for row in found.agg(F.sort_array(F.collect_list("node"))).collect()) == sorted(map(sorted, groups))
+    labels = connected_components(frame(spark, "a string, b string", edges), batch_edges)
+    found = labels.groupBy("component").agg(F.collect_list("node")).collect()
+    assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, groups))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
+def test_recoding_replaces_only_the_listed_values_of_each_column(spark, broadcast_bytes):
+    rows = [("1", "a", "a", "a"), ("1", "a", "a", "a"), ("2", "a", "b", None), ("1", None, "b", "b")]
+    replacements = [("1", "x", "a", "A"), ("1", "y", "a", "b"), ("1", "y", "b", "B")]
+    recoded = recode(
+        frame(spark, "g string, x string, y string, z string", rows),
+        frame(spark, "g string, name string, old string, new string", replacements),
+        "g",
+        ["x", "y", "z"],
+        broadcast_bytes,
+    )
+    with settings(spark, NO_BROADCAST):
+        assert ("BroadcastHashJoin" in final_plan(recoded)) == (broadcast_bytes > 0)
+    assert rows_of(recoded) == [*[("1", "A", "b", "a")] * 2, ("1", None, "B", "b"), ("2", "a", "b", None)]
 
 
 @pytest.mark.parametrize("budget", [1, 40, 4_096])
 def test_frequent_sets_do_not_depend_on_the_size_of_a_pass(spark, budget):
-    baskets = {**random_sets(1, 60, "abcdefgh", 5), tuple("abcde"): 12, tuple(sorted(f"rare{n}" for n in range(300))): 1}
+    rare_items = tuple(sorted(f"rare{n}" for n in range(300)))
+    baskets = {**random_sets(1, 60, "abcdefgh", 5), tuple("abcde"): 12, rare_items: 1}
     base, counts = sum(baskets.values()), Counter()
     for items, total in list(baskets.items())[:-1]:
         counts.update({subset: total for size in range(1, 6) for subset in combinations(items, size)})
@@ -93,7 +114,8 @@ def test_all_segments_are_used_however_alike_the_sets_are(spark, count):
 
 def test_a_session_goes_on_over_a_gap_of_exactly_the_limit(spark):
     times = [datetime(2025, 1, 1, 0, 29) + timedelta(minutes=30 * n, microseconds=n // 3) for n in range(4)]
-    events = frame(spark, "key string, at timestamp_ntz, device int", zip("kkkkk", [*times, times[0]], [1, 1, None, None, 2]))
+    rows = zip("kkkkk", [*times, times[0]], [1, 1, None, None, 2])
+    events = frame(spark, "key string, at timestamp_ntz, device int", rows)
     assert rows_of(sessionize(events, ["key"], "at", "30 minutes", "device")) == [
         ("k", times[0], times[2], 4, 2),
         ("k", times[3], times[3], 1, 0),
@@ -108,7 +130,8 @@ def test_a_sample_is_the_lowest_tickets_also_when_buckets_are_crowded(spark):
         members = [row.id for row in tickets if row.stratum == stratum]
         drawn = math.ceil(len(members) / 10)
         expected += [(member, stratum, len(members) / drawn) for member in members[:drawn]]
-    assert sorted(rows_of(stratified_sample(rows, ["stratum"], Fraction(1, 10), F.col("id"), seed=5))) == sorted(expected)
+    sample = stratified_sample(rows, ["stratum"], Fraction(1, 10), F.col("id"), seed=5)
+    assert sorted(rows_of(sample)) == sorted(expected)
 
 
 def test_distinct_estimates_are_close_and_ignore_repeats_and_order(spark):
@@ -121,6 +144,6 @@ def test_distinct_estimates_are_close_and_ignore_repeats_and_order(spark):
 
 
 def test_heavy_hitters_are_found_in_a_column_that_is_mostly_null(spark):
-    value = "CASE WHEN id % 10 > 0 THEN NULL WHEN id % 1000 = 0 THEN '' WHEN id % 1110 = 0 THEN 'nearly' ELSE string(id) END"
-    rows = spark.range(0, 200_000, 1, 5).selectExpr(f"{value} AS sparse", "string(NULL) AS void")
+    value = "CASE WHEN id % 1000 = 0 THEN '' WHEN id % 1110 = 0 THEN 'nearly' ELSE string(id) END"
+    rows = spark.range(0, 200_000, 1, 5).selectExpr(f"if(id % 10 = 0, {value}, NULL) AS sparse", "string(NULL) AS void")
     assert rows_of(heavy_hitters(rows, ["sparse", "void"], 1)) == [("sparse", "", 200, 20_000)]

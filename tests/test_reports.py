@@ -2,8 +2,6 @@
 
 import re
 
-from pyspark.sql import functions as F
-
 from tallylake.functions.answers import pay_band
 from tallylake.operators.frequencies import mentions
 from tallylake.plans import reports
@@ -19,7 +17,7 @@ def gold_with(spark, columns, rows):
 
 def test_ties_go_to_the_smaller_role_and_only_spaces_are_blank(spark):
     gold = gold_with(spark, ["cargo"], [(role,) for role in [*"zzkjihgfedcba", "\t", " ", " ", "", None]])
-    assert [tuple(row) for row in reports.top_roles(gold).collect()] == [("z", 2), *((role, 1) for role in "\tabcdefgh")]
+    assert reports.top_roles(gold).collect() == [("z", 2), *((role, 1) for role in "\tabcdefgh")]
 
 
 def test_hidden_levels_stay_in_the_base_and_absent_pairs_are_zero(spark):
