@@ -16,6 +16,7 @@ from tallylake.questionnaire import EDITION_NAMES, editions_named
 from tallylake.session import get_session
 from tallylake.sources import catalog, lake
 from tallylake.sources.csv_folder import read_csv_folder
+from tallylake.sources.storage import require_outside
 from tallylake.sources.tables import SCHEMAS
 from tallylake.streaming import queries as stream_queries
 from tallylake.streaming.feed import read_csv_feed, read_feed
@@ -66,7 +67,7 @@ def _parser() -> ArgumentParser:
         if editions:
             sub.add_argument("--editions", nargs="+", choices=EDITION_NAMES, default=EDITION_NAMES)
         if result:
-            sub.add_argument("--output", help="write the result there as Parquet instead of showing its first rows")
+            sub.add_argument("--output", help="new folder to write the result to, instead of showing its first rows")
         return sub
 
     whole = command("flow", _flow, "lake", editions=True)
@@ -135,17 +136,20 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Write a copy of the gold table with answers in the codebook's spelling."""
+    require_outside(spark, args.output, args.gold, args.codebook)
     codebook = spark.read.schema(SCHEMAS["answer_options"]).parquet(args.codebook)
     repair.repair_gold(lake.read_gold(spark, args.gold), codebook, args.output)
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Check CSV files for ragged records and repeated deliveries."""
+    require_outside(spark, args.ragged, args.bronze)
     _deliver(audit.audit_files(_read_bronze(spark, args.bronze), args.ragged), args.output)
 
 
 def _long(spark: SparkSession, args: Namespace) -> None:
     """Write every silver cell to one long table."""
+    require_outside(spark, args.output, args.silver)
     long_answers.write_answers_long(lake.read_silver(spark, args.silver, editions_named(args.editions)), args.output)
 
 
@@ -193,6 +197,6 @@ def _read_bronze(spark: SparkSession, path: str) -> DataFrame:
 
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
-        result.write.parquet(output, mode="overwrite")
+        result.write.parquet(output)
     else:
         result.show(50, truncate=80)

@@ -12,6 +12,7 @@ from tallylake.operators.conform import conform, union_by_name
 from tallylake.operators.frequencies import tally
 from tallylake.questionnaire import EDITION, EDITIONS, GOLD_SCHEMA, Edition, editions_named
 from tallylake.sources import lake
+from tallylake.sources.storage import require_outside
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +43,7 @@ def unify(silver: Mapping[str, DataFrame], editions: Sequence[Edition] = EDITION
 
 def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str, editions: Sequence[Edition] = EDITIONS) -> None:
     """Write, or replace, the whole gold table from the silver tables."""
+    require_outside(spark, gold_dir, *(lake.silver_path(silver_dir, edition.name) for edition in editions))
     lake.write_by_edition(unify(lake.read_silver(spark, silver_dir, editions), editions), gold_dir)
     log.info("wrote gold to %s", gold_dir)
 

@@ -22,7 +22,8 @@ def merge_submissions(submissions: DataFrame, gold_dir: str, anonymous_dir: str)
 
     Only the editions that have submissions are rewritten. Submissions without id concern nobody
     and are added, once each, to the table in ``anonymous_dir``. Merging again, also after a stop at
-    any point, gives the same tables.
+    any point, gives the same tables. Gold keeps no sending times, so pass all of a respondent's
+    submissions and not only those that arrived since the last merge.
     """
     spark = submissions.sparkSession
     lake.finish_rewrites(spark, gold_dir)

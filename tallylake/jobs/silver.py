@@ -14,8 +14,8 @@ from tallylake.operators.conform import with_inferred_types
 from tallylake.questionnaire import EDITION, EDITIONS, GOLD_SCHEMA, LOAD_TIME, Edition
 from tallylake.session import run_concurrently, session_defaults
 from tallylake.sources.deliveries import clean_headers, header_record, read_columns
-from tallylake.sources.lake import silver_path
-from tallylake.sources.storage import Folder, materialize
+from tallylake.sources.lake import has_silver, loading_silver
+from tallylake.sources.storage import materialize
 
 MAX_COLUMNS = 20_000
 
@@ -51,17 +51,16 @@ def load_silver(
     layouts = _discover_layouts(files, editions)
 
     def load(edition: Edition) -> bool:
-        layout, table = layouts[edition.name], Folder(spark, silver_path(silver_dir, edition.name))
-        # Written last, this marks the table as loaded in full, in this way and from exactly these files.
-        marker = "_LOADED_" + sha256(repr((layout, infer_types)).encode()).hexdigest()[:32]
-        if resume and table.is_marked(marker):
+        layout = layouts[edition.name]
+        version = sha256(repr((layout, infer_types)).encode()).hexdigest()[:32]
+        if resume and has_silver(spark, silver_dir, edition.name, version):
             log.info("silver %s is up to date", edition.name)
             return False
-        _edition_rows(files, edition, layout, infer_types).write.parquet(table.path, mode="overwrite")
-        if before_commit:
-            before_commit(edition.name)
-        table.mark(marker)
-        log.info("wrote silver %s to %s", edition.name, table.path)
+        with loading_silver(spark, silver_dir, edition.name, version) as path:
+            _edition_rows(files, edition, layout, infer_types).write.parquet(path, mode="overwrite")
+            if before_commit:
+                before_commit(edition.name)
+        log.info("wrote silver %s to %s", edition.name, path)
         return True
 
     with session_defaults(spark, _WIDE_ROWS):

@@ -12,7 +12,7 @@ from tallylake.operators.joins import salted_join
 from tallylake.plans.quality import repeated_ids
 from tallylake.questionnaire import EDITION, GOLD_COLUMNS, GOLD_SCHEMA, PLAUSIBLE_AGES, QUESTIONS, RESPONDENT
 from tallylake.sources.lake import read_gold, write_by_edition
-from tallylake.sources.storage import Folder
+from tallylake.sources.storage import Folder, require_outside
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
@@ -38,6 +38,7 @@ def validate_gold(spark: SparkSession, gold_dir: str, output_dir: str) -> None:
     They are the two folders of ``destination_path`` and come from a single write, so no row can be
     lost between them or land in both. Raises ``ValueError`` if the input lacks the gold schema.
     """
+    require_outside(spark, output_dir, gold_dir)
     stored = spark.read.parquet(gold_dir)
     # The edition comes from folder names, whose type Spark only guesses.
     require_schema(stored.withColumn(EDITION, F.lit("")) if EDITION in stored.columns else stored, GOLD_SCHEMA)

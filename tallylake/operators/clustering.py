@@ -14,7 +14,7 @@ from tallylake.operators.frequencies import total_where
 from tallylake.sources.storage import materialize
 
 MAX_ITERATIONS = 50
-CENTRE_ITEMS = 10_000
+MIN_MEAN = 0.0001
 
 Centres = dict[str, list[float]]
 
@@ -24,8 +24,8 @@ def cluster_item_sets(sets: DataFrame, k: int) -> DataFrame:
 
     Lloyd's iteration starts from the ``k`` most common sets and stops when nothing moves, or
     before it would empty a segment. It works on exact integer sums, so reruns agree. Every set is
-    assigned; centres are kept sparse by taking their mean as 0 outside the ``CENTRE_ITEMS`` most
-    common items.
+    assigned. Items whose mean is below ``MIN_MEAN`` in every segment are left out of the centres, so
+    a segment adds at most ``1 / MIN_MEAN`` times as many items to them as its average set has.
     """
     sets = materialize(sets, "item-sets")
     seeds = [set(row["items"]) for row in sets.orderBy(F.desc("total"), "items").limit(k).collect()]
@@ -61,11 +61,10 @@ def _nearest(centres: Centres, k: int) -> Column:
 
 def _segment_means(assigned: DataFrame, k: int) -> Centres | None:
     """Each item's mean in each segment, or None if a segment is empty."""
-    # Every set also counts towards a null item, which thus comes first and holds the segment sizes.
-    items = assigned.withColumn("item", F.explode(F.array_append("items", F.lit(None).cast("string"))))
-    sums = F.array(*(total_where(F.col("segment") == segment) for segment in range(k)))
-    counted = items.groupBy("item").agg(sums.alias("sums"), F.sum("total").alias("total"))
-    sizes, *common = counted.orderBy(F.desc("total"), "item").limit(CENTRE_ITEMS + 1).collect()
-    if not all(sizes["sums"]):
+    sums = [total_where(F.col("segment") == segment) for segment in range(k)]
+    sizes = assigned.agg(*sums).first()
+    if not all(sizes):
         return None
-    return {row["item"]: [part / size for part, size in zip(row["sums"], sizes["sums"])] for row in common}
+    means = F.array(*(part / size for part, size in zip(sums, sizes)))
+    items = assigned.withColumn("item", F.explode("items")).groupBy("item").agg(means.alias("means"))
+    return dict(sorted(items.where(F.array_max("means") >= MIN_MEAN).collect()))

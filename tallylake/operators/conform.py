@@ -37,17 +37,14 @@ def with_inferred_types(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     A single unfit cell keeps a column text, as does a number with more digits than a double holds.
     This takes one pass over the table, which should therefore be a stored one.
     """
-
-    def inferred(name: str) -> Column:
-        narrowest = narrowest_type(F.bit_and(fitting_types(F.col(name))))
-        return (
-            F.when((narrowest == "double") & (F.max(F.length(name)) > _DOUBLE_DIGITS), "string")
-            .when(narrowest == "timestamp", "timestamp_ntz")
-            .otherwise(narrowest)
-        )
-
-    types = table.agg(*map(inferred, columns)).first() if columns else ()
-    return table.withColumns({name: F.col(name).cast(data_type) for name, data_type in zip(columns, types)})
+    cells = table.select(F.posexplode(F.array(*columns).cast("array<string>")).alias("place", "cell"))
+    found = cells.groupBy("place").agg(narrowest_type(F.bit_and(fitting_types(F.col("cell")))), F.max(F.length("cell")))
+    types = {
+        columns[place]: "timestamp_ntz" if narrowest == "timestamp" else narrowest
+        for place, narrowest, longest in found.collect()
+        if narrowest != "double" or longest <= _DOUBLE_DIGITS
+    }
+    return table.withColumns({name: F.col(name).cast(data_type) for name, data_type in types.items()})
 
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:

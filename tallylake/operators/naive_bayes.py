@@ -1,4 +1,8 @@
-"""Naive Bayes over categorical columns: one aggregation to learn, one projection to predict."""
+"""Naive Bayes over categorical columns: one aggregation to learn, one projection to predict.
+
+MLlib's classifiers need a pass to index the categories and a feature vector for every row. Here the
+counts are the model, and scoring a row is a few lookups in generated code.
+"""
 
 from __future__ import annotations
 
@@ -10,13 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.expressions import nested_literal
+from tallylake.operators.frequencies import total_where, value_counts
 
-MODEL_VALUES = 2_000
 MIN_VALUE_ROWS = 5
 MIN_VALUE_SHARE = 0.0005
 SMOOTHING_ROWS = 10
 MAX_LOG_ODDS = 30.0
 
+_EVERYONE = "_everyone"
+
 
 @dataclass(frozen=True)
 class NaiveBayes:
@@ -31,31 +37,30 @@ class NaiveBayes:
     def fit(cls, rows: DataFrame, features: Sequence[str], label: str, labels: Sequence) -> NaiveBayes:
         """Learn from all rows whose ``label`` column holds one of ``labels``.
 
-        The model's size is bounded by ``MODEL_VALUES``, however many values the features have.
+        A value is evidence only if it holds ``MIN_VALUE_SHARE`` of the rows. That bounds the model's
+        size, however many values the features have.
         """
-        # A feature that every row has, named to sort before all others, yields the label counts.
-        inputs = {"": F.lit("")} | {name: F.col(name).cast("string") for name in features}
-        stacked = [part for name, value in inputs.items() for part in (F.lit(name), value)]
-        cells = rows.where(F.col(label).isin(*labels)).select(
-            F.col(label).alias("label"), F.stack(F.lit(len(inputs)), *stacked).alias("feature", "value")
-        )
+        # A feature that every row has yields the label counts in the same scan.
+        labelled = rows.where(F.col(label).isin(*labels)).withColumn(_EVERYONE, F.lit(""))
         counts = (
-            cells.where(F.isnotnull("value"))
+            value_counts(labelled, [label], [_EVERYONE, *features], "feature", "value")
+            .where(F.isnotnull("value"))
             .groupBy("feature", "value")
             .agg(
-                F.array(*(F.count_if(F.col("label") == name) for name in labels)).alias("by_label"),
-                F.count("*").alias("total"),
+                F.array(*(total_where(F.col(label) == name) for name in labels)).alias("by_label"),
+                F.sum("total").alias("total"),
             )
         )
-        common = counts.orderBy(F.desc("total"), "feature", "value").limit(MODEL_VALUES + 1).collect()
+        common = counts.where(F.col("total") >= counts.agg(F.max("total")).scalar() * MIN_VALUE_SHARE).collect()
         if not common:
             return cls([], [], {})
 
-        everyone, *values = common
+        everyone = next(row for row in common if row["feature"] == _EVERYONE)
         priors = {place: count / everyone["total"] for place, count in enumerate(everyone["by_label"]) if count}
         evidence: dict[str, dict[str, list[float]]] = {}
-        for feature, value, by_label, total in values:
-            if total >= max(MIN_VALUE_ROWS, MIN_VALUE_SHARE * everyone["total"]):
+        # Spark searches a map from its start, so the most common values go first.
+        for feature, value, by_label, total in sorted(common, key=lambda row: -row["total"]):
+            if feature != _EVERYONE and total >= MIN_VALUE_ROWS:
                 evidence.setdefault(feature, {})[value] = [
                     log((by_label[place] / prior + SMOOTHING_ROWS) / (total + SMOOTHING_ROWS))
                     for place, prior in priors.items()

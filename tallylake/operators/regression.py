@@ -1,4 +1,7 @@
-"""Ridge regression on categorical factors, one model per group, from aggregated normal equations."""
+"""Ridge regression on categorical factors, one model per group, from aggregated normal equations.
+
+MLlib fits one model per job. Here all groups share one scan, and equal rows are counted first.
+"""
 
 from __future__ import annotations
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.submissions import is_answer
 from tallylake.operators.components import connected_components
-from tallylake.operators.joins import attach
+from tallylake.operators.conform import union_by_name
+from tallylake.operators.frequencies import regroup
+from tallylake.operators.joins import salted_join
 from tallylake.questionnaire import EDITION
 from tallylake.sources.storage import materialize
 
@@ -36,18 +38,24 @@ def linked_token_groups(submissions: DataFrame) -> DataFrame:
     """Group the ids that shared devices tie together, directly or through any chain of other ids.
 
     Each id is linked only to the smallest id of each of its devices, so a device shared by n ids
-    gives n links and not n² of them.
+    gives n links and not n² of them. Busy devices and giant groups are salted.
     """
     uses = materialize(submissions.where(F.isnotnull("id")).select("id", "device_id").distinct(), "device-uses")
-    owners = uses.where(F.isnotnull("device_id")).groupBy("device_id").agg(F.min("id").alias("owner"))
-    links = attach(uses, owners, ["device_id"], "left")
-    labels = connected_components(links.select(F.col("id").alias("a"), F.col("owner").alias("b")))
-
-    # A device belongs to one group, so counting it for its smallest id counts it once.
-    ids = links.groupBy("id").agg(F.count_if(F.col("id") == F.col("owner")).alias("owned"))
-    members = ids.join(labels.withColumnRenamed("node", "id"), "id", "left")
-    members = materialize(members.withColumn("component", F.coalesce("component", "id")), "group-members")
-    groups = members.groupBy("component").agg(
-        F.min("id").alias("group_id"), F.count("*").alias("group_size"), F.sum("owned").alias("devices")
+    devices = uses.dropna().groupBy("device_id").agg(F.min("id").alias("owner"), F.count("*").alias("total"))
+    shared = materialize(devices.where(F.col("total") > 1), "shared-devices")
+    links = salted_join(uses.dropna(), shared, ["device_id"], "inner", key_sizes=shared)
+    links = materialize(links.where(F.col("id") != F.col("owner")).select("id", "owner"), "links")
+    labels = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "id")
+
+    # A device belongs to one group, so counting it for its smallest id only counts it once.
+    entries = [uses.select("id", F.isnotnull("device_id").cast("int")), links.select("id", F.lit(-1))]
+    ids = regroup(union_by_name(table.toDF("id", "total") for table in entries), "id", name="devices")
+    members = materialize(ids.join(labels, "id", "left"), "group-members")
+
+    linked = members.where(F.isnotnull("component"))
+    groups = linked.groupBy("component").agg(
+        F.min("id").alias("group_id"), F.count("*").alias("total"), F.sum("devices").alias("devices")
     )
-    return attach(members, groups, ["component"]).select("id", "group_id", "group_size", "devices")
+    grouped = salted_join(linked.drop("devices"), groups, ["component"], "inner", key_sizes=groups)
+    alone = members.where(F.isnull("component")).withColumns({"group_id": F.col("id"), "total": F.lit(1)})
+    return grouped.unionByName(alone).select("id", "group_id", F.col("total").alias("group_size"), "devices")

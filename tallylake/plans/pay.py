@@ -98,13 +98,16 @@ def gender_pay_gap(gold: DataFrame) -> DataFrame:
         comparable = F.isnotnull("cargo") & F.isnotnull("senioridade") & F.isnotnull("women") & F.isnotnull("men")
         return F.sum(F.when(comparable, value))
 
+    def gap(actual: Column, benchmark: Column) -> Column:
+        return 100 * (1 - F.try_divide(actual, benchmark))
+
     paid_like_men = matched(F.col("women") * F.col("men_pay") / F.col("men"))
     editions = strata.groupBy(EDITION).agg(
         F.sum("women").alias("women"),
         F.sum("men").alias("men"),
-        (100 - percent(F.sum("women_pay") / F.sum("women"), F.sum("men_pay") / F.sum("men"))).alias("raw_gap_pct"),
+        gap(F.sum("women_pay") / F.sum("women"), F.sum("men_pay") / F.sum("men")).alias("raw_gap_pct"),
         F.zeroifnull(matched(F.col("women"))).alias("matched_women"),
-        (100 - percent(matched(F.col("women_pay")), paid_like_men)).alias("adjusted_gap_pct"),
+        gap(matched(F.col("women_pay")), paid_like_men).alias("adjusted_gap_pct"),
     )
     return editions.dropna(subset=["women", "men"])
 

@@ -98,5 +98,6 @@ def stratified_sample(gold: DataFrame, fraction: Fraction = SAMPLE_FRACTION, see
 
 
 def _targets_of(targets: DataFrame, question: str, name: str) -> DataFrame:
-    options = targets.where(F.col("question") == question)
-    return options.select(EDITION, F.col("option_text").alias(question), F.col("population").alias(name))
+    """The population of each edition and option; of an option listed twice, the first entry counts."""
+    options = targets.where(F.col("question") == question).groupBy(EDITION, F.col("option_text").alias(question))
+    return options.agg(F.min_by("population", "target_id").alias(name))

@@ -65,6 +65,7 @@ class Edition:
     """The 0/1 column of each language that has one."""
 
 
+# The cleaned CSV headers of each edition, oldest edition first.
 EDITIONS = (
     Edition(
         name="2023",

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,11 @@ _UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 _STREAM_LOG = "_spark_metadata"
 _REWRITES = "_rewrites"
+
+# Empty files that record how far a silver load or a gold rewrite has come.
+_BEGUN = "_BEGUN_"
+_LOADED = "_LOADED"
+_VERSION = "_VERSION_"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
 _REPLACES = "_REPLACES_"
@@ -30,8 +36,33 @@ def silver_path(silver_dir: str, edition: str) -> str:
 
 
 def read_silver(spark: SparkSession, silver_dir: str, editions: Iterable[Edition] = EDITIONS) -> dict[str, DataFrame]:
-    """The silver table of each edition, by edition name."""
-    return {edition.name: spark.read.parquet(silver_path(silver_dir, edition.name)) for edition in editions}
+    """The silver table of each edition, by edition name. Raises ``ValueError`` if one's load is unfinished."""
+    tables = {}
+    for edition in editions:
+        table = Folder(spark, silver_path(silver_dir, edition.name))
+        begun = Folder(spark, silver_dir).is_marked(_BEGUN + edition.name)
+        if begun and not table.is_marked(_LOADED):
+            raise ValueError(f"the load of {table.path} did not finish; run it again")
+        tables[edition.name] = spark.read.parquet(table.path)
+    return tables
+
+
+@contextmanager
+def loading_silver(spark: SparkSession, silver_dir: str, edition: str, version: str) -> Iterator[str]:
+    """Give the path at which to overwrite an edition's table. It counts as loaded once the block has ended.
+
+    ``version`` names what the table is made from, for ``has_silver``.
+    """
+    table = Folder(spark, silver_path(silver_dir, edition))
+    Folder(spark, silver_dir).mark(_BEGUN + edition)
+    yield table.path
+    table.mark(_LOADED)
+    table.mark(_VERSION + version)
+
+
+def has_silver(spark: SparkSession, silver_dir: str, edition: str, version: str) -> bool:
+    """Whether that version of the edition's table was loaded in full."""
+    return Folder(spark, silver_path(silver_dir, edition)).is_marked(_VERSION + version)
 
 
 def stored_name(silver: DataFrame, name: str) -> str:

@@ -29,7 +29,7 @@ class Folder:
 
     def holds(self, other: Folder) -> bool:
         """Whether the other folder is this one or lies below it."""
-        return f"{other.uri}/".startswith(f"{self.uri}/")
+        return f"{other.uri}/".startswith(f"{self.uri.rstrip('/')}/")
 
     def exists(self) -> bool:
         return self._files.exists(self._location)
@@ -71,6 +71,14 @@ class OwnFolder(Folder):
         self._files.deleteOnExit(self._location)
 
 
+def require_outside(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Raise ``ValueError`` if replacing the output would destroy an input or put foreign files into one."""
+    target = Folder(spark, output)
+    for source in (Folder(spark, path) for path in inputs):
+        if target.holds(source) or source.holds(target):
+            raise ValueError(f"the output {output} overlaps the input {source.path}")
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the session names in ``spark.checkpoint.dir``, which all executors can reach.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from tallylake.operators.conform import union_by_name
+from tallylake.operators.conform import conform, union_by_name
 from tallylake.operators.joins import attach
 from tallylake.sources.storage import Folder, OwnFolder
 
@@ -52,7 +52,7 @@ class LiveTable:
         """
         parts = self._live_parts(before)
         if not parts:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
+            return conform(self.spark.range(0).limit(0), {}, self.schema)
 
         def rows_of(some: list[_Part]) -> DataFrame:
             rows = union_by_name(self._load(part).withColumn("_part", F.lit(part.number)) for part in some)

@@ -13,7 +13,7 @@ from tallylake.operators.frequencies import top_per_group
 from tallylake.operators.sessions import sessionize
 from tallylake.questionnaire import EDITION, LANGUAGES, RESPONDENT
 from tallylake.streaming.feed import first_deliveries, start
-from tallylake.streaming.live_table import LiveTable
+from tallylake.streaming.live_table import REMOVED, LiveTable
 
 BURST_GAP = "30 minutes"
 MIN_BURST_SUBMISSIONS = 3
@@ -100,8 +100,9 @@ def track_token_bursts(
     bursts = _token_bursts_table(spark, output_dir)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        tokens = history.upsert(batch.distinct(), batch_id).select(*RESPONDENT).distinct()
-        bursts.upsert(find_bursts(history.read(matching=tokens)), batch_id)
+        new = history.upsert(batch.distinct(), batch_id)
+        earlier = history.read(before=batch_id, matching=new.select(*RESPONDENT).distinct())
+        bursts.upsert(find_bursts(earlier.join(new, "submission_id", "anti").unionByName(new.drop(REMOVED))), batch_id)
 
     return start(spark, sendings.writeStream.foreachBatch(refresh), checkpoint_dir, every)
 

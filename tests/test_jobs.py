@@ -77,6 +77,15 @@ def test_reports_may_not_lie_inside_gold(spark, gold_dir):
         publish.publish_reports(spark, gold_dir, f"{gold_dir}/charts")
 
 
+def test_an_output_may_not_swallow_its_input(spark, folders, gold_dir, tmp_path):
+    before = data_files(gold_dir)
+    with pytest.raises(ValueError, match="overlaps the input"):
+        validate.validate_gold(spark, gold_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="overlaps the input"):
+        gold.build_gold(spark, folders.silver, str(tmp_path))
+    assert data_files(gold_dir) == before
+
+
 def test_resuming_redoes_only_unfinished_or_changed_editions(spark, folders):
     files = frame(spark, FILES, DELIVERIES)
     with pytest.raises(Stop):
@@ -84,6 +93,8 @@ def test_resuming_redoes_only_unfinished_or_changed_editions(spark, folders):
     for path in data_files(lake.silver_path(folders.silver, "2024")):
         path.write_bytes(b"cut off in mid-write")
     finished = data_files(lake.silver_path(folders.silver, "2023"))
+    with pytest.raises(ValueError, match="silver_2024.parquet did not finish"):
+        run_flow(spark, None, folders, ["gold"])
 
     run_flow(spark, files, folders, ["silver", "gold"], resume=True)
     assert ids_in(spark, folders.gold) == LOADED
