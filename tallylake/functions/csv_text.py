@@ -3,7 +3,7 @@
 Spark's CSV reader applies one header to all files and hides how many cells a record really had,
 while every delivery here has its own header and may be ragged. The dialect is RFC 4180: records
 end in LF or CRLF, cells with a comma, quote or line break are quoted, and inner quotes are
-doubled. Empty lines are no records. All quantifiers are possessive, so matching takes linear time
+doubled. Empty lines are no records. Repeated groups are possessive, so matching takes linear time
 and constant stack however long a cell is.
 """
 
@@ -13,8 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\ufeff"
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
-_CELL = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
+# Plain text, quoted text and lone carriage returns, up to a line end.
+_RECORD = r'(?:[^"\r\n]+|"[^"]*"|\r(?!\n))++'
+# After an opening quote, all up to the closing one; otherwise all up to the next comma.
+_CELL = r'"?+((?<=")(?:[^"]+|"")*+|[^,]*)"?+,'
 
 
 def without_byte_order_mark(text: Column) -> Column:

@@ -50,8 +50,7 @@ def read_csv_folder(
     parts = reader.text(folder, wholetext=True).where(small).select(*about, F.lit(0).alias("part"), "value")
     if all_small is False:
         lines = reader.text(folder, wholetext=False, lineSep="\n").where(~small)
-        placed = lines.select(*about, "_metadata.file_block_start", "value")
-        parts = parts.unionByName(_cut_into_parts(placed, chunk_lines))
+        parts = parts.unionByName(_glue_chunks(_read_chunks(lines, about, chunk_lines)))
     return as_deliveries(parts)
 
 
@@ -71,26 +70,36 @@ def as_deliveries(parts: DataFrame) -> DataFrame:
     return parts.select(file_id, EDITION, "file_name", "arrived_at", F.col("value").alias("csv_text"))
 
 
-def _cut_into_parts(lines: DataFrame, chunk_lines: int) -> DataFrame:
-    """Group the lines into chunks, and glue each chunk that starts inside quotes to the one before it."""
-    numbered = lines.withColumn("line", F.monotonically_increasing_id())
-    chunk = F.struct("file_block_start", F.expr(f"line div {chunk_lines}")).alias("chunk")
-    chunks = numbered.groupBy(*_FILE, chunk).agg(_joined_in_order("line"))
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    has_records = F.col("value").rlike(r"[^\r\n]")
-    chunks = materialize(chunks.withColumns({"quotes": quotes, "has_records": has_records}), "csv-chunks")
+def _read_chunks(lines: DataFrame, about: Sequence[Column], chunk_lines: int) -> DataFrame:
+    """Store the text in chunks of consecutive lines, each with its place in the file and its ``quotes``."""
+    numbered = lines.select("_metadata", "value", F.monotonically_increasing_id().alias("line"))
+    runs = numbered.groupBy("_metadata", F.expr(f"line div {chunk_lines}").alias("run")).agg(_joined_in_order("line"))
+    chunks = runs.select(
+        *about,
+        F.struct("_metadata.file_block_start", "run").alias("chunk"),
+        "value",
+        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
+        F.col("value").rlike(r"[^\r\n]").alias("has_records"),
+    )
+    return materialize(chunks, "csv-chunks")
 
-    # Only these few numbers per chunk are sorted for a file, never its text. Part 0 holds the header.
+
+def _glue_chunks(chunks: DataFrame) -> DataFrame:
+    """Glue each chunk that starts inside quotes to the one before it, and give every such ``part`` the header."""
+    # Only a few numbers per chunk are sorted for a file, never its text. Part 0 holds the header.
     so_far = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
-    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    starts = chunks.withColumn("starts", (F.sum("quotes").over(before) % 2 == 0) & F.max("has_records").over(before))
+    outside_quotes = (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0
+    after_header = F.max("has_records").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    starts = chunks.withColumn("starts", outside_quotes & after_header)
     placement = starts.select("file_name", "chunk", F.count_if("starts").over(so_far).alias("part"))
 
-    parts = chunks.join(placement, ["file_name", "chunk"]).groupBy(*_FILE, "part").agg(_joined_in_order("chunk"))
+    placed = chunks.join(materialize(placement, "csv-placement"), ["file_name", "chunk"])
+    parts = placed.groupBy(*_FILE, "part").agg(_joined_in_order("chunk"))
     parts = parts.withColumn("value", F.concat("value", F.lit("\n")))
     headers = parts.where(F.col("part") == 0).select("file_name", first_record(F.col("value")).alias("header"))
+    headed = attach(parts, materialize(headers, "csv-headers"), ["file_name"])
     text = F.when(F.col("part") == 0, F.col("value")).otherwise(F.concat("header", F.lit("\r\n"), "value"))
-    return materialize(attach(parts, headers, ["file_name"]).select(*_FILE, "part", text.alias("value")), "csv-parts")
+    return materialize(headed.select(*_FILE, "part", text.alias("value")), "csv-parts")
 
 
 def _joined_in_order(order: str) -> Column:
