@@ -144,7 +144,8 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Check CSV files for ragged records and repeated deliveries."""
     require_outside(spark, args.ragged, args.bronze)
-    _deliver(audit.audit_files(_read_bronze(spark, args.bronze), args.ragged), args.output)
+    files = _read_bronze(spark, args.bronze)
+    _deliver(files.select("file_id", "file_name").join(audit.audit_files(files, args.ragged), "file_id"), args.output)
 
 
 def _long(spark: SparkSession, args: Namespace) -> None:

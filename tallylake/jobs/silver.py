@@ -70,6 +70,8 @@ def load_silver(
 
 def _edition_rows(files: DataFrame, edition: Edition, layout: Layout, infer_types: bool) -> DataFrame:
     columns = [name for name in layout if name not in (EDITION, LOAD_TIME)]
+    # The id comes first, wherever a revised form has put it.
+    columns.sort(key=lambda name: name != edition.columns.get("id"))
     own_files = files.where(F.col(EDITION) == edition.name)
     rows = read_columns(own_files, {name: F.lit(name) for name in columns}, [edition])
     if infer_types:

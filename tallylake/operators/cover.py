@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.expressions import nested_literal
 from tallylake.functions.stats import percent
-from tallylake.operators.frequencies import regroup, top_per_group
+from tallylake.operators.frequencies import regroup
 from tallylake.sources.storage import materialize
 
 
@@ -16,17 +16,20 @@ def greedy_cover(sets: DataFrame, group: str, steps: int) -> DataFrame:
 
     ``sets`` is a tally of arrays ``items`` in a few named groups. Ties go to the smaller item.
     Returns the group, ``step``, ``item``, ``newly_reached`` and the cumulative ``reached_pct``.
-
-    Rather than spending a pass on each step, a pass assumes a whole sequence and scores all its
-    steps at once. The first wrong step is then corrected, so after at most ``steps`` passes, and
-    usually three or four, the sequence confirms itself and is exactly the greedy one.
+    Each step is one aggregation of the stored tally, from which one item per group is collected.
     """
     sets = materialize(sets, "item-sets")
-    sequences: dict[str, list[str]] = {}
-    while (revised := _revise(sets, group, steps, sequences)) != sequences:
-        sequences = revised
-
-    sequence = _sequence(group, sequences)
+    chosen: dict[str, list[str]] = {}
+    for _ in range(steps):
+        unreached = sets.where(_reaching_step(_sequence(group, chosen)).isNull())
+        gains = regroup(unreached.withColumn("item", F.explode("items")), group, "item")
+        winners = gains.groupBy(group).agg(F.min_by("item", F.struct(-F.col("total"), "item"))).collect()
+        if not winners:
+            break
+        for name, item in winners:
+            chosen.setdefault(name, []).append(item)
+
+    sequence = _sequence(group, chosen)
     whole = Window.partitionBy(group)
     reached = regroup(sets.withColumn("step", _reaching_step(sequence)), group, "step", name="newly_reached")
     so_far = F.sum("newly_reached").over(whole.orderBy(F.asc_nulls_last("step")))
@@ -37,27 +40,11 @@ def greedy_cover(sets: DataFrame, group: str, steps: int) -> DataFrame:
     )
 
 
-def _sequence(group: str, sequences: dict[str, list[str]]) -> Column:
-    return F.try_element_at(nested_literal(sequences, "map<string,array<string>>"), group)
+def _sequence(group: str, chosen: dict[str, list[str]]) -> Column:
+    """The items chosen for the row's group."""
+    return F.try_element_at(nested_literal(chosen, "map<string,array<string>>"), group)
 
 
 def _reaching_step(sequence: Column) -> Column:
     """The first step whose item the set holds, or null."""
-    step = F.array_position(F.transform(sequence, lambda item: F.array_contains("items", item)), True)
-    return F.nullifzero(step.cast("int"))
-
-
-def _revise(sets: DataFrame, group: str, steps: int, assumed: dict[str, list[str]]) -> dict[str, list[str]]:
-    """The best item for each step, given the assumed items before it."""
-    last_open_step = F.coalesce(_reaching_step(_sequence(group, assumed)), F.lit(steps))
-    open_sets = sets.withColumn("step", F.explode(F.sequence(F.lit(1), last_open_step)))
-    gains = regroup(open_sets.withColumn("item", F.explode("items")), group, "step", "item")
-
-    # A step's best unused item is among its first ``steps``, so a group sends at most steps² rows.
-    leaders = top_per_group(gains, [group, "step"], "item", k=steps).select(group, "step", "place", "item")
-    revised: dict[str, list[str]] = {}
-    for name, step, _, item in sorted(leaders.collect()):
-        chosen = revised.setdefault(name, [])
-        if len(chosen) == step - 1 and item not in chosen:
-            chosen.append(item)
-    return revised
+    return F.array_position(sequence, F.get(F.array_intersect(sequence, "items"), 0)).cast("int")

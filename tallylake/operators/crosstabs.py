@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.expressions import nested_literal
@@ -15,6 +15,8 @@ from tallylake.sources.storage import materialize
 
 Pair = tuple[str, str]
 
+_PLACES = "array<array<struct<pair:int,a:int,b:int>>>"
+
 
 def crosstabs(rows: DataFrame, by: str, pairs: Sequence[Pair]) -> DataFrame:
     """The non-empty cells of the table of each pair of text columns, over the rows where neither is null.
@@ -66,19 +68,18 @@ def association(cells: DataFrame, by: str) -> DataFrame:
 def _count_pairs(rows: DataFrame, by: str, pairs: Sequence[Pair]) -> DataFrame:
     """Tally by ``by``, the number of the ``pair`` and its values ``a`` and ``b``.
 
-    The columns are dealt into three groups, and the rows are first tallied by every two of these.
-    Each pair lies within one such tally, so a row is counted three times however many pairs there are.
+    The rows are first tallied by three blocks of columns, each of which leaves out another third.
+    Every pair lies within some block, so a row is counted three times however many pairs there are.
     """
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    groups = [columns[start::3] for start in range(3)]
-    left_out = F.col("left_out")
-    masked = (F.when(left_out != place % 3, F.col(name)).alias(name) for place, name in enumerate(columns))
-    wide = tally(rows.withColumn("left_out", F.explode(F.lit([0, 1, 2]))), by, "left_out", *masked)
-
-    def cell(number: int, pair: Pair) -> tuple[Column, ...]:
-        unused = next(place for place, group in enumerate(groups) if set(group).isdisjoint(pair))
-        return F.when(left_out == unused, number), *map(F.col, pair)
-
-    stacked = [part for number, pair in enumerate(pairs) for part in cell(number, pair)]
-    paired = wide.select(by, "total", F.stack(F.lit(len(pairs)), *stacked).alias("pair", "a", "b"))
-    return regroup(paired.dropna(subset=["pair", "a", "b"]), by, "pair", "a", "b")
+    blocks = [[name for name in columns if name not in columns[third::3]] for third in range(3)]
+    places: list[list[dict[str, int]]] = [[] for _ in blocks]
+    for number, (a, b) in enumerate(pairs):
+        block = next(block for block in blocks if a in block and b in block)
+        places[blocks.index(block)].append({"pair": number, "a": block.index(a), "b": block.index(b)})
+
+    values = F.posexplode(F.array(*(F.array(*block) for block in blocks)))
+    wide = tally(rows.select(by, values.alias("block", "values")), by, "block", "values")
+    paired = wide.select("*", F.inline(F.get(nested_literal(places, _PLACES), "block")))
+    cells = paired.withColumns({"a": F.get("values", "a"), "b": F.get("values", "b")})
+    return regroup(cells.dropna(subset=["a", "b"]), by, "pair", "a", "b")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.stats import percent
 from tallylake.operators.conform import union_by_name
 from tallylake.operators.frequencies import regroup
+from tallylake.session import shuffle_partitions
 from tallylake.sources.storage import materialize
 
 SUBSETS_PER_BASKET = 4_096
@@ -44,7 +45,9 @@ def frequent_itemsets(
         open_sets = materialize(regroup(open_sets, "items", "rest"), "open-sets")
         longest = open_sets.agg(F.max(F.array_size("rest"))).first()[0] or 0
         step = _affordable_step(longest, subsets_per_basket)
-        grown = open_sets.withColumn("added", F.explode(_subsets(F.col("rest"), step)))
+        # The table is small for the work that it causes, so it is spread regardless of its size.
+        spread = open_sets.repartition(shuffle_partitions(baskets.sparkSession), "items", "rest")
+        grown = spread.withColumn("added", F.explode(_subsets(F.col("rest"), step)))
         grown = grown.withColumn("items", F.concat("items", "added"))
         found.append(regroup(grown, "items").where(frequent))
         if step >= longest:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.session import shuffle_partitions
+
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
 PROBE_FRACTION = 0.002
@@ -46,11 +48,11 @@ def salted_join(
     if key_sizes is None:
         probe = rows.select(*keys).sample(PROBE_FRACTION, seed=0)
         key_sizes = probe.groupBy(*keys).agg((F.count("*") / PROBE_FRACTION).alias("total"))
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     largest = key_sizes.where(F.col("total") >= hot_rows).orderBy(F.desc("total")).limit(MAX_HOT_KEYS)
     hot = key_hash.isin([row[0] for row in largest.select(key_hash).collect()])
 
-    lanes = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = 4 * shuffle_partitions(rows.sparkSession)
     spread = rows.withColumn("_lane", F.when(hot, F.spark_partition_id() % lanes).otherwise(0))
     copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.when(hot, lanes - 1).otherwise(0))))
     return spread.join(copied, [*keys, "_lane"], how).drop("_lane")

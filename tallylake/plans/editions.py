@@ -9,15 +9,25 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from tallylake.functions.casts import parse_day_first_time
 from tallylake.functions.expressions import nested_literal, nulls_last
 from tallylake.functions.stats import exact_product
 from tallylake.functions.text import is_filled, list_pieces
-from tallylake.operators.conform import union_by_name
+from tallylake.operators.conform import conform, union_by_name
 from tallylake.operators.frequencies import regroup, tally, total_where
 from tallylake.operators.joins import attach
-from tallylake.questionnaire import EDITION, EDITIONS, LANGUAGES, LOAD_TIME, RESPONDENT, Edition, editions_named
+from tallylake.questionnaire import (
+    EDITION,
+    EDITIONS,
+    GOLD_SCHEMA,
+    LANGUAGES,
+    LOAD_TIME,
+    RESPONDENT,
+    Edition,
+    editions_named,
+)
 from tallylake.sources.lake import DIGIT_PREFIX, stored_name
 
 _QUESTION_NUMBER = f"^(?:{DIGIT_PREFIX})?[0-9]+_[a-z]_(?:[0-9]+_)*"
@@ -33,11 +43,13 @@ def latest_response_per_token(silver: Mapping[str, DataFrame], editions: Sequenc
 
     def attempts(edition: Edition) -> DataFrame:
         table = silver[edition.name]
-        sent = stored_name(table, edition.sent_at)
-        as_text = dict(table.dtypes)[sent] == "string"
-        sent_at = parse_day_first_time(F.col(sent)) if as_text else F.col(sent).cast("timestamp_ntz")
-        answers = (F.col(stored_name(table, edition.columns[name])).alias(name) for name in ("id", *_KEPT_ANSWERS))
-        return table.select(EDITION, sent_at.alias("sent_at"), *answers).where(is_filled("id"))
+        sources = {**edition.columns, "sent_at": edition.sent_at, EDITION: EDITION}
+        sent_type = StringType() if edition.day_first_times else TimestampNTZType()
+        schema = StructType([GOLD_SCHEMA[name] for name in (*RESPONDENT, *_KEPT_ANSWERS)]).add("sent_at", sent_type)
+        rows = conform(table, {name: stored_name(table, source) for name, source in sources.items()}, schema)
+        if edition.day_first_times:
+            rows = rows.withColumn("sent_at", parse_day_first_time(F.col("sent_at")))
+        return rows.where(is_filled("id"))
 
     forms = union_by_name(map(attempts, editions_named(silver, editions)))
     newest_first = F.expr("TIMESTAMP_NTZ '1970-01-01'") - F.col("sent_at")

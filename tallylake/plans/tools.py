@@ -16,6 +16,7 @@ from tallylake.operators.frequencies import option_sets, regroup, tally, with_pa
 from tallylake.operators.itemsets import frequent_itemsets
 from tallylake.operators.joins import attach
 from tallylake.questionnaire import CLOUDS, EDITION, LANGUAGES, MIN_RESPONDENTS, NO_LANGUAGE
+from tallylake.sources.storage import materialize
 
 COVER_STEPS = 10
 STACK_SEGMENTS = 6
@@ -43,19 +44,17 @@ def language_cloud_affinity(gold: DataFrame) -> DataFrame:
     anything = F.lit(None).cast("string")
     named = forms.withColumn("lang", F.explode(F.array_append("langs", anything)))
     named = named.withColumn("cloud", F.explode(F.array_append("clouds", anything)))
-    counts = regroup(named, EDITION, "lang", "cloud")
+    counts = materialize(regroup(named, EDITION, "lang", "cloud"), "tool-pairs")
 
-    def margin(name: str, *kept: str) -> DataFrame:
-        summed_over = [other for other in ("lang", "cloud") if other not in kept]
-        total = F.max(F.when(F.coalesce(*summed_over).isNull(), F.col("total")))
-        return counts.groupBy(EDITION, *kept).agg(total.alias(name))
+    any_lang, any_cloud = F.isnull("lang"), F.isnull("cloud")
+    pairs = counts.where(~any_lang & ~any_cloud & (F.col("total") >= MIN_RESPONDENTS))
+    langs = counts.where(~any_lang & any_cloud).select(EDITION, "lang", F.col("total").alias("lang_total"))
+    clouds = counts.where(any_lang & ~any_cloud).select(EDITION, "cloud", F.col("total").alias("cloud_total"))
+    bases = counts.where(any_lang & any_cloud).select(EDITION, F.col("total").alias("base"))
 
-    table = attach(counts, margin("lang_total", "lang"), [EDITION, "lang"])
-    table = attach(table, margin("cloud_total", "cloud"), [EDITION, "cloud"])
-    table = attach(table, margin("base"), [EDITION])
-    together = F.when(F.isnotnull("lang") & F.isnotnull("cloud"), F.col("total"))
+    table = pairs.join(langs, [EDITION, "lang"]).join(clouds, [EDITION, "cloud"]).join(bases, EDITION)
     lift = F.col("total") / F.col("lang_total") * F.col("base") / F.col("cloud_total")
-    return table.where(together >= MIN_RESPONDENTS).withColumn("lift", lift).drop("base")
+    return table.select(*pairs.columns, "lang_total", "cloud_total", lift.alias("lift"))
 
 
 def language_cover_sequence(gold: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ A new edition needs one more ``Edition`` here; the jobs are written against this
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -61,7 +61,9 @@ class Edition:
     """Whether its CSV headers are written as ``('code', 'label')``."""
     sent_at: str | None = None
     """The column that tells when the form was sent."""
-    language_flags: Mapping[str, str] | None = None
+    day_first_times: bool = False
+    """Whether that time is text written as ``dd/MM/yyyy HH:mm:ss``."""
+    language_flags: Mapping[str, str] = field(default_factory=dict)
     """The 0/1 column of each language that has one."""
 
 
@@ -106,6 +108,7 @@ EDITIONS = (
             "cloud_utilizada": "4_h_cloud_dia_a_dia",
         },
         sent_at="0_b_enviado_em",
+        day_first_times=True,
         language_flags={"SQL": "4_d_1_sql", "Python": "4_d_2_python", "R": "4_d_3_r", "Java": "4_d_4_java"},
     ),
     Edition(

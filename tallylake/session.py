@@ -41,6 +41,11 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return get_session({**sizing, **(settings or {})})
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, which is its measure of the cluster's size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, except those for which the session has made its own choice."""

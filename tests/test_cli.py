@@ -1,5 +1,8 @@
 """The command line, from real CSV files to SQL."""
 
+import os
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -36,6 +39,8 @@ def test_dropped_files_are_streamed_into_gold_once(spark, tmp_path):
     main(stream, spark)
     (inbox / "2024" / "again.csv").write_text('0.a) Token,1.a) Idade\n"x\ny",31\n')
     (inbox / "late_2023.csv").write_text("id\n7\n")
+    exported_long_ago = datetime(2023, 1, 1).timestamp()
+    os.utime(inbox / "late_2023.csv", (exported_long_ago, exported_long_ago))
     main(stream, spark)
 
     main(f"snapshot csv-to-gold --kept {gold} --output {tmp_path}/copy".split(), spark)
@@ -49,6 +54,31 @@ def test_dropped_files_are_streamed_into_gold_once(spark, tmp_path):
         main(stream, spark)
 
 
+def test_the_maintenance_commands_work_on_each_others_output(spark, data_dir, tmp_path):
+    def run(command):
+        main(command.format(data=data_dir, out=tmp_path).split(), spark)
+
+    def count(folder):
+        return spark.read.parquet(str(tmp_path / folder)).count()
+
+    run("audit --bronze {data}/export_files.parquet --ragged {out}/ragged --output {out}/audit")
+    audited = {row.file_name for row in spark.read.parquet(f"{tmp_path}/audit").collect()}
+    assert audited == {row["file_name"] for row in load_rows(data_dir, "export_files")}
+
+    run("long --silver {data} --output {out}/long --editions 2023")
+    assert [path.name for path in (tmp_path / "long").glob("ano_pesquisa=*")] == ["ano_pesquisa=2023"]
+
+    run("gold --silver {data} --gold {out}/gold")
+    run("merge --submissions {data}/submissions.parquet --gold {out}/gold --anonymous {out}/anonymous")
+    run("repair --gold {out}/gold --codebook {data}/answer_options.parquet --output {out}/repaired")
+    run("validate --gold {out}/repaired --output {out}/checked")
+    assert count("gold") == count("repaired") == count("checked")
+
+    run("register --gold {out}/checked/destination=accepted --table accepted --output {out}/summary")
+    summary = spark.read.parquet(f"{tmp_path}/summary").collect()
+    assert sum(row.distinct_ids for row in summary) == count("checked/destination=accepted") < count("checked")
+
+
 def test_a_named_query_is_written_as_a_table(spark, data_dir, tmp_path):
     main(f"query top_clouds --data {data_dir} --output {tmp_path}/clouds".split(), spark)
     assert len(rows_of(spark.read.parquet(f"{tmp_path}/clouds"))) == 10

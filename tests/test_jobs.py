@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tallylake.jobs import audit, gold, merge, publish, silver, validate
 from tallylake.jobs.flow import Lake, run_flow
+from tallylake.jobs.queries import silver_answers_long
+from tallylake.plans.queries import latest_response_per_token
 from tallylake.plans.reports import REPORTS
 from tallylake.questionnaire import EDITION_NAMES, EDITIONS, GOLD_COLUMNS, GOLD_SCHEMA, Edition
 from tallylake.sources import catalog, lake
@@ -127,6 +129,20 @@ def test_inferred_types_lose_no_cell_and_leave_gold_unchanged(spark, folders):
     assert rows_of(lake.read_gold(spark, folders.gold)) == from_text
 
 
+@pytest.mark.parametrize("infer_types", [False, True])
+def test_loaded_silver_feeds_the_jobs_that_read_silver(spark, folders, infer_types):
+    deliveries = [
+        (1, "2023", "cargo atual,id\nAnalista,7\n"),
+        (2, "2024", "0.b) Enviado em,0.a) Token\n02/01/2024 10:00:00,x\n01/02/2024 10:00:00,x\n"),
+        (3, "2025_2026", "0.a) Token,0.b) Enviado em\ny,2025-10-07 08:00:00\ny,2025-10-06 11:51:42\n"),
+    ]
+    silver.load_silver(frame(spark, FILES, deliveries), folders.silver, infer_types=infer_types)
+
+    latest = latest_response_per_token(spark, folders.silver).select("id", "sent_at")
+    assert rows_of(latest) == [("x", datetime(2024, 2, 1, 10)), ("y", datetime(2025, 10, 7, 8))]
+    assert {row.id for row in silver_answers_long(spark, folders.silver).collect()} == {"7", "x", "y"}
+
+
 def test_too_many_columns_stop_the_load(spark, folders, monkeypatch):
     monkeypatch.setattr(silver, "MAX_COLUMNS", 3)
     with pytest.raises(ValueError, match="more than 3"):

@@ -40,6 +40,12 @@ def test_a_salted_join_equals_the_plain_one(spark, how):
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
 
 
+def test_a_salted_join_matches_hot_keys_of_different_widths(spark):
+    rows = spark.range(0, 600, 1, 6).selectExpr("7L AS key")
+    lookup = frame(spark, "key int", [(7,)])
+    assert salted_join(rows, lookup, ["key"], "semi", key_sizes=tally(rows, "key"), hot_rows=50).count() == 600
+
+
 def test_a_salted_join_finds_and_spreads_a_flood_of_exact_copies(spark):
     rows = spark.range(0, 240_000, 1, 16).selectExpr("if(id % 3 = 0, -1, id) AS key")
     with settings(spark, NO_BROADCAST):
