@@ -56,7 +56,10 @@ def csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register gold in the catalog, let it discover the newest edition, and sum it up through SQL."""
+    """Register gold in the catalog, let it discover the newest edition, and sum it up through SQL.
+
+    The table gets a name of its own, ``gold_<random>``, and stays registered for further statements.
+    """
     gold_dir, table = scratch_folder(spark, "gold"), f"gold_{uuid4().hex}"
     responses = read_table(spark, data_dir, "responses")
     earlier = F.col(EDITION).isin(*EDITION_NAMES[:-1])

@@ -10,9 +10,10 @@ import pytest
 
 from tallylake.operators.banded import fit_lognormal
 from tallylake.plans import queries
-from tallylake.plans.pay import PAY_FACTORS
-from tallylake.plans.weighting import RAKING_MARGINS
+from tallylake.plans.pay import PAY_FACTORS, bootstrap_mean_pay
+from tallylake.plans.weighting import RAKING_MARGINS, raking_weights
 from tallylake.questionnaire import SINGLE_CHOICE_QUESTIONS
+from tallylake.sources.tables import SCHEMAS
 from tests.support import band, frame, greedy_steps, is_blank, load_rows, options, pay, rows_of, sample_dir
 
 
@@ -135,6 +136,34 @@ def test_bootstrap_intervals_agree_with_the_normal_ones_and_repeat(spark):
         assert (low, high) == pytest.approx((mean - 1.96 * error, mean + 1.96 * error), abs=0.6 * error)
 
 
+def test_the_bootstrap_counts_readable_bands_only_and_keeps_blank_roles(spark):
+    answers = {
+        (" ", "Acima de R$ 35.000"): 100,
+        ("split", "Até 2.000"): 200,
+        ("split", "De 2.000 a 4.000"): 200,
+        ("one short", "Até 2.000"): 99,
+        ("one short", "De 9 a 3"): 50,
+        ("one short", None): 50,
+        (None, "Até 2.000"): 150,
+    }
+    rows = [("2024", *answer) for answer, count in answers.items() for _ in range(count)]
+    gold = frame(spark, "ano_pesquisa string, cargo string, faixa_salarial string", rows)
+    assert rows_of(bootstrap_mean_pay(gold)) == [
+        ("2024", " ", 100, 35_000, 35_000, 35_000),
+        ("2024", "split", 400, 2_000, pytest.approx(1_902, abs=25), pytest.approx(2_098, abs=25)),
+    ]
+
+
+def test_raking_ignores_empty_options_unknown_spellings_and_repeated_targets(spark):
+    rows = [("2024", "F", "Sul", "a")] * 3 + [("2024", gender, "Sul", "a") for gender in ("M", "m", None)]
+    gold = frame(spark, "ano_pesquisa string, genero string, regiao string, nivel_ensino string", rows)
+    sizes = [("genero", "F", 30), ("genero", "M", 20), ("genero", "M", 999), ("genero", "nobody", 50)]
+    sizes += [("regiao", "Sul", 100), ("nivel_ensino", "a", 100)]
+    targets = frame(spark, SCHEMAS["population_targets"], [(n, "2024", *size) for n, size in enumerate(sizes)])
+    weights = {row.genero: (row.total, row.weight) for row in raking_weights(gold, targets).collect()}
+    assert weights == {"F": pytest.approx((3, 20)), "M": pytest.approx((1, 40))}
+
+
 def test_small_distinct_counts_are_exact(spark, data_dir, responses):
     ids = defaultdict(list)
     for row in (row for row in responses if row["id"] is not None):

@@ -1,20 +1,32 @@
-"""Every query against its plain SQL statement, and every query on tables without rows."""
+"""Every query against its plain SQL statement and its documentation, also on tables without rows."""
+
+import re
+from pathlib import Path
 
 import pytest
 
 from tallylake.cli import QUERIES
+from tallylake.questionnaire import GOLD_COLUMNS
 from tallylake.sql_files import has_sql, load_sql
 from tests.support import assert_matches_sql
 
 
+@pytest.fixture(scope="module")
+def documented_columns():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    rows = re.findall(r"^\| `(\w+)` \|.*\| (.*) \|$", text.replace("*gold columns*", ", ".join(GOLD_COLUMNS)), re.M)
+    return {name: columns.split(", ") for name, columns in rows}
+
+
 @pytest.mark.parametrize("name", list(filter(has_sql, QUERIES)))
 def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), load_sql(name), data_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
+def test_query_gives_its_documented_columns_on_empty_tables(spark, empty_dir, documented_columns, name):
     result = QUERIES[name](spark, empty_dir)
+    assert result.columns == documented_columns[name]
     if has_sql(name):
         assert_matches_sql(result, load_sql(name), empty_dir)
     else:
