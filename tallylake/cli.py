@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.jobs import audit, flow, gold, long_answers, merge, publish, repair, silver, validate
 from tallylake.jobs import queries as job_queries
 from tallylake.plans import queries as plan_queries
+from tallylake.plans.reports import SHARE_TABLES
 from tallylake.questionnaire import EDITION_NAMES, editions_named
 from tallylake.session import get_session
 from tallylake.sources import catalog, lake
@@ -78,6 +79,8 @@ def _parser() -> ArgumentParser:
         loader.add_argument("--infer-types", action="store_true", help="store numbers and times as such, not as text")
     command("gold", _gold, "silver", "gold", editions=True)
     command("reports", _reports, "gold", "reports")
+    matrix = command("matrix", _matrix, "reports")
+    matrix.add_argument("name", choices=[report.__name__ for report in SHARE_TABLES])
     command("reload", _reload, "silver", "gold").add_argument("--edition", required=True, choices=EDITION_NAMES)
     command("merge", _merge, "submissions", "gold", "anonymous")
     command("validate", _validate, "gold", "output")
@@ -118,6 +121,11 @@ def _reports(spark: SparkSession, args: Namespace) -> None:
     publish.publish_reports(spark, args.gold, args.reports)
 
 
+def _matrix(spark: SparkSession, args: Namespace) -> None:
+    """Show a published share table with one column per category."""
+    _deliver(publish.read_matrix(spark, args.reports, args.name), output=None)
+
+
 def _reload(spark: SparkSession, args: Namespace) -> None:
     """Replace or add one edition of the gold table."""
     gold.reload_edition(spark, args.silver, args.gold, *editions_named([args.edition]))

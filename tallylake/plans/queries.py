@@ -128,6 +128,11 @@ def age_quartiles_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     return tabulations.age_quartiles_by_role(_gold(spark, data_dir))
 
 
+def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each edition's shares of women, juniors, AI users, high earners and the two main languages."""
+    return trends.headline_figures(_gold(spark, data_dir))
+
+
 def share_change_between_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which answers gained or lost share since the edition before."""
     return trends.share_change_between_editions(_gold(spark, data_dir))

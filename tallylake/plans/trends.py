@@ -1,4 +1,4 @@
-"""Change from one edition to the next. In the results, the edition column names the later of the two."""
+"""Change from one edition to the next. In a comparison, the edition column names the later of the two."""
 
 from __future__ import annotations
 
@@ -8,18 +8,52 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.answers import has_high_pay
+from tallylake.functions.answers import has_high_pay, uses_ai
 from tallylake.functions.expressions import nested_literal
 from tallylake.functions.stats import percent, two_proportion_z
-from tallylake.functions.text import is_filled
+from tallylake.functions.text import is_filled, list_pieces
 from tallylake.operators.frequencies import tally, with_rank
 from tallylake.operators.joins import attach
 from tallylake.plans.answers import answer_counts
-from tallylake.questionnaire import EDITION, EDITION_NAMES, SINGLE_CHOICE_QUESTIONS
+from tallylake.questionnaire import (
+    AI_USE,
+    EDITION,
+    EDITION_NAMES,
+    LANGUAGES,
+    MAIN_SENIORITY_LEVELS,
+    MEN,
+    SINGLE_CHOICE_QUESTIONS,
+    WOMEN,
+)
 
 _SIDES = ("before", "after")
 
 
+def headline_figures(gold: DataFrame) -> DataFrame:
+    """The figures of an executive summary, one row per edition and all from one scan.
+
+    The shares of women, juniors and AI users have the bases of the standard reports. The others are
+    shares of those who answered the question. A share is null where the edition did not ask.
+    """
+
+    def share(hit: Column, base: Column) -> Column:
+        return percent(F.count_if(hit), F.count_if(base))
+
+    def names(language: str) -> Column:
+        return share(F.array_contains("languages", language), is_filled(LANGUAGES))
+
+    editions = gold.withColumn("languages", list_pieces(LANGUAGES)).groupBy(EDITION)
+    return editions.agg(
+        F.count("*").alias("total"),
+        share(F.col("genero") == WOMEN, F.col("genero").isin(WOMEN, MEN)).alias("women_pct"),
+        share(F.col("senioridade") == MAIN_SENIORITY_LEVELS[0], is_filled("senioridade")).alias("junior_pct"),
+        share(uses_ai(), F.isnotnull(AI_USE)).alias("ai_pct"),
+        share(has_high_pay(), is_filled("faixa_salarial")).alias("high_pay_pct"),
+        names("Python").alias("python_pct"),
+        names("SQL").alias("sql_pct"),
+    )
+
+
 def share_change_between_editions(gold: DataFrame, editions: Sequence[str] = EDITION_NAMES) -> DataFrame:
     """How the share and rank of each single-choice answer moved, with a z score for the move."""
     counts = answer_counts(gold, SINGLE_CHOICE_QUESTIONS)

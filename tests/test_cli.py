@@ -29,6 +29,10 @@ def test_a_folder_of_csv_files_becomes_the_reports_and_stays_unchanged(spark, da
 
     main(["sql", "--gold", f"{lake}/gold", "SELECT max(ano_pesquisa) FROM gold"], spark)
     assert "2025_2026" in capsys.readouterr().out
+    main(f"matrix region_mix_by_edition --reports {lake}/reports".split(), spark)
+    header = {cell.strip() for cell in capsys.readouterr().out.splitlines()[1].split("|")}
+    regions = spark.read.parquet(f"{lake}/reports/region_mix_by_edition").collect()
+    assert regions and {row.regiao.strip() for row in regions} < header
 
 
 def test_dropped_files_are_streamed_into_gold_once(spark, tmp_path):

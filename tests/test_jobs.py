@@ -74,6 +74,16 @@ def test_reports_are_withheld_if_gold_lacks_rows(spark, folders):
     assert not Path(folders.reports).exists()
 
 
+def test_a_share_table_reads_back_as_a_matrix_with_zeros(spark, folders):
+    answers = [("2023", "Masculino"), *[("2024", "Masculino")] * 3, ("2024", "Feminino"), ("2024", "Outro")]
+    rows = [{"ano_pesquisa": edition, "genero": gender} for edition, gender in answers]
+    lake.write_by_edition(frame(spark, GOLD_SCHEMA, rows), folders.gold)
+    publish.publish_reports(spark, folders.gold, folders.reports)
+    matrix = publish.read_matrix(spark, folders.reports, "gender_mix_by_edition")
+    assert matrix.columns == ["ano_pesquisa", "Feminino", "Masculino"]
+    assert matrix.collect() == [("2023", 0.0, 100.0), ("2024", 25.0, 75.0)]
+
+
 def test_reports_may_not_lie_inside_gold(spark, gold_dir):
     with pytest.raises(ValueError, match="inside the gold folder"):
         publish.publish_reports(spark, gold_dir, f"{gold_dir}/charts")
