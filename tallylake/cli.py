@@ -20,7 +20,7 @@ from tallylake.sources.csv_folder import read_csv_folder
 from tallylake.sources.storage import require_outside
 from tallylake.sources.tables import SCHEMAS
 from tallylake.streaming import queries as stream_queries
-from tallylake.streaming.feed import read_csv_feed, read_feed
+from tallylake.streaming.feed import pace, read_csv_feed
 from tallylake.streaming.queries import STREAMS
 
 QUERIES = {
@@ -183,9 +183,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run or resume a stream, by default until it has caught up."""
     stream = STREAMS[args.name]
     if stream.source == "export_files" and not _is_table(args.source):
-        feed = read_csv_feed(spark, args.source)
+        feed = read_csv_feed(spark, args.source, **pace(spark))
     else:
-        feed = read_feed(spark, args.source, SCHEMAS[stream.source])
+        feed = stream.feed(spark, args.source)
     stream.start(feed, args.output, args.checkpoint, args.every).awaitTermination()
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.submissions import is_answer
 from tallylake.operators.components import connected_components
-from tallylake.operators.conform import union_by_name
 from tallylake.operators.frequencies import regroup
 from tallylake.operators.joins import salted_join
 from tallylake.questionnaire import EDITION
@@ -37,20 +36,12 @@ def approx_duration_quantiles(submissions: DataFrame) -> DataFrame:
 def linked_token_groups(submissions: DataFrame) -> DataFrame:
     """Group the ids that shared devices tie together, directly or through any chain of other ids.
 
-    Each id is linked only to the smallest id of each of its devices, so a device shared by n ids
-    gives n links and not n² of them. Busy devices and giant groups are salted.
+    Each id gets its group's smallest id as ``group_id``, and the group's numbers of ids and devices.
     """
     uses = materialize(submissions.where(F.isnotnull("id")).select("id", "device_id").distinct(), "device-uses")
-    devices = uses.dropna().groupBy("device_id").agg(F.min("id").alias("owner"), F.count("*").alias("total"))
-    shared = materialize(devices.where(F.col("total") > 1), "shared-devices")
-    links = salted_join(uses.dropna(), shared, ["device_id"], "inner", key_sizes=shared)
-    links = materialize(links.where(F.col("id") != F.col("owner")).select("id", "owner"), "links")
+    links = _links_to_owners(uses.where(F.isnotnull("device_id")))
     labels = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "id")
-
-    # A device belongs to one group, so counting it for its smallest id only counts it once.
-    entries = [uses.select("id", F.isnotnull("device_id").cast("int")), links.select("id", F.lit(-1))]
-    ids = regroup(union_by_name(table.toDF("id", "total") for table in entries), "id", name="devices")
-    members = materialize(ids.join(labels, "id", "left"), "group-members")
+    members = materialize(_owned_devices(uses, links).join(labels, "id", "left"), "group-members")
 
     linked = members.where(F.isnotnull("component"))
     groups = linked.groupBy("component").agg(
@@ -59,3 +50,18 @@ def linked_token_groups(submissions: DataFrame) -> DataFrame:
     grouped = salted_join(linked.drop("devices"), groups, ["component"], "inner", key_sizes=groups)
     alone = members.where(F.isnull("component")).withColumns({"group_id": F.col("id"), "total": F.lit(1)})
     return grouped.unionByName(alone).select("id", "group_id", F.col("total").alias("group_size"), "devices")
+
+
+def _links_to_owners(uses: DataFrame) -> DataFrame:
+    """Link each device's other ids to its smallest one, its ``owner``: n ids give n - 1 links and not n²."""
+    devices = uses.groupBy("device_id").agg(F.min("id").alias("owner"), F.count("*").alias("total"))
+    shared = materialize(devices.where(F.col("total") > 1), "shared-devices")
+    owned = salted_join(uses, shared, ["device_id"], "inner", key_sizes=shared)
+    return materialize(owned.where(F.col("id") != F.col("owner")).select("id", "owner"), "links")
+
+
+def _owned_devices(uses: DataFrame, links: DataFrame) -> DataFrame:
+    """Every id with the ``devices`` that it used, less those that another owns; so each device counts once."""
+    used = uses.select("id", F.isnotnull("device_id").cast("int").alias("total"))
+    borrowed = links.select("id", F.lit(-1).alias("total"))
+    return regroup(used.unionByName(borrowed), "id", name="devices")

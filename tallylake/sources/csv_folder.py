@@ -86,6 +86,10 @@ def _read_chunks(lines: DataFrame, about: Sequence[Column], chunk_lines: int) ->
 
 def _glue_chunks(chunks: DataFrame) -> DataFrame:
     """Glue each chunk that starts inside quotes to the one before it, and give every such ``part`` the header."""
+    files = chunks.groupBy("file_name").agg(F.sum("quotes").alias("quotes"))
+    if broken := files.where(F.col("quotes") % 2 == 1).first():
+        raise ValueError(f"{broken['file_name']} has a quote that is never closed; was the file cut off?")
+
     # Only a few numbers per chunk are sorted for a file, never its text. Part 0 holds the header.
     so_far = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
     outside_quotes = (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0

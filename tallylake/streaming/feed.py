@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallylake.questionnaire import EDITION
@@ -29,24 +29,29 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark skips a new file whose timestamp is a week older than that of one it has read.
+_ANY_AGE = {"maxFileAge": "36500d"}
 
-def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a Parquet table with a declared schema, as files are added to it.
 
-    A backlog is worked off in batches of about one input split per core, or of ``files_per_batch``.
-    """
+def pace(spark: SparkSession) -> dict[str, int]:
+    """Source options under which a backlog is worked off in batches of about one input split per core."""
+    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+
+
+def read_feed(spark: SparkSession, path: str, schema: StructType, **options: int | str) -> DataFrame:
+    """Stream a Parquet table with a declared schema, as files are added to it. ``options`` go to the source."""
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
     source = re.sub(r"[^/]+$", r"{\g<0>}", path) if Folder(spark, path).is_file() else path
-    return _paced_reader(spark, files_per_batch).schema(schema).parquet(source)
+    return spark.readStream.options(**_ANY_AGE, **options).schema(schema).parquet(source)
 
 
-def read_csv_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def read_csv_feed(spark: SparkSession, folder: str, **options: int | str) -> DataFrame:
     """Stream the CSV files that are dropped into a folder, named as for ``read_csv_folder``.
 
     A file whose path names no edition stops the stream. Each file becomes one row, so exports too
     large for an executor's memory belong to the batch load.
     """
-    texts = _paced_reader(spark, files_per_batch).options(**CSV_FILES).text(folder, wholetext=True)
+    texts = spark.readStream.options(**_ANY_AGE, **CSV_FILES, **options).text(folder, wholetext=True)
     files = as_deliveries(texts.select(*describe_file(Folder(spark, folder)), F.lit(0).alias("part"), "value"))
     stray = F.raise_error(F.concat(F.lit("cannot tell the edition of "), "file_name"))
     return files.withColumn(EDITION, F.coalesce(EDITION, stray))
@@ -76,11 +81,3 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, ev
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with session_defaults(spark, STATE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint_dir).start()
-
-
-def _paced_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    # By default Spark skips a new file whose timestamp is a week older than that of one it has read.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)

@@ -17,7 +17,7 @@ from tallylake.sources.lake import read_gold
 from tallylake.sources.storage import scratch_folder
 from tallylake.sources.tables import SCHEMAS, table_path
 from tallylake.streaming import landing, monitors, respondents
-from tallylake.streaming.feed import read_feed
+from tallylake.streaming.feed import pace, read_feed
 
 
 class Stream(NamedTuple):
@@ -26,16 +26,22 @@ class Stream(NamedTuple):
     source: str
     start: Callable[..., StreamingQuery]
     read: Callable[[SparkSession, str], DataFrame]
+    paced: bool = True
+    """False if every batch rereads a stored history, so that a backlog is cheaper to take all at once."""
+
+    def feed(self, spark: SparkSession, path: str) -> DataFrame:
+        """The table at ``path`` as this stream's input."""
+        return read_feed(spark, path, SCHEMAS[self.source], **(pace(spark) if self.paced else {}))
 
 
 STREAMS = {
     "csv-to-gold": Stream("export_files", landing.load_arriving_files, read_gold),
     "submission-log": Stream("submissions", landing.log_submissions, landing.read_submission_log),
     "current-responses": Stream("submissions", respondents.track_current_responses, respondents.read_current_responses),
-    "ai-shares": Stream("submissions", respondents.track_ai_shares, respondents.read_ai_shares),
+    "ai-shares": Stream("submissions", respondents.track_ai_shares, respondents.read_ai_shares, paced=False),
     "daily-languages": Stream("submissions", monitors.track_daily_languages, monitors.read_daily_languages),
     "hourly-intake": Stream("submissions", monitors.track_hourly_intake, monitors.read_hourly_intake),
-    "token-bursts": Stream("submissions", monitors.track_token_bursts, monitors.read_token_bursts),
+    "token-bursts": Stream("submissions", monitors.track_token_bursts, monitors.read_token_bursts, paced=False),
 }
 
 
@@ -77,6 +83,6 @@ def stream_token_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _drain(spark: SparkSession, data_dir: str, stream: Stream) -> DataFrame:
     folder = scratch_folder(spark, "stream")
-    feed = read_feed(spark, table_path(data_dir, stream.source), SCHEMAS[stream.source])
+    feed = stream.feed(spark, table_path(data_dir, stream.source))
     stream.start(feed, f"{folder}/output", f"{folder}/checkpoint").awaitTermination()
     return stream.read(spark, f"{folder}/output")

@@ -41,6 +41,13 @@ def test_a_large_file_is_split_between_records_only(spark, tmp_path, prefix, lin
     assert sorted(row.cells for row in csv_records(parts).collect()) == sorted(records)
 
 
+def test_a_large_file_with_an_open_quote_is_refused(spark, tmp_path):
+    # Deliberately broken for the test.
+    (tmp_path / "2024.csv").write_text('n,text\n1,"never closed\n' + "2,plain\n" * 500)
+    with pytest.raises(ValueError, match="2024.csv has a quote that is never closed"):
+        read_csv_folder(spark, str(tmp_path), whole_file_bytes=1_000)
+
+
 def test_cells_equal_those_of_sparks_csv_reader(spark, tmp_path):
     records = [["id", "text"], ["1", 'say "hi",\nthen go'], ["2", ""], ["3", "  "], ["4"], ["5", "a\\b", "surplus"]]
     (tmp_path / "2024.csv").write_text(as_csv(records))

@@ -26,13 +26,13 @@ STATEMENTS = {
 def test_batches_and_restarts_do_not_change_the_result(spark, data_dir, tmp_path, monkeypatch, name):
     # Make the tables keep change folders, as large ones do.
     monkeypatch.setattr(live_table, "REWRITE_BELOW_BYTES", 0)
-    table, stream, read = STREAMS[name]
+    table, stream, read, _ = STREAMS[name]
     source, output, checkpoint = (tmp_path / part for part in ("source", "output", "checkpoint"))
     rows = load_rows(data_dir, table)
     random.Random(name).shuffle(rows)
 
     def catch_up():
-        feed = read_feed(spark, str(source), SCHEMAS[table], files_per_batch=1)
+        feed = read_feed(spark, str(source), SCHEMAS[table], maxFilesPerTrigger=1)
         stream(feed, str(output), str(checkpoint)).awaitTermination()
 
     write_rows(source / "0.parquet", table, rows[::2])
