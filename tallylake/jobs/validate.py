@@ -20,7 +20,11 @@ VALIDATED_SCHEMA = StructType([*GOLD_SCHEMA, StructField("reasons", StringType()
 
 
 def with_reasons(gold: DataFrame) -> DataFrame:
-    """Add the names of the checks that each row fails as ``reasons``; empty text if it passes all."""
+    """Add the names of the checks that each row fails as ``reasons``; empty text if it passes all.
+
+    A row fails if its id is blank or shared with any other row of the edition, if its age is given but
+    not from 14 to 100, or if it answers no question at all.
+    """
     repeated = repeated_ids(gold)
     checks = {
         "missing_id": is_blank("id"),

@@ -57,14 +57,14 @@ def high_pay_rate_by_amount(gold: DataFrame) -> DataFrame:
 
 
 def high_pay_rate_intervals(gold: DataFrame) -> DataFrame:
-    """The high-pay rate of each role and edition with its 95% Wilson interval, leaving out tiny roles."""
+    """The high-pay rate, with its 95% Wilson interval, of each role and edition that has at least ten rows."""
     rates = hit_rates(gold.where(F.isnotnull("cargo")), [EDITION, "cargo"], has_high_pay(), MIN_RESPONDENTS)
     low, high = wilson_interval(F.col("hits"), F.col("total"))
     return rates.withColumns({"low_pct": low, "high_pct": high}).withColumnsRenamed({"total": "tot", "hits": "alta"})
 
 
 def median_pay_by_role(gold: DataFrame) -> DataFrame:
-    """Exact mean and median pay of each edition, role and seniority level, leaving out tiny groups."""
+    """Exact mean and median pay of each edition, role and seniority level with at least ten readable bands."""
     keys = (EDITION, "cargo", "senioridade")
     pay = pay_histogram(gold.where(is_filled("cargo") & is_filled("senioridade")), *keys)
     groups = pay.groupBy(*keys).agg(
@@ -113,7 +113,7 @@ def gender_pay_gap(gold: DataFrame) -> DataFrame:
 
 
 def bootstrap_mean_pay(gold: DataFrame) -> DataFrame:
-    """The mean pay of each large role and edition, with a repeatable 95% bootstrap interval."""
+    """Mean pay, with a repeatable 95% bootstrap interval, of each role and edition with 100 readable bands or more."""
     pay = regroup(pay_histogram(gold.where(F.isnotnull("cargo")), EDITION, "cargo"), EDITION, "cargo", "pay")
     intervals = bootstrap_mean(pay, [EDITION, "cargo"], "pay", RESAMPLES, MIN_ROWS_TO_ESTIMATE)
     return intervals.withColumnRenamed("mean", "mean_pay")
@@ -123,6 +123,7 @@ def pay_distribution_fit(gold: DataFrame) -> DataFrame:
     """A log-normal pay distribution for each edition and seniority level.
 
     Unlike the midpoints, the fit accounts for what people in the open top band earn above its start.
+    A group needs 100 readable rows in four different bands. ``sigma`` is the spread of the logarithm of pay.
     """
     keys = (EDITION, "senioridade")
     bands = regroup(pay_histogram(gold.where(F.isnotnull("senioridade")), *keys), *keys, "low", "high")
@@ -134,7 +135,8 @@ def pay_distribution_fit(gold: DataFrame) -> DataFrame:
 def pay_drivers(gold: DataFrame) -> DataFrame:
     """By what factor each common role, level, region, schooling and gender goes with pay, all else equal.
 
-    These are the exponentiated coefficients of a ridge regression of log pay, fitted per edition.
+    These are the exponentiated coefficients of a ridge regression of log pay, fitted per edition. An
+    answer is common if 1% of the edition's rows give it. The factor ``intercept`` holds the base pay.
     """
     pay = pay_histogram(gold, EDITION, *PAY_FACTORS).where(F.col("pay") > 0)
     cells = pay.select(EDITION, *PAY_FACTORS, "total", (F.log("pay") * F.col("total")).alias("outcome"))

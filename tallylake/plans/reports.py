@@ -38,7 +38,11 @@ def high_pay_volume_by_role(gold: DataFrame, high_pay: Callable[[], Column] = ha
 
 
 def high_pay_rate_by_role(gold: DataFrame, high_pay: Callable[[], Column] = has_high_pay) -> DataFrame:
-    """The ten roles of the latest edition in which high pay is most common, leaving out tiny roles."""
+    """The ten roles of the latest edition in which high pay is most common.
+
+    ``pct`` is the high earners (``alta``) among all of a role's rows (``tot``), those without a pay band
+    included. Roles with fewer than ten rows or without high earners are left out.
+    """
     rates = hit_rates(gold.where(in_latest_edition() & F.isnotnull("cargo")), ["cargo"], high_pay(), MIN_RESPONDENTS)
     return top(rates.where(F.col("hits") > 0), "cargo", by="pct").withColumnsRenamed({"total": "tot", "hits": "alta"})
 

@@ -115,7 +115,7 @@ def top_roles_by_state(gold: DataFrame) -> DataFrame:
 
 
 def age_quartiles_by_role(gold: DataFrame) -> DataFrame:
-    """Exact mean and quartiles of the plausible ages in each role and edition, leaving out tiny roles.
+    """Exact mean and quartiles of the ages from 14 to 100, in each role and edition with at least ten of them.
 
     The quartiles come from a histogram, which has one row per year of age however large the role is.
     """

@@ -24,7 +24,10 @@ MIN_TOOL_SET_SHARE = Fraction(1, 100)
 
 
 def language_reach_by_role(gold: DataFrame) -> DataFrame:
-    """For each role of the latest edition, the share of its respondents who name each language."""
+    """For each role of the latest edition, the share of its respondents who name each language.
+
+    Only those who name any language count, and a role needs ten of them.
+    """
     stacks = option_sets(gold.where(in_latest_edition() & is_filled("cargo")), LANGUAGES, "cargo")
     roles = regroup(stacks, "cargo", name="respondents").where(F.col("respondents") >= MIN_RESPONDENTS)
     named = regroup(stacks.withColumn("lang", F.explode_outer("items")), "cargo", "lang")
@@ -34,6 +37,7 @@ def language_reach_by_role(gold: DataFrame) -> DataFrame:
 def language_cloud_affinity(gold: DataFrame) -> DataFrame:
     """The ``lift`` of each language and cloud: how much more often than by chance they are named together.
 
+    Only rows with both a language and a cloud count, and a pair needs ten of them.
     Editions are kept apart, because some asked for the preferred tools and others for those in use.
     """
     forms = tally(gold.dropna(subset=[LANGUAGES, CLOUDS]), EDITION, LANGUAGES, CLOUDS)

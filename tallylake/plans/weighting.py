@@ -28,6 +28,7 @@ SAMPLE_FRACTION = Fraction(1, 10)
 def raking_weights(gold: DataFrame, targets: DataFrame) -> DataFrame:
     """The weight of each edition's respondents by gender, region and schooling.
 
+    The weights are scaled to the three sets of targets in turn, 25 times over, and are not capped.
     Respondents with an answer that has no target get no weight.
     """
     cells = tally(gold, EDITION, *RAKING_MARGINS)

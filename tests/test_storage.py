@@ -1,20 +1,35 @@
-"""Where intermediate results go."""
+"""Where intermediate results go, and what happens to the session's settings."""
 
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from tallylake.session import session_defaults
 from tallylake.sources.storage import Folder, materialize, shared_folder
 from tests.support import rows_of
 
 
-def test_a_materialized_table_lies_in_the_shared_folder(spark):
+@pytest.fixture(scope="module")
+def spark_settings(tmp_path_factory):
+    return {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+
+
+def test_a_materialized_table_lies_in_the_shared_folder(spark, spark_settings):
     table = materialize(spark.range(3), "numbers")
     assert rows_of(table) == [(0,), (1,), (2,)]
+    assert shared_folder(spark).path == spark_settings["spark.checkpoint.dir"]
     assert all(shared_folder(spark).holds(Folder(spark, path)) for path in table.inputFiles())
 
 
+def test_defaults_yield_to_the_sessions_choice_and_do_not_outlast_a_failure(spark):
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.maxConcurrentOutputFileWriters"
+    with pytest.raises(KeyError), session_defaults(spark, {chosen: "99", unset: "2"}):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("4", "2")
+        raise KeyError
+    assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("4", None)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
