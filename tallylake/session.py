@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A task writes to only a few editions' folders, so it can keep a file open in each instead of sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -48,7 +50,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, except those for which the session has made its own choice."""
+    """Apply settings for the length of a block, except those for which the session has made its own choice.
+
+    Other threads see them come and go, so this is only for settings that may change under a running query.
+    """
     missing = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in missing.items():
         spark.conf.set(key, value)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ STATE_SETTINGS = {
 # By default Spark skips a new file whose timestamp is a week older than that of one it has read.
 _ANY_AGE = {"maxFileAge": "36500d"}
 
+_STARTING = Lock()
+
 
 def pace(spark: SparkSession) -> dict[str, int]:
     """Source options under which a backlog is worked off in batches of about one input split per core."""
@@ -79,5 +82,6 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, ev
     apply to this stream unless the session makes its own choice.
     """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with session_defaults(spark, STATE_SETTINGS):
+    # A stream copies the settings as it starts, so another start must not withdraw them at that moment.
+    with _STARTING, session_defaults(spark, STATE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint_dir).start()

@@ -1,11 +1,14 @@
 """Where intermediate results go, and what happens to the session's settings."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallylake.session import session_defaults
+from tallylake.session import run_concurrently, session_defaults
+from tallylake.sources.lake import read_gold, write_by_edition
 from tallylake.sources.storage import Folder, materialize, shared_folder
 from tests.support import rows_of
 
@@ -23,13 +26,28 @@ def test_a_materialized_table_lies_in_the_shared_folder(spark, spark_settings):
 
 
 def test_defaults_yield_to_the_sessions_choice_and_do_not_outlast_a_failure(spark):
-    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.maxConcurrentOutputFileWriters"
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.execution.arrow.maxRecordsPerBatch"
     with pytest.raises(KeyError), session_defaults(spark, {chosen: "99", unset: "2"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("4", "2")
         raise KeyError
     assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("4", None)
 
 
+def test_a_write_survives_another_that_ends_while_it_runs(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    rows = session.range(0, 9, 1, 1).selectExpr("string(id) AS id", "string(2023 + id % 2) AS ano_pesquisa")
+    pause = F.udf(lambda seconds: time.sleep(seconds) is None, "boolean")
+    tables = {"quick": rows.where(pause(F.lit(0.1))), "slow": rows.where(pause(F.lit(0.4))).repartition("id")}
+
+    def write(name):
+        time.sleep(0.3 * (name == "slow"))
+        write_by_edition(tables[name], str(tmp_path / name))
+        return read_gold(session, str(tmp_path / name)).count()
+
+    assert run_concurrently(session, write, tables) == [9, 9]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
