@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.session import session_defaults
-from tallylake.sources.storage import materialize
+from tallylake.sources.storage import materialize, release
 
 BATCH_EDGES = 200_000
 
@@ -33,9 +33,12 @@ def connected_components(edges: DataFrame, batch_edges: int = BATCH_EDGES) -> Da
         batches = edges.coalesce(remaining // batch_edges + 1)
         with session_defaults(edges.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_edges)}):
             renamings.append(materialize(_rename_nodes(batches, seed=len(renamings)), "renaming"))
+        renamed = superseded = edges
         for end in ("a", "b"):
-            edges = edges.join(renamings[-1].toDF(end, "renamed"), end).drop(end).withColumnRenamed("renamed", end)
-        edges = materialize(_simplify(edges), "edges")
+            renamed = renamed.join(renamings[-1].toDF(end, "name"), end).drop(end).withColumnRenamed("name", end)
+        edges = materialize(_simplify(renamed), "edges")
+        release(superseded)
+    release(edges)
 
     labels = renamings.pop()
     for renaming in reversed(renamings):
@@ -65,11 +68,11 @@ def _offer_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes[codes] = np.concatenate([batch["hash_a"], batch["hash_b"]])
         by_hash = np.argsort(hashes, kind="stable")
         a, b = np.argsort(by_hash)[codes].reshape(2, -1)
-        roots = by_hash[_least_connected(a, b, len(nodes))]
+        roots = by_hash[least_connected(a, b, len(nodes))]
         yield pa.record_batch({"node": nodes.take(by_hash), "hash": hashes[roots], "name": nodes.take(roots)})
 
 
-def _least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+def least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
     """For each node number, the least one that the edges connect it to, by hooking and pointer jumping."""
     root = np.arange(nodes)
     while (root[a] != root[b]).any():

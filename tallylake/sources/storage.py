@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 class Folder:
     """A folder on any file system that the session can reach: local, HDFS or an object store."""
@@ -96,9 +99,7 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared folder, which lasts until the application ends."""
-    folder = OwnFolder(shared_folder(spark), label)
-    folder.remove_on_exit()
-    return folder.path
+    return _new_scratch(spark, label).path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -107,6 +108,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts lineage in a way that survives lost executors. It also gives the planner the result's
     true size, so a join broadcasts it only if it is small.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    folder = _new_scratch(rows.sparkSession, label)
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _TABLE_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _TABLE_FOLDERS.pop(table).remove()
+
+
+def _new_scratch(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(shared_folder(spark), label)
+    folder.remove_on_exit()
+    return folder
