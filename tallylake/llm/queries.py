@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.llm import bpe, language, mixing
+from tallylake.llm import bpe, chat, language, mixing, quality, suffix_tree, vector_search
 from tallylake.llm.arrays import from_lists, offsets_of
+from tallylake.llm.embedding_duplicates import embedding_duplicates
 from tallylake.llm.near_duplicates import near_duplicates
 from tallylake.llm.pseudonyms import pseudonymize
 from tallylake.llm.vocabulary import tokenizer_path
@@ -21,6 +22,7 @@ from tallylake.sources.tables import table_path
 KEY_SETTING = "spark.tallylake.pseudonyms.secret"
 SOURCE_WEIGHTS = (3, 1, 2)
 WORD_TOKENIZER = "word_bpe_49k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.json"
 SPREAD_BYTES = range(1 << 20, 1 << 24)
 
 _PUBLIC_KEY = "public key for trials"
@@ -88,3 +90,34 @@ def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     found = language.identify_languages(evidence, language.fit_profiles(docs))
     return found.select("key.*", "language", "confidence", "text_language", "kept")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by a scorer that is trained on weak labels, and whether that keeps it."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return quality.score_quality(docs, quality.fit_quality_model(docs)).drop("text")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a suffix tree that is learnt without a held-out seventh of them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scores = suffix_tree.score_texts(docs, suffix_tree.fit_suffix_tree(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others with the largest inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    index = vector_search.build_index(embeddings, max_neighbours=20)
+    return vector_search.search(index, embeddings.where(F.col("vec_id") % 20 == 0), neighbours=20)
+
+
+def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's group of near copies, linked by a cosine of 0.93 within one label."""
+    return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"), 0.93, within=F.col("label"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format the conversations and read each one's turns and masked text back from the result."""
+    return chat.conversation_digests(chat.format_conversations(turns, tokenizer_path(CHAT_TOKENIZER)))
