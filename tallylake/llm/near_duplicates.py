@@ -5,8 +5,10 @@ of registers, are screened by the likelihood of their sketches, and are linked o
 have been compared.
 
 Only connectivity matters, so a bucket is never expanded into its pairs. Each member is compared with the
-bucket's first document, which settles a group of copies in linear time. Members that are still in different
-groups after that meet in tiles of bounded size, so that no link is lost.
+bucket's most central document, which settles a group of copies in linear time. So that no link is lost,
+members that are still in different groups then meet as well: directly in a small bucket, and in a large one
+only if they share one of their rarest shingles, as any two similar sets must (the prefix and position filters
+of Xiao, Wang, Lin and Yu, WWW 2008).
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import bytes_of, sorted_groups, text_batches
@@ -29,8 +31,10 @@ from tallylake.sources.storage import materialize, release
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
+SMALL_BUCKET = 16
 BLOCK_SKETCHES = 256
-CELL_SHINGLES = 250_000
+CELL_DOCS = 128
+CELL_SHINGLES = 1_000_000
 
 _SKETCH = "doc_id long, text_hash long, n_shingles long, fingerprint binary, registers binary"
 _PAIR = "a long, b long"
@@ -62,13 +66,15 @@ def near_duplicates(
     members = _shared_buckets(sets, band_width(min_percent / 100))
     suspects = _suspects(members, sets, texts)
     verify = partial(_verified, suspects=suspects, min_percent=min_percent, shingle_words=shingle_words)
-    links = verify(_pairs_with_first(members, suspects, min_percent / 100))
+    links = verify(_pairs_with_centres(members, suspects, min_percent))
     groups = smallest_reachable(links)
-    further = verify(_pairs_across_groups(members, groups, suspects, min_percent / 100, block_sketches))
-    if not further.isEmpty():
-        release(groups)
-        groups = smallest_reachable(links.union(further))
-    release(members, suspects, links, further)
+    mixed = _mixed_buckets(members.where(F.col("doc_id") != F.col("centre")).drop("centre"), groups)
+    if not mixed.isEmpty():
+        buckets = _split_large_buckets(mixed, groups, suspects, min_percent, shingle_words)
+        further = verify(_pairs_across_groups(buckets, suspects, min_percent, block_sketches))
+        if not further.isEmpty():
+            groups = smallest_reachable(links.union(further))
+    release(members, suspects, links, mixed)
 
     set_groups = sets.select("fingerprint", F.col("doc_id").alias("node")).join(groups, "node", "left")
     component = F.coalesce("component_id", "node", "doc_id")
@@ -111,28 +117,32 @@ def _sketch_documents(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _shared_buckets(sets: DataFrame, width: int) -> DataFrame:
-    """The members of each bucket that has several, beside the bucket's ``first`` document."""
+    """The members of each bucket that has several, beside its ``centre``: the member with the most bucket mates."""
     size = width * REGISTER_TYPE.itemsize
     bands = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // width - 1))))
     values = F.substring("registers", F.col("band") * size + 1, F.lit(size))
     bands = bands.select("doc_id", "band", F.xxhash64("band", values).alias("bucket"))
-    buckets = bands.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-    shared = materialize(buckets.where(F.col("size") > 1).drop("size"), "buckets")
-    members = materialize(bands.join(broadcast_if_small(shared), "bucket"), "bucket-members")
-    release(shared)
+    shared = materialize(bands.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
+    sharing = materialize(bands.join(broadcast_if_small(shared), "bucket"), "bucket-sizes")
+
+    mates = sharing.groupBy("doc_id").agg(F.sum("count").alias("mates"))
+    centres = sharing.join(mates, "doc_id").groupBy("bucket").agg(F.max(F.struct("mates", "doc_id")).alias("best"))
+    centres = materialize(centres.select("bucket", F.col("best.doc_id").alias("centre")), "centres")
+    members = materialize(sharing.drop("count").join(centres, "bucket"), "bucket-members")
+    release(shared, sharing, centres)
     return members
 
 
 def _suspects(members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """Sketch, text and ``cell`` of the documents that share a bucket.
 
-    A cell holds documents with the same earliest bucket mate, about ``CELL_SHINGLES`` shingles in all. Sets are
+    A cell holds documents around one centre, at most about ``CELL_DOCS`` with ``CELL_SHINGLES`` shingles. Sets are
     compared in cells, so a text travels once per cell, however many partners it has there.
     """
-    anchors = members.groupBy("doc_id").agg(F.min("first").alias("anchor"))
+    anchors = members.groupBy("doc_id").agg(F.min("centre").alias("anchor"))
     anchored = materialize(sets.drop("fingerprint").join(anchors, "doc_id"), "anchors")
-    cells = anchored.groupBy("anchor").agg(F.ceil(F.sum("n_shingles") / CELL_SHINGLES).alias("cells"))
-    cells = materialize(cells, "cells")
+    needed = F.ceil(F.greatest(F.count("*") / CELL_DOCS, F.sum("n_shingles") / CELL_SHINGLES))
+    cells = materialize(anchored.groupBy("anchor").agg(needed.alias("cells")), "cells")
     cell = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), F.col("cells"))).alias("cell")
     placed = anchored.join(cells, "anchor").select("doc_id", "n_shingles", "registers", cell)
 
@@ -143,60 +153,99 @@ def _suspects(members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFram
     return suspects
 
 
-def _pairs_with_first(members: DataFrame, suspects: DataFrame, similarity: float) -> DataFrame:
-    """Each member beside the first document of its bucket, if their sketches allow a link."""
+def _pairs_with_centres(members: DataFrame, suspects: DataFrame, min_percent: int) -> DataFrame:
+    """Each member beside the centre of its bucket, if their sketches allow a link."""
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sketches = (_registers(batch[f"registers_{end}"]) for end in "ab")
             sizes = (batch[f"size_{end}"].to_numpy() for end in "ab")
-            yield batch.select(["a", "b"]).filter(Comparison(*sketches, *sizes).may_reach(similarity))
+            yield batch.select(["a", "b"]).filter(Comparison(*sketches, *sizes).may_reach(min_percent / 100))
 
-    pairs = members.where(F.col("doc_id") != F.col("first")).select("first", "doc_id").toDF("a", "b").distinct()
+    pairs = members.where(F.col("doc_id") != F.col("centre")).select("centre", "doc_id").toDF("a", "b").distinct()
     for end in "ba":
         sketches = suspects.select("doc_id", "n_shingles", "registers").toDF(end, f"size_{end}", f"registers_{end}")
         pairs = pairs.join(sketches, end)
     return pairs.mapInArrow(screen, _PAIR)
 
 
-def _pairs_across_groups(
-    members: DataFrame, groups: DataFrame, suspects: DataFrame, similarity: float, block_sketches: int
-) -> DataFrame:
-    """The bucket mates that are in different groups so far and whose sketches allow a link."""
-    later = members.where(F.col("doc_id") != F.col("first")).join(groups.toDF("doc_id", "group"), "doc_id", "left")
-    later = later.select("bucket", "band", "doc_id", F.coalesce("group", "doc_id").alias("group"))
-    shares = later.groupBy("bucket", "group").count().groupBy("bucket")
+def _mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """A stored table of the members of the buckets that hold several groups. The largest group is ``settled``."""
+    members = members.join(groups.toDF("doc_id", "group"), "doc_id", "left")
+    members = members.withColumn("group", F.coalesce("group", "doc_id"))
+    shares = members.groupBy("bucket", "group").count().groupBy("bucket")
     shares = shares.agg(F.max(F.struct("count", "group")).alias("main"), F.sum("count").alias("total")).select(
         "bucket",
         F.col("main.group").alias("main_group"),
         F.col("main.count").alias("n_settled"),
         (F.col("total") - F.col("main.count")).alias("n_open"),
     )
-    mixed = materialize(shares.where(F.col("n_open") > 0), "mixed-buckets")
-    rows = later.join(mixed, "bucket").withColumn("settled", F.col("group") == F.col("main_group"))
-    rows = rows.drop("main_group").join(suspects.select("doc_id", "n_shingles", "registers"), "doc_id")
-    tiles = into_tiles(rows, "doc_id", block_sketches)
-    return map_sorted(tiles, ["bucket", *TILE], partial(_screen_tiles, similarity=similarity), _PAIR)
+    shares = materialize(shares.where(F.col("n_open") > 0), "bucket-shares")
+    mixed = members.join(shares, "bucket").withColumn("settled", F.col("group") == F.col("main_group"))
+    mixed = materialize(mixed.drop("main_group"), "mixed-buckets")
+    release(shares)
+    return mixed
+
 
+def _split_large_buckets(
+    mixed: DataFrame, groups: DataFrame, suspects: DataFrame, min_percent: int, shingle_words: int
+) -> DataFrame:
+    """Replace the large buckets by one bucket per rare shingle of their members.
+
+    Order each set from its rarest shingle to its commonest. Two sets overlap in no more than the ``room`` that
+    each has left at their first common shingle, so a document joins a shingle's bucket only where that suffices.
+    """
 
-def _screen_tiles(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Compare the sketches of each tile. A pair is reported only from the first band that it shares."""
-    width = band_width(similarity)
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            shingles, offsets = shingle_sets(batch["text"], shingle_words)
+            sizes = np.diff(offsets)
+            owners = {"doc_id": batch["doc_id"].to_numpy().repeat(sizes), "size": sizes.repeat(sizes)}
+            yield pa.record_batch(owners | {"bucket": shingles.view(np.int64)})
+
+    large = F.col("n_open") + F.col("n_settled") > SMALL_BUCKET
+    small = mixed.where(~large).withColumn("room", F.lit(None).cast("long"))
+    if mixed.where(large).isEmpty():
+        return small
+    texts = suspects.select("doc_id", "text").join(mixed.where(large).select("doc_id").distinct(), "doc_id")
+    shingles = texts.mapInArrow(explode, "doc_id long, size long, bucket long")
+    shared = materialize(shingles.groupBy("bucket").count().where(F.col("count") > 1), "shared-shingles")
+    room = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket"))
+    prefixes = shingles.join(broadcast_if_small(shared), "bucket").withColumn("room", room).drop("count")
+    prefixes = materialize(prefixes.where(F.col("room") * 100.0 >= F.col("size") * min_percent), "prefixes")
+    smallest = materialize(prefixes.groupBy("bucket").agg(F.min("size").alias("smallest")), "smallest-sets")
+    enough = F.col("room") * (100.0 + min_percent) >= (F.col("size") + F.col("smallest")) * min_percent
+    split = _mixed_buckets(prefixes.join(smallest, "bucket").where(enough).select("bucket", "doc_id", "room"), groups)
+    release(shared, prefixes, smallest)
+    return small.unionByName(split, allowMissingColumns=True)
+
+
+def _pairs_across_groups(buckets: DataFrame, suspects: DataFrame, min_percent: int, block_sketches: int) -> DataFrame:
+    """The bucket mates that are in different groups so far and whose sketches allow a link."""
+    width = band_width(min_percent / 100)
     bands = REGISTERS // width
-    for tile in sorted_groups(batches, "bucket", *TILE):
-        names = ("doc_id", "group", "n_shingles", "block", "band")
-        ids, group, sizes, block, band = (tile[name].to_numpy() for name in names)
-        registers = _registers(tile["registers"])
-        left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in TILE)
-        once = (block[left, None] != block[right]) | (ids[left, None] < ids[right])
-        rows, columns = np.nonzero(once & (group[left, None] != group[right]))
-        a, b = left[rows], right[columns]
-        likely = Comparison(registers[a], registers[b], sizes[a], sizes[b]).may_reach(similarity)
-        a, b = a[likely], b[likely]
-        shared = (registers[a] == registers[b])[:, : bands * width].reshape(-1, bands, width).all(axis=2)
-        if (here := shared.argmax(axis=1) == band[a]).any():
-            a, b = ids[a[here]], ids[b[here]]
-            yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in sorted_groups(batches, "bucket", *TILE):
+            names = ("doc_id", "group", "n_shingles", "room", "block")
+            ids, group, sizes, room, block = (tile[name].to_numpy() for name in names)
+            registers = _registers(tile["registers"])
+            a, b = np.ix_(*(np.flatnonzero(block == tile[side][0].as_py()) for side in TILE))
+            roomy = np.minimum(room[a], room[b]) * (100 + min_percent) >= (sizes[a] + sizes[b]) * min_percent
+            rows, columns = np.nonzero(roomy & (group[a] != group[b]) & ((block[a] != block[b]) | (a < b)))
+            a, b = a[rows, 0], b[0, columns]
+            wanted = Comparison(registers[a], registers[b], sizes[a], sizes[b]).may_reach(min_percent / 100)
+            if (band := tile["band"][0].as_py()) is not None:
+                # A pair is reported only from the first band that it shares.
+                equal = (registers[a] == registers[b])[:, : bands * width].reshape(-1, bands, width)
+                wanted &= equal.all(axis=2).argmax(axis=1) == band
+            if wanted.any():
+                a, b = ids[a[wanted]], ids[b[wanted]]
+                yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    rows = buckets.join(suspects.select("doc_id", "n_shingles", "registers"), "doc_id")
+    tiles = into_tiles(rows.withColumn("room", F.coalesce("room", "n_shingles")), "doc_id", block_sketches)
+    return map_sorted(tiles, ["bucket", *TILE], screen, _PAIR)
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
