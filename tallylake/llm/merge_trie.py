@@ -20,7 +20,8 @@ _WORD_END = -2
 class MergeTrie:
     """An encoder for the merges ``(left, right, joined)``, token ids listed in the order in which they apply.
 
-    Every token must come from one merge of earlier tokens, as it does in any trained table.
+    Every token must come from one merge of earlier tokens, as it does in any trained table. A merge that
+    earlier ones always forestall is left out.
     """
 
     def __init__(self, merges: Iterable[Sequence[int]]) -> None:
@@ -28,11 +29,14 @@ class MergeTrie:
         self._parts: dict[int, tuple[int, int]] = {}
         self._rank: dict[int, int] = {}
         self._width: dict[int, int] = {}
-        used = set()
+        used, unreachable = set(), set()
         for rank, (left, right, joined) in enumerate(merges):
             if joined in used:
                 raise ValueError(f"merge {rank} makes a token that an earlier merge made or used")
             used.update((left, right, joined))
+            if left in unreachable or right in unreachable or not self._stay_apart(left, right):
+                unreachable.add(joined)
+                continue
             self._joined[left, right], self._parts[joined], self._rank[joined] = joined, (left, right), rank
             self._width[joined] = self._width.get(left, 1) + self._width.get(right, 1)
         self._compatible: dict[tuple[int, int], bool] = {}
