@@ -1,8 +1,7 @@
 """Byte-pair encoding and decoding of whole texts, equal to that of the ``tokenizers`` library.
 
-A task cuts its texts into pieces and works only on the distinct pieces that it has not met before. ``Splitter``
-turns those into words and ``MergeTrie`` encodes the new words together. Nothing is shuffled, and what a task
-remembers is bounded.
+A task cuts its texts into pieces, ``Splitter`` turns the distinct pieces into words, and ``MergeTrie`` encodes the
+words that the task has not met before. Nothing is shuffled, and what a task remembers is bounded.
 """
 
 from __future__ import annotations
@@ -10,6 +9,7 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +22,9 @@ from tallylake.llm.merge_trie import MergeTrie
 from tallylake.llm.splitter import Splitter
 from tallylake.llm.vocabulary import read_tokenizer
 
-PORTION_BYTES = 4 << 20
-TRIE_WORDS = 20_000
-REMEMBERED_BYTES = 160 << 20
+PORTION_BYTES = 2 << 20
+TRIE_WORDS = 5_000
+REMEMBERED_BYTES = 80 << 20
 _ENTRY_BYTES = 150
 # The bytes that a byte-level vocabulary writes as themselves; it writes the others from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -37,14 +37,10 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     is treated alone, repeated ones alike. The tokenizer's words must not reach across a space that precedes
     a word, which holds for the usual byte-level and word-level ones.
     """
-    source = read_tokenizer(tokenizer_file)
-    _require_supported(json.loads(source))
+    source = _read_supported(tokenizer_file)
 
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for texts in batches:
-            encoder = encoder or TextEncoder(source)
-            yield from (encoder.encode(texts[rows]) for rows in text_portions(texts, PORTION_BYTES))
+        return _encode_all(batches, source)
 
     return docs.withColumn("token_ids", F.arrow_udf(to_ids, "array<int>")("text"))
 
@@ -55,29 +51,61 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     A tokenizer without a decoder gives its tokens joined by spaces. Null counts as no ids, and ids that are null
     or not in the vocabulary are skipped.
     """
-    spec = json.loads(read_tokenizer(tokenizer_file))
-    _require_supported(spec)
-    tokens = spec["model"]["vocab"] | {added["content"]: added["id"] for added in spec["added_tokens"]}
-    byte_level = spec["decoder"] is not None
-    spellings = dict(zip(tokens.values(), _raw_bytes(tokens) if byte_level else map(str.encode, tokens)))
-    table = pa.array([spellings.get(number) for number in range(max(spellings) + 2)], pa.binary())
+    decoder = TextDecoder(_read_supported(tokenizer_file))
 
     def to_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        listed = table.is_valid().to_numpy(zero_copy_only=False)
         for lists in batches:
-            for rows in portions(pc.list_value_length(lists).fill_null(0).to_numpy(), PORTION_BYTES // 4):
-                ids, lengths = from_lists(lists[rows])
-                ids = np.where((ids >= 0) & (ids < len(table)), ids, len(table) - 1).astype(np.int32)
-                known = listed[ids]
-                spelt = as_lists(table.take(ids[known]), offsets_of(known)[offsets_of(lengths)])
-                joined = pc.binary_join(spelt, pa.scalar(b"" if byte_level else b" "))
-                yield pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+            sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+            yield from (decoder.decode(lists[rows]) for rows in portions(sizes, PORTION_BYTES // 4))
 
     return encoded.withColumn("decoded", F.arrow_udf(to_text, "string")("token_ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``encode`` and ``decode`` in one pass. Also adds ``packed_ids``, the ids as little-endian 32-bit integers."""
+    source = _read_supported(tokenizer_file)
+    decoder, names = TextDecoder(source), ("token_ids", "packed_ids", "decoded")
+
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in _encode_all(batches, source):
+            packed = [ids.values.to_numpy().astype("<u4").tobytes() for ids in lists]
+            yield pa.StructArray.from_arrays([lists, pa.array(packed, pa.binary()), decoder.decode(lists)], names)
+
+    result = F.arrow_udf(there_and_back, "token_ids array<int>, packed_ids binary, decoded string")("text")
+    return docs.withColumns({name: result[name] for name in names})
+
+
+def _encode_all(batches: Iterator[pa.Array], source: str) -> Iterator[pa.ListArray]:
+    encoder = None
+    for texts in batches:
+        encoder = encoder or TextEncoder(source)
+        yield from (encoder.encode(texts[rows]) for rows in text_portions(texts, PORTION_BYTES))
+
+
+class TextDecoder:
+    """Decodes batches of token ids."""
+
+    def __init__(self, source: str) -> None:
+        spec = json.loads(source)
+        tokens = spec["model"]["vocab"] | {added["content"]: added["id"] for added in spec["added_tokens"]}
+        spellings = dict(zip(tokens.values(), _raw_bytes(tokens) if spec["decoder"] else map(str.encode, tokens)))
+        # The last entry is null and stands for all ids outside the vocabulary.
+        self._spellings = pa.array([spellings.get(number) for number in range(max(spellings) + 2)], pa.binary())
+        self._separator = b"" if spec["decoder"] else b" "
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+        (ids, lengths), size = from_lists(lists), len(self._spellings)
+        tokens = self._spellings.take(np.where((ids >= 0) & (ids < size), ids, size - 1).astype(np.int32))
+        offsets = offsets_of(lengths)
+        if tokens.null_count:
+            tokens, offsets = tokens.drop_null(), offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
+        joined = pc.binary_join(as_lists(tokens, offsets), pa.scalar(self._separator))
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
+
 class TextEncoder:
-    """Encodes batches of texts, remembering the pieces and words of earlier batches."""
+    """Encodes batches of texts, remembering the words of earlier batches."""
 
     def __init__(self, source: str) -> None:
         spec = json.loads(source)
@@ -103,23 +131,19 @@ class TextEncoder:
     def _encode_pieces(self, pieces: np.ndarray) -> list[bytes]:
         if self._remembered > REMEMBERED_BYTES:
             self._forget()
-        known, words = self._pieces, self._words
-        new = sorted(piece for piece in pieces if piece not in known)
+        words, parts = self._words, list(map(self._splitter.parts, pieces))
+        new = sorted(set(chain.from_iterable(parts)).difference(words))
         for start in range(0, len(new), TRIE_WORDS):
-            parts = {piece: self._splitter.parts(piece) for piece in new[start : start + TRIE_WORDS]}
-            unknown = list({part: None for found in parts.values() for part in found if part not in words})
-            encodings = self._trie.encode([self._symbols(word) for word in unknown])
-            words.update(zip(unknown, map(_packed, encodings)))
-            known.update((piece, b"".join(map(words.get, found))) for piece, found in parts.items())
-            self._remembered += sum(_ENTRY_BYTES * len(texts) + 3 * sum(map(len, texts)) for texts in (parts, unknown))
-        return list(map(known.get, pieces))
+            some = new[start : start + TRIE_WORDS]
+            words.update(zip(some, map(_packed, self._trie.encode(list(map(self._symbols, some))))))
+        self._remembered += _ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
+        return [words[found[0]] if len(found) == 1 else b"".join(map(words.get, found)) for found in parts]
 
     def _symbols(self, word: str) -> list[int]:
         symbols = list(map(self._vocabulary.get, [*word[:-1], word[-1:] + self._word_end]))
         return [symbol for symbol in symbols if symbol is not None] if None in symbols else symbols
 
     def _forget(self) -> None:
-        self._pieces: dict[str, bytes] = {}
         self._words: dict[str | int, bytes] = {number: _packed([number]) for number in self._special_ids}
         self._remembered = 0
 
@@ -128,7 +152,9 @@ def _packed(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
-def _require_supported(spec: dict) -> None:
+def _read_supported(path: str) -> str:
+    source = read_tokenizer(path)
+    spec = json.loads(source)
     model = spec["model"]
     options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
     flags = ("single_word", "lstrip", "rstrip", "normalized")
@@ -142,6 +168,7 @@ def _require_supported(spec: dict) -> None:
         unsupported.append("decoder")
     if unsupported:
         raise ValueError(f"unsupported tokenizer settings: {', '.join(unsupported)}")
+    return source
 
 
 def _raw_bytes(tokens: dict[str, int]) -> list[bytes]:

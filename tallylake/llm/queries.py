@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.llm import bpe, chat, language, mixing, quality, suffix_tree, vector_search
-from tallylake.llm.arrays import from_lists, offsets_of
 from tallylake.llm.embedding_duplicates import embedding_duplicates
 from tallylake.llm.near_duplicates import near_duplicates
 from tallylake.llm.pseudonyms import pseudonymize
@@ -44,18 +40,12 @@ def pseudonym_key(spark: SparkSession) -> bytes:
 
 def with_token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Encode and decode each text, adding ``token_ids``, ``n_tokens`` and the SHA-256 of the ids and decoded text."""
-
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        ids, lengths = from_lists(lists)
-        ids = ids.astype("<i4", copy=False)
-        return pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in pairwise(offsets_of(lengths))], pa.string())
-
     digests = {
         "n_tokens": F.size("token_ids").cast("long"),
-        "ids_sha256": F.arrow_udf(ids_digest, "string")("token_ids"),
+        "ids_sha256": F.sha2("packed_ids", 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return bpe.decode(bpe.encode(docs, tokenizer_file), tokenizer_file).withColumns(digests).drop("decoded")
+    return bpe.round_trip(docs, tokenizer_file).withColumns(digests).drop("packed_ids", "decoded")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
