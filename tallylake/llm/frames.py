@@ -14,6 +14,18 @@ from tallylake.sources.storage import materialize, release
 
 BROADCAST_ROWS = 500_000
 TILE = ("left_block", "right_block")
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, after lowering the session's Arrow batch size unless it has chosen one.
+
+    At Spark's default, a task holds several copies of 64 MB of text outside the heap. Spark reads the setting
+    when a result is computed, so it cannot be put back.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    return rows
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

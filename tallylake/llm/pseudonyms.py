@@ -35,6 +35,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tallylake.llm.arrays import text_portions
 from tallylake.llm.feistel import Permutation
+from tallylake.llm.frames import in_small_batches
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
@@ -93,7 +94,8 @@ def _replace(docs: DataFrame, permutation: Permutation) -> DataFrame:
                 yield pa.array([(text if spans else None, spans) for text, spans in results], _RESULT)
 
     result = F.arrow_udf(replace, from_arrow_type(_RESULT))("text")
-    return docs.withColumns({"text": F.coalesce(result["text"], "text"), "pii_spans": result["spans"]})
+    columns = {"text": F.coalesce(result["text"], "text"), "pii_spans": result["spans"]}
+    return in_small_batches(docs).withColumns(columns)
 
 
 def replace_values(text: str, permutation: Permutation) -> tuple[str, list[tuple[str, int, int]]]:
