@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import as_lists, bytes_of, from_lists, offsets_of, portions, text_portions
+from tallylake.llm.frames import in_small_batches
 from tallylake.llm.merge_trie import MergeTrie
 from tallylake.llm.splitter import Splitter
 from tallylake.llm.vocabulary import read_tokenizer
@@ -42,7 +43,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return _encode_all(batches, source)
 
-    return docs.withColumn("token_ids", F.arrow_udf(to_ids, "array<int>")("text"))
+    return in_small_batches(docs).withColumn("token_ids", F.arrow_udf(to_ids, "array<int>")("text"))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -58,7 +59,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
             sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
             yield from (decoder.decode(lists[rows]) for rows in portions(sizes, PORTION_BYTES // 4))
 
-    return encoded.withColumn("decoded", F.arrow_udf(to_text, "string")("token_ids"))
+    return in_small_batches(encoded).withColumn("decoded", F.arrow_udf(to_text, "string")("token_ids"))
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -72,7 +73,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             yield pa.StructArray.from_arrays([lists, pa.array(packed, pa.binary()), decoder.decode(lists)], names)
 
     result = F.arrow_udf(there_and_back, "token_ids array<int>, packed_ids binary, decoded string")("text")
-    return docs.withColumns({name: result[name] for name in names})
+    return in_small_batches(docs).withColumns({name: result[name] for name in names})
 
 
 def _encode_all(batches: Iterator[pa.Array], source: str) -> Iterator[pa.ListArray]:

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import AddedToken, Tokenizer
 
 from tallylake.llm.arrays import portions, ranges
-from tallylake.llm.frames import broadcast_if_small, map_sorted
+from tallylake.llm.frames import broadcast_if_small, in_small_batches, map_sorted
 from tallylake.llm.vocabulary import read_tokenizer
 from tallylake.session import shuffle_partitions
 from tallylake.sources.storage import materialize
@@ -139,7 +139,7 @@ def format_conversations(
 
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     stretch = F.struct(F.col("conv_id").cast("long").alias("conv_id"), F.floor(F.col("turn") / STRETCH_TURNS).alias("at"))
-    rows = turns.select(
+    rows = in_small_batches(turns).select(
         stretch.alias("stretch"),
         F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text).alias("turn"),
         (F.length(role) + F.length(text) + len("".join(MARKERS))).alias("chars"),

@@ -50,7 +50,7 @@ def map_sorted(
     order: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Stream the rows through a function so that each group's rows arrive together and in order."""
-    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    dealt = in_small_batches(rows).repartition(shuffle_partitions(rows.sparkSession), *keys)
     return dealt.sortWithinPartitions(*keys, *order).mapInArrow(function, schema)
 
 

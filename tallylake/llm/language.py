@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import as_lists, bytes_of, from_lists, run_sums, text_batches
-from tallylake.llm.frames import broadcast_if_small
+from tallylake.llm.frames import broadcast_if_small, in_small_batches
 from tallylake.sources.storage import materialize, release
 
 UNDETERMINED = "und"
@@ -59,7 +59,7 @@ def fit_profiles(docs: DataFrame) -> Profiles:
     If there is none, all texts make up the one language ``und``. The result has a fixed size per language;
     more than ``MAX_LANGUAGES`` are refused.
     """
-    texts = docs.select(_language_code(F.col("lang")).alias("lang"), "text").where(F.col("text").isNotNull())
+    texts = in_small_batches(docs).select(_language_code(F.col("lang")).alias("lang"), "text")
     tags = texts.select("lang").where(F.col("lang").isNotNull()).distinct()
     languages = sorted(row.lang for row in tags.limit(MAX_LANGUAGES + 1).collect())
     if len(languages) > MAX_LANGUAGES:
@@ -189,7 +189,7 @@ def _text_likelihoods(rows: DataFrame, profiles: Profiles) -> DataFrame:
             yield pa.record_batch({name: batch[name] for name in ("key", "declared", "host")} | lists)
 
     added = dict.fromkeys(("by_text", "familiar"), F.lit(None).cast("array<double>"))
-    return rows.mapInArrow(score, rows.drop("text").withColumns(added).schema)
+    return in_small_batches(rows).mapInArrow(score, rows.drop("text").withColumns(added).schema)
 
 
 def _overall(rows: DataFrame, languages: int) -> tuple[list[float], float]:

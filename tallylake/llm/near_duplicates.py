@@ -24,7 +24,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import bytes_of, sorted_groups, text_batches
-from tallylake.llm.frames import TILE, broadcast_if_small, into_tiles, map_sorted, smallest_reachable, top_per_group
+from tallylake.llm.frames import (
+    TILE,
+    broadcast_if_small,
+    in_small_batches,
+    into_tiles,
+    map_sorted,
+    smallest_reachable,
+    top_per_group,
+)
 from tallylake.llm.setsketch import REGISTER_TYPE, REGISTERS, Comparison, band_width, sketch_sets
 from tallylake.llm.words import shingle_sets
 from tallylake.sources.storage import materialize, release
@@ -57,7 +65,7 @@ def near_duplicates(
     that share an id are one document, for which the text with the most shingles stands.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-    texts = texts.where(F.col("doc_id").isNotNull())
+    texts = in_small_batches(texts).where(F.col("doc_id").isNotNull())
     documents = _sketch_documents(texts, shingle_words)
     first = F.min(F.struct("doc_id", "text_hash", "n_shingles", "registers")).alias("first")
     sets = documents.where(F.col("n_shingles") > 0).groupBy("fingerprint").agg(first)

@@ -29,6 +29,7 @@ from tallylake.llm.arrays import (
     text_batches,
     text_portions,
 )
+from tallylake.llm.frames import in_small_batches
 from tallylake.llm.words import split_words
 from tallylake.sources.storage import materialize, release
 
@@ -119,7 +120,7 @@ def fit_quality_model(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> Qu
             pattern = profile.votes() @ 3 ** np.arange(len(LABELLERS))
             yield pa.record_batch({"draw": batch["draw"], "pattern": pattern}).filter(profile.sizes > 0)
 
-    texts = docs.select(F.xxhash64("text").alias("draw"), "text")
+    texts = in_small_batches(docs).select(F.xxhash64("text").alias("draw"), "text")
     voted = materialize(texts.mapInArrow(patterns, "draw long, pattern long"), "votes")
     tally = voted.groupBy("pattern").count().toArrow().sort_by("pattern")
     votes = tally["pattern"].to_numpy()[:, None] // 3 ** np.arange(len(LABELLERS)) % 3
@@ -169,7 +170,7 @@ def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_S
                 yield pa.StructArray.from_arrays([each * (profile.sizes > 0) for each in scores], ["quality", "weak"])
 
     scores = F.arrow_udf(score, "quality double, weak double")("text")
-    return docs.withColumns(
+    return in_small_batches(docs).withColumns(
         {"quality": scores["quality"], "weak_label": scores["weak"], "kept": scores["quality"] >= min_score}
     )
 

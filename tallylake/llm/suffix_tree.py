@@ -36,7 +36,7 @@ from tallylake.llm.arrays import (
     scramble,
     text_batches,
 )
-from tallylake.llm.frames import map_sorted
+from tallylake.llm.frames import in_small_batches, map_sorted
 from tallylake.llm.packets import pack, unpack
 from tallylake.llm.words import split_words
 from tallylake.sources.storage import materialize
@@ -87,7 +87,7 @@ def fit_suffix_tree(
     There are at most ``2 * max_depth / min_context_share`` candidates. One is retained if its count times its
     divergence reaches ``min_divergence`` nats. A null text counts as empty, a repeated row each time.
     """
-    texts = docs.select("text")
+    texts = in_small_batches(docs).select("text")
     contexts, lanes = _candidate_contexts(texts, max_depth, min_context_share)
     counts = _count_successors(texts, contexts, lanes)
     shared = texts.sparkSession.sparkContext.broadcast(tuple(contexts))
@@ -158,7 +158,7 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
     sums = ("copies", "n_tokens", "n_known", "base_score", "score")
     owner_type = "struct<doc_id: long, version: int>"
-    texts = docs.select("text", owner.cast(owner_type).alias("owner"), F.hash(owner).alias("draw"))
+    texts = in_small_batches(docs).select("text", owner.cast(owner_type).alias("owner"), F.hash(owner).alias("draw"))
     packets = texts.mapInArrow(deal, f"cell long, packet binary, owners array<{owner_type}>")
     tables = model.counts.select(F.explode(F.sequence("first_cell", "last_cell")).alias("cell"), "packet")
     parts = map_sorted(
