@@ -61,7 +61,8 @@ def embedding_duplicates(
     group = (F.lit(0) if within is None else within).alias("group")
     usable = group.isNotNull() & is_usable(F.col("embedding"))
     point = F.max(F.when(usable, F.struct(group, F.col("embedding").alias("vector")))).alias("point")
-    rows = materialize(embeddings.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(point), "vectors")
+    rows = embeddings.where(F.col("vec_id").isNotNull()).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    rows = materialize(rows.agg(point), "vectors")
     nodes = rows.where(F.col("point").isNotNull()).groupBy("point")
     nodes = materialize(nodes.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "distinct-vectors")
 
