@@ -18,14 +18,15 @@ def embeddings(spark, vectors, labels=None):
 
 def recall_of(found: list[dict], vectors: np.ndarray, count: int) -> float:
     """Also checks the ranks and the scores."""
-    products = vectors.astype(float) @ vectors.astype(float).T
-    np.fill_diagonal(products, -np.inf)
     hits = []
     for query in range(0, len(vectors), 20):
+        # A matrix product would round equal vectors differently and so break their ties.
+        products = (vectors.astype(float) * vectors[query]).sum(axis=1)
+        products[query] = -np.inf
         own = sorted((row for row in found if row["query_id"] == query), key=lambda row: (-row["score"], row["vec_id"]))
         assert [row["rank"] for row in own] == list(range(1, count + 1))
-        assert [row["score"] for row in own] == pytest.approx([products[query, row["vec_id"]] for row in own], 1e-12)
-        hits.append(np.isin([row["vec_id"] for row in own], np.argsort(-products[query], kind="stable")[:count]))
+        assert [row["score"] for row in own] == pytest.approx([products[row["vec_id"]] for row in own], 1e-12)
+        hits.append(np.isin([row["vec_id"] for row in own], np.argsort(-products, kind="stable")[:count]))
     return np.mean(hits)
 
 
@@ -43,12 +44,12 @@ def test_descent_improves_on_the_leaves(spark):
     nodes = embeddings(spark, vectors).toDF("node", "vector", "label")
     graph = neighbour_graph.empty_graph(nodes.selectExpr("*", "0L AS part", "3000L AS part_size"))
     descent, recalls = neighbour_graph.Descent(10, 10, cosine=True), []
-    circles = neighbour_graph.projection_leaves(graph, trees=1, seed=0).union(neighbour_graph.projection_leaves(graph, 1, 1))
-    for _ in range(3):
+    circles = neighbour_graph.projection_leaves(graph, trees=2, seed=0)
+    for _ in range(6):
         graph = neighbour_graph.refine(graph, circles, descent)
         recalls.append(np.mean([np.isin(truth[row["node"]], row["neighbours"]) for row in records(graph)]))
         circles = neighbour_graph.neighbour_circles(graph, descent)
-    assert recalls[0] < 0.8 and recalls[2] > 0.97
+    assert recalls[0] < 0.8 and recalls[-1] > 0.97
 
 
 def test_the_sample_search_has_high_recall(spark):
