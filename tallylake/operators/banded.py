@@ -18,6 +18,7 @@ def fit_lognormal(bands: DataFrame, keys: Sequence[str], min_total: int, min_ban
     ``bands`` is a tally by the keys, ``low`` and ``high``; a null ``high`` is an open end. That
     histogram is all the likelihood depends on, so a task sees one row per band and none of the
     respondents. Both values are null if the likelihood has no maximum, as when all bands overlap.
+    A fit that does not converge fails the job.
     """
     histograms = bands.groupBy(*keys).agg(
         F.sum("total").alias("total"),
@@ -36,7 +37,7 @@ def _fit_histogram(bands: Sequence[Sequence[float]]) -> tuple[float, float] | No
         return _maximise(np.log([low, high]), total / total.sum())
 
 
-def _maximise(ends: np.ndarray, share: np.ndarray) -> tuple[float, float] | None:
+def _maximise(ends: np.ndarray, share: np.ndarray) -> tuple[float, float]:
     """Newton's method in theta = (mu / sigma, 1 / sigma), in which the log-likelihood is concave.
 
     ``ends`` has the bands' lower ends in its first row and the upper ends in its second.
@@ -55,7 +56,7 @@ def _maximise(ends: np.ndarray, share: np.ndarray) -> tuple[float, float] | None
         theta = next((trial for trial in trials if trial[1] > 0 and share @ _log_mass(trial, ends) >= so_far), None)
         if theta is None:
             break
-    return None
+    raise RuntimeError("the log-normal fit did not converge")
 
 
 def _newton_step(theta: np.ndarray, ends: np.ndarray, share: np.ndarray) -> np.ndarray:

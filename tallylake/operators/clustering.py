@@ -1,4 +1,4 @@
-"""Weighted k-means over a tally of item sets, each set standing for a 0/1 vector.
+"""Weighted k-means over a tally of item sets, each set standing for a 0/1 vector over all items.
 
 MLlib's k-means starts from a random draw that depends on the partitioning and may leave clusters
 empty. Segments that are reported year after year must be repeatable and all in use.
@@ -6,65 +6,74 @@ empty. Segments that are reported year after year must be repeatable and all in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.expressions import nested_literal
 from tallylake.operators.frequencies import total_where
-from tallylake.sources.storage import materialize
+from tallylake.sources.storage import materialize, release
+
+MAX_ITERATIONS = 500
+
 
-MAX_ITERATIONS = 50
-MIN_MEAN = 0.0001
+class _Centres(NamedTuple):
+    """A stored table of how many rows of each segment have each item, and a few numbers that sum it up."""
 
-Centres = dict[str, list[float]]
+    sums: DataFrame
+    sizes: list[int]
+    norms: list[float]
+    checksum: int
 
 
 def cluster_item_sets(sets: DataFrame, k: int) -> DataFrame:
     """Add a ``segment`` from 0 to ``k - 1`` to a tally of different, non-empty arrays ``items``.
 
-    Lloyd's iteration starts from the ``k`` most common sets and stops when nothing moves, or
-    before it would empty a segment. It works on exact integer sums, so reruns agree. Every set is
-    assigned. Items whose mean is below ``MIN_MEAN`` in every segment are left out of the centres, so
-    a segment adds at most ``1 / MIN_MEAN`` times as many items to them as its average set has.
+    Lloyd's iteration starts from the ``k`` most common sets and stops when nothing moves, or before it
+    would empty a segment; it raises ``RuntimeError`` if neither happens. It works on exact integer
+    sums, so reruns agree. The centres are a table with a row per item and are never collected.
     """
     sets = materialize(sets, "item-sets")
-    seeds = [set(row["items"]) for row in sets.orderBy(F.desc("total"), "items").limit(k).collect()]
+    seeds = [row["items"] for row in sets.orderBy(F.desc("total"), "items").limit(k).collect()]
     if not seeds:
         return sets.withColumn("segment", F.lit(0))
 
-    k = len(seeds)
-    settled = centres = {item: [float(item in seed) for seed in seeds] for item in sorted(set().union(*seeds))}
+    seeded = sets.withColumn("segment", F.array_position(F.lit(seeds), F.col("items")) - 1)
+    settled = centres = _centres_of(seeded.where(F.col("segment") >= 0), len(seeds))
     for _ in range(MAX_ITERATIONS):
-        means = _segment_means(sets.withColumn("segment", _nearest(centres, k)), k)
-        if means is None:
-            break
-        settled, centres = centres, means
-        if centres == settled:
-            break
-    return sets.withColumn("segment", _nearest(settled, k))
-
-
-def _nearest(centres: Centres, k: int) -> Column:
-    """The nearest centre. Up to the set's own size, the squared distance is |c|² - 2 * (c summed over the set)."""
-    norms = [float(sum(means[segment] ** 2 for means in centres.values())) for segment in range(k)]
-    lookup = nested_literal(centres, "map<string,array<double>>")
-
-    def approach(distances: Column, item: Column) -> Column:
-        closer = F.zip_with(distances, F.try_element_at(lookup, item), lambda distance, mean: distance - 2 * mean)
-        return F.coalesce(closer, distances)
-
-    def smallest(distances: Column) -> Column:
-        return F.array_position(distances, F.array_min(distances)).cast("int") - 1
-
-    return F.aggregate("items", nested_literal(norms, "array<double>"), approach, smallest)
-
-
-def _segment_means(assigned: DataFrame, k: int) -> Centres | None:
-    """Each item's mean in each segment, or None if a segment is empty."""
-    sums = [total_where(F.col("segment") == segment) for segment in range(k)]
-    sizes = assigned.agg(*sums).first()
-    if not all(sizes):
-        return None
-    means = F.array(*(part / size for part, size in zip(sums, sizes)))
-    items = assigned.withColumn("item", F.explode("items")).groupBy("item").agg(means.alias("means"))
-    return dict(sorted(items.where(F.array_max("means") >= MIN_MEAN).collect()))
+        moved = _centres_of(_assigned(sets, centres), len(seeds))
+        if not all(moved.sizes) or moved.checksum == centres.checksum:
+            release(moved.sums)
+            return _assigned(sets, centres if all(moved.sizes) else settled)
+        if settled is not centres:
+            release(settled.sums)
+        settled, centres = centres, moved
+    raise RuntimeError(f"the segments did not settle in {MAX_ITERATIONS} iterations")
+
+
+def _assigned(sets: DataFrame, centres: _Centres) -> DataFrame:
+    """Add the nearest centre. Up to the set's own size, the squared distance is |c|² - 2 * (c summed over the set)."""
+    distances = F.array(
+        *(
+            norm - 2 * F.sum(F.coalesce(F.col("sums")[segment], F.lit(0))) / size
+            for segment, (size, norm) in enumerate(zip(centres.sizes, centres.norms))
+        )
+    )
+    nearest = F.array_position(distances, F.array_min(distances)).cast("int") - 1
+    items = sets.withColumn("item", F.explode("items")).join(centres.sums, "item", "left")
+    return items.groupBy(*sets.columns).agg(nearest.alias("segment"))
+
+
+def _centres_of(assigned: DataFrame, k: int) -> _Centres:
+    """The null item, which is added to every set, holds the segments' sizes."""
+    items = assigned.withColumn("item", F.explode(F.array_append("items", F.lit(None).cast("string"))))
+    by_segment = F.array(*(total_where(F.col("segment") == segment) for segment in range(k)))
+    sums = materialize(items.groupBy("item").agg(by_segment.alias("sums")), "centres")
+    exact = [F.col("sums")[segment].cast("decimal(18,0)") for segment in range(k)]
+    sizes, squares, checksum = sums.agg(
+        F.array(*(F.max(count).cast("bigint") for count in exact)),
+        F.array(*(F.sum(count * count) for count in exact)),
+        F.bit_xor(F.xxhash64("item", "sums")),
+    ).first()
+    norms = [(int(square) - size**2) / max(size, 1) ** 2 for size, square in zip(sizes, squares)]
+    return _Centres(sums, sizes, norms, checksum)

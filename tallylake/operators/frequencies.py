@@ -111,8 +111,12 @@ def share_table(rows: DataFrame, group: str, category: str, closed: str) -> Data
     ``closed`` names whichever of the two non-null columns has a small, fixed set of values, such as
     the edition or a two-way label. Only that set is sent to the tasks; the other may be free text.
     """
+    return shares_of_tally(tally(rows, group, category), group, category, closed)
+
+
+def shares_of_tally(counts: DataFrame, group: str, category: str, closed: str) -> DataFrame:
+    """``share_table`` for rows that are already counted by group and category."""
     open_axis = category if closed == group else group
-    counts = tally(rows, group, category)
     by_closed = F.map_from_entries(F.collect_list(F.struct(closed, "total")))
     margins = regroup(counts, closed).agg(by_closed).scalar()
     cells = (

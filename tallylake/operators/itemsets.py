@@ -17,7 +17,7 @@ from tallylake.functions.stats import percent
 from tallylake.operators.conform import union_by_name
 from tallylake.operators.frequencies import regroup
 from tallylake.session import shuffle_partitions
-from tallylake.sources.storage import materialize
+from tallylake.sources.storage import materialize, release
 
 SUBSETS_PER_BASKET = 4_096
 
@@ -40,9 +40,11 @@ def frequent_itemsets(
     usable = F.array_intersect("items", singles.agg(F.collect_list("item")).scalar())
     open_sets = baskets.select(F.slice("items", 1, 0).alias("items"), usable.alias("rest"), "total")
 
-    found = []
+    found, superseded = [], baskets
     while True:
         open_sets = materialize(regroup(open_sets, "items", "rest"), "open-sets")
+        release(superseded)
+        superseded = open_sets
         longest = open_sets.agg(F.max(F.array_size("rest"))).first()[0] or 0
         step = _affordable_step(longest, subsets_per_basket)
         # The table is small for the work that it causes, so it is spread regardless of its size.

@@ -1,7 +1,7 @@
-"""Naive Bayes over categorical columns: one aggregation to learn, one projection to predict.
+"""Naive Bayes over categorical columns: one aggregation to learn, one join per column to predict.
 
 MLlib's classifiers need a pass to index the categories and a feature vector for every row. Here the
-counts are the model, and scoring a row is a few lookups in generated code.
+counts are the model, and they stay a table, so a free-text column may have any number of values.
 """
 
 from __future__ import annotations
@@ -15,30 +15,31 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.expressions import nested_literal
 from tallylake.operators.frequencies import total_where, value_counts
+from tallylake.sources.storage import materialize
 
-MIN_VALUE_ROWS = 5
-MIN_VALUE_SHARE = 0.0005
 SMOOTHING_ROWS = 10
 MAX_LOG_ODDS = 30.0
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 _EVERYONE = "_everyone"
+_ROW_BYTES = 100
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """A fitted model. A null, rare or unseen input is no evidence for any label."""
+    """A fitted model. A null or unseen input is no evidence for any label, and a rare one is little."""
 
     labels: list
     log_priors: list[float]
-    evidence: dict[str, dict[str, list[float]]]
-    """For each feature and value, how much it adds to the log score of each label."""
+    evidence: dict[str, DataFrame]
+    """For each feature, a table of its values and how much each adds to the log score of each label."""
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], label: str, labels: Sequence) -> NaiveBayes:
         """Learn from all rows whose ``label`` column holds one of ``labels``.
 
-        A value is evidence only if it holds ``MIN_VALUE_SHARE`` of the rows. That bounds the model's
-        size, however many values the features have.
+        Only one row per feature is collected. A feature's table is broadcast if it measures less than
+        ``BROADCAST_BYTES``.
         """
         # A feature that every row has yields the label counts in the same scan.
         labelled = rows.where(F.col(label).isin(*labels)).withColumn(_EVERYONE, F.lit(""))
@@ -51,20 +52,21 @@ class NaiveBayes:
                 F.sum("total").alias("total"),
             )
         )
-        common = counts.where(F.col("total") >= counts.agg(F.max("total")).scalar() * MIN_VALUE_SHARE).collect()
-        if not common:
+        counts = materialize(counts, "label-counts")
+        size = F.sum(F.octet_length("value") + _ROW_BYTES).alias("bytes")
+        summaries = counts.groupBy("feature").agg(size, F.first("by_label").alias("by_label"))
+        summaries = {row["feature"]: row for row in summaries.collect()}
+        if not summaries:
             return cls([], [], {})
 
-        everyone = next(row for row in common if row["feature"] == _EVERYONE)
-        priors = {place: count / everyone["total"] for place, count in enumerate(everyone["by_label"]) if count}
-        evidence: dict[str, dict[str, list[float]]] = {}
-        # Spark searches a map from its start, so the most common values go first.
-        for feature, value, by_label, total in sorted(common, key=lambda row: -row["total"]):
-            if feature != _EVERYONE and total >= MIN_VALUE_ROWS:
-                evidence.setdefault(feature, {})[value] = [
-                    log((by_label[place] / prior + SMOOTHING_ROWS) / (total + SMOOTHING_ROWS))
-                    for place, prior in priors.items()
-                ]
+        by_label = summaries.pop(_EVERYONE)["by_label"]
+        priors = {place: count / sum(by_label) for place, count in enumerate(by_label) if count}
+        smoothed = (F.col("by_label")[place] / prior + SMOOTHING_ROWS for place, prior in priors.items())
+        scores = F.array(*(F.log(rows / (F.col("total") + SMOOTHING_ROWS)) for rows in smoothed))
+        evidence = {}
+        for feature in (name for name in features if name in summaries):
+            table = counts.where(F.col("feature") == feature).select("value", scores)
+            evidence[feature] = F.broadcast(table) if summaries[feature]["bytes"] < BROADCAST_BYTES else table
         return cls([labels[place] for place in priors], [log(prior) for prior in priors.values()], evidence)
 
     def with_prediction(self, rows: DataFrame, name: str, data_type: str = "string") -> DataFrame:
@@ -87,18 +89,12 @@ class NaiveBayes:
         return self._with_scores(rows).select(*rows.columns, _logistic(log_odds).alias(name))
 
     def _with_scores(self, rows: DataFrame) -> DataFrame:
-        neutral = F.array_repeat(F.lit(0.0), len(self.labels))
-        found = {
-            f"_from_{feature}": F.coalesce(
-                F.try_element_at(nested_literal(values, "map<string,array<double>>"), F.col(feature).cast("string")),
-                neutral,
-            )
-            for feature, values in self.evidence.items()
-        }
-        scores = (
-            sum((F.col(name)[place] for name in found), F.lit(prior)) for place, prior in enumerate(self.log_priors)
-        )
-        return rows.withColumns(found).withColumn("_scores", F.array(*scores))
+        scores = [F.lit(prior) for prior in self.log_priors]
+        for feature, table in self.evidence.items():
+            value, found = f"_value_of_{feature}", f"_from_{feature}"
+            rows = rows.join(table.toDF(value, found), F.col(feature).cast("string") == F.col(value), "left")
+            scores = [score + F.coalesce(F.col(found)[place], F.lit(0.0)) for place, score in enumerate(scores)]
+        return rows.withColumn("_scores", F.array(*scores))
 
 
 def _logistic(log_odds: Column) -> Column:

@@ -1,84 +1,186 @@
-"""Themes of short texts by the biterm topic model.
+"""Themes of short texts, as clusters of words that keep the same company.
 
-After Yan, Guo, Lan and Cheng, "A biterm topic model for short texts" (WWW 2013). A comment of one
-or two sentences is too short to estimate its own mix of topics, as LDA does. This model explains
-the counts of nearby word pairs in the whole corpus instead, which Spark gathers in one scan.
+A comment of one or two sentences is too short to estimate its own mix of topics, as LDA does. Instead, every
+word of the corpus gets a profile: the mean random vector of all words that share a text with it (random
+indexing, after Kanerva, Kristoferson and Holst, 2000). That covers all pairs of a text without listing them.
+A theme is a direction in which many profiles depart from the overall mean, found as in k-means.
+
+The profiles and the words' themes are tables over the whole vocabulary. Only sums of a fixed size are collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.frequencies import tally, top
+from tallylake.session import shuffle_partitions
+from tallylake.sources.storage import materialize, release
 
-VOCABULARY_WORDS = 1_000
-NEIGHBOURS = 10
+DIMENSIONS = 256
 RESTARTS = 12
-EM_STEPS = 120
+SEED_WORDS = 512
+MAX_STEPS = 300
+TOLERANCE = 1e-4
+
+_PROFILE = "word string, total bigint, company array<double>"
+_WORDS_AT_ONCE = 20_000
 
 
 def content_words(text: Column, stop_words: Sequence[str]) -> Column:
-    """The lower-cased words of the whole text, in order, without single letters and stop words."""
+    """The different lower-cased words of the whole text, sorted, without single letters and stop words."""
     words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}[\p{L}\p{M}]+"), 0)
-    return F.filter(words, lambda word: ~word.isin(list(stop_words)))
+    return F.sort_array(F.array_distinct(F.filter(words, lambda word: ~word.isin(list(stop_words)))))
 
 
-def discover_themes(texts: DataFrame, words: str, themes: int, seed: int = 0) -> list[list[str]]:
-    """The words that mark each theme, most telling first; themes come in order of size.
+def discover_themes(texts: DataFrame, words: str, themes: int, seed: int = 0) -> DataFrame:
+    """A stored table of each ``word`` that marks a ``theme``, with its ``weight`` there; theme 1 is the weightiest.
 
-    The model is fitted to the pair counts of the ``VOCABULARY_WORDS`` most widespread words, a matrix
-    of fixed size. A word marks a theme if most of its uses belong there, so fillers mark none.
+    ``texts`` is a tally of repeat-free arrays of words. A word marks a theme if its profile is nearer to the
+    theme's typical one than to the overall mean, so fillers mark none. Raises ``RuntimeError`` if the themes
+    do not settle.
     """
-    spread = tally(texts.select(F.explode(F.array_distinct(words)).alias("word")), "word")
-    vocabulary = [row["word"] for row in top(spread.where(F.col("total") > 1), "word", k=VOCABULARY_WORDS).collect()]
-    counts = _pair_counts(texts, words, vocabulary)
-    if not counts.any():
-        return []
-
-    generator = np.random.default_rng(seed)
-    _, usage = max((_fit(counts, themes, generator) for _ in range(RESTARTS)), key=lambda fit: fit[0])
-    usage = usage[:, np.argsort(-usage.sum(0), kind="stable")]
-    loyalty = usage / usage.sum(1, keepdims=True)
-    markers = [
-        [vocabulary[word] for word in np.argsort(-uses * shares, kind="stable") if shares[word] > 0.5]
-        for uses, shares in zip(usage.T, loyalty.T)
-    ]
-    return [theme for theme in markers if theme]
-
-
-def with_main_theme(texts: DataFrame, words: str, themes: Sequence[Sequence[str]]) -> DataFrame:
-    """Add the number, from 1, of the ``theme`` whose words the text uses most; 0 if it uses none."""
-
-    def votes(markers: Sequence[str]) -> Column:
-        return F.array_size(F.filter(words, lambda word: word.isin(list(markers))))
-
-    voted = texts.withColumn("_votes", F.array(F.lit(0), *map(votes, themes)))
-    return voted.withColumn("theme", F.array_position("_votes", F.array_max("_votes")).cast("int") - 1).drop("_votes")
-
-
-def _pair_counts(texts: DataFrame, words: str, vocabulary: list[str]) -> np.ndarray:
-    """How often two words stand within ``NEIGHBOURS`` of each other; a text's repeats of a word are skipped."""
-    known = texts.select(F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary))).alias("known"))
-    placed = known.select("known", F.posexplode_outer("known").alias("place", "word"))
-    pairs = placed.select("word", F.explode(F.slice("known", F.col("place") + 2, NEIGHBOURS)).alias("neighbour"))
-    table = tally(pairs, "word", "neighbour").toArrow().to_pandas()
-
-    index = {word: place for place, word in enumerate(vocabulary)}
-    counts = np.zeros((len(index), len(index)))
-    counts[table["word"].map(index).to_numpy(int), table["neighbour"].map(index).to_numpy(int)] = table["total"]
-    return counts + counts.T
-
-
-def _fit(counts: np.ndarray, themes: int, generator: np.random.Generator) -> tuple[float, np.ndarray]:
-    """Expectation maximisation from a random start: the log-likelihood and the joint P(word, theme)."""
-    observed = counts / counts.sum()
-    usage = observed.sum(1, keepdims=True) * generator.dirichlet(np.full(themes, 20.0), len(counts)) + 1e-12
-    for _ in range(EM_STEPS):
-        given_theme = usage / usage.sum(0)
-        modelled = usage @ given_theme.T
-        usage = usage * ((observed / modelled) @ given_theme) + 1e-12
-    return float((observed * np.log(modelled)).sum()), usage
+    profiles = _profiles(texts, words, seed)
+    mean = _sum_over(profiles, lambda totals, company: np.append(totals @ company, totals.sum()), DIMENSIONS + 1)
+    mean = mean[:-1] / max(mean[-1], 1)
+    directions, reach = _fit(profiles, mean, _seed_directions(profiles, mean, themes, seed))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            totals, company = _unpack(batch)
+            leanings = (company - mean) @ directions.T
+            theme, leaning = leanings.argmax(1), leanings.max(1)
+            weight = np.round(totals * leaning / reach[theme], 6)
+            marked = pa.record_batch({"word": batch["word"], "theme": theme.astype(np.int32) + 1, "weight": weight})
+            yield marked.filter(leaning > reach[theme] / 2)
+
+    markers = materialize(profiles.mapInArrow(mark, "word string, theme int, weight double"), "theme-words")
+    release(profiles)
+    return markers
+
+
+def with_main_theme(texts: DataFrame, words: str, markers: DataFrame) -> DataFrame:
+    """Add to a tally the ``theme`` of which the text has the most words, the lower on a tie; 0 if it has none."""
+    used = texts.withColumn("word", F.explode_outer(words)).join(markers.drop("weight"), "word", "left")
+    votes = used.groupBy(*texts.columns, "theme").agg(F.count("theme").alias("votes"))
+    main = F.max_by("theme", F.struct("votes", -F.col("theme")))
+    return votes.groupBy(*texts.columns).agg(F.coalesce(main, F.lit(0)).alias("theme"))
+
+
+def _profiles(texts: DataFrame, words: str, seed: int) -> DataFrame:
+    """For each word, the ``total`` of texts in which it has company, and the sum of that ``company``'s mean vector."""
+
+    def by_word(names: pa.Array, totals: np.ndarray, company: np.ndarray) -> pa.RecordBatch:
+        codes = names.dictionary_encode()
+        order = np.argsort(codes.indices.to_numpy(), kind="stable")
+        starts = np.flatnonzero(np.diff(codes.indices.to_numpy()[order], prepend=-1))
+        sums = pa.array(list(np.add.reduceat(company[order], starts)), pa.list_(pa.float64()))
+        return pa.record_batch({"word": codes.dictionary, "total": np.add.reduceat(totals[order], starts), "company": sums})
+
+    def merged(parts: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+        batch = pa.concat_batches([part.cast(parts[0].schema) for part in parts])
+        return by_word(batch["word"], batch["total"].to_numpy(), _matrix(batch["company"]))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = np.cumsum(pc.list_value_length(batch["words"]).to_numpy()) // _WORDS_AT_ONCE
+            parts = []
+            for some in (batch.filter(steps == step) for step in np.unique(steps)):
+                sizes, totals = pc.list_value_length(some["words"]).to_numpy(), some["total"].to_numpy()
+                bits = np.unpackbits(some["draws"].flatten().flatten().to_numpy().view(np.uint8))
+                vectors = bits.reshape(-1, DIMENSIONS) - 0.5
+                others = np.add.reduceat(vectors, np.cumsum(sizes) - sizes).repeat(sizes, axis=0) - vectors
+                others *= (totals / (sizes - 1)).repeat(sizes)[:, None]
+                parts = [merged([*parts, by_word(some["words"].flatten(), totals.repeat(sizes), others)])]
+                if len(parts[0]) > _WORDS_AT_ONCE:
+                    yield parts.pop()
+            yield from parts
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows are sorted, so only a batch's last word can go on in the next."""
+        unfinished = []
+        for batch in batches:
+            sums = merged([*unfinished, batch])
+            unfinished = [sums[-1:]]
+            yield sums[:-1]
+        yield from unfinished
+
+    def draw(word: Column) -> Column:
+        return F.array(*(F.xxhash64(word, F.lit(seed), F.lit(part)) for part in range(DIMENSIONS // 64)))
+
+    accompanied = texts.where(F.array_size(words) > 1).repartition(shuffle_partitions(texts.sparkSession), words)
+    parts = accompanied.select(F.col(words).alias("words"), F.transform(words, draw).alias("draws"), "total")
+    parts = parts.mapInArrow(gather, _PROFILE).repartition("word").sortWithinPartitions("word")
+    return materialize(parts.mapInArrow(combine, _PROFILE), "word-profiles")
+
+
+def _seed_directions(profiles: DataFrame, mean: np.ndarray, themes: int, seed: int) -> np.ndarray:
+    """Starting points by restart and theme: unlike profiles from a bounded draw that favours common words."""
+    luck = -F.log((F.pmod(F.xxhash64(F.lit(seed), "word"), 2**30) + 1) / 2**30) / F.col("total")
+    drawn = profiles.orderBy(luck, "word").limit(SEED_WORDS).toArrow()
+    seeds = np.zeros((RESTARTS, themes, DIMENSIONS))
+    if not drawn.num_rows:
+        return seeds
+    candidates, generator = _unit(_unpack(drawn)[1] - mean), np.random.default_rng(seed)
+    for restart, theme in np.ndindex(RESTARTS, themes):
+        unlike = (1 - (candidates @ seeds[restart].T).max(1)) ** 4 + 1e-12
+        seeds[restart, theme] = generator.choice(candidates, p=unlike / unlike.sum())
+    return seeds
+
+
+def _fit(profiles: DataFrame, mean: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The best restart's directions, weightiest first, and how far each theme's words typically lean that way.
+
+    In a step, each word joins the direction that it leans to most, and each direction turns towards its words.
+    All restarts share the pass.
+    """
+
+    def pull(totals: np.ndarray, company: np.ndarray) -> np.ndarray:
+        departures = company - mean
+        leanings = directions @ departures.T
+        joined = np.arange(leanings.shape[1])[:, None] == leanings.argmax(1, keepdims=True)
+        return (joined * np.maximum(leanings, 0) * totals) @ np.column_stack([departures, np.ones(len(totals))])
+
+    explained = 0.0
+    for _ in range(MAX_STEPS):
+        sums = _sum_over(profiles, pull, (*directions.shape[:2], DIMENSIONS + 1))
+        energy = (sums[..., :-1] * directions).sum(2)
+        best = energy.sum(1).round(6).argmax()
+        if energy[best].sum() <= explained * (1 + TOLERANCE):
+            order = np.argsort(-energy[best], kind="stable")
+            reach = np.maximum(energy[best], 1e-9) / np.maximum(sums[best, :, -1], 1e-9)
+            return directions[best][order], reach[order]
+        directions, explained = _unit(sums[..., :-1]), energy[best].sum()
+    raise RuntimeError(f"the themes did not settle in {MAX_STEPS} steps")
+
+
+def _sum_over(
+    profiles: DataFrame, term: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: int | tuple[int, ...]
+) -> np.ndarray:
+    """Add up, in Spark, an array of a fixed shape that ``term`` makes of each batch's totals and profiles."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum((term(*_unpack(batch)) for batch in batches), np.zeros(shape)).ravel()
+        yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
+
+    found = profiles.mapInArrow(add, "place bigint, value double").groupBy("place").sum("value").toArrow()
+    sums = np.zeros(shape)
+    sums.ravel()[found[0].to_numpy()] = found[1].to_numpy()
+    return sums
+
+
+def _unpack(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    totals = rows["total"].to_numpy()
+    return totals, _matrix(rows["company"]) / totals[:, None]
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(-1, DIMENSIONS)
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)

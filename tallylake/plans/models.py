@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.answers import has_high_pay, in_latest_edition
 from tallylake.functions.text import blank_to_null, is_filled
 from tallylake.operators.conform import union_by_name
-from tallylake.operators.frequencies import share_table
+from tallylake.operators.frequencies import regroup, shares_of_tally, tally, top_per_group
 from tallylake.operators.naive_bayes import NaiveBayes
 from tallylake.operators.topics import content_words, discover_themes, with_main_theme
 from tallylake.questionnaire import EDITION, SENIORITY_LEVELS
@@ -53,8 +53,12 @@ def comment_themes(silver: Mapping[str, DataFrame], themes: int = COMMENT_THEMES
         for name in table.columns
         if name.endswith(COMMENT_QUESTION)
     )
-    texts = materialize(texts, "comment-words")
+    texts = materialize(tally(texts, EDITION, "words"), "comment-words")
     markers = discover_themes(texts, "words", themes)
-    shares = share_table(with_main_theme(texts, "words", markers), EDITION, "theme", closed="theme")
-    keywords = F.lit(["", *(", ".join(words[:THEME_KEYWORDS]) for words in markers)])[F.col("theme")]
-    return shares.select(EDITION, "theme", keywords.alias("keywords"), F.col("total").alias("comments"), "pct")
+    counts = regroup(with_main_theme(texts, "words", markers), EDITION, "theme")
+    shares = shares_of_tally(materialize(counts, "theme-counts"), EDITION, "theme", closed="theme")
+    leading = top_per_group(markers, ["theme"], "word", by="weight", k=THEME_KEYWORDS).groupBy("theme")
+    keywords = leading.agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("keywords"))
+    return shares.join(keywords, "theme", "left").select(
+        EDITION, "theme", F.concat_ws(", ", "keywords").alias("keywords"), F.col("total").alias("comments"), "pct"
+    )

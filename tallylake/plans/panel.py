@@ -15,7 +15,7 @@ from tallylake.functions.expressions import fingerprint
 from tallylake.functions.stats import percent, wilson_interval
 from tallylake.functions.text import empty_to_null, is_filled, list_options
 from tallylake.operators.frequencies import tally, total_where, value_counts, with_group_total, with_parsed
-from tallylake.questionnaire import CLOUDS, EDITION, EDITION_NAMES, GOLD_COLUMNS, MIN_RESPONDENTS
+from tallylake.questionnaire import CLOUDS, EDITION, EDITION_NAMES, GOLD_COLUMNS
 from tallylake.sources.storage import materialize
 
 PANEL_EDITIONS = EDITION_NAMES[-2:]
@@ -70,7 +70,6 @@ def panel_retention(gold: DataFrame, editions: Sequence[str] = PANEL_EDITIONS) -
         .where(is_filled("answer"))
         .groupBy("question", "answer")
         .agg(F.sum("total").alias("respondents"), total_where(F.col("returned")).alias("returned"))
-        .where(F.col("respondents") >= MIN_RESPONDENTS)
     )
     low, high = wilson_interval(F.col("returned"), F.col("respondents"))
     return segments.withColumns({"pct": percent("returned", "respondents"), "low_pct": low, "high_pct": high})

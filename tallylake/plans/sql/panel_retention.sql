@@ -10,7 +10,6 @@ segments AS (
     FROM people
     WHERE trim(answer, ' ') <> ''
     GROUP BY question, answer
-    HAVING count(*) >= 10
 ),
 scored AS (
     SELECT *, returned / n AS p,

@@ -1,5 +1,6 @@
 """The learned models, judged on rows or structure that they were not shown."""
 
+import itertools
 import random
 from collections import Counter
 
@@ -7,11 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallylake.operators import naive_bayes
+from tallylake.operators.clustering import cluster_item_sets
 from tallylake.operators.naive_bayes import NaiveBayes
 from tallylake.plans import models, queries
 from tallylake.questionnaire import SENIORITY_LEVELS
 from tallylake.sources.tables import read_table
-from tests.support import frame, is_blank, load_rows, options, rows_of, sample_dir
+from tests.support import final_plan, frame, is_blank, load_rows, options, rows_of, sample_dir, settings
 
 
 def test_high_pay_is_predicted_for_an_unseen_edition(spark):
@@ -110,3 +113,36 @@ def test_planted_themes_are_found_with_their_shares(spark):
         for edition, counts in sizes.items()
         for words, share in zip([*themes, [""]], [*counts, 1])
     }
+
+
+def test_a_theme_of_rare_words_is_found_in_a_large_vocabulary(spark):
+    # Made-up comments of six words from one of three themes; all words of the third rank below the top 1,000.
+    chance, sizes = random.Random(5), [12_000, 9_000, 3_000]
+    words = ["".join(letters) for letters in itertools.product("bcdfghjklmnp", repeat=3)]
+    texts = [" ".join(chance.sample(words[at::3], 6)) for at, size in enumerate(sizes) for _ in range(size)]
+    silver = {"2024": frame(spark, "ano_pesquisa string, comentario_livre string", [("2024", text) for text in texts])}
+    found = {row.theme: row for row in models.comment_themes(silver, themes=3).collect()}
+    for at, size in enumerate(sizes):
+        (theme,) = (row for row in found.values() if set(row.keywords.split(", ")) <= set(words[at::3]))
+        assert theme.comments == pytest.approx(size, rel=0.01)
+
+
+def test_a_rare_value_keeps_its_evidence_in_a_large_table(spark):
+    rows = spark.range(1_000_000).selectExpr("if(id < 400, 'rare', 'usual') AS x", "id < 400 OR id % 10 = 0 AS label")
+    model = NaiveBayes.fit(rows, ["x"], "label", [False, True])
+    assert model.with_probability(frame(spark, "x string", [("rare",)]), "chance", True).first().chance > 0.95
+
+
+def test_a_large_model_gives_the_same_scores_without_being_broadcast(spark, data_dir, monkeypatch):
+    expected = rows_of(queries.high_pay_model(spark, data_dir))
+    monkeypatch.setattr(naive_bayes, "BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scored = queries.high_pay_model(spark, data_dir)
+        assert rows_of(scored) == expected and "Broadcast" not in final_plan(scored)
+
+
+def test_a_very_rare_item_still_counts_towards_the_centres(spark):
+    # Only the rare item puts the last set nearer to the second centre than to the first.
+    sets = [(["a"], 10**6), (["b"], 10**6), (["b", "rare"], 50), (["rare"], 1)]
+    found = cluster_item_sets(frame(spark, "items array<string>, total bigint", sets), 2)
+    assert [segment for *_, segment in sorted(rows_of(found))] == [0, 1, 1, 1]
