@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from tallylake.functions.casts import convert, fitting_types, narrowest_type
 
 _DOUBLE_DIGITS = 15
+_CODE = r"\A(?:\+|-?0[0-9]|-0\z)"
 
 
 def conform(table: DataFrame, sources: Mapping[str, str], schema: StructType) -> DataFrame:
@@ -34,11 +35,13 @@ def conform(table: DataFrame, sources: Mapping[str, str], schema: StructType) ->
 def with_inferred_types(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each of the text columns the narrowest type that holds every one of its cells.
 
-    A single unfit cell keeps a column text, as does a number with more digits than a double holds.
-    This takes one pass over the table, which should therefore be a stored one.
+    A single unfit cell keeps a column text. So does a number that would lose something: leading zeros or a
+    plus sign, as in postal codes and telephone numbers, or more digits than a double holds. This takes one
+    pass over the table, which should therefore be a stored one.
     """
     cells = table.select(F.posexplode(F.array(*columns).cast("array<string>")).alias("place", "cell"))
-    found = cells.groupBy("place").agg(narrowest_type(F.bit_and(fitting_types(F.col("cell")))), F.max(F.length("cell")))
+    fits = F.when(F.col("cell").rlike(_CODE), 0).otherwise(fitting_types(F.col("cell")))
+    found = cells.groupBy("place").agg(narrowest_type(F.bit_and(fits)), F.max(F.length("cell")))
     types = {
         columns[place]: "timestamp_ntz" if narrowest == "timestamp" else narrowest
         for place, narrowest, longest in found.collect()

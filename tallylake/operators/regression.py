@@ -38,7 +38,7 @@ def ridge_on_factors(
     kept = common.groupBy(group).agg(
         *(F.collect_list(F.when(F.col("factor") == name, F.col("answer"))).alias(f"_kept_{name}") for name in factors)
     )
-    coded = cells.join(F.broadcast(kept), group).withColumns(
+    coded = cells.join(F.broadcast(kept), group, "left").withColumns(
         {name: F.when(F.array_contains(f"_kept_{name}", F.col(name)), F.col(name)) for name in factors}
     )
     sums = (F.sum("total").alias("total"), F.sum("outcome").alias("outcome"))

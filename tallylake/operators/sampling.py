@@ -5,6 +5,8 @@ All randomness comes from hashing the data, so reruns and retried tasks draw the
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -18,9 +20,14 @@ from tallylake.operators.joins import attach
 from tallylake.sources.storage import materialize
 
 
-def file_position() -> Column:
-    """What tells a row of a Parquet table from every other, exact copies included, without a shuffle."""
-    return F.struct("_metadata.file_name", "_metadata.row_index")
+def file_position(table: DataFrame) -> Column:
+    """What tells a row of a Parquet table from every other, exact copies included, without a shuffle.
+
+    Partition folders reuse file names, so the path counts, but only below the table, which may thus be moved.
+    """
+    root = os.path.commonprefix([re.split("/+", path)[:-1] for path in table.inputFiles()])
+    path = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]*/+){{{len(root)}}}", "")
+    return F.struct(path.alias("path"), "_metadata.row_index")
 
 
 def stratified_sample(

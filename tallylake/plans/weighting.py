@@ -38,14 +38,15 @@ def raking_weights(gold: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def weighted_topline(gold: DataFrame, targets: DataFrame) -> DataFrame:
-    """The raw and the raked share of every answer to the single-choice questions that are not raked on.
+    """The raw and the raked share of every answer to the nine single-choice questions.
 
+    Both shares have the same base, so that only the weights set them apart: the respondents who answered
+    the question and have a weight, that is, whose gender, region and schooling all have a target.
     ``margin_pct`` is the 95% margin of error of the raked share, taking the weights as given.
     ``effective_base`` is Kish's: the size of an unweighted sample that would be as precise.
     """
-    questions = [name for name in SINGLE_CHOICE_QUESTIONS if name not in RAKING_MARGINS]
     weights = raking_weights(gold, targets).drop("total")
-    counts = attach(answer_counts(gold, questions, *RAKING_MARGINS), weights, [EDITION, *RAKING_MARGINS])
+    counts = attach(answer_counts(gold, SINGLE_CHOICE_QUESTIONS, *RAKING_MARGINS), weights, [EDITION, *RAKING_MARGINS])
     answers = counts.groupBy(EDITION, "question", "answer").agg(
         F.sum("total").alias("total"),
         F.sum(F.col("total") * F.col("weight")).alias("people"),
@@ -95,7 +96,7 @@ def stratified_sample(gold: DataFrame, fraction: Fraction = SAMPLE_FRACTION, see
 
     ``gold`` must be read straight from Parquet, because rows are told apart by their place in the files.
     """
-    return sampling.stratified_sample(gold, [EDITION, "regiao"], fraction, sampling.file_position(), seed)
+    return sampling.stratified_sample(gold, [EDITION, "regiao"], fraction, sampling.file_position(gold), seed)
 
 
 def _targets_of(targets: DataFrame, question: str, name: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import bisect
 import math
+import shutil
 from collections import Counter, defaultdict
 from statistics import NormalDist
 
@@ -10,8 +11,8 @@ import pytest
 
 from tallylake.operators.banded import fit_lognormal
 from tallylake.plans import queries
-from tallylake.plans.pay import PAY_FACTORS, bootstrap_mean_pay
-from tallylake.plans.weighting import RAKING_MARGINS, raking_weights
+from tallylake.plans.pay import PAY_FACTORS, bootstrap_mean_pay, pay_drivers
+from tallylake.plans.weighting import RAKING_MARGINS, raking_weights, stratified_sample
 from tallylake.questionnaire import SINGLE_CHOICE_QUESTIONS
 from tallylake.sources.tables import SCHEMAS
 from tests.support import band, frame, greedy_steps, is_blank, load_rows, options, pay, rows_of, sample_dir
@@ -62,7 +63,7 @@ def test_raking_equals_scaling_every_row(spark, data_dir, raked):
 
 def test_weighted_shares_and_their_margins_equal_those_of_the_rows(spark, data_dir, raked):
     expected = {}
-    for question in set(SINGLE_CHOICE_QUESTIONS) - set(RAKING_MARGINS):
+    for question in SINGLE_CHOICE_QUESTIONS:
         for (edition,), rows in grouped((row for row in raked if not is_blank(row[question])), "ano_pesquisa").items():
             weights = np.array([row["weight"] for row in rows])
             for answer in {row[question] for row in rows}:
@@ -208,3 +209,20 @@ def test_the_sample_looks_like_its_strata(spark):
             whole, part = (Counter(row[column] for row in rows) for rows in (strata[stratum], sample))
             gaps = [abs(whole[value] / whole.total() - part[value] / part.total()) for value in whole]
             assert max(gaps) <= 2.5 / math.sqrt(len(sample))
+
+
+def test_the_sample_is_exact_where_partitions_share_file_names(spark, data_dir, responses, tmp_path):
+    gold, samples = spark.read.parquet(f"{data_dir}/responses.parquet"), []
+    gold.write.parquet(str(tmp_path / "here"), partitionBy=["ano_pesquisa", "genero"])
+    shutil.copytree(tmp_path / "here", tmp_path / "moved to/there")
+    for folder in ("here", "moved to/there"):
+        samples.append(stratified_sample(spark.read.parquet(str(tmp_path / folder))).toArrow())
+    drawn, strata = (grouped(rows, "ano_pesquisa", "regiao") for rows in (samples[0].to_pylist(), responses))
+    assert all(len(drawn[stratum]) == math.ceil(len(rows) / 10) for stratum, rows in strata.items())
+    assert rows_of(samples[0]) == rows_of(samples[1])
+
+
+def test_an_edition_without_any_common_answer_still_has_its_intercept(spark):
+    answers = (f"string(id) AS {name}" for name in PAY_FACTORS)
+    gold = spark.range(200).selectExpr("'2024' AS ano_pesquisa", "'Até R$ 2.000' AS faixa_salarial", *answers)
+    assert rows_of(pay_drivers(gold)) == [("2024", "intercept", "", 200, pytest.approx(1_000))]

@@ -125,6 +125,8 @@ def test_inferred_types_lose_no_cell_and_leave_gold_unchanged(spark, folders):
         "sent": ("2025-03-30 02:30:00", ""),
         "serial": ("12345678901234567890123", "1"),
         "mixed": ("1", "one"),
+        "postal code": ("01310", "1310"),
+        "phone": ("+5511", "11"),
     }
     files = frame(spark, FILES, [(1, "2024", as_csv([columns, *zip(*columns.values())]))])
     run_flow(spark, files, folders, ["silver", "gold"], resume=True)
@@ -133,8 +135,8 @@ def test_inferred_types_lose_no_cell_and_leave_gold_unchanged(spark, folders):
     run_flow(spark, files, folders, ["silver", "gold"], resume=True, infer_types=True)
     typed = lake.read_silver(spark, folders.silver)["2024"]
     assert rows_of(typed.drop("ano_pesquisa", "data_ingestao_silver")) == [
-        ("007", 31.5, True, datetime(2025, 3, 30, 2, 30), "12345678901234567890123", "1"),
-        ("8", 40.0, None, None, "1", "one"),
+        ("007", 31.5, True, datetime(2025, 3, 30, 2, 30), "12345678901234567890123", "1", "01310", "+5511"),
+        ("8", 40.0, None, None, "1", "one", "1310", "11"),
     ]
     assert rows_of(lake.read_gold(spark, folders.gold)) == from_text
 
