@@ -45,14 +45,14 @@ def discover_themes(texts: DataFrame, words: str, themes: int, seed: int = 0) ->
     do not settle.
     """
     profiles = _profiles(texts, words, seed)
-    mean = _sum_over(profiles, lambda totals, company: np.append(totals @ company, totals.sum()), DIMENSIONS + 1)
-    mean = mean[:-1] / max(mean[-1], 1)
-    directions, reach = _fit(profiles, mean, _seed_directions(profiles, mean, themes, seed))
+    overall = _sum_over(
+        profiles, lambda rows: np.append(_matrix(rows["company"]).sum(0), np.sum(rows["total"].to_numpy())), DIMENSIONS + 1
+    )
+    directions, reach = _fit(profiles, overall, _seed_directions(profiles, overall, themes, seed))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            totals, company = _unpack(batch)
-            leanings = (company - mean) @ directions.T
+            totals, leanings = batch["total"].to_numpy(), _departures(batch, overall) @ directions.T
             theme, leaning = leanings.argmax(1), leanings.max(1)
             weight = np.round(totals * leaning / reach[theme], 6)
             marked = pa.record_batch({"word": batch["word"], "theme": theme.astype(np.int32) + 1, "weight": weight})
@@ -91,8 +91,7 @@ def _profiles(texts: DataFrame, words: str, seed: int) -> DataFrame:
             parts = []
             for some in (batch.filter(steps == step) for step in np.unique(steps)):
                 sizes, totals = pc.list_value_length(some["words"]).to_numpy(), some["total"].to_numpy()
-                bits = np.unpackbits(some["draws"].flatten().flatten().to_numpy().view(np.uint8))
-                vectors = bits.reshape(-1, DIMENSIONS) - 0.5
+                vectors = _random_vectors(some["draws"].flatten())
                 others = np.add.reduceat(vectors, np.cumsum(sizes) - sizes).repeat(sizes, axis=0) - vectors
                 others *= (totals / (sizes - 1)).repeat(sizes)[:, None]
                 parts = [merged([*parts, by_word(some["words"].flatten(), totals.repeat(sizes), others)])]
@@ -115,32 +114,32 @@ def _profiles(texts: DataFrame, words: str, seed: int) -> DataFrame:
     accompanied = texts.where(F.array_size(words) > 1).repartition(shuffle_partitions(texts.sparkSession), words)
     parts = accompanied.select(F.col(words).alias("words"), F.transform(words, draw).alias("draws"), "total")
     parts = parts.mapInArrow(gather, _PROFILE).repartition("word").sortWithinPartitions("word")
-    return materialize(parts.mapInArrow(combine, _PROFILE), "word-profiles")
+    return materialize(parts.mapInArrow(combine, _PROFILE).withColumn("draws", draw(F.col("word"))), "word-profiles")
 
 
-def _seed_directions(profiles: DataFrame, mean: np.ndarray, themes: int, seed: int) -> np.ndarray:
+def _seed_directions(profiles: DataFrame, overall: np.ndarray, themes: int, seed: int) -> np.ndarray:
     """Starting points by restart and theme: unlike profiles from a bounded draw that favours common words."""
     luck = -F.log((F.pmod(F.xxhash64(F.lit(seed), "word"), 2**30) + 1) / 2**30) / F.col("total")
     drawn = profiles.orderBy(luck, "word").limit(SEED_WORDS).toArrow()
     seeds = np.zeros((RESTARTS, themes, DIMENSIONS))
     if not drawn.num_rows:
         return seeds
-    candidates, generator = _unit(_unpack(drawn)[1] - mean), np.random.default_rng(seed)
+    candidates, generator = _unit(_departures(drawn, overall)), np.random.default_rng(seed)
     for restart, theme in np.ndindex(RESTARTS, themes):
         unlike = (1 - (candidates @ seeds[restart].T).max(1)) ** 4 + 1e-12
         seeds[restart, theme] = generator.choice(candidates, p=unlike / unlike.sum())
     return seeds
 
 
-def _fit(profiles: DataFrame, mean: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fit(profiles: DataFrame, overall: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The best restart's directions, weightiest first, and how far each theme's words typically lean that way.
 
     In a step, each word joins the direction that it leans to most, and each direction turns towards its words.
     All restarts share the pass.
     """
 
-    def pull(totals: np.ndarray, company: np.ndarray) -> np.ndarray:
-        departures = company - mean
+    def pull(rows: pa.RecordBatch) -> np.ndarray:
+        totals, departures = rows["total"].to_numpy(), _departures(rows, overall)
         leanings = directions @ departures.T
         joined = np.arange(leanings.shape[1])[:, None] == leanings.argmax(1, keepdims=True)
         return (joined * np.maximum(leanings, 0) * totals) @ np.column_stack([departures, np.ones(len(totals))])
@@ -158,13 +157,11 @@ def _fit(profiles: DataFrame, mean: np.ndarray, directions: np.ndarray) -> tuple
     raise RuntimeError(f"the themes did not settle in {MAX_STEPS} steps")
 
 
-def _sum_over(
-    profiles: DataFrame, term: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: int | tuple[int, ...]
-) -> np.ndarray:
-    """Add up, in Spark, an array of a fixed shape that ``term`` makes of each batch's totals and profiles."""
+def _sum_over(profiles: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: int | tuple) -> np.ndarray:
+    """Add up, in Spark, an array of a fixed shape that ``term`` makes of each batch of profiles."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = sum((term(*_unpack(batch)) for batch in batches), np.zeros(shape)).ravel()
+        sums = sum(map(term, batches), np.zeros(shape)).ravel()
         yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
 
     found = profiles.mapInArrow(add, "place bigint, value double").groupBy("place").sum("value").toArrow()
@@ -173,9 +170,18 @@ def _sum_over(
     return sums
 
 
-def _unpack(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    totals = rows["total"].to_numpy()
-    return totals, _matrix(rows["company"]) / totals[:, None]
+def _departures(rows: pa.RecordBatch | pa.Table, overall: np.ndarray) -> np.ndarray:
+    """Each profile less the mean, given the sums of all company and of all totals in ``overall``.
+
+    A word is missing from its own company but not from the mean, so its share is put back first.
+    """
+    totals, everything = rows["total"].to_numpy()[:, None], overall[-1]
+    profiles = _matrix(rows["company"]) / totals
+    return profiles + (totals * (_random_vectors(rows["draws"]) - profiles) - overall[:-1]) / everything
+
+
+def _random_vectors(draws: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.unpackbits(pc.list_flatten(draws).to_numpy().view(np.uint8)).reshape(-1, DIMENSIONS) - 0.5
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
