@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import closing
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -23,7 +24,10 @@ class Folder:
         self._files = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self.path}/{name}")
+        child = Folder.__new__(Folder)
+        child.path, child._spark, child._files = f"{self.path}/{name}", self._spark, self._files
+        child._location = self._location.suffix(f"/{name}")
+        return child
 
     @property
     def uri(self) -> str:
@@ -48,6 +52,26 @@ class Folder:
         entries = self._files.listStatus(self._location) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def move_to(self, target: Folder) -> None:
+        """Rename it, if it exists. A move that an object store left half done is completed file by file."""
+        if not self.exists():
+            return
+        if target.exists() and not self.is_file():
+            for name in set(self.names()) - set(target.names()):
+                (self / name).move_to(target / name)
+            return
+        self._files.mkdirs(target._location.getParent())
+        if not self._files.rename(self._location, target._location):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._files.create(self._location.suffix(f"/{name}"), True)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._location.suffix(f"/{name}"))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def size(self) -> int:
         """The bytes of all files below it."""
         return self._files.getContentSummary(self._location).getLength()

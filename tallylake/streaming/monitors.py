@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,24 +10,41 @@ from tallylake.functions.answers import in_latest_edition
 from tallylake.functions.submissions import is_answer, is_late, is_withdrawal
 from tallylake.functions.text import list_pieces
 from tallylake.operators.frequencies import top_per_group
+from tallylake.operators.joins import attach
 from tallylake.operators.sessions import sessionize
 from tallylake.questionnaire import EDITION, LANGUAGES, RESPONDENT
+from tallylake.sources.rewrites import Rewrite
 from tallylake.streaming.feed import first_deliveries, start
-from tallylake.streaming.live_table import REMOVED, LiveTable
+from tallylake.streaming.tables import Table, exactly_once
 
-BURST_GAP = "30 minutes"
+BURST_GAP_MINUTES = 30
+BURST_GAP = f"{BURST_GAP_MINUTES} minutes"
 MIN_BURST_SUBMISSIONS = 3
 
+_TOKEN = f"{EDITION} string, id string"
+_COUNTS = "answers bigint, withdrawals bigint, late bigint, mean_duration_s double"
+_HOURS = Table("hours", f"hour_start timestamp_ntz, regiao string, {_COUNTS}")
+_RANKING = Table("ranking", "sent_on date, place int, lang string, mentions bigint")
+_SENDINGS = Table("sendings", f"{_TOKEN}, submission_id bigint, submitted_at timestamp_ntz, device_id bigint", "day")
+_BURSTS = Table(
+    "bursts", f"{_TOKEN}, first_at timestamp_ntz, last_at timestamp_ntz, total bigint, devices bigint", "last_day"
+)
+
 
 def read_hourly_intake(spark: SparkSession, output_dir: str) -> DataFrame:
     """The table that ``track_hourly_intake`` keeps."""
-    return _hourly_intake_table(spark, output_dir).read()
+    return _HOURS.read(spark, output_dir)
 
 
 def track_hourly_intake(
     feed: DataFrame, output_dir: str, checkpoint_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Count answers, withdrawals and late rows, and average the time spent, per hour and region."""
+
+    def refresh(changed: DataFrame, update: Rewrite, batch_id: int) -> None:
+        unchanged = attach(_HOURS.read(changed.sparkSession, output_dir), changed, ["hour_start", "regiao"], "anti")
+        _HOURS.replace(update, unchanged.union(changed.select(unchanged.columns)).hint("rebalance"))
+
     facts = feed.where(F.isnotnull("submitted_at")).select(
         "submission_id", "submitted_at", "received_at", "change_kind", "regiao", "duration_s"
     )
@@ -42,14 +59,13 @@ def track_hourly_intake(
         )
         .withColumn("hour_start", F.col("window.start"))
     )
-    table = _hourly_intake_table(feed.sparkSession, output_dir)
-    writer = hours.writeStream.outputMode("update").foreachBatch(table.upsert)
+    writer = hours.writeStream.outputMode("update").foreachBatch(exactly_once(output_dir, refresh))
     return start(feed.sparkSession, writer, checkpoint_dir, every)
 
 
 def read_daily_languages(spark: SparkSession, output_dir: str) -> DataFrame:
     """The table that ``track_daily_languages`` keeps."""
-    return _daily_languages_table(spark, output_dir).read()
+    return _RANKING.read(spark, output_dir)
 
 
 def track_daily_languages(
@@ -59,24 +75,23 @@ def track_daily_languages(
 
     Counts only rise, so a day's new top ten lie among its old top ten and the counts just changed.
     """
-    table = _daily_languages_table(feed.sparkSession, output_dir)
 
-    def refresh(changed: DataFrame, batch_id: int) -> None:
-        contenders = table.read(before=batch_id).drop("place").unionByName(changed)
+    def refresh(changed: DataFrame, update: Rewrite, batch_id: int) -> None:
+        contenders = _RANKING.read(changed.sparkSession, output_dir).drop("place").unionByName(changed)
         counts = contenders.groupBy("sent_on", "lang").agg(F.max("mentions").alias("mentions"))
-        table.replace(top_per_group(counts, ["sent_on"], "lang", by="mentions"), batch_id)
+        _RANKING.replace(update, top_per_group(counts, ["sent_on"], "lang", by="mentions"))
 
     forms = feed.where(is_answer() & in_latest_edition() & F.isnotnull("submitted_at") & F.isnotnull(LANGUAGES))
     lists = forms.select("submission_id", F.to_date("submitted_at").alias("sent_on"), LANGUAGES)
     named = first_deliveries(lists, "submission_id").withColumn("lang", F.explode(list_pieces(LANGUAGES)))
     mentions = named.groupBy("sent_on", "lang").agg(F.count("*").alias("mentions"))
-    writer = mentions.writeStream.outputMode("update").foreachBatch(refresh)
+    writer = mentions.writeStream.outputMode("update").foreachBatch(exactly_once(output_dir, refresh))
     return start(feed.sparkSession, writer, checkpoint_dir, every)
 
 
 def read_token_bursts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The table that ``track_token_bursts`` keeps."""
-    return _token_bursts_table(spark, output_dir).read()
+    return _BURSTS.read(spark, output_dir)
 
 
 def find_bursts(submissions: DataFrame) -> DataFrame:
@@ -90,34 +105,47 @@ def track_token_bursts(
 ) -> StreamingQuery:
     """Keep the table of bursts, which betray a leaked invitation, up to date.
 
-    A session window would hold all devices of a leaked token in one state row. Instead, sending
-    times go to a narrow table, and each batch recomputes the bursts of the tokens it touches.
+    A session window would hold all devices of a leaked token in one state row. Instead, sending times are
+    appended to a narrow table by day, and a batch recomputes only the bursts next to its rows. It reads the
+    days of those rows and bursts, so only a burst that never pauses makes it look far back.
     """
-    spark = feed.sparkSession
-    timed = feed.dropna(subset=["id", "submitted_at"])
-    sendings = timed.select(*RESPONDENT, "submission_id", "submitted_at", "device_id")
-    history = LiveTable(spark, f"{output_dir}/sendings", sendings.schema, [*RESPONDENT, "submission_id"])
-    bursts = _token_bursts_table(spark, output_dir)
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        new = history.upsert(batch.distinct(), batch_id)
-        earlier = history.read(before=batch_id, matching=new.select(*RESPONDENT).distinct())
-        bursts.upsert(find_bursts(earlier.join(new, "submission_id", "anti").unionByName(new.drop(REMOVED))), batch_id)
+    gap = F.expr(f"INTERVAL {BURST_GAP}")
+    # So far from a new row can a run reach that is too short to be stored as a burst.
+    reach = gap * (MIN_BURST_SUBMISSIONS - 1)
+
+    def refresh(new: DataFrame, update: Rewrite, batch_id: int) -> None:
+        spark, sent = new.sparkSession, F.col("submitted_at")
+        if not (days := _days(new, sent - reach, sent + reach)):
+            return
+        _SENDINGS.append(update, new.distinct().withColumn("day", F.to_date(sent)), days, batch_id)
+
+        first_day, slots = min(days), new.select(*RESPONDENT, _slot(sent).alias("slot")).distinct()
+        if since := [day for day in _BURSTS.partitions(spark, output_dir) if day >= first_day]:
+            days |= _days(_next_to(_BURSTS.read(spark, output_dir, since), slots), F.col("first_at"), F.col("last_at"))
+        stored = _BURSTS.read(spark, output_dir, days)
+        earlier = _SENDINGS.read(spark, output_dir, days).join(slots.drop("slot").distinct(), list(RESPONDENT), "semi")
+        untouched = stored.join(_next_to(stored, slots), [*RESPONDENT, "first_at"], "anti")
+        bursts = untouched.unionByName(_next_to(find_bursts(earlier.unionByName(new).distinct()), slots))
+        _BURSTS.replace(update, bursts.withColumn("last_day", F.to_date("last_at")), days)
 
-    return start(spark, sendings.writeStream.foreachBatch(refresh), checkpoint_dir, every)
+    timed = feed.dropna(subset=["id", "submitted_at"])
+    writer = timed.select(*RESPONDENT, "submission_id", "submitted_at", "device_id").writeStream
+    return start(feed.sparkSession, writer.foreachBatch(exactly_once(output_dir, refresh)), checkpoint_dir, every)
 
 
-def _hourly_intake_table(spark: SparkSession, output_dir: str) -> LiveTable:
-    counts = "answers bigint, withdrawals bigint, late bigint, mean_duration_s double"
-    schema = f"hour_start timestamp_ntz, regiao string, {counts}"
-    return LiveTable(spark, f"{output_dir}/hours", schema, ["hour_start", "regiao"])
+def _slot(time: Column) -> Column:
+    """The number of the time's slot; slots are as long as the gap that ends a burst."""
+    minutes = F.unix_date(F.to_date(time)).cast("bigint") * 24 * 60 + F.hour(time) * 60 + F.minute(time)
+    return F.floor(minutes / BURST_GAP_MINUTES)
 
 
-def _daily_languages_table(spark: SparkSession, output_dir: str) -> LiveTable:
-    schema = "sent_on date, place int, lang string, mentions bigint"
-    return LiveTable(spark, f"{output_dir}/ranking", schema, ["sent_on"])
+def _next_to(bursts: DataFrame, slots: DataFrame) -> DataFrame:
+    """The bursts that cover or adjoin one of their token's slots."""
+    covered = F.explode(F.sequence(_slot(F.col("first_at")) - 1, _slot(F.col("last_at")) + 1))
+    return bursts.withColumn("slot", covered).join(slots, [*RESPONDENT, "slot"], "semi").drop("slot").distinct()
 
 
-def _token_bursts_table(spark: SparkSession, output_dir: str) -> LiveTable:
-    burst = "first_at timestamp_ntz, last_at timestamp_ntz, total bigint, devices bigint"
-    return LiveTable(spark, f"{output_dir}/bursts", f"{EDITION} string, id string, {burst}", RESPONDENT)
+def _days(rows: DataFrame, first: Column, last: Column) -> set[str]:
+    """All days between the two times of any row. The calendar bounds what is collected."""
+    days = rows.select(F.explode(F.sequence(F.to_date(first), F.to_date(last))).alias("day")).distinct()
+    return {row[0] for row in days.select(F.col("day").cast("string")).collect()}

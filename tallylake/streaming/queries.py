@@ -26,22 +26,20 @@ class Stream(NamedTuple):
     source: str
     start: Callable[..., StreamingQuery]
     read: Callable[[SparkSession, str], DataFrame]
-    paced: bool = True
-    """False if every batch rereads a stored history, so that a backlog is cheaper to take all at once."""
 
     def feed(self, spark: SparkSession, path: str) -> DataFrame:
         """The table at ``path`` as this stream's input."""
-        return read_feed(spark, path, SCHEMAS[self.source], **(pace(spark) if self.paced else {}))
+        return read_feed(spark, path, SCHEMAS[self.source], **pace(spark))
 
 
 STREAMS = {
     "csv-to-gold": Stream("export_files", landing.load_arriving_files, read_gold),
     "submission-log": Stream("submissions", landing.log_submissions, landing.read_submission_log),
     "current-responses": Stream("submissions", respondents.track_current_responses, respondents.read_current_responses),
-    "ai-shares": Stream("submissions", respondents.track_ai_shares, respondents.read_ai_shares, paced=False),
+    "ai-shares": Stream("submissions", respondents.track_ai_shares, respondents.read_ai_shares),
     "daily-languages": Stream("submissions", monitors.track_daily_languages, monitors.read_daily_languages),
     "hourly-intake": Stream("submissions", monitors.track_hourly_intake, monitors.read_hourly_intake),
-    "token-bursts": Stream("submissions", monitors.track_token_bursts, monitors.read_token_bursts, paced=False),
+    "token-bursts": Stream("submissions", monitors.track_token_bursts, monitors.read_token_bursts),
 }
 
 

@@ -6,6 +6,8 @@ arrives late cannot undo it. Repeated deliveries need no treatment: they never b
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,64 +19,80 @@ from tallylake.operators.conform import union_by_name
 from tallylake.operators.frequencies import regroup
 from tallylake.operators.latest import latest_per_key
 from tallylake.questionnaire import GOLD_COLUMNS, GOLD_SCHEMA, RESPONDENT
+from tallylake.sources.rewrites import Rewrite
 from tallylake.streaming.feed import start
-from tallylake.streaming.live_table import REMOVED, LiveTable
+from tallylake.streaming.tables import Table, exactly_once
+
+ID_BUCKETS = 256
+
+_GOLD_FIELDS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in GOLD_SCHEMA)
+_RESPONSES = Table("responses", f"submission_id bigint, {_GOLD_FIELDS}", "bucket")
+_VOTES = Table("votes", "id string, senioridade string, status string", "bucket")
+_SHARES = Table("shares", "senioridade string, status string, total bigint, pct double")
 
 
 def read_current_responses(spark: SparkSession, output_dir: str) -> DataFrame:
     """The table that ``track_current_responses`` keeps: the winning submission's id and its gold columns."""
-    return _current_responses_table(spark, output_dir).read()
+    return _RESPONSES.read(spark, output_dir)
 
 
 def track_current_responses(
-    feed: DataFrame, output_dir: str, checkpoint_dir: str, every: str | None = None
+    feed: DataFrame, output_dir: str, checkpoint_dir: str, every: str | None = None, buckets: int = ID_BUCKETS
 ) -> StreamingQuery:
-    """Insert, replace and remove each respondent's row as their submissions arrive."""
-    table = _current_responses_table(feed.sparkSession, output_dir)
-    changes = feed.where(F.isnotnull("id")).select(*SUBMISSION_ORDER, is_withdrawal().alias(REMOVED), *GOLD_COLUMNS)
-    winners = latest_per_key(changes, RESPONDENT, SUBMISSION_ORDER)
-    writer = winners.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return start(feed.sparkSession, writer, checkpoint_dir, every)
+    """Insert, replace and remove each respondent's row in the table ``responses`` as their submissions arrive.
+
+    The table is partitioned into ``buckets`` by a hash of the id, and a batch rewrites only those that it
+    touches. Their number must stay the same for the life of the table.
+    """
+
+    def refresh(winners: DataFrame, update: Rewrite, batch_id: int) -> None:
+        _upsert(_RESPONSES, update, winners, RESPONDENT, buckets)
+
+    changes = feed.where(F.isnotnull("id")).select(*SUBMISSION_ORDER, is_withdrawal().alias("removed"), *GOLD_COLUMNS)
+    writer = latest_per_key(changes, RESPONDENT, SUBMISSION_ORDER).writeStream.outputMode("update")
+    return start(feed.sparkSession, writer.foreachBatch(exactly_once(output_dir, refresh)), checkpoint_dir, every)
 
 
 def read_ai_shares(spark: SparkSession, output_dir: str) -> DataFrame:
     """The table that ``track_ai_shares`` keeps."""
-    return _ai_shares_table(spark, output_dir).read()
+    return _SHARES.read(spark, output_dir)
 
 
-def track_ai_shares(feed: DataFrame, output_dir: str, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep the latest edition's share of AI users per seniority level up to date.
+def track_ai_shares(
+    feed: DataFrame, output_dir: str, checkpoint_dir: str, every: str | None = None, buckets: int = ID_BUCKETS
+) -> StreamingQuery:
+    """Keep the latest edition's share of AI users per seniority level up to date in the table ``shares``.
 
-    The totals are not recounted: each batch takes back the earlier votes of the respondents it
-    touches and adds their new ones.
+    The totals are not recounted: each batch takes back the earlier votes of the respondents it touches and
+    adds their new ones. The votes lie in ``buckets`` as the rows of ``track_current_responses`` do.
     """
-    spark = feed.sparkSession
     cell = ["senioridade", "status"]
-    votes = LiveTable(spark, f"{output_dir}/votes", "id string, senioridade string, status string", ["id"])
-    shares = _ai_shares_table(spark, output_dir)
 
-    def refresh(winners: DataFrame, batch_id: int) -> None:
-        changed = votes.upsert(winners, batch_id)
+    def refresh(winners: DataFrame, update: Rewrite, batch_id: int) -> None:
+        replaced = _upsert(_VOTES, update, winners, ["id"], buckets)
         entries = [
-            shares.read(before=batch_id).select(*cell, "total"),
-            votes.read(before=batch_id, matching=changed.select("id")).select(*cell, F.lit(-1).alias("total")),
-            changed.where(~F.col(REMOVED)).select(*cell, F.lit(1).alias("total")),
+            _SHARES.read(winners.sparkSession, output_dir).select(*cell, "total"),
+            replaced.select(*cell, F.lit(-1).alias("total")),
+            winners.where(~F.col("removed")).select(*cell, F.lit(1).alias("total")),
         ]
         totals = regroup(union_by_name(entries), *cell).where(F.col("total") > 0)
         level_total = F.sum("total").over(Window.partitionBy("senioridade"))
-        shares.replace(totals.withColumn("pct", percent("total", level_total)), batch_id)
+        _SHARES.replace(update, totals.withColumn("pct", percent("total", level_total)))
 
     submissions = feed.where(in_latest_edition() & F.isnotnull("id")).withColumn("status", ai_status())
     uncounted = is_withdrawal() | F.isnull("senioridade") | F.isnull("status")
-    changes = submissions.select("id", *SUBMISSION_ORDER, *cell, uncounted.alias(REMOVED))
-    writer = latest_per_key(changes, ["id"], SUBMISSION_ORDER).writeStream.outputMode("update").foreachBatch(refresh)
-    return start(spark, writer, checkpoint_dir, every)
-
-
-def _current_responses_table(spark: SparkSession, output_dir: str) -> LiveTable:
-    return LiveTable(spark, f"{output_dir}/responses", f"submission_id bigint, {GOLD_SCHEMA.toDDL()}", RESPONDENT)
-
-
-def _ai_shares_table(spark: SparkSession, output_dir: str) -> LiveTable:
-    schema = "senioridade string, status string, total bigint, pct double"
-    return LiveTable(spark, f"{output_dir}/shares", schema, ["senioridade", "status"])
+    changes = submissions.select("id", *SUBMISSION_ORDER, *cell, uncounted.alias("removed"))
+    writer = latest_per_key(changes, ["id"], SUBMISSION_ORDER).writeStream.outputMode("update")
+    return start(feed.sparkSession, writer.foreachBatch(exactly_once(output_dir, refresh)), checkpoint_dir, every)
+
+
+def _upsert(table: Table, update: Rewrite, changes: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Replace the rows with the changes' keys by those that are not ``removed``, and return the replaced rows."""
+    spark, bucket = changes.sparkSession, F.concat_ws("of", F.pmod(F.xxhash64("id"), F.lit(buckets)), F.lit(buckets))
+    if any(not name.endswith(f"of{buckets}") for name in table.partitions(spark, update.root.path)):
+        raise ValueError(f"the table {table.name} was not created with {buckets} buckets")
+    touched = [row[0] for row in changes.select(bucket).distinct().collect()]
+    stored = table.read(spark, update.root.path, touched)
+    rows = stored.join(changes, list(keys), "anti").unionByName(changes.where(~F.col("removed")).select(stored.columns))
+    table.replace(update, rows.withColumn("bucket", bucket), touched)
+    return stored.join(changes, list(keys), "semi")

@@ -1,15 +1,18 @@
 """The streams under shuffled arrival, several batches, a restart and a replayed batch."""
 
 import random
+from datetime import datetime, timedelta
 
 import pytest
 
+from tallylake.sources.storage import Folder
 from tallylake.sources.tables import SCHEMAS
 from tallylake.sql_files import load_sql
-from tallylake.streaming import live_table
+from tallylake.streaming import monitors
 from tallylake.streaming.feed import STATE_SETTINGS, read_feed
 from tallylake.streaming.queries import STREAMS
-from tests.support import assert_matches_sql, load_rows, run_sql, write_rows
+from tallylake.streaming.tables import Table, exactly_once
+from tests.support import assert_matches_sql, frame, load_rows, rows_of, run_sql, write_rows
 
 STATEMENTS = {
     "csv-to-gold": "stream_csv_to_gold",
@@ -23,10 +26,8 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batches_and_restarts_do_not_change_the_result(spark, data_dir, tmp_path, monkeypatch, name):
-    # Make the tables keep change folders, as large ones do.
-    monkeypatch.setattr(live_table, "REWRITE_BELOW_BYTES", 0)
-    table, stream, read, _ = STREAMS[name]
+def test_batches_and_restarts_do_not_change_the_result(spark, data_dir, tmp_path, name):
+    table, stream, read = STREAMS[name]
     source, output, checkpoint = (tmp_path / part for part in ("source", "output", "checkpoint"))
     rows = load_rows(data_dir, table)
     random.Random(name).shuffle(rows)
@@ -48,3 +49,44 @@ def test_batches_and_restarts_do_not_change_the_result(spark, data_dir, tmp_path
     assert_matches_sql(result.select(*run_sql(statement, data_dir).column_names), statement, data_dir)
     assert (checkpoint / "commits" / "2").exists()
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+
+
+def test_late_rows_unite_bursts_across_days(spark, tmp_path):
+    chance, start = random.Random(4), datetime(2025, 11, 1, 22)
+    minutes = [*range(0, 4_500, 25), *(chance.randrange(5_000, 9_000) for _ in range(100))]
+    token = {"ano_pesquisa": "2024", "id": "made-up"}
+    rows = [
+        token | {"submission_id": at, "submitted_at": start + timedelta(minutes=minute), "device_id": at % 70}
+        for at, minute in enumerate(minutes)
+    ]
+    late = [[rows[at]] for at in (170, 5, 100)] + [rows[200:203], rows[203:206] + rows[:1]]
+    for number, batch in enumerate([[row for row in rows if not any(row in some for some in late)], *late]):
+        write_rows(tmp_path / "source" / f"{number}.parquet", "submissions", batch)
+    feed = read_feed(spark, str(tmp_path / "source"), SCHEMAS["submissions"], maxFilesPerTrigger=1)
+    monitors.track_token_bursts(feed, str(tmp_path / "output"), str(tmp_path / "checkpoint")).awaitTermination()
+    stored = spark.read.parquet(str(tmp_path / "output" / "bursts")).drop("last_day")
+    assert rows_of(stored) == rows_of(monitors.find_bursts(frame(spark, SCHEMAS["submissions"], rows)))
+
+
+def test_a_batch_counts_once_and_a_run_removes_only_its_own_versions(spark, tmp_path, monkeypatch):
+    table, batch = Table("sum", "id bigint"), spark.range(1, 2)
+
+    def add_up(rows, update, batch_id):
+        table.replace(update, table.read(spark, str(tmp_path)).union(rows).selectExpr("sum(id) AS id"))
+
+    def stop(*_):
+        raise OSError
+
+    exactly_once(str(tmp_path), add_up)(batch, 0)
+    inherited = {path.name for path in tmp_path.rglob("part-*")}
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "move_to", stop)
+        exactly_once(str(tmp_path), add_up)(batch, 1)
+    apply = exactly_once(str(tmp_path), add_up)
+    for batch_id in (1, 1, 2, 3, 4, 4):
+        apply(batch, batch_id)
+    assert rows_of(spark.read.parquet(str(tmp_path / "sum"))) == [(5,)]
+    files = {path.name for path in tmp_path.rglob("part-*")}
+    assert inherited < files and len(files) == 3
+    with pytest.raises(ValueError, match="ahead of the stream"):
+        apply(batch, 0)
