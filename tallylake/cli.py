@@ -17,6 +17,7 @@ from tallylake.questionnaire import EDITION_NAMES, editions_named
 from tallylake.session import get_session
 from tallylake.sources import catalog, lake
 from tallylake.sources.csv_folder import read_csv_folder
+from tallylake.sources.deliveries import first_parts
 from tallylake.sources.storage import require_outside
 from tallylake.sources.tables import SCHEMAS
 from tallylake.streaming import queries as stream_queries
@@ -77,6 +78,8 @@ def _parser() -> ArgumentParser:
     for loader in (whole, command("silver", _silver, "bronze", "silver", editions=True)):
         loader.add_argument("--resume", action="store_true", help="keep editions already loaded from the same files")
         loader.add_argument("--infer-types", action="store_true", help="store numbers and times as such, not as text")
+        loader.add_argument("--traced", action="store_true", help="keep each row's file name and record number")
+        loader.add_argument("--max-columns", type=int, default=silver.MAX_COLUMNS, help="most columns of an edition")
     command("gold", _gold, "silver", "gold", editions=True)
     command("reports", _reports, "gold", "reports")
     matrix = command("matrix", _matrix, "reports")
@@ -102,13 +105,13 @@ def _flow(spark: SparkSession, args: Namespace) -> None:
     """Run the stages from CSV files to reports, or some of them."""
     files = _read_bronze(spark, args.bronze) if args.bronze and "silver" in args.stages else None
     folders, editions = flow.Lake.under(args.lake), editions_named(args.editions)
-    flow.run_flow(spark, files, folders, args.stages, editions, infer_types=args.infer_types, resume=args.resume)
+    flow.run_flow(spark, files, folders, args.stages, editions, **_load_options(args))
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Load CSV files into one table per edition."""
     files, editions = _read_bronze(spark, args.bronze), editions_named(args.editions)
-    silver.load_silver(files, args.silver, editions, infer_types=args.infer_types, resume=args.resume)
+    silver.load_silver(files, args.silver, editions, **_load_options(args))
 
 
 def _gold(spark: SparkSession, args: Namespace) -> None:
@@ -153,7 +156,8 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
     """Check CSV files for ragged records and repeated deliveries."""
     require_outside(spark, args.ragged, args.bronze)
     files = _read_bronze(spark, args.bronze)
-    _deliver(files.select("file_id", "file_name").join(audit.audit_files(files, args.ragged), "file_id"), args.output)
+    names = first_parts(files).select("file_id", "file_name")
+    _deliver(names.join(audit.audit_files(files, args.ragged), "file_id"), args.output)
 
 
 def _long(spark: SparkSession, args: Namespace) -> None:
@@ -194,6 +198,10 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
     _deliver(STREAMS[args.name].read(spark, args.kept), args.output)
 
 
+def _load_options(args: Namespace) -> dict[str, bool | int]:
+    return {name: getattr(args, name) for name in ("infer_types", "traced", "resume", "max_columns")}
+
+
 def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 

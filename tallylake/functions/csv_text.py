@@ -3,8 +3,9 @@
 Spark's CSV reader applies one header to all files and hides how many cells a record really had,
 while every delivery here has its own header and may be ragged. The dialect is RFC 4180: records
 end in LF or CRLF, cells with a comma, quote or line break are quoted, and inner quotes are
-doubled. Empty lines are no records. Repeated groups are possessive, so matching takes linear time
-and constant stack however long a cell is.
+doubled. As in Spark's reader, a quote is ordinary text in a cell that does not start with one.
+Empty lines are no records. Repeated groups are possessive, so matching takes linear time and
+constant stack however long a cell is.
 """
 
 from __future__ import annotations
@@ -13,10 +14,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\ufeff"
-# Plain text, quoted text and lone carriage returns, up to a line end.
-_RECORD = r'(?:[^"\r\n]+|"[^"]*"|\r(?!\n))++'
-# After an opening quote, all up to the closing one; otherwise all up to the next comma.
-_CELL = r'"?+((?<=")(?:[^"]+|"")*+|[^,]*)"?+,'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_OPENING_QUOTE = r'(?<![^,\n])"'
+# Plain text, quoted text, stray quotes and lone carriage returns, up to a line end.
+_RECORD = rf'(?:[^"\r\n]++|{_OPENING_QUOTE}{_INSIDE_QUOTES}"?+|"|\r(?!\n))++'
+# Quoted text, if the cell starts with any, and all up to the next comma.
+_CELL = rf'((?:"{_INSIDE_QUOTES}")?+[^,]*+),'
+_WHOLLY_QUOTED = rf'\A"{_INSIDE_QUOTES}"\z'
+_LEFT_OPEN = rf'\A(?:[^"]++|{_OPENING_QUOTE}{_INSIDE_QUOTES}"|(?<=[^,\n])")*+"'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -34,6 +39,11 @@ def count_records(text: Column) -> Column:
     return F.regexp_count(text, F.lit(_RECORD))
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether the text's last quoted cell is never closed."""
+    return text.rlike(_LEFT_OPEN)
+
+
 def split_blocks(text: Column, records: int) -> Column:
     """The text cut into pieces of exactly that many whole records; the last may have fewer."""
     return F.regexp_extract_all(text, F.lit(rf"(?:{_RECORD}(?:\r?\n)*+){{1,{records}}}+"), 0)
@@ -45,15 +55,16 @@ def split_records(text: Column | str) -> Column:
 
 
 def split_cells(record: Column | str) -> Column:
-    """The cells of a record without enclosing quotes; finish the ones needed with ``cell_value``."""
+    """The cells of a record as they are written; finish the ones needed with ``cell_value``."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1)
 
 
 def cell_text(cell: Column) -> Column:
-    """The text of a cell from ``split_cells``, with doubled quotes made single."""
-    return F.replace(cell, F.lit('""'), F.lit('"'))
+    """The text of a cell from ``split_cells``: if it is quoted, without those quotes and with doubled ones single."""
+    inside = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"') & cell.rlike(_WHOLLY_QUOTED), inside).otherwise(cell)
 
 
 def cell_value(cell: Column) -> Column:
     """Like ``cell_text``, but an empty cell is null."""
-    return F.when(cell != "", cell_text(cell))
+    return F.when(~cell.isin("", '""'), cell_text(cell))

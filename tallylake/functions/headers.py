@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tallylake.functions.expressions import let
 
 _QUOTED = r"""(?:'(?:[^'\\\n]|\\.)*+'|"(?:[^"\\\n]|\\.)*+")"""
-_TUPLE = rf"\A\s*\(\s*{_QUOTED}\s*,\s*({_QUOTED})\s*(?:,\s*{_QUOTED}\s*)*+,?\s*\)\s*\z"
+_ITEM = rf"(?:{_QUOTED}|[+-]?(?:[0-9]+\.[0-9]*|\.[0-9]+|[1-9][0-9]*|0+)|None|True|False)"
+_TUPLE = rf"\A\s*\(\s*{_ITEM}\s*,\s*({_ITEM})\s*(?:,\s*{_ITEM}\s*)*+,?\s*\)\s*\z"
 _ESCAPE = r"\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U\p{XDigit}{8}|[0-7]{1,3}|[abfnrtv\\])"
 
 
 def tuple_label(header: Column) -> Column:
-    """The label of a header written as ``('code', 'label', ...)``; any other header unchanged.
+    """The label of a header written as ``('code', 'label', ...)`` or ``(1, 'label')``; any other header unchanged.
 
     The label keeps its quotes, and escape sequences turn into spaces; ``safe_name`` removes both.
     """

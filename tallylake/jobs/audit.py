@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallylake.operators.frequencies import tally, total_where
 from tallylake.operators.joins import attach
 from tallylake.questionnaire import EDITION
-from tallylake.sources.deliveries import delivery_digest, header_width, read_records
+from tallylake.sources.deliveries import first_parts, header_width, read_records
 from tallylake.sources.storage import materialize
 
 
@@ -50,6 +50,6 @@ def audit_files(files: DataFrame, ragged_dir: str) -> DataFrame:
 
 def _copies(files: DataFrame) -> DataFrame:
     """For each file, the first file to arrive with the same content, unless it is that one."""
-    digests = materialize(files.select("file_id", EDITION, "arrived_at", delivery_digest()), "file-digests")
+    digests = materialize(first_parts(files).select("file_id", EDITION, "arrived_at", "digest"), "file-digests")
     firsts = digests.groupBy("digest").agg(F.min_by("file_id", F.struct("arrived_at", "file_id")).alias("first"))
     return attach(digests, firsts, ["digest"]).withColumn("copy_of", F.nullif("first", "file_id"))

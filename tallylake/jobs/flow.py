@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,23 +35,21 @@ def run_flow(
     lake: Lake,
     stages: Sequence[str] = STAGES,
     editions: Sequence[Edition] = EDITIONS,
-    *,
-    infer_types: bool = False,
-    resume: bool = False,
-    before_commit: Callable[[str], None] | None = None,
+    **load_options: Any,
 ) -> None:
     """Run the given stages in order. Each reads what the one before wrote, and replaces its own output.
 
     ``files`` and the keyword arguments are those of ``load_silver`` and matter only for that stage.
     After a stop, call this again: with ``resume`` it keeps the silver editions that are complete and
-    redoes the rest. Reports are published only if gold has all of silver's rows.
+    redoes the rest. Editions that are not named stay as they are in silver and in gold. Reports are
+    published only if gold has all of silver's rows, theirs included.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {', '.join(STAGES)}")
     if "silver" in stages:
         if files is None:
             raise ValueError("the silver stage needs the delivered files")
-        load_silver(files, lake.silver, editions, infer_types=infer_types, resume=resume, before_commit=before_commit)
+        load_silver(files, lake.silver, editions, **load_options)
     if "gold" in stages:
         build_gold(spark, lake.silver, lake.gold, editions)
     if "reports" in stages:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.conform import conform, union_by_name
 from tallylake.operators.frequencies import tally
-from tallylake.questionnaire import EDITION, EDITIONS, GOLD_SCHEMA, Edition, editions_named
+from tallylake.questionnaire import EDITION, EDITION_NAMES, EDITIONS, GOLD_SCHEMA, Edition, editions_named
 from tallylake.sources import lake
 from tallylake.sources.storage import require_outside
 
@@ -31,26 +31,39 @@ GROUP BY ano_pesquisa
 
 
 def unify(silver: Mapping[str, DataFrame], editions: Sequence[Edition] = EDITIONS) -> DataFrame:
-    """Map each silver table onto the gold schema and unite them. No row is dropped and nothing is shuffled."""
+    """Map each silver table onto the gold schema and unite them. No row is dropped and nothing is shuffled.
+
+    If any table is traced, so is the result.
+    """
+    trace = {name: lake.TRACE_PREFIX + name for name in lake.TRACE_COLUMNS}
+    traced = any(set(trace.values()) <= set(table.columns) for table in silver.values())
 
     def to_gold(edition: Edition) -> DataFrame:
         table = silver[edition.name]
         sources = {name: lake.stored_name(table, source) for name, source in edition.columns.items()}
-        return conform(table, {**sources, EDITION: EDITION}, GOLD_SCHEMA)
+        return conform(table, {**sources, **trace, EDITION: EDITION}, lake.TRACED_GOLD_SCHEMA if traced else GOLD_SCHEMA)
 
     return union_by_name(map(to_gold, editions_named(silver, editions)))
 
 
 def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str, editions: Sequence[Edition] = EDITIONS) -> None:
-    """Write, or replace, the whole gold table from the silver tables."""
+    """Write, or replace, those editions of the gold table from their silver tables.
+
+    Given all editions, it replaces the whole table; given only some, it leaves the others as they are.
+    """
     require_outside(spark, gold_dir, *(lake.silver_path(silver_dir, edition.name) for edition in editions))
-    lake.write_by_edition(unify(lake.read_silver(spark, silver_dir, editions), editions), gold_dir)
+    lake.prepare_for_change(spark, gold_dir)
+    rows, names = unify(lake.read_silver(spark, silver_dir, editions), editions), {each.name for each in editions}
+    if names >= set(EDITION_NAMES):
+        lake.write_by_edition(rows, gold_dir)
+    else:
+        lake.replace_editions(rows, gold_dir, names)
     log.info("wrote gold to %s", gold_dir)
 
 
 def reload_edition(spark: SparkSession, silver_dir: str, gold_dir: str, edition: Edition) -> None:
     """Replace one edition of the gold table from its silver table, or add it; the others are not touched."""
-    lake.finish_rewrites(spark, gold_dir)
+    lake.prepare_for_change(spark, gold_dir)
     rows = unify(lake.read_silver(spark, silver_dir, [edition]), [edition])
     lake.replace_editions(rows.withColumn(EDITION, F.lit(edition.name)), gold_dir, [edition.name])
     log.info("replaced edition %s in %s", edition.name, gold_dir)
@@ -59,8 +72,9 @@ def reload_edition(spark: SparkSession, silver_dir: str, gold_dir: str, edition:
 def check_row_counts(
     spark: SparkSession, silver_dir: str, gold_dir: str, editions: Sequence[Edition] = EDITIONS
 ) -> None:
-    """Raise ``ValueError`` unless each edition has as many gold rows as silver rows. No column is read."""
-    silver = lake.read_silver(spark, silver_dir, editions)
+    """Raise ``ValueError`` unless each of these editions, and any other in silver, has as many rows in gold."""
+    others = [edition for edition in lake.stored_editions(spark, silver_dir) if edition not in editions]
+    silver = lake.read_silver(spark, silver_dir, [*editions, *others])
     layers = [silver[name].select(F.lit(name).alias(EDITION), F.lit("silver").alias("layer")) for name in silver]
     gold = lake.read_gold(spark, gold_dir).where(F.col(EDITION).isin(list(silver)))
     rows = union_by_name([*layers, gold.select(EDITION, F.lit("gold").alias("layer"))])

@@ -26,7 +26,7 @@ def merge_submissions(submissions: DataFrame, gold_dir: str, anonymous_dir: str)
     submissions and not only those that arrived since the last merge.
     """
     spark = submissions.sparkSession
-    lake.finish_rewrites(spark, gold_dir)
+    lake.prepare_for_change(spark, gold_dir)
     _set_aside(submissions.where(F.isnull("id")), anonymous_dir)
 
     identified = submissions.where(F.isnotnull("id")).select(*SUBMISSION_ORDER, "change_kind", *GOLD_COLUMNS)
@@ -35,10 +35,11 @@ def merge_submissions(submissions: DataFrame, gold_dir: str, anonymous_dir: str)
     if not editions:
         return
 
-    current = lake.read_gold(spark, gold_dir).where(F.col(EDITION).isin(editions))
+    current = lake.read_gold(spark, gold_dir, lake.is_traced(spark, gold_dir)).where(F.col(EDITION).isin(editions))
     untouched = salted_join(current, winners.select(*RESPONDENT), RESPONDENT, "anti")
     answers = winners.where(~is_withdrawal()).select(*GOLD_COLUMNS)
-    lake.rewrite_editions(answers.unionByName(untouched), gold_dir, editions)
+    merged = untouched.unionByName(answers, allowMissingColumns=True).select(current.columns)
+    lake.rewrite_editions(merged, gold_dir, editions)
     log.info("merged submissions into editions %s of %s", ", ".join(sorted(editions)), gold_dir)
 
 

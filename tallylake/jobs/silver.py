@@ -6,16 +6,28 @@ import logging
 from collections.abc import Callable, Sequence
 from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tallylake.functions.csv_text import split_blocks
 from tallylake.operators.conform import with_inferred_types
 from tallylake.questionnaire import EDITION, EDITIONS, GOLD_SCHEMA, LOAD_TIME, Edition
 from tallylake.session import run_concurrently, session_defaults
-from tallylake.sources.deliveries import clean_headers, header_record, read_columns
-from tallylake.sources.lake import has_silver, loading_silver
-from tallylake.sources.storage import materialize
+from tallylake.sources.deliveries import (
+    BLOCK_RECORDS,
+    clean_headers,
+    cut_into_blocks,
+    file_text,
+    header_record,
+    is_oversized,
+    pick_cells,
+    source_places,
+    spread,
+    with_part_columns,
+)
+from tallylake.sources.lake import TRACE_COLUMNS, TRACE_PREFIX, has_silver, loading_silver
+from tallylake.sources.storage import materialize, release
 
 MAX_COLUMNS = 20_000
 
@@ -34,69 +46,95 @@ def load_silver(
     editions: Sequence[Edition] = EDITIONS,
     *,
     infer_types: bool = False,
+    traced: bool = False,
     resume: bool = False,
+    max_columns: int = MAX_COLUMNS,
     before_commit: Callable[[str], None] | None = None,
 ) -> list[str]:
     """Write, or replace, one table per edition, and return the names of the editions written.
 
-    A table has the columns of all its files, the edition and the load time. Cells stay text, so that
-    the schema does not depend on the values, unless ``infer_types`` asks for a pass that finds
-    numbers, truth values and times.
+    A table has the columns of all its files, the edition and the load time; with ``traced``, also each row's
+    file name and record number. Cells stay text, so that the schema does not depend on the values, unless
+    ``infer_types`` asks for a pass that finds numbers, truth values and times. An edition with more than
+    ``max_columns`` raises ``ValueError``.
+
+    The files are scanned twice, for their headers and for their records, however many editions there are.
+    Only oversized files are shuffled.
 
     With ``resume``, an edition is skipped if an earlier run loaded it in full from the same files.
     ``before_commit`` is called with an edition's name once its data is written; if it raises, that
     edition counts as unfinished.
     """
-    spark = files.sparkSession
-    layouts = _discover_layouts(files, editions)
-
-    def load(edition: Edition) -> bool:
-        layout = layouts[edition.name]
-        version = sha256(repr((layout, infer_types)).encode()).hexdigest()[:32]
-        if resume and has_silver(spark, silver_dir, edition.name, version):
-            log.info("silver %s is up to date", edition.name)
-            return False
-        with loading_silver(spark, silver_dir, edition.name, version) as path:
-            _edition_rows(files, edition, layout, infer_types).write.parquet(path, mode="overwrite")
+    spark, origin = files.sparkSession, ["file_name"] * traced
+    preview = _preview(files.where(_in(editions)), origin)
+    layouts = _discover_layouts(preview, editions, max_columns)
+    versions = {name: sha256(repr((layouts[name], infer_types, traced)).encode()).hexdigest()[:32] for name in layouts}
+    pending = [each for each in editions if not (resume and has_silver(spark, silver_dir, each.name, versions[each.name]))]
+    columns = {edition.name: _column_order(edition, layouts[edition.name]) for edition in pending}
+
+    places = source_places(columns, pending)
+    ordinary = cut_into_blocks(files.where(_in(pending) & ~is_oversized()), *origin, places=places)
+    oversized = preview.where(_in(pending) & F.isnotnull("block")).withColumn("places", places)
+    slots = [f"cell_{at}" for at in range(max(map(len, columns.values()), default=0))]
+    trace = list(TRACE_COLUMNS) * traced
+    cells = pick_cells(ordinary.union(spread(oversized.select(ordinary.columns))), slots, EDITION, *trace)
+
+    def load(edition: Edition) -> None:
+        names = columns[edition.name]
+        own = cells.where(F.col(EDITION) == edition.name).select(*slots[: len(names)], EDITION, *trace)
+        rows = own.toDF(*names, EDITION, *(TRACE_PREFIX + name for name in trace))
+        if infer_types:
+            # What gold keeps as text must reach it unchanged, even if it looks like a number: 7.0 is not 7.
+            text = {source for name, source in edition.columns.items() if GOLD_SCHEMA[name].dataType == StringType()}
+            rows = with_inferred_types(rows, [name for name in names if name not in text])
+        with loading_silver(spark, silver_dir, edition.name, versions[edition.name]) as path:
+            rows.withColumn(LOAD_TIME, F.current_timestamp()).write.parquet(path, mode="overwrite")
             if before_commit:
                 before_commit(edition.name)
         log.info("wrote silver %s to %s", edition.name, path)
-        return True
 
     with session_defaults(spark, _WIDE_ROWS):
-        written = run_concurrently(spark, load, editions)
-    return [edition.name for edition, loaded in zip(editions, written) if loaded]
+        # One write cannot give each edition its own schema, so several writes share the parsed cells.
+        if len(pending) > 1 or infer_types:
+            cells.persist().count()
+        try:
+            run_concurrently(spark, load, pending)
+        finally:
+            cells.unpersist()
+            release(preview)
+    return [edition.name for edition in pending]
 
 
-def _edition_rows(files: DataFrame, edition: Edition, layout: Layout, infer_types: bool) -> DataFrame:
-    columns = [name for name in layout if name not in (EDITION, LOAD_TIME)]
-    # The id comes first, wherever a revised form has put it.
-    columns.sort(key=lambda name: name != edition.columns.get("id"))
-    own_files = files.where(F.col(EDITION) == edition.name)
-    rows = read_columns(own_files, {name: F.lit(name) for name in columns}, [edition])
-    if infer_types:
-        # What gold keeps as text must reach it unchanged, even if it looks like a number: 007 is not 7.
-        text = {source for name, source in edition.columns.items() if GOLD_SCHEMA[name].dataType == StringType()}
-        rows = with_inferred_types(materialize(rows, "silver-text"), [name for name in columns if name not in text])
-    return rows.withColumn(LOAD_TIME, F.current_timestamp())
+def _in(editions: Sequence[Edition]) -> Column:
+    return F.col(EDITION).isin([edition.name for edition in editions])
 
 
-def _discover_layouts(files: DataFrame, editions: Sequence[Edition]) -> dict[str, Layout]:
-    """Find every edition's columns in one scan. Only their names and checksums leave the cluster."""
-    layouts: dict[str, Layout] = {edition.name: {} for edition in editions}
-    forms = (
-        files.where(F.col(EDITION).isin(list(layouts)))
-        .groupBy(EDITION, header_record())
-        .agg(F.sum(F.xxhash64("csv_text").cast("decimal(20,0)")).alias("checksum"))
-    )
+def _preview(files: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """The first scan, stored: each file's ``header`` and ``checksum``, and the blocks of the oversized ones."""
+    blocks = F.when(is_oversized(), split_blocks(file_text(), BLOCK_RECORDS))
+    described = with_part_columns(files).withColumns({"header": header_record(), "checksum": F.xxhash64("csv_text")})
+    about = ["file_id", EDITION, "records_before", *kept, "header", "checksum"]
+    return materialize(described.select(*about, F.posexplode_outer(blocks).alias("block_no", "block")), "headers")
+
+
+def _discover_layouts(preview: DataFrame, editions: Sequence[Edition], max_columns: int) -> dict[str, Layout]:
+    """Every edition's columns. Only their names and checksums leave the cluster."""
+    checksum = F.sum(F.col("checksum").cast("decimal(20,0)")).alias("checksum")
+    forms = preview.where(F.coalesce("block_no", F.lit(0)) == 0).groupBy(EDITION, "header").agg(checksum)
     columns = (
         forms.select(EDITION, "checksum", F.posexplode(clean_headers(editions)).alias("place", "name"))
         .groupBy(EDITION, "name")
         .agg(F.min("place").alias("place"), F.sum("checksum").alias("checksum"))
     )
-    found = columns.orderBy("place", "name").limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the files have more than {MAX_COLUMNS} different columns; do some lack their header?")
-    for row in found:
+    layouts: dict[str, Layout] = {edition.name: {} for edition in editions}
+    for row in columns.orderBy("place", "name").limit(len(editions) * max_columns + 1).collect():
         layouts[row[EDITION]][row["name"]] = int(row["checksum"])
+        if len(layouts[row[EDITION]]) > max_columns:
+            raise ValueError(f"edition {row[EDITION]} has more than {max_columns} columns; do files lack their header?")
     return layouts
+
+
+def _column_order(edition: Edition, layout: Layout) -> list[str]:
+    """The id comes first, wherever a revised form has put it."""
+    names = (name for name in layout if name not in (EDITION, LOAD_TIME))
+    return sorted(names, key=lambda name: name != edition.columns.get("id"))

@@ -8,11 +8,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallylake.functions.text import blank_to_null, is_blank, names_where
 from tallylake.operators.conform import require_schema
+from tallylake.operators.frequencies import tally
 from tallylake.operators.joins import salted_join
-from tallylake.plans.quality import repeated_ids
 from tallylake.questionnaire import EDITION, GOLD_COLUMNS, GOLD_SCHEMA, PLAUSIBLE_AGES, QUESTIONS, RESPONDENT
 from tallylake.sources.lake import read_gold, write_by_edition
-from tallylake.sources.storage import Folder, require_outside
+from tallylake.sources.storage import Folder, materialize, require_outside
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
@@ -25,10 +25,11 @@ def with_reasons(gold: DataFrame) -> DataFrame:
     A row fails if its id is blank or shared with any other row of the edition, if its age is given but
     not from 14 to 100, or if it answers no question at all.
     """
-    repeated = repeated_ids(gold)
+    # Null and blank ids are counted too, since a flood of them needs spreading like any hot key.
+    repeated = materialize(tally(gold, *RESPONDENT).where(F.col("total") > 1), "repeated-ids")
     checks = {
         "missing_id": is_blank("id"),
-        "repeated_id": F.isnotnull("total"),
+        "repeated_id": F.isnotnull("total") & ~is_blank("id"),
         "bad_age": ~F.col("idade").between(*PLAUSIBLE_AGES),
         "no_answers": F.coalesce(*map(blank_to_null, QUESTIONS)).isNull(),
     }

@@ -14,10 +14,12 @@ from tallylake.questionnaire import EDITION, EDITIONS, GOLD_COLUMNS, Edition
 from tallylake.sources.deliveries import (
     clean_headers,
     file_text,
+    first_parts,
     header_record,
     header_width,
     raw_headers,
     read_records,
+    with_part_columns,
 )
 
 
@@ -30,7 +32,7 @@ def csv_records(files: DataFrame) -> DataFrame:
 
 def clean_header_names(files: DataFrame, editions: Sequence[Edition] = EDITIONS) -> DataFrame:
     """Every header of every file beside the column name that the load gives it."""
-    headers = files.select("file_id", EDITION, header_record())
+    headers = first_parts(files).select("file_id", EDITION, header_record())
     trail = F.arrays_zip(raw_headers().alias("raw_header"), clean_headers(editions).alias("column_name"))
     cells = headers.select("file_id", F.posexplode(trail).alias("place", "trail"))
     return cells.select("file_id", (F.col("place") + 1).alias("header_no"), "trail.*")
@@ -43,7 +45,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     rows = records.select(EDITION, "headers", F.when(F.col("record_no") > 0, F.col("cells")).alias("cells"))
     cells = (
         rows.select(EDITION, "cells", F.posexplode_outer("headers").alias("place", "raw_header"))
-        .withColumn("cell", F.nullif(F.get("cells", "place"), F.lit("")))
+        .withColumn("cell", cell_value(F.get("cells", "place")))
         .withColumn("fits", fitting_types(F.col("cell")))
     )
     number = F.when(fits_type(F.col("fits"), "double"), F.col("cell").try_cast("double"))
@@ -62,8 +64,9 @@ def mapping_coverage(files: DataFrame, editions: Sequence[Edition] = EDITIONS) -
     A missing source turns into nulls during the load; this is where that becomes visible.
     """
     records = F.greatest(count_records(file_text()) - 1, F.lit(0))
-    sized = files.select(EDITION, header_record(), records.alias("records"))
-    forms = sized.groupBy(EDITION, "header").agg(F.count("header").alias("files"), F.sum("records").alias("records"))
+    sized = with_part_columns(files).select(EDITION, "part", header_record(), records.alias("records"))
+    begun = F.count_if(F.isnotnull("header") & (F.col("part") == 0))
+    forms = sized.groupBy(EDITION, "header").agg(begun.alias("files"), F.sum("records").alias("records"))
 
     column_maps = {edition.name: dict(edition.columns) for edition in editions}
     maps = nested_literal(column_maps, "map<string,map<string,string>>")

@@ -1,45 +1,49 @@
 """A folder of CSV files as a bronze table. The files are only read.
 
 Spark's CSV reader cannot split a file whose cells may hold line breaks, so one task would read a
-huge export alone. Here such a file is read as lines, which does split, and the count of quotes so
-far tells which line breaks lie inside a cell.
+huge export alone. Here such a file is read as lines, which does split, and comes out as several
+parts. Its id, record numbers and cells, and which other files it equals, are the same at any size.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.csv_text import first_record
-from tallylake.operators.joins import attach
+from tallylake.functions.csv_text import count_records, ends_inside_quotes, first_record, without_byte_order_mark
 from tallylake.questionnaire import EDITION, EDITIONS, Edition
+from tallylake.sources.deliveries import ORDINARY_FILE_BYTES, with_part_columns
 from tallylake.sources.storage import Folder, materialize
 
-WHOLE_FILE_BYTES = 8 * 1024 * 1024
-CHUNK_LINES = 400
+CHUNK_LINES = 5_000
 CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
 
-_FILE = ["file_name", EDITION, "arrived_at"]
+_FILE = ["file_id", EDITION, "file_name", "arrived_at"]
+_CHUNK = ["file_id", "chunk"]
 
 
 def read_csv_folder(
     spark: SparkSession,
     folder: str,
     editions: Sequence[Edition] = EDITIONS,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    whole_file_bytes: int = ORDINARY_FILE_BYTES,
     chunk_lines: int = CHUNK_LINES,
 ) -> DataFrame:
     """Read all UTF-8 ``*.csv`` files below the folder into the schema of the table ``export_files``.
 
     A file belongs to the first edition named in its path below the folder, as in ``2024/a.csv`` or
-    ``answers_2024.csv``; a file that names none raises ``ValueError``. A file above
-    ``whole_file_bytes`` becomes many small deliveries, each with the header and some whole records.
+    ``answers_2024.csv``; a file that names none raises ``ValueError``. If any file is larger than
+    ``whole_file_bytes``, the result also has the columns of ``with_part_columns``. A file that ends inside
+    a quoted cell fails the job that reads it.
     """
-    reader = spark.read.options(**CSV_FILES)
-    about = describe_file(Folder(spark, folder), editions)
+    reader, root = spark.read.options(**CSV_FILES), Folder(spark, folder)
+    about = describe_file(root, editions)
     small = F.col("_metadata.file_size") <= whole_file_bytes
 
     listing = reader.format("binaryFile").load(folder).select(*about, small.alias("small"))
@@ -47,64 +51,105 @@ def read_csv_folder(
     if stray:
         raise ValueError(f"cannot tell the edition of {stray} in {folder}")
 
-    parts = reader.text(folder, wholetext=True).where(small).select(*about, F.lit(0).alias("part"), "value")
-    if all_small is False:
-        lines = reader.text(folder, wholetext=False, lineSep="\n").where(~small)
-        parts = parts.unionByName(_glue_chunks(_read_chunks(lines, about, chunk_lines)))
-    return as_deliveries(parts)
+    files = as_deliveries(reader.text(folder, wholetext=True).where(small), root, editions)
+    if all_small is not False:
+        return files
+    chunks = _read_chunks(reader.text(folder, wholetext=False, lineSep="\n").where(~small), about, chunk_lines)
+    return with_part_columns(files).unionByName(_as_parts(chunks))
 
 
 def describe_file(root: Folder, editions: Sequence[Edition] = EDITIONS) -> list[Column]:
-    """``file_name``, the edition and ``arrived_at``, from the metadata of a file source below ``root``."""
+    """``file_id``, the edition, ``file_name`` and ``arrived_at``, from the metadata of a file source below ``root``."""
     steps = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/+")
     name = F.array_join(F.slice(steps, len(re.split("/+", root.uri.rstrip("/"))) + 1, F.array_size(steps)), "/")
     known = "|".join(sorted((re.escape(edition.name) for edition in editions), key=len, reverse=True))
     edition = F.regexp_substr(name, F.lit(f"(?<![0-9])(?:{known})(?![0-9])"))
     modified = F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time"))
-    return [value.alias(column) for value, column in zip((name, edition, modified), _FILE)]
+    return [value.alias(column) for value, column in zip((F.xxhash64(name), edition, name, modified), _FILE)]
 
 
-def as_deliveries(parts: DataFrame) -> DataFrame:
-    """Turn the described text ``value`` of each ``part`` of a file into a row of ``export_files``."""
-    file_id = F.xxhash64("file_name", F.col("part").cast("bigint")).alias("file_id")
-    return parts.select(file_id, EDITION, "file_name", "arrived_at", F.col("value").alias("csv_text"))
+def as_deliveries(texts: DataFrame, root: Folder, editions: Sequence[Edition] = EDITIONS) -> DataFrame:
+    """Turn the whole texts of a file source below ``root`` into rows of ``export_files``."""
+    left_open = ends_inside_quotes(without_byte_order_mark(F.col("value")))
+    checked = F.when(left_open, _refuse_open_quote()).otherwise(F.col("value"))
+    return texts.select(*describe_file(root, editions), "value").select(*_FILE, checked.alias("csv_text"))
+
+
+def _refuse_open_quote() -> Column:
+    return F.raise_error(F.concat("file_name", F.lit(" has a quote that is never closed; was the file cut off?")))
 
 
 def _read_chunks(lines: DataFrame, about: Sequence[Column], chunk_lines: int) -> DataFrame:
-    """Store the text in chunks of consecutive lines, each with its place in the file and its ``quotes``."""
-    numbered = lines.select("_metadata", "value", F.monotonically_increasing_id().alias("line"))
-    runs = numbered.groupBy("_metadata", F.expr(f"line div {chunk_lines}").alias("run")).agg(_joined_in_order("line"))
-    chunks = runs.select(
-        *about,
-        F.struct("_metadata.file_block_start", "run").alias("chunk"),
-        "value",
-        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
-        F.col("value").rlike(r"[^\r\n]").alias("has_records"),
-    )
-    return materialize(chunks, "csv-chunks")
+    """Store the text as chunks of consecutive lines, without a shuffle. A second scan might split it elsewhere."""
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = np.arange(len(batch)) % chunk_lines == 0
+            for key in (batch["file_id"].to_numpy(), batch["chunk"].field(0).to_numpy()):
+                starts[1:] |= key[1:] != key[:-1]
+            offsets = np.append(np.flatnonzero(starts), len(batch))
+            joined = pc.binary_join(pa.ListArray.from_arrays(offsets, batch["value"].cast(pa.string())), "\n")
+            yield batch.filter(starts).drop_columns("value").append_column("value", joined)
 
+    chunk = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line")).alias("chunk")
+    numbered = lines.select(*about, "_metadata.file_size", chunk, "value")
+    return materialize(numbered.mapInArrow(join_lines, numbered.schema), "csv-chunks")
 
-def _glue_chunks(chunks: DataFrame) -> DataFrame:
-    """Glue each chunk that starts inside quotes to the one before it, and give every such ``part`` the header."""
-    files = chunks.groupBy("file_name").agg(F.sum("quotes").alias("quotes"))
-    if broken := files.where(F.col("quotes") % 2 == 1).first():
-        raise ValueError(f"{broken['file_name']} has a quote that is never closed; was the file cut off?")
 
-    # Only a few numbers per chunk are sorted for a file, never its text. Part 0 holds the header.
-    so_far = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
-    outside_quotes = (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0
-    after_header = F.max("has_records").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
-    starts = chunks.withColumn("starts", outside_quotes & after_header)
-    placement = starts.select("file_name", "chunk", F.count_if("starts").over(so_far).alias("part"))
+def _place_chunks(chunks: DataFrame) -> DataFrame:
+    """For each chunk: its ``part``, whether it is that part ``alone``, and the records and lines before it.
 
-    placed = chunks.join(materialize(placement, "csv-placement"), ["file_name", "chunk"])
-    parts = placed.groupBy(*_FILE, "part").agg(_joined_in_order("chunk"))
-    parts = parts.withColumn("value", F.concat("value", F.lit("\n")))
-    headers = parts.where(F.col("part") == 0).select("file_name", first_record(F.col("value")).alias("header"))
-    headed = attach(parts, materialize(headers, "csv-headers"), ["file_name"])
-    text = F.when(F.col("part") == 0, F.col("value")).otherwise(F.concat("header", F.lit("\r\n"), "value"))
-    return materialize(headed.select(*_FILE, "part", text.alias("value")), "csv-parts")
+    A chunk is read both as if it began outside a quoted cell and as if inside one. Either it ends the same way
+    in both cases, or it keeps or flips the state. So only a few numbers per chunk are sorted for a file.
+    """
+    text, continued = F.col("value"), F.concat(F.lit('"\n'), "value")
+    readings = chunks.select(
+        *_CHUNK,
+        "file_name",
+        ends_inside_quotes(text).alias("opens"),
+        ends_inside_quotes(continued).alias("stays_open"),
+        count_records(text).alias("records"),
+        (count_records(continued) - 1).alias("records_if_continued"),
+        (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1).alias("lines"),
+    )
+    in_order = Window.partitionBy("file_id").orderBy("chunk")
+    so_far, before = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+    opens, stays_open, continues = F.col("opens"), F.col("stays_open"), F.col("continues")
+    settled = F.last(F.when(opens == stays_open, opens != F.col("flipped")), ignorenulls=True).over(so_far)
+    begun = F.sum(F.when(continues, F.col("records_if_continued")).otherwise(F.col("records"))).over(before)
+    states = (
+        readings.withColumn("flipped", F.count_if(opens & ~stays_open).over(so_far) % 2 == 1)
+        .withColumn("ends_open", F.coalesce(settled, F.lit(False)) != F.col("flipped"))
+        .withColumn("continues", F.lag("ends_open", default=False).over(in_order))
+        .withColumn("begun", F.coalesce(begun, F.lit(0)))
+    )
+    never_closed = F.col("ends_open") & F.isnull(F.lead("lines").over(in_order))
+    return states.select(
+        *_CHUNK,
+        F.count_if(~continues & (F.col("begun") > 0)).over(so_far).alias("part"),
+        F.when(never_closed, _refuse_open_quote()).otherwise(~continues & ~F.col("ends_open")).alias("alone"),
+        F.greatest(F.col("begun") - 1, F.lit(0)).alias("records_before"),
+        (F.sum("lines").over(so_far) - F.col("lines")).alias("lines_before"),
+    )
 
 
-def _joined_in_order(order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "value")))["value"], "\n").alias("value")
+def _as_parts(chunks: DataFrame) -> DataFrame:
+    """Glue the chunks that a quoted cell ties together, and give every part its file's header and digest."""
+    placed = chunks.join(materialize(_place_chunks(chunks), "csv-placement"), _CHUNK)
+    alone = F.col("alone") & (F.col("part") > 0)
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("chunk", "value")))["value"], "\n")
+    glued = placed.where(~alone).groupBy(*_FILE, "part")
+    glued = glued.agg(F.min("records_before").alias("records_before"), in_order.alias("value"))
+    text = F.concat("value", F.lit("\n"))
+
+    # Equal files are equally large, so this digest is only ever compared with others of its kind.
+    lines = placed.select("*", F.posexplode(F.split("value", "\n")).alias("place", "line"))
+    hashes = (F.xxhash64(F.lit(seed), F.col("lines_before") + F.col("place"), "line") for seed in range(3))
+    digest = F.concat_ws("/", EDITION, "file_size", *map(F.bit_xor, hashes)).alias("digest")
+    digests = lines.groupBy("file_id", EDITION, "file_size").agg(digest).select("file_id", "digest")
+    headers = glued.where(F.col("part") == 0).select("file_id", first_record(text).alias("header"))
+    wholes = materialize(headers.join(digests, "file_id"), "csv-files")
+
+    parts = glued.union(placed.where(alone).select(glued.columns)).join(wholes, "file_id")
+    headed = F.when(F.col("part") == 0, text).otherwise(F.concat("header", F.lit("\r\n"), text))
+    return parts.select(*_FILE, headed.alias("csv_text"), "part", "records_before", "digest")

@@ -1,22 +1,23 @@
 """The bronze layer: delivered CSV files, one per row, each read by its own header.
 
-``files`` is a table with at least ``file_id``, ``ano_pesquisa`` and ``csv_text``.
+``files`` is a table with at least ``file_id``, ``ano_pesquisa`` and ``csv_text``. A file too large for
+one row may come as several, each with the header and some whole records; see ``with_part_columns``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions import csv_text
-from tallylake.functions.expressions import let
+from tallylake.functions.expressions import let, nested_literal
 from tallylake.functions.headers import column_names
 from tallylake.questionnaire import EDITION, EDITIONS, Edition
 
 BLOCK_RECORDS = 500
-SMALL_FILE_BYTES = 128 * 1024
+ORDINARY_FILE_BYTES = 8 * 1024 * 1024
 
 
 def file_text() -> Column:
@@ -29,6 +30,26 @@ def delivery_digest() -> Column:
     return F.sha2(F.concat_ws("\n", EDITION, "csv_text"), 256).alias("digest")
 
 
+def with_part_columns(files: DataFrame) -> DataFrame:
+    """Add the columns that tie a file's rows together, unless the table has them; whole files need none.
+
+    ``part`` counts a file's rows from 0, ``records_before`` the data records in its earlier ones, and
+    ``digest`` is that of the whole file.
+    """
+    whole = {"part": F.lit(0).cast("bigint"), "records_before": F.lit(0).cast("bigint"), "digest": delivery_digest()}
+    return files.withColumns({name: value for name, value in whole.items() if name not in files.columns})
+
+
+def first_parts(files: DataFrame) -> DataFrame:
+    """One row per file, with its header and ``digest`` but perhaps not all its records."""
+    return with_part_columns(files).where(F.col("part") == 0)
+
+
+def is_oversized() -> Column:
+    """True for a text that one task should not parse alone."""
+    return F.coalesce(F.octet_length("csv_text") > ORDINARY_FILE_BYTES, F.lit(False))
+
+
 def header_record() -> Column:
     """A file's first record, as the column ``header``; null for an empty file."""
     return csv_text.first_record(file_text()).alias("header")
@@ -50,51 +71,65 @@ def header_width() -> Column:
     return F.array_size(csv_text.split_cells("header"))
 
 
-def read_blocks(files: DataFrame, **per_file: Column) -> DataFrame:
-    """Cut files into blocks of whole records and spread them evenly, so that no task parses a huge file alone.
+def cut_into_blocks(files: DataFrame, *kept: str, **per_file: Column) -> DataFrame:
+    """Cut oversized files into blocks of whole records; any other file is one block. Nothing is shuffled.
 
-    Returns ``file_id``, the edition, ``block_no``, the text of the ``block`` and the columns in
-    ``per_file``. These may refer to the file's ``header``; they are computed before the shuffle,
-    since Spark would otherwise evaluate them again for every record.
+    Returns ``file_id``, the edition, ``records_before``, ``block_no``, the text of the ``block``, and the columns
+    in ``kept`` and ``per_file``. The latter may refer to the file's ``header``; they are computed here, since
+    Spark would otherwise evaluate them again for every record.
     """
     text = file_text()
-    small = F.octet_length("csv_text") <= SMALL_FILE_BYTES
-    blocks = F.when(small, F.array(text)).otherwise(csv_text.split_blocks(text, BLOCK_RECORDS))
-    return (
-        files.select("file_id", EDITION, "csv_text", header_record())
-        .withColumns(per_file)
-        .select("file_id", EDITION, *per_file, F.posexplode(blocks).alias("block_no", "block"))
-        .repartition("file_id", "block_no")
+    blocks = F.when(is_oversized(), csv_text.split_blocks(text, BLOCK_RECORDS)).otherwise(F.array(text))
+    described = with_part_columns(files).withColumn("header", header_record()).withColumns(per_file)
+    return described.select(
+        "file_id", EDITION, "records_before", *kept, *per_file, F.posexplode(blocks).alias("block_no", "block")
     )
 
 
-def read_records(files: DataFrame, **per_file: Column) -> DataFrame:
-    """One row per record: ``file_id``, the edition, ``record_no``, the ``record`` and its ``cells``.
+def spread(blocks: DataFrame) -> DataFrame:
+    """Deal blocks evenly to all tasks."""
+    return blocks.repartition("file_id", "records_before", "block_no")
+
 
-    The header is record 0. Finish the cells that are needed with ``cell_value``. ``per_file`` adds
-    columns as in ``read_blocks``.
+def read_blocks(files: DataFrame, **per_file: Column) -> DataFrame:
+    """``cut_into_blocks``, with ordinary files staying in the task that scans them and oversized ones spread."""
+    ordinary, oversized = (cut_into_blocks(files.where(size), **per_file) for size in (~is_oversized(), is_oversized()))
+    return ordinary.union(spread(oversized))
+
+
+def records_of(blocks: DataFrame) -> DataFrame:
+    """One row per record, with its ``record_no`` in its file, the ``record`` and its ``cells``.
+
+    The header is record 0. Finish the cells that are needed with ``cell_value``.
     """
+    place = F.col("block_no").cast("bigint") * BLOCK_RECORDS + F.col("place")
     return (
-        read_blocks(files, **per_file)
-        .select("*", F.posexplode(csv_text.split_records("block")).alias("place", "record"))
-        .withColumn("record_no", F.col("block_no").cast("bigint") * BLOCK_RECORDS + F.col("place"))
+        blocks.select("*", F.posexplode(csv_text.split_records("block")).alias("place", "record"))
+        .withColumn("record_no", F.when(place > 0, place + F.col("records_before")).otherwise(0))
         .withColumn("cells", csv_text.split_cells("record"))
-        .drop("block_no", "block", "place")
+        .drop("records_before", "block_no", "block", "place")
     )
 
 
-def read_columns(files: DataFrame, sources: Mapping[str, Column], editions: Iterable[Edition] = EDITIONS) -> DataFrame:
-    """One row per data record, with a text column for each key of ``sources`` and the edition.
+def read_records(files: DataFrame, **per_file: Column) -> DataFrame:
+    """The ``records_of`` all files, with ``file_id``, the edition and the columns in ``per_file``."""
+    return records_of(read_blocks(files, **per_file))
 
-    ``sources`` gives the cleaned header name to take each column from. The value is null where the
-    cell is empty, the record is too short or the file has no such header.
-    """
 
-    def find_sources(names: Column) -> Column:
-        return F.array(*(F.array_position(names, source).cast("int") - 1 for source in sources.values()))
+def source_places(sources: Mapping[str, Sequence[str | None]], editions: Iterable[Edition] = EDITIONS) -> Column:
+    """Where the file's ``header`` has each of the cleaned names that ``sources`` lists for its edition."""
+    wanted = F.try_element_at(nested_literal(sources, "map<string,array<string>>"), EDITION)
 
-    records = read_records(files, places=let(clean_headers(editions), find_sources)).where(F.col("record_no") > 0)
-    values = [
-        csv_text.cell_value(F.get("cells", F.col("places")[index])).alias(name) for index, name in enumerate(sources)
-    ]
-    return records.select(*values, EDITION)
+    def find(names: Column) -> Column:
+        return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
+
+    return let(clean_headers(editions), find)
+
+
+def pick_cells(blocks: DataFrame, names: Sequence[str], *kept: str) -> DataFrame:
+    """One row per data record: its cells at the blocks' ``places`` under those names, and the ``kept`` columns.
+
+    A value is null where the cell is empty, the record is too short or the file has no such header.
+    """
+    values = (csv_text.cell_value(F.get("cells", F.get("places", at))).alias(name) for at, name in enumerate(names))
+    return records_of(blocks).where(F.col("record_no") > 0).select(*values, *kept)

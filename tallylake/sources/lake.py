@@ -4,26 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallylake.questionnaire import EDITION, EDITIONS, GOLD_SCHEMA, Edition
-from tallylake.sources.storage import Folder, OwnFolder
+from tallylake.sources.rewrites import Rewrite, finish_rewrites
+from tallylake.sources.storage import Folder
 from tallylake.sources.tables import table_path
 
 # Some stores cannot hold a column name that starts with a digit and put this before it.
 DIGIT_PREFIX = "q_"
+# Where a traced row comes from. Silver stores these under a prefix with which no cleaned header starts.
+TRACE_COLUMNS = {"file_name": StringType(), "record_no": LongType()}
+TRACE_PREFIX = "_"
+TRACED_GOLD_SCHEMA = StructType([*(StructField(*column) for column in TRACE_COLUMNS.items()), *GOLD_SCHEMA])
 
 _STREAM_LOG = "_spark_metadata"
-_REWRITES = "_rewrites"
 
-# Empty files that record how far a silver load or a gold rewrite has come.
+# Empty files that record how far a silver load has come.
 _BEGUN = "_BEGUN_"
 _LOADED = "_LOADED"
 _VERSION = "_VERSION_"
-_STAGED = "_STAGED"
-_PUBLISHED = "_PUBLISHED"
-_REPLACES = "_REPLACES_"
 
 
 def silver_path(silver_dir: str, edition: str) -> str:
@@ -43,6 +46,11 @@ def read_silver(spark: SparkSession, silver_dir: str, editions: Iterable[Edition
     return tables
 
 
+def stored_editions(spark: SparkSession, silver_dir: str, editions: Iterable[Edition] = EDITIONS) -> list[Edition]:
+    """Those of the editions that have a table in the silver folder."""
+    return [edition for edition in editions if Folder(spark, silver_path(silver_dir, edition.name)).exists()]
+
+
 @contextmanager
 def loading_silver(spark: SparkSession, silver_dir: str, edition: str, version: str) -> Iterator[str]:
     """Give the path at which to overwrite an edition's table. It counts as loaded once the block has ended.
@@ -67,9 +75,19 @@ def stored_name(silver: DataFrame, name: str) -> str:
     return prefixed if name[0].isdigit() and name not in silver.columns and prefixed in silver.columns else name
 
 
-def read_gold(spark: SparkSession, gold_dir: str) -> DataFrame:
-    """Read the gold table; the edition stays text even if all its folders look like numbers."""
-    return spark.read.schema(GOLD_SCHEMA).parquet(gold_dir)
+def read_gold(spark: SparkSession, gold_dir: str, traced: bool = False) -> DataFrame:
+    """Read the gold table; the edition stays text even if all its folders look like numbers.
+
+    ``traced`` adds each row's file name and record number, which are null unless its load recorded them.
+    """
+    return spark.read.schema(TRACED_GOLD_SCHEMA if traced else GOLD_SCHEMA).parquet(gold_dir)
+
+
+def is_traced(spark: SparkSession, gold_dir: str) -> bool:
+    """Whether any edition of the gold table records where its rows come from; one file of each tells."""
+    examples = {path.rpartition("/")[0]: unquote(path) for path in read_gold(spark, gold_dir).inputFiles()}
+    stored = spark.read.parquet(*examples.values(), mergeSchema=True).columns if examples else []
+    return TRACE_COLUMNS.keys() <= set(stored)
 
 
 def write_by_edition(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> None:
@@ -95,34 +113,23 @@ def replace_editions(rows: DataFrame, gold_dir: str, editions: Iterable[str]) ->
 def rewrite_editions(rows: DataFrame, gold_dir: str, editions: Iterable[str]) -> None:
     """Like ``replace_editions``, for rows that are computed from the gold table itself.
 
-    Overwriting a folder is not atomic, so a stop at the wrong moment would destroy the only copy.
-    The rows are therefore staged first, and ``finish_rewrites`` can complete the job from there.
+    They are written once and then moved into place. The replaced editions stay in the table's hidden
+    folder ``_rewrites`` as its previous version.
     """
-    stage = OwnFolder(Folder(rows.sparkSession, gold_dir) / _REWRITES, "stage")
-    write_by_edition(rows, f"{stage.path}/rows")
-    for edition in editions:
-        stage.mark(_REPLACES + edition)
-    stage.mark(_STAGED)
-    finish_rewrites(rows.sparkSession, gold_dir)
-    stage.remove()
+    rewrite = Rewrite(rows.sparkSession, gold_dir)
+    write_by_edition(rows, rewrite.new.path)
+    rewrite.replaces(f"{EDITION}={edition}" for edition in editions)
+    rewrite.commit()
 
 
-def finish_rewrites(spark: SparkSession, gold_dir: str) -> None:
-    """Publish what ``rewrite_editions`` has fully staged but not yet published.
+def prepare_for_change(spark: SparkSession, gold_dir: str) -> None:
+    """Complete a stopped ``rewrite_editions``. Every job that changes gold in place calls this before it reads it.
 
-    Every job that changes the gold table in place calls this before it reads the table. A table that
-    a stream appends to is refused, because its readers see only the files in the stream's own log.
+    A table that a stream appends to is refused, because its readers see only the files in the stream's own log.
     """
-    gold = Folder(spark, gold_dir)
-    if gold.is_marked(_STREAM_LOG):
+    if Folder(spark, gold_dir).is_marked(_STREAM_LOG):
         raise ValueError(f"{gold_dir} is written by a stream and cannot be changed in place")
-    rewrites = gold / _REWRITES
-    for stage in (rewrites / name for name in rewrites.names()):
-        markers = stage.names()
-        if _STAGED in markers and _PUBLISHED not in markers:
-            editions = [marker.removeprefix(_REPLACES) for marker in markers if marker.startswith(_REPLACES)]
-            replace_editions(read_gold(spark, f"{stage.path}/rows"), gold_dir, editions)
-            stage.mark(_PUBLISHED)
+    finish_rewrites(spark, gold_dir)
 
 
 def _overwrite(rows: DataFrame, path: str, partitions: Sequence[str], mode: str) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tallylake.questionnaire import EDITION
 from tallylake.session import session_defaults
-from tallylake.sources.csv_folder import CSV_FILES, as_deliveries, describe_file
+from tallylake.sources.csv_folder import CSV_FILES, as_deliveries
 from tallylake.sources.storage import Folder
 
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
@@ -55,7 +55,7 @@ def read_csv_feed(spark: SparkSession, folder: str, **options: int | str) -> Dat
     large for an executor's memory belong to the batch load.
     """
     texts = spark.readStream.options(**_ANY_AGE, **CSV_FILES, **options).text(folder, wholetext=True)
-    files = as_deliveries(texts.select(*describe_file(Folder(spark, folder)), F.lit(0).alias("part"), "value"))
+    files = as_deliveries(texts, Folder(spark, folder))
     stray = F.raise_error(F.concat(F.lit("cannot tell the edition of "), "file_name"))
     return files.withColumn(EDITION, F.coalesce(EDITION, stray))
 

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallylake.functions.expressions import nested_literal
 from tallylake.functions.submissions import timeliness
 from tallylake.operators.conform import conform
 from tallylake.questionnaire import EDITION, EDITIONS, GOLD_COLUMNS, GOLD_SCHEMA, Edition
-from tallylake.sources.deliveries import delivery_digest, read_columns
+from tallylake.sources.deliveries import cut_into_blocks, pick_cells, source_places
 from tallylake.sources.tables import SCHEMAS
 from tallylake.streaming.feed import first_deliveries, start
 
@@ -27,14 +26,14 @@ def load_arriving_files(
     every: str | None = None,
     editions: Sequence[Edition] = EDITIONS,
 ) -> StreamingQuery:
-    """Append the records of each arriving CSV file to a gold table, skipping files that came before."""
-
-    def source_of(column: str) -> Column:
-        names = {edition.name: edition.columns[column] for edition in editions if column in edition.columns}
-        return F.try_element_at(nested_literal(names, "map<string,string>"), EDITION)
-
-    new_files = first_deliveries(files.select("file_id", EDITION, "csv_text", delivery_digest()), "digest")
-    cells = read_columns(new_files, {name: source_of(name) for name in GOLD_COLUMNS if name != EDITION}, editions)
+    """Append the records of each arriving CSV file to a gold table, skipping files that came before.
+
+    Repeats are found block by block, so the one shuffle that this takes also spreads an oversized file.
+    """
+    names = [name for name in GOLD_COLUMNS if name != EDITION]
+    places = source_places({edition.name: list(map(edition.columns.get, names)) for edition in editions}, editions)
+    blocks = cut_into_blocks(files, "digest", places=places).withColumn("key", F.concat_ws("/", "digest", "block_no"))
+    cells = pick_cells(first_deliveries(blocks, "key"), names, EDITION)
     rows = conform(cells, {name: name for name in GOLD_COLUMNS}, GOLD_SCHEMA)
     writer = rows.writeStream.format("parquet").partitionBy(EDITION).option("path", gold_dir)
     return start(files.sparkSession, writer, checkpoint_dir, every)

@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallylake.plans.intake import clean_header_names, csv_records, infer_column_types
+from tallylake.sources import deliveries
 from tallylake.sources.deliveries import BLOCK_RECORDS, read_blocks
 from tests.support import FILES, as_csv, frame, rows_of
 
@@ -30,7 +31,8 @@ def test_written_cells_come_back_exactly(spark, examples):
     assert {row[:2]: row[2] for row in rows_of(csv_records(frame(spark, FILES, files)))} == expected
 
 
-def test_a_large_file_is_cut_into_blocks_and_keeps_its_record_numbers(spark):
+def test_a_large_file_is_cut_into_blocks_and_keeps_its_record_numbers(spark, monkeypatch):
+    monkeypatch.setattr(deliveries, "ORDINARY_FILE_BYTES", 100_000)
     records = [[str(number), 'two\n\nlines, "quoted" ' * 8] for number in range(4 * BLOCK_RECORDS + 1)]
     files = frame(spark, FILES, [(1, "2024", as_csv(records, "\r\n\n"))])
     assert read_blocks(files).count() == 5
@@ -54,6 +56,7 @@ def test_a_huge_cell_stays_whole(spark):
         ("2024", ["('P1', 'Genero')"], ["p1_genero"]),
         ("2023", ["('P1 ', 'Genero')", "('P1 ', 'Genero')", "('P', 'a', 'b',)"], ["genero", "genero_1", "a"]),
         ("2023", ["('P',)", "('P', 'gota d'água')", "('P', \"d'água\")", "12"], ["p", "p_gota_d_gua", "d_gua", "12"]),
+        ("2023", ["(1, 'Idade')", "('P', 'Genero', 3)", "(-.5, 7)", "(01, 'a')"], ["idade", "genero", "7", "01_a"]),
         ("2023", ["('P', '')", "('P', 'a') b"], ["col_1", "p_a_b"]),
     ],
 )

@@ -1,9 +1,15 @@
 """Reading real CSV files from a folder, whole and in splits."""
 
+import random
+
 import pytest
+from pyspark.errors import PySparkException
 
-from tallylake.plans.intake import csv_records
+from tallylake.jobs.audit import audit_files
+from tallylake.jobs.flow import Lake, run_flow
+from tallylake.plans.intake import clean_header_names, csv_records, mapping_coverage
 from tallylake.sources.csv_folder import read_csv_folder
+from tallylake.sources.lake import read_gold
 from tallylake.sources.tables import SCHEMAS
 from tests.support import as_csv, rows_of, settings
 
@@ -38,19 +44,42 @@ def test_a_large_file_is_split_between_records_only(spark, tmp_path, prefix, lin
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
         parts = read_csv_folder(spark, str(tmp_path), whole_file_bytes=1_000, chunk_lines=7)
     assert parts.count() > 100
-    assert sorted(row.cells for row in csv_records(parts).collect()) == sorted(records)
+    assert sorted(row[1:] for row in rows_of(csv_records(parts))) == list(enumerate(records, 1))
+
+
+def test_files_give_the_same_results_whole_and_split(spark, tmp_path):
+    # Made-up records with stray quotes, ragged ends and quoted line breaks.
+    shapes = ['{},monitor 27",a', '{},"two\nlines ""x""\n",b', "{}", '{},a"b""c,"\n\n,"', '{},"q"z"w,c,d', ""]
+    chance = random.Random(0)
+    text = "0.a) Token,b,c\r\n" + "\n".join(chance.choice(shapes).format(number) for number in range(2_000))
+    (tmp_path / "in" / "2024").mkdir(parents=True)
+    for name, content in {"a": text, "copy": text, "crlf": text.replace("a\n", "a\r\n"), "edit": text.replace("999", "#99")}.items():
+        (tmp_path / "in" / "2024" / f"{name}.csv").write_bytes((content + "\n1,2,3").encode())
+
+    def results(name, **sizes):
+        files, folders = read_csv_folder(spark, str(tmp_path / "in"), **sizes), Lake.under(str(tmp_path / name))
+        run_flow(spark, files, folders, ["silver", "gold"], traced=True)
+        audit = audit_files(files, folders.reports)
+        tables = [audit, spark.read.parquet(folders.reports), read_gold(spark, folders.gold, traced=True)]
+        return list(map(rows_of, [*tables, csv_records(files), mapping_coverage(files), clean_header_names(files)]))
+
+    whole = results("whole")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        assert results("split", whole_file_bytes=1_000, chunk_lines=5) == whole
+    assert sum(row[-1] is not None for row in whole[0]) == 1
 
 
-def test_a_large_file_with_an_open_quote_is_refused(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [1_000, 1_000_000])
+def test_a_file_with_an_open_quote_is_refused(spark, tmp_path, whole_file_bytes):
     # Deliberately broken for the test.
     (tmp_path / "2024.csv").write_text('n,text\n1,"never closed\n' + "2,plain\n" * 500)
-    with pytest.raises(ValueError, match="2024.csv has a quote that is never closed"):
-        read_csv_folder(spark, str(tmp_path), whole_file_bytes=1_000)
+    with pytest.raises(PySparkException, match="2024.csv has a quote that is never closed"):
+        csv_records(read_csv_folder(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)).collect()
 
 
 def test_cells_equal_those_of_sparks_csv_reader(spark, tmp_path):
     records = [["id", "text"], ["1", 'say "hi",\nthen go'], ["2", ""], ["3", "  "], ["4"], ["5", "a\\b", "surplus"]]
-    (tmp_path / "2024.csv").write_text(as_csv(records))
+    (tmp_path / "2024.csv").write_text(as_csv(records) + '6,monitor 27"\n7 "x,y" z\n8,"a"b\n9,a""b\n')
     native = spark.read.options(header=True, multiLine=True, escape='"').csv(str(tmp_path))
     parsed = csv_records(read_csv_folder(spark, str(tmp_path)))
     assert sorted(tuple(row.cells) for row in parsed.collect()) == rows_of(native)

@@ -1,6 +1,7 @@
 """What the batch jobs leave on disk, also after reruns and stops."""
 
 from datetime import datetime
+from itertools import count, product
 from pathlib import Path
 
 import pytest
@@ -13,8 +14,9 @@ from tallylake.plans.queries import latest_response_per_token
 from tallylake.plans.reports import REPORTS
 from tallylake.questionnaire import EDITION_NAMES, EDITIONS, GOLD_COLUMNS, GOLD_SCHEMA, Edition
 from tallylake.sources import catalog, lake
+from tallylake.sources.storage import Folder
 from tallylake.sources.tables import SCHEMAS
-from tests.support import FILES, as_csv, final_plan, frame, rows_of
+from tests.support import FILES, as_csv, final_plan, frame, rows_of, sample_dir
 
 DELIVERIES = [
     (1, "2023", "\"('a', 'id')\",\"('b', 'Idade')\"\n1,31.5\n2,\n"),
@@ -66,6 +68,23 @@ def test_a_rerun_of_the_flow_replaces_every_layer(spark, folders):
     assert spark.sql("SELECT max(idade) FROM gold").first()[0] == 31
 
 
+def test_a_rerun_of_one_edition_leaves_the_others_and_their_reports(spark, folders):
+    files = spark.read.parquet(f"{sample_dir('sf0.01')}/export_files.parquet")
+    run_flow(spark, files, folders)
+    ids, reports = ids_in(spark, folders.gold), rows_of(publish.read_reports(spark, folders.reports))
+    others = {path: time for path, time in data_files(folders.gold).items() if "=2024" not in str(path)}
+    run_flow(spark, files, folders, editions=EDITIONS[1:2])
+    assert ids_in(spark, folders.gold) == ids and others.items() <= data_files(folders.gold).items()
+    assert rows_of(publish.read_reports(spark, folders.reports)) == reports
+    assert {row[0] for row in reports} == set(REPORTS)
+
+
+def test_reports_are_withheld_if_gold_lacks_an_edition_that_was_not_named(spark, folders):
+    run_flow(spark, frame(spark, FILES, DELIVERIES), folders, ["silver"])
+    with pytest.raises(ValueError, match="2023 has 2 silver rows but 0 gold rows"):
+        run_flow(spark, None, folders, ["gold", "reports"], EDITIONS[1:2])
+
+
 def test_reports_are_withheld_if_gold_lacks_rows(spark, folders):
     run_flow(spark, frame(spark, FILES, DELIVERIES[:2]), folders, ["silver", "gold"])
     run_flow(spark, frame(spark, FILES, DELIVERIES), folders, ["silver"])
@@ -155,10 +174,10 @@ def test_loaded_silver_feeds_the_jobs_that_read_silver(spark, folders, infer_typ
     assert {row.id for row in silver_answers_long(spark, folders.silver).collect()} == {"7", "x", "y"}
 
 
-def test_too_many_columns_stop_the_load(spark, folders, monkeypatch):
-    monkeypatch.setattr(silver, "MAX_COLUMNS", 3)
-    with pytest.raises(ValueError, match="more than 3"):
-        silver.load_silver(frame(spark, FILES, DELIVERIES), folders.silver)
+def test_too_many_columns_stop_the_load(spark, folders):
+    silver.load_silver(frame(spark, FILES, DELIVERIES), folders.silver, max_columns=3)
+    with pytest.raises(ValueError, match="2024 has more than 2"):
+        silver.load_silver(frame(spark, FILES, DELIVERIES), folders.silver, max_columns=2)
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -230,17 +249,16 @@ def test_the_audit_sets_ragged_records_aside(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path))) == [(1, 2, 2, 1, "short"), (1, 3, 2, 3, '"x\ny",2,')]
 
 
-def lose_editions_and_stop(rows, gold_dir, editions):
-    """The worst moment to stop: the old files are gone and the new ones are not yet in place."""
-    for edition in editions:
-        rows.limit(0).drop("ano_pesquisa").write.parquet(f"{gold_dir}/ano_pesquisa={edition}", mode="overwrite")
-    raise Stop
+def stop_at_call(function, number):
+    calls = count(1)
+    return lambda *arguments: stop() if next(calls) == number else function(*arguments)
+
+
+COMMIT_STEPS = [("write_text", 1), *product(["mark"], range(1, 4)), *product(["move_to"], range(1, 5))]
 
 
-@pytest.mark.parametrize(
-    ("step", "failure"), [("write_by_edition", stop), ("replace_editions", lose_editions_and_stop)]
-)
-def test_a_stopped_merge_can_be_run_again(spark, gold_dir, tmp_path, monkeypatch, step, failure):
+@pytest.mark.parametrize(("step", "call"), COMMIT_STEPS)
+def test_a_stopped_merge_can_be_run_again(spark, gold_dir, tmp_path, monkeypatch, step, call):
     noon = datetime(2025, 11, 1, 12)
     names = ("submission_id", "change_kind", "submitted_at", "ano_pesquisa", "id")
     changes = [
@@ -255,7 +273,7 @@ def test_a_stopped_merge_can_be_run_again(spark, gold_dir, tmp_path, monkeypatch
     anonymous, untouched = str(tmp_path / "anonymous"), data_files(f"{gold_dir}/ano_pesquisa=2023")
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(lake, step, failure)
+        patch.setattr(Folder, step, stop_at_call(getattr(Folder, step), call))
         merge.merge_submissions(submissions, gold_dir, anonymous)
     for _ in range(2):
         merge.merge_submissions(submissions, gold_dir, anonymous)
