@@ -58,6 +58,14 @@ def run_sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.int64) ->
     return sums
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of non-negative keys; sorting them with their places attached is several times faster."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1
+
+
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """One list per run of the values."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -134,11 +134,12 @@ def format_conversations(
             template = template or ChatTemplate(source, trained_roles)
             for rows in portions(batch["chars"].to_numpy(), _BATCH_CHARS):
                 found = batch[rows].to_pylist()
-                encoded = [row | template.encode((turn["role"], turn["text"]) for turn in row["turns"]) for row in found]
+                encoded = [row | template.encode(map(itemgetter("role", "text"), row["turns"])) for row in found]
                 yield pa.RecordBatch.from_pylist(encoded, _FORMATTED)
 
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    stretch = F.struct(F.col("conv_id").cast("long").alias("conv_id"), F.floor(F.col("turn") / STRETCH_TURNS).alias("at"))
+    at = F.floor(F.col("turn") / STRETCH_TURNS).alias("at")
+    stretch = F.struct(F.col("conv_id").cast("long").alias("conv_id"), at)
     rows = in_small_batches(turns).select(
         stretch.alias("stretch"),
         F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text).alias("turn"),

@@ -117,7 +117,9 @@ def _audit(graph: DataFrame, descent: Descent, seed: int) -> float:
     sample = graph.select("node", "part", "vector", descent.links().alias("links"))
     sample = sample.orderBy(F.xxhash64(F.lit(seed), "node")).limit(AUDITED_NODES).toArrow()
     parts, ids = sample["part"].to_numpy(), sample["node"].to_numpy()
-    by_part = {part: (ids[parts == part], as_matrix(sample["vector"].filter(parts == part), True)) for part in set(parts)}
+    by_part = {
+        part: (ids[parts == part], as_matrix(sample["vector"].filter(parts == part), unit=True)) for part in set(parts)
+    }
     shared = graph.sparkSession.sparkContext.broadcast(by_part)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +172,7 @@ def _count_exactly(crowded: DataFrame, components: DataFrame, nodes: DataFrame,
 
     vectors = nodes.select("node", "copies", "point.vector")
     dense = components.join(crowded, "node", "semi").select(F.col("component_id").alias("node")).distinct()
-    centres = materialize(vectors.join(dense, "node").select("node", "vector").toDF("component_id", "centre"), "centres")
+    centres = materialize(vectors.drop("copies").join(dense, "node").toDF("component_id", "centre"), "centres")
     half_angle = math.cos(math.acos(min_cosine) / 2) + 1e-9
     settled = F.coalesce(F.nanvl(_cosine("vector", "centre"), F.lit(0.0)) >= half_angle, F.lit(False))
     members = components.join(vectors, "node").join(centres, "component_id").withColumn("settled", settled)

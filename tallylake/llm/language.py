@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import as_lists, bytes_of, from_lists, run_sums, text_batches
+from tallylake.llm.arrays import as_lists, bytes_of, run_sums, text_batches
 from tallylake.llm.frames import broadcast_if_small, in_small_batches
 from tallylake.sources.storage import materialize, release
 
@@ -78,7 +78,8 @@ def fit_profiles(docs: DataFrame) -> Profiles:
             seen = np.flatnonzero(counts)
             yield pa.record_batch({"cell": languages.index(language) * _FEATURES + seen, "count": counts[seen]})
 
-    cells = texts.mapInArrow(count, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    cells = texts.mapInArrow(count, "cell long, count long").groupBy("cell")
+    cells = cells.agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((len(languages), _FEATURES), np.float32)
     counts.ravel()[cells["cell"].to_numpy()] = cells["count"].to_numpy()
     return Profiles(languages, counts)

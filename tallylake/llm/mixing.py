@@ -95,7 +95,8 @@ def _draw(sized: DataFrame, weights: DataFrame, budget: float, max_repeats: floa
     # Whole copies cross a boundary wherever they stand; leaving them out of the sum keeps it exact.
     whole = F.floor(expected)
     end, start = (F.floor((F.col("place") - back) * (expected - whole) + offset) for back in (0, 1))
-    return rows.join(starts, cell).withColumn("place", place).withColumn("copies", whole + F.least(end - start, F.lit(1)))
+    copies = whole + F.least(end - start, F.lit(1))
+    return rows.join(starts, cell).withColumn("place", place).withColumn("copies", copies)
 
 
 def _targets(lanes: DataFrame, weights: DataFrame, budget: float, max_repeats: float) -> DataFrame:

@@ -117,7 +117,8 @@ def _sketch_documents(texts: DataFrame, shingle_words: int) -> DataFrame:
             prints = [hashlib.sha256(shingles[start:end]).digest()[:16] for start, end in pairwise(offsets)]
             registers = [row.tobytes() for row in sketch_sets(shingles, offsets)]
             keys = {name: batch[name] for name in ("doc_id", "text_hash")}
-            yield pa.record_batch({**keys, "n_shingles": np.diff(offsets), "fingerprint": prints, "registers": registers})
+            sketches = {"n_shingles": np.diff(offsets), "fingerprint": prints, "registers": registers}
+            yield pa.record_batch(keys | sketches)
 
     largest = F.max(F.struct("n_shingles", "text_hash", "fingerprint", "registers")).alias("largest")
     by_id = texts.mapInArrow(sketch, _SKETCH).groupBy("doc_id").agg(largest, F.count("*").alias("n_rows"))

@@ -78,7 +78,8 @@ def empty_graph(nodes: DataFrame) -> DataFrame:
     """
     lists = {"neighbours": "long", "scores": "double", "fresh": "boolean"}
     empty = (F.array().cast(f"array<{kind}>").alias(name) for name, kind in lists.items())
-    return materialize(nodes.select("node", "part", "part_size", "vector", _block("node").alias("home"), *empty), "graph")
+    home = _block("node").alias("home")
+    return materialize(nodes.select("node", "part", "part_size", "vector", home, *empty), "graph")
 
 
 def projection_leaves(nodes: DataFrame, trees: int, seed: int) -> DataFrame:
@@ -100,7 +101,8 @@ def projection_leaves(nodes: DataFrame, trees: int, seed: int) -> DataFrame:
     located = located.mapInArrow(locate, "node long, part long, part_size long, leaf long")
     pieces = located.groupBy("part", "leaf").agg(F.ceil(F.count("*") / (2 * LEAF_NODES)).alias("pieces"))
     circle = F.xxhash64("leaf", F.pmod(F.xxhash64(F.lit(seed), "leaf", "node"), F.col("pieces")))
-    return located.join(pieces, ["part", "leaf"]).select(circle.alias("circle"), "node", "part_size", F.lit(True).alias("fresh"))
+    members = located.join(pieces, ["part", "leaf"])
+    return members.select(circle.alias("circle"), "node", "part_size", F.lit(True).alias("fresh"))
 
 
 def neighbour_circles(graph: DataFrame, descent: Descent) -> DataFrame:
@@ -125,7 +127,8 @@ def refine(graph: DataFrame, circles: DataFrame, descent: Descent) -> DataFrame:
     offers = map_sorted(members, ["part", "block"], partial(_meet, descent=descent), _OFFERS, ["node"])
     lists = graph.unionByName(offers, allowMissingColumns=True)
     order = [F.col("vector").isNull(), "node"]
-    refined = materialize(map_sorted(lists, ["part", "home"], partial(_merge, descent=descent), graph.schema, order), "graph")
+    merged = map_sorted(lists, ["part", "home"], partial(_merge, descent=descent), graph.schema, order)
+    refined = materialize(merged, "graph")
     release(graph)
     return refined
 
@@ -214,5 +217,6 @@ def _merge(batches: Iterator[pa.RecordBatch], descent: Descent) -> Iterator[pa.R
         best = _best(owners, np.unique(mates, return_inverse=True)[1], scores, len(mates), descent)
         offsets = offsets_of(np.bincount(owners[best], minlength=len(nodes)))
         lists = {"neighbours": mates[best], "scores": scores[best], "fresh": best >= lengths[: len(nodes)].sum()}
-        columns = {name: as_lists(lists[name], offsets) if name in lists else nodes[name] for name in block.schema.names}
+        columns = {name: nodes[name] for name in block.schema.names}
+        columns |= {name: as_lists(values, offsets) for name, values in lists.items()}
         yield pa.record_batch(columns)

@@ -28,7 +28,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     """Read a table. One of a few megabytes is dealt to all cores, as it would otherwise be a single task's work."""
     path = table_path(data_dir, name)
     rows = spark.read.parquet(path)
-    return rows.repartition(spark.sparkContext.defaultParallelism) if Folder(spark, path).size() in SPREAD_BYTES else rows
+    spread = Folder(spark, path).size() in SPREAD_BYTES
+    return rows.repartition(spark.sparkContext.defaultParallelism) if spread else rows
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:

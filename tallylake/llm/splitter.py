@@ -39,7 +39,8 @@ class Splitter:
         self._spelling = {ord(char): "".join(self._words(f" a{char}"))[len(stem) :] for char in _LATIN_LETTERS}
         self._spelling[ord(" ")] = stem[:-1]
         probe = f" {_LATIN_LETTERS}{_LATIN_LETTERS[::-1]}"
-        stay_whole = self._words(probe) == [probe.translate(self._spelling)] and not any(map(str.isalpha, self._special))
+        stay_whole = self._words(probe) == [probe.translate(self._spelling)]
+        stay_whole &= not any(map(str.isalpha, self._special))
         self._is_plain_word = re.compile(f" [{_LATIN_LETTERS}]+" if stay_whole else "(?!)").fullmatch
 
     def cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -9,14 +9,12 @@ The divergence is estimated leaving each token out, because on a large vocabular
 every context informative.
 
 The tree's shape has a size that the share bounds, so it is broadcast. Its next-token counts grow with the corpus
-and are never pruned or collected: they lie in buckets by token, and the texts' tokens travel to them in packets.
-A bucket with a very frequent token is split into lanes.
+and are never pruned or collected; the texts' tokens travel to them.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -26,39 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import (
-    GOLDEN,
-    as_lists,
-    offsets_of,
-    owners_of,
-    run_offsets,
-    run_sums,
-    scramble,
-    text_batches,
-)
+from tallylake.llm.arrays import as_lists, owners_of, run_offsets, stable_order
+from tallylake.llm.contexts import END, ROOT, Contexts, Locator, chunks, frequent_contexts, tokens_of
 from tallylake.llm.frames import in_small_batches, map_sorted
 from tallylake.llm.packets import pack, unpack
-from tallylake.llm.words import split_words
-from tallylake.sources.storage import materialize
+from tallylake.llm.successors import cells_of, count_successors, levels_of, pack_counts, plan_lanes
 
 MAX_DEPTH = 5
 MIN_CONTEXT_SHARE = 1e-5
 MIN_DIVERGENCE = 10.0
 DISCOUNT = 0.9
-CHUNK_BYTES = 8 << 20
-BUCKET_TOKENS = 4_000_000
-MIN_BUCKETS = 32
-
-_END = np.uint64(0)
-_ROOT = 0
-
-
-class Contexts(NamedTuple):
-    """A tree of contexts. Node 0 is the empty one; a node's parent is its context without the earliest token."""
-
-    hashes: np.ndarray
-    parents: np.ndarray
-    depths: np.ndarray
 
 
 class SuffixTreeModel(NamedTuple):
@@ -88,26 +63,29 @@ def fit_suffix_tree(
     divergence reaches ``min_divergence`` nats. A null text counts as empty, a repeated row each time.
     """
     texts = in_small_batches(docs).select("text")
-    contexts, lanes = _candidate_contexts(texts, max_depth, min_context_share)
-    counts = _count_successors(texts, contexts, lanes)
+    contexts, census = frequent_contexts(texts, max_depth, min_context_share)
+    lanes = plan_lanes(census)
+    counts = count_successors(texts, contexts, lanes)
     shared = texts.sparkSession.sparkContext.broadcast(tuple(contexts))
 
     def sizes(packet: bytes) -> Iterator[tuple[np.ndarray, ...]]:
-        return ((level.nodes, level.counts, level.counts > 0) for level in _levels(packet, Contexts(*shared.value))[1])
+        _, levels = levels_of(packet, Contexts(*shared.value))
+        return ((level.nodes, level.counts, level.counts > 0) for level in levels)
 
     totals, kinds = _sum_by_node(counts, sizes, 2, len(contexts.hashes))
 
     def gains(packet: bytes) -> Iterator[tuple[np.ndarray, ...]]:
-        root, *deeper = _levels(packet, Contexts(*shared.value))[1]
-        shorter = root.counts / (totals[_ROOT] + kinds[_ROOT])
+        root, *deeper = levels_of(packet, Contexts(*shared.value))[1]
+        shorter = root.counts / (totals[ROOT] + kinds[ROOT])
         for level in deeper:
             suffix, others = shorter[level.suffixes], totals[level.nodes] - 1
             other_kinds = kinds[level.nodes] - (level.counts == 1)
-            shorter = np.where(others > 0, _smooth(level.counts - 1, np.maximum(others, 1), other_kinds, suffix), suffix)
+            smoothed = _smooth(level.counts - 1, np.maximum(others, 1), other_kinds, suffix)
+            shorter = np.where(others > 0, smoothed, suffix)
             yield level.nodes, level.counts * np.log(shorter / suffix)
 
     (divergence,) = _sum_by_node(counts, gains, 1, len(contexts.hashes))
-    passing = (divergence >= min_divergence) & (totals >= min_context_share * totals[_ROOT])
+    passing = (divergence >= min_divergence) & (totals >= min_context_share * totals[ROOT])
     return SuffixTreeModel(contexts, _longest_retained(contexts, passing), totals, kinds, lanes, counts)
 
 
@@ -124,13 +102,13 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contexts, states, *_ = shared.value
-        locate = _Locator(Contexts(*contexts))
-        for batch in text_batches(batches, CHUNK_BYTES):
-            tokens, lengths = _tokens(batch["text"])
+        locate = Locator(Contexts(*contexts))
+        for batch in chunks(batches):
+            tokens, lengths = tokens_of(batch["text"])
             nodes, rows = states[locate(tokens)], owners_of(lengths)
             codes, vocabulary = pd.factorize(tokens)
-            cells = _cells(tokens, batch["draw"].to_numpy()[rows], lanes)
-            order = _order(cells * len(vocabulary) + codes)
+            cells = cells_of(tokens, batch["draw"].to_numpy()[rows], lanes)
+            order = stable_order(cells * len(vocabulary) + codes)
             cells, codes, nodes, rows = cells[order], codes[order], nodes[order], rows[order]
             for start, end in pairwise(run_offsets(cells)):
                 runs = start + run_offsets(codes[start:end])
@@ -146,12 +124,12 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
         for batch in batches:
             for cell, packet, owners in zip(batch["cell"].to_pylist(), batch["packet"], batch["owners"]):
                 if cell != current:
-                    stored = _pack_counts([], [], []) if owners.is_valid else packet.as_py()
+                    stored = pack_counts([], [], []) if owners.is_valid else packet.as_py()
                     current, table = cell, _Probabilities(stored, Contexts(*contexts), totals, kinds)
                 if owners.is_valid:
                     vocabulary, runs, nodes, rows = unpack(packet.as_py())
                     known, base, smoothed = table.of(vocabulary, runs, nodes)
-                    ends = np.repeat(vocabulary == _END, runs)
+                    ends = np.repeat(vocabulary == END, runs)
                     terms = (ends, np.ones(len(rows)), known, np.log10(base), np.log10(smoothed))
                     by_owner = (np.bincount(rows, term) for term in terms)
                     yield pa.record_batch([owners.values, *by_owner], ["owner", *sums])
@@ -173,191 +151,11 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     return texts.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("long")))).select(
         "doc_id",
         *((F.col(name) / F.col("copies")).cast("long").alias(name) for name in ("n_tokens", "n_known")),
-        F.lit(int(model.totals[_ROOT])).cast("long").alias("train_tokens"),
+        F.lit(int(model.totals[ROOT])).cast("long").alias("train_tokens"),
         *((F.col(name) / F.col("copies")).alias(name) for name in ("base_score", "score")),
     )
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens, and how many each text has. An end token is also the context of the next text's first token."""
-    words = split_words(texts)
-    return np.insert(words.hashes, words.offsets[1:], _END), np.diff(words.offsets) + 1
-
-
-def _extend(tokens: np.ndarray, places: np.ndarray, hashes: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-    """The places whose context can grow to this depth without leaving its text, with its old and its new hash."""
-    if depth > 1:
-        inside = tokens[places - depth + 1] != _END
-        places, hashes = places[inside], hashes[inside]
-    return places, hashes, scramble((hashes + np.uint64(1)) * GOLDEN + tokens[places - depth])
-
-
-def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> tuple[Contexts, np.ndarray]:
-    """A tree that includes every context with the share, and the lanes that each bucket of tokens needs.
-
-    A chunk reports the contexts that have half the share in it. What goes unreported is less than half the
-    share overall, so a context that has the whole share is reported with at least the other half.
-    """
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, CHUNK_BYTES):
-            tokens, _ = _tokens(batch["text"])
-            places, hashes = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
-            yield pa.record_batch([[0], [0], [0], [0], [len(tokens)]], [*keys, "count"])
-            for depth in range(1, max_depth + 1):
-                places, suffixes, hashes = _extend(tokens, places, hashes, depth)
-                codes, distinct = pd.factorize(hashes)
-                counts, example = np.bincount(codes), np.empty(len(distinct), np.int64)
-                example[codes] = np.arange(len(codes))
-                frequent = counts >= min_share / 2 * len(tokens)
-                at = example[frequent]
-                columns = [np.full(len(at), depth), hashes[at], suffixes[at], tokens[places[at] - 1], counts[frequent]]
-                yield pa.record_batch([column.view(np.int64) for column in columns], [*keys, "count"])
-                places, hashes = places[frequent[codes]], hashes[frequent[codes]]
-
-    keys = ("depth", "context", "suffix", "latest")
-    reports = texts.mapInArrow(report, ", ".join(f"{name} long" for name in (*keys, "count")))
-    reports = materialize(reports.groupBy(*keys).agg(F.sum("count").alias("count")), "context-reports")
-    total = reports.where(F.col("depth") == 0).agg(F.sum("count")).first()[0] or 0
-    found = reports.where((F.col("depth") > 0) & (F.col("count") >= min_share / 2 * total)).toArrow()
-    found = found.sort_by([("depth", "ascending"), ("count", "descending")])
-    depths, hashes, suffixes, latest, counts = (np.append(0, column.to_numpy()) for column in found.columns)
-    contexts = Contexts(hashes.view(np.uint64), pd.Index(hashes).get_indexer(suffixes), depths)
-
-    buckets = max(MIN_BUCKETS, math.ceil(total / BUCKET_TOKENS))
-    frequent = np.bincount(_buckets(latest.view(np.uint64), buckets), counts * (depths == 1), buckets)
-    load = frequent + (total - frequent.sum()) / buckets
-    return contexts, np.maximum(np.rint(load * buckets / max(total, 1)), 1).astype(np.int64)
-
-
-class _Locator:
-    """Finds, for each token, the node of the longest context before it that the tree has."""
-
-    def __init__(self, contexts: Contexts) -> None:
-        self._index, self._depth = pd.Index(contexts.hashes), contexts.depths[-1]
-
-    def __call__(self, tokens: np.ndarray) -> np.ndarray:
-        nodes = np.full(len(tokens), _ROOT)
-        places, hashes = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
-        for depth in range(1, self._depth + 1):
-            places, _, hashes = _extend(tokens, places, hashes, depth)
-            found = self._index.get_indexer(hashes)
-            places, hashes = places[found >= 0], hashes[found >= 0]
-            nodes[places] = found[found >= 0]
-        return nodes
-
-
-def _buckets(tokens: np.ndarray, buckets: int) -> np.ndarray:
-    return (tokens >> np.uint64(33)).view(np.int64) * buckets >> 31
-
-
-def _cells(tokens: np.ndarray, draws: np.ndarray, lanes: np.ndarray) -> np.ndarray:
-    """The lanes of all buckets are numbered through as cells. A text's draw picks the lane, so retries agree."""
-    buckets = _buckets(tokens, len(lanes))
-    return offsets_of(lanes)[buckets] + draws % lanes[buckets]
-
-
-def _order(keys: np.ndarray) -> np.ndarray:
-    """A stable ``argsort`` of non-negative keys; sorting them with their places attached is several times faster."""
-    bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + bits > 63:
-        return np.argsort(keys, kind="stable")
-    return np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1
-
-
-def _count_successors(texts: DataFrame, contexts: Contexts, lanes: np.ndarray) -> DataFrame:
-    """Count each token under its longest candidate context, merging first within lanes and then within buckets."""
-    shared, size = texts.sparkSession.sparkContext.broadcast(tuple(contexts)), len(contexts.hashes)
-    first_cells = offsets_of(lanes)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        locate = _Locator(Contexts(*shared.value))
-        for batch in text_batches(batches, CHUNK_BYTES):
-            tokens, lengths = _tokens(batch["text"])
-            nodes, cells = locate(tokens), _cells(tokens, np.repeat(batch["draw"].to_numpy(), lengths), lanes)
-            order = _order(cells)
-            for start, end in pairwise(run_offsets(cells[order])):
-                own = order[start:end]
-                packet = _pack_counts(*_tally([(tokens[own], nodes[own], np.ones(len(own), np.int64))], size))
-                yield pa.record_batch({"key": cells[own[:1]], "packet": [packet]})
-
-    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
-        parts, waiting, current = [], 0, None
-        for batch in batches:
-            for key, packet in zip(batch["key"].to_pylist(), batch["packet"]):
-                if parts and key != current:
-                    yield current, _pack_counts(*_tally(parts, size))
-                    parts, waiting = [], 0
-                current = key
-                parts.append(_unpack_counts(packet.as_py()))
-                waiting += len(parts[-1][0])
-                if waiting > BUCKET_TOKENS // 2:
-                    parts, waiting = [_tally(parts, size)], 0
-        if parts:
-            yield current, _pack_counts(*_tally(parts, size))
-
-    def merge_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell, packet in merged(batches):
-            yield pa.record_batch({"key": [first_cells.searchsorted(cell, "right") - 1], "packet": [packet]})
-
-    def merge_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, packet in merged(batches):
-            first, beyond = first_cells[bucket : bucket + 2]
-            yield pa.record_batch({"first_cell": [first], "last_cell": [beyond - 1], "packet": [packet]})
-
-    packets = texts.withColumn("draw", F.hash("text")).mapInArrow(count, "key long, packet binary")
-    by_lane = map_sorted(packets, ["key"], merge_lane, "key long, packet binary")
-    by_bucket = map_sorted(by_lane, ["key"], merge_bucket, "first_cell long, last_cell long, packet binary")
-    return materialize(by_bucket, "successor-counts")
-
-
-def _tally(parts: Iterable[tuple[np.ndarray, ...]], size: int) -> tuple[np.ndarray, ...]:
-    """Add up the counts of equal tokens and nodes; a token's entries come out together."""
-    tokens, nodes, counts = map(np.concatenate, zip(*parts))
-    keys = pd.factorize(tokens)[0] * size + nodes
-    order = _order(keys)
-    runs = run_offsets(keys[order])
-    first = order[runs[:-1]]
-    return tokens[first], nodes[first], run_sums(counts[order], runs)
-
-
-def _pack_counts(tokens: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> bytes:
-    tokens = np.asarray(tokens, np.uint64)
-    runs = run_offsets(tokens)
-    return pack(tokens[runs[:-1]], np.diff(runs), nodes, counts)
-
-
-def _unpack_counts(packet: bytes) -> tuple[np.ndarray, ...]:
-    vocabulary, runs, nodes, counts = unpack(packet)
-    return np.repeat(vocabulary.view(np.uint64), runs), nodes, counts
-
-
-class _Level(NamedTuple):
-    """The pairs of a token and a context of one length, each with its count and its place one level up."""
-
-    keys: np.ndarray
-    nodes: np.ndarray
-    counts: np.ndarray
-    suffixes: np.ndarray | None
-
-
-def _levels(packet: bytes, contexts: Contexts) -> tuple[np.ndarray, list[_Level]]:
-    """A bucket's tokens and its levels from the root down. A count also holds for all suffixes of its context."""
-    vocabulary, runs, nodes, counts = unpack(packet)
-    size = len(contexts.hashes)
-    keys, depths = owners_of(runs) * size + nodes, contexts.depths[nodes]
-    levels, lifted, lifted_counts = [], keys[:0], counts[:0]
-    for depth in range(contexts.depths[-1], -1, -1):
-        own = depths == depth
-        codes, distinct = pd.factorize(np.concatenate([lifted, keys[own]]))
-        if levels:
-            levels[-1] = levels[-1]._replace(suffixes=codes[: len(lifted)])
-        level = _Level(distinct, distinct % size, np.bincount(codes, np.concatenate([lifted_counts, counts[own]])), None)
-        lifted, lifted_counts = distinct - level.nodes + contexts.parents[level.nodes], level.counts
-        levels.append(level)
-    return vocabulary, levels[::-1]
-
-
 def _smooth(counts: np.ndarray | int, totals: np.ndarray, kinds: np.ndarray, by_suffix: np.ndarray | int) -> np.ndarray:
     return (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * kinds * by_suffix) / totals
 
@@ -366,10 +164,10 @@ class _Probabilities:
     """The smoothed probabilities of one bucket's tokens in any context."""
 
     def __init__(self, packet: bytes, contexts: Contexts, totals: np.ndarray, kinds: np.ndarray) -> None:
-        vocabulary, levels = _levels(packet, contexts)
+        vocabulary, levels = levels_of(packet, contexts)
         self._vocabulary, self._parents, self._size = pd.Index(vocabulary), contexts.parents, len(totals)
         self._passed_on = _smooth(0, np.maximum(totals, 1), kinds, 1)
-        unseen = 1 / (totals[_ROOT] + kinds[_ROOT] + 1)
+        unseen = 1 / (totals[ROOT] + kinds[ROOT] + 1)
         chances = [(levels[0].counts + 1) * unseen]
         for level in levels[1:]:
             chances.append(_smooth(level.counts, totals[level.nodes], kinds[level.nodes], chances[-1][level.suffixes]))

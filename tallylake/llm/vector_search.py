@@ -67,7 +67,8 @@ def build_index(embeddings: DataFrame, max_neighbours: int, shard_vectors: int =
     shards = nodes.groupBy("length").count().withColumn("shards", F.ceil(F.col("count") / shard_vectors))
     shards = materialize(shards, "shards")
     part = F.xxhash64("length", F.pmod(F.xxhash64(F.lit("shard"), "node"), F.col("shards")))
-    sharded = nodes.join(shards, "length").withColumns({"part": part, "part_size": F.ceil(F.col("count") / F.col("shards"))})
+    part_size = F.ceil(F.col("count") / F.col("shards"))
+    sharded = nodes.join(shards, "length").withColumns({"part": part, "part_size": part_size})
 
     descent = Descent(DEGREE, DEGREE)
     graph = empty_graph(sharded)

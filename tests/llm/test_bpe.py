@@ -49,8 +49,9 @@ def test_the_trie_walk_equals_applying_the_merges_in_order(seed):
 def test_awkward_texts_equal_the_library_whatever_is_remembered(name, monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 500_000)
     source, texts = read_tokenizer(tokenizer_path(name)), made_up_texts(10_000)
-    encoder, expected = bpe.TextEncoder(source), Tokenizer.from_str(source).encode_batch(texts, add_special_tokens=False)
-    found = [ids for at in range(0, len(texts), 500) for ids in encoder.encode(pa.array(texts)[at : at + 500]).to_pylist()]
+    encoder, column = bpe.TextEncoder(source), pa.array(texts)
+    expected = Tokenizer.from_str(source).encode_batch(texts, add_special_tokens=False)
+    found = [ids for at in range(0, len(texts), 500) for ids in encoder.encode(column[at : at + 500]).to_pylist()]
     assert found == [encoding.ids for encoding in expected]
 
 

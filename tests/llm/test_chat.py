@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import defaultdict
 from itertools import compress
+from operator import itemgetter
 
 from tallylake.llm import chat, queries
 from tallylake.llm.vocabulary import read_tokenizer, tokenizer_path
@@ -32,7 +33,7 @@ def expected_digests(rows: list[tuple]) -> dict:
 def found_digests(digests) -> dict:
     rows = records(digests)
     assert len({row["conv_id"] for row in rows}) == len(rows)
-    return {row["conv_id"]: (row["n_turns"], row["turns_sha256"], row["loss_chars"], row["loss_sha256"]) for row in rows}
+    return {row["conv_id"]: itemgetter("n_turns", "turns_sha256", "loss_chars", "loss_sha256")(row) for row in rows}
 
 
 def test_hostile_texts_fake_no_turn_and_the_mask_covers_just_the_replies():
@@ -56,7 +57,7 @@ def test_the_sample_reads_back_whole(spark):
 
 def test_odd_rows_read_back_whole(spark):
     rows = [(1, -at, "assistant", text) for at, text in enumerate(ODD_TEXTS)]
-    rows += [(2, None, "user", "last"), (2, 5, "user", "b"), (2, 5, "user", "a"), (2, 5, "user", "a"), (2, 6, None, None)]
+    rows += [(2, None, "user", "last"), (2, 5, "user", "b"), *[(2, 5, "user", "a")] * 2, (2, 6, None, None)]
     rows += [(None, 0, "assistant", "stray"), (None, None, None, None)]
     assert found_digests(queries.chat_digests(with_clashes(frame(spark, TURNS, rows)))) == expected_digests(rows)
     assert not records(queries.chat_digests(frame(spark, TURNS, [])))

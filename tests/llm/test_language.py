@@ -68,13 +68,14 @@ def test_declarations_that_are_no_better_than_chance_are_ignored(spark, mirrored
 
 
 def test_odd_pages(spark, mirrored):
-    pages = [(None, None), ("", ""), ("::", "<p>123</p>"), ("x", "<!--" * 50_000), ("x", "привет мир"), (None, "ooo " * 10**5)]
-    assert [(row["language"], row["kept"]) for row in identify(spark, mirrored, pages)] == [(None, False)] * 5 + [("oo", True)]
+    pages = [(None, None), ("", ""), ("::", "<p>123</p>"), ("x", "<!--" * 50_000), ("x", "привет мир")]
+    found = identify(spark, mirrored, [*pages, (None, "ooo " * 10**5)])
+    assert [(row["language"], row["kept"]) for row in found] == [(None, False)] * 5 + [("oo", True)]
     assert not identify(spark, mirrored, [])
 
 
 def test_rejected_documents_go_and_wrong_labels_are_corrected(spark, mirrored):
-    rows = [(1, "aaa aba", "aa"), (1, "aaa aba", "aa"), (1, "404", "aa"), (2, "ooo opo " * 9, "aa"), (None, "opo"), (3, None)]
+    rows = [*[(1, "aaa aba", "aa")] * 2, (1, "404", "aa"), (2, "ooo opo " * 9, "aa"), (None, "opo"), (3, None)]
     docs = with_clashes(documents(spark, rows))
     kept = language.keep_identified(docs, mirrored)
     assert kept.columns == docs.columns

@@ -71,4 +71,5 @@ def test_the_mix_follows_the_plan_under_any_partitioning(spark):
 def test_sources_without_weight_get_nothing(spark):
     docs = documents(spark, [(1, "a b", None, "wanted"), (2, "c d", None, "zero"), (3, "e f", None, "unlisted")])
     weights = frame(spark, "source string, weight double", [("wanted", 1.0), ("zero", 0.0)])
-    assert rows_of(mixing.plan_mix(docs, weights).select("doc_id", "target", "copies")) == [(1, 4, 2), (2, 0, 0), (3, 0, 0)]
+    plan = mixing.plan_mix(docs, weights).select("doc_id", "target", "copies")
+    assert rows_of(plan) == [(1, 4, 2), (2, 0, 0), (3, 0, 0)]

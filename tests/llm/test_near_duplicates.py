@@ -9,7 +9,7 @@ import pytest
 from tallylake.llm import queries, setsketch
 from tallylake.llm.arrays import offsets_of
 from tallylake.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from tests.llm.corpus import ODD_TEXTS, documents, random_words, records, smallest_reachable, with_clashes, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, random_words, smallest_reachable, with_clashes, words_of
 from tests.support import load_rows, rows_of, sample_dir
 
 

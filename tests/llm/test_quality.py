@@ -39,7 +39,8 @@ def test_a_bounded_sample_generalises_and_does_not_depend_on_partitioning(spark)
 def test_a_clean_corpus_is_left_alone(spark):
     clean = {row["doc_id"] for row in load_rows(sample_dir("sf0.01"), "labels") if row["quality"]}
     docs = documents(spark, [row for row in load_rows(sample_dir("sf0.01"), "documents") if row["doc_id"] in clean])
-    assert np.mean([row["kept"] for row in records(quality.score_quality(docs, quality.fit_quality_model(docs)))]) > 0.98
+    scored = records(quality.score_quality(docs, quality.fit_quality_model(docs)))
+    assert np.mean([row["kept"] for row in scored]) > 0.98
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""], ODD_TEXTS * 2], ids=["empty", "wordless", "odd"])

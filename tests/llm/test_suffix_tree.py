@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallylake.llm import queries, suffix_tree
+from tallylake.llm import contexts, queries, successors, suffix_tree
 from tests.llm.corpus import ODD_TEXTS, documents, records, with_clashes, words_of
 from tests.support import load_rows, sample_dir
 
@@ -42,7 +42,8 @@ class PlainTree:
 
     def gain(self, context: tuple) -> float:
         counts = self.after[context].items()
-        return sum(n * math.log(self.chance(context, token, 1) / self.chance(context[1:], token, 1)) for token, n in counts)
+        ratios = ((n, self.chance(context, token, 1) / self.chance(context[1:], token, 1)) for token, n in counts)
+        return sum(n * math.log(ratio) for n, ratio in ratios)
 
     def row(self, text: str | None) -> dict:
         found = events(text, self.depth)
@@ -60,12 +61,13 @@ def patterned_texts(count: int, seed: int) -> list[str]:
     """One word in three is ``the``, and what follows ``x y`` depends on the word before them."""
     draws = random.Random(seed)
     phrases = ["the"] * 8 + ["A x y one", "b x y two", *(f"w{number}" for number in range(6))]
-    return [" ".join([*draws.choices(phrases, k=draws.randint(0, 30)), f"rare{draws.randrange(300)}"]) for _ in range(count)]
+    texts = (draws.choices(phrases, k=draws.randint(0, 30)) for _ in range(count))
+    return [" ".join([*text, f"rare{draws.randrange(300)}"]) for text in texts]
 
 
 def test_scores_equal_a_plain_implementation(spark, monkeypatch):
-    monkeypatch.setattr(suffix_tree, "CHUNK_BYTES", 8_000)
-    monkeypatch.setattr(suffix_tree, "BUCKET_TOKENS", 250)
+    monkeypatch.setattr(contexts, "CHUNK_BYTES", 8_000)
+    monkeypatch.setattr(successors, "BUCKET_TOKENS", 250)
     training, unseen = [*patterned_texts(400, 0), *ODD_TEXTS[:-1]], [*patterned_texts(60, 1), *ODD_TEXTS]
     model = suffix_tree.fit_suffix_tree(with_clashes(documents(spark, enumerate(training))), 4, 0.002, 5.0)
     plain = PlainTree(training, 4, 0.002, 5.0)
@@ -97,7 +99,8 @@ def test_the_tree_beats_its_root_on_held_out_sample_documents(spark):
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
-    docs, nothing = documents(spark, [(1, "a b"), (1, "a b"), (1, "c"), (None, "c"), (None, None)]), documents(spark, [])
+    docs = documents(spark, [(1, "a b"), (1, "a b"), (1, "c"), (None, "c"), (None, None)])
+    nothing = documents(spark, [])
     model = suffix_tree.fit_suffix_tree(nothing)
     scored = Counter(tuple(row.values()) for row in records(suffix_tree.score_texts(docs, model)))
     assert scored == Counter((*start, 0, 0, 0.0, 0.0) for start in [(1, 3), (1, 3), (1, 2), (None, 2), (None, 1)])
