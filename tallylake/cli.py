@@ -9,10 +9,22 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.jobs import audit, flow, gold, long_answers, merge, publish, repair, silver, validate
+from tallylake.jobs import (
+    audit,
+    flow,
+    gold,
+    long_answers,
+    merge,
+    publish,
+    release,
+    repair,
+    share_tables,
+    silver,
+    star,
+    validate,
+)
 from tallylake.jobs import queries as job_queries
 from tallylake.plans import queries as plan_queries
-from tallylake.plans.reports import SHARE_TABLES
 from tallylake.questionnaire import EDITION_NAMES, editions_named
 from tallylake.session import get_session
 from tallylake.sources import catalog, lake
@@ -82,8 +94,12 @@ def _parser() -> ArgumentParser:
         loader.add_argument("--max-columns", type=int, default=silver.MAX_COLUMNS, help="most columns of an edition")
     command("gold", _gold, "silver", "gold", editions=True)
     command("reports", _reports, "gold", "reports")
-    matrix = command("matrix", _matrix, "reports")
-    matrix.add_argument("name", choices=[report.__name__ for report in SHARE_TABLES])
+    matrix = command("matrix", _matrix, "reports", result=True)
+    matrix.add_argument("name", choices=share_tables.SHARE_REPORTS)
+    matrix.add_argument("--levels", nargs="+", help="the answers to show as columns, instead of all")
+    command("matrices", _matrices, "gold", "output")
+    command("release", _release, "gold", "output").add_argument("--min-rows", type=int, default=release.MIN_GROUP_ROWS)
+    command("star", _star, "gold", "output")
     command("reload", _reload, "silver", "gold").add_argument("--edition", required=True, choices=EDITION_NAMES)
     command("merge", _merge, "submissions", "gold", "anonymous")
     command("validate", _validate, "gold", "output")
@@ -125,8 +141,27 @@ def _reports(spark: SparkSession, args: Namespace) -> None:
 
 
 def _matrix(spark: SparkSession, args: Namespace) -> None:
-    """Show a published share table with one column per category."""
-    _deliver(publish.read_matrix(spark, args.reports, args.name), output=None)
+    """Show or write a published share report with one column per answer."""
+    matrix = share_tables.as_matrix(spark.read.parquet(f"{args.reports}/{args.name}"), args.levels)
+    if not args.output:
+        group, *answers = (field.metadata.get("answer", field.name) for field in matrix.schema)
+        matrix = matrix.orderBy(group).toDF(group, *answers)
+    _deliver(matrix, args.output)
+
+
+def _matrices(spark: SparkSession, args: Namespace) -> None:
+    """Publish all seven share reports with one column per answer."""
+    share_tables.publish_share_tables(spark, args.gold, args.output)
+
+
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Write a shareable copy of the gold table in which nobody stands out."""
+    release.write_release(spark, args.gold, args.output, args.min_rows)
+
+
+def _star(spark: SparkSession, args: Namespace) -> None:
+    """Remodel the gold table as fact, dimension and bridge tables."""
+    star.build_star(spark, args.gold, args.output)
 
 
 def _reload(spark: SparkSession, args: Namespace) -> None:

@@ -37,11 +37,12 @@ def unify(silver: Mapping[str, DataFrame], editions: Sequence[Edition] = EDITION
     """
     trace = {name: lake.TRACE_PREFIX + name for name in lake.TRACE_COLUMNS}
     traced = any(set(trace.values()) <= set(table.columns) for table in silver.values())
+    schema = lake.TRACED_GOLD_SCHEMA if traced else GOLD_SCHEMA
 
     def to_gold(edition: Edition) -> DataFrame:
         table = silver[edition.name]
         sources = {name: lake.stored_name(table, source) for name, source in edition.columns.items()}
-        return conform(table, {**sources, **trace, EDITION: EDITION}, lake.TRACED_GOLD_SCHEMA if traced else GOLD_SCHEMA)
+        return conform(table, {**sources, **trace, EDITION: EDITION}, schema)
 
     return union_by_name(map(to_gold, editions_named(silver, editions)))
 

@@ -50,10 +50,3 @@ def read_reports(spark: SparkSession, reports_dir: str) -> DataFrame:
         )
 
     return union_by_name(run_concurrently(spark, points, REPORTS))
-
-
-def read_matrix(spark: SparkSession, reports_dir: str, name: str) -> DataFrame:
-    """A published share table as a stacked bar chart takes it: a row per group, a percentage column per category."""
-    table = spark.read.parquet(f"{reports_dir}/{name}")
-    group, category = table.columns[:2]
-    return table.groupBy(group).pivot(category).sum("pct").orderBy(group)

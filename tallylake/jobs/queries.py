@@ -6,19 +6,32 @@ changed. To keep the output, call the job itself or use the command line.
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.jobs import audit, flow, gold, long_answers, merge, publish, repair, silver, validate
+from tallylake.jobs import (
+    audit,
+    flow,
+    gold,
+    long_answers,
+    merge,
+    publish,
+    release,
+    repair,
+    share_tables,
+    silver,
+    star,
+    validate,
+)
 from tallylake.operators.conform import union_by_name
 from tallylake.plans.editions import column_fill
 from tallylake.questionnaire import EDITION, EDITION_NAMES, EDITIONS, LOAD_TIME
 from tallylake.sources import catalog, lake
-from tallylake.sources.storage import scratch_folder
+from tallylake.sources.storage import materialize, scratch_folder
 from tallylake.sources.tables import read_table, table_path
 
+TRIAL_TABLE = "tallylake_trial_gold"
+
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files into silver, and tell how full each written column is."""
@@ -48,6 +61,27 @@ def gold_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.read_reports(spark, reports_dir)
 
 
+def gold_to_share_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the seven share reports as wide tables, and list their cells."""
+    output_dir = scratch_folder(spark, "share-tables")
+    share_tables.publish_share_tables(spark, table_path(data_dir, "responses"), output_dir)
+    return share_tables.read_share_tables(spark, output_dir)
+
+
+def gold_public_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the responses without ids, in which at least ten rows share each combination of traits."""
+    release_dir = scratch_folder(spark, "release")
+    release.write_release(spark, table_path(data_dir, "responses"), release_dir)
+    return release.read_release(spark, release_dir)
+
+
+def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remodel the responses as fact, dimension and bridge tables, and put them together again."""
+    star_dir = scratch_folder(spark, "star")
+    star.build_star(spark, table_path(data_dir, "responses"), star_dir)
+    return star.reassemble(spark, star_dir)
+
+
 def csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow from the delivered CSV files to the twelve reports."""
     folders = flow.Lake.under(scratch_folder(spark, "lake"))
@@ -58,16 +92,17 @@ def csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register gold in the catalog, let it discover the newest edition, and sum it up through SQL.
 
-    The table gets a name of its own, ``gold_<random>``, and stays registered for further statements.
+    The table stays registered as ``TRIAL_TABLE`` for further statements, until the next run takes that name over.
     """
-    gold_dir, table = scratch_folder(spark, "gold"), f"gold_{uuid4().hex}"
+    gold_dir, table = scratch_folder(spark, "gold"), TRIAL_TABLE
+    catalog.forget_table(spark, table)
     responses = read_table(spark, data_dir, "responses")
     earlier = F.col(EDITION).isin(*EDITION_NAMES[:-1])
     lake.write_by_edition(responses.where(earlier), gold_dir)
     catalog.register_table(spark, gold_dir, table)
     lake.replace_editions(responses.where(~earlier), gold_dir, EDITION_NAMES[-1:])
     catalog.register_table(spark, gold_dir, table)
-    return gold.summarize_table(spark, table)
+    return materialize(gold.summarize_table(spark, table), "table-summary")
 
 
 def reload_one_edition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ def load_silver(
     preview = _preview(files.where(_in(editions)), origin)
     layouts = _discover_layouts(preview, editions, max_columns)
     versions = {name: sha256(repr((layouts[name], infer_types, traced)).encode()).hexdigest()[:32] for name in layouts}
-    pending = [each for each in editions if not (resume and has_silver(spark, silver_dir, each.name, versions[each.name]))]
+    loaded = [name for name, version in versions.items() if resume and has_silver(spark, silver_dir, name, version)]
+    pending = [edition for edition in editions if edition.name not in loaded]
     columns = {edition.name: _column_order(edition, layouts[edition.name]) for edition in pending}
 
     places = source_places(columns, pending)

@@ -45,9 +45,7 @@ def discover_themes(texts: DataFrame, words: str, themes: int, seed: int = 0) ->
     do not settle.
     """
     profiles = _profiles(texts, words, seed)
-    overall = _sum_over(
-        profiles, lambda rows: np.append(_matrix(rows["company"]).sum(0), np.sum(rows["total"].to_numpy())), DIMENSIONS + 1
-    )
+    overall = _sum_over(profiles, _column_sums, DIMENSIONS + 1)
     directions, reach = _fit(profiles, overall, _seed_directions(profiles, overall, themes, seed))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +77,8 @@ def _profiles(texts: DataFrame, words: str, seed: int) -> DataFrame:
         order = np.argsort(codes.indices.to_numpy(), kind="stable")
         starts = np.flatnonzero(np.diff(codes.indices.to_numpy()[order], prepend=-1))
         sums = pa.array(list(np.add.reduceat(company[order], starts)), pa.list_(pa.float64()))
-        return pa.record_batch({"word": codes.dictionary, "total": np.add.reduceat(totals[order], starts), "company": sums})
+        totals = np.add.reduceat(totals[order], starts)
+        return pa.record_batch({"word": codes.dictionary, "total": totals, "company": sums})
 
     def merged(parts: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
         batch = pa.concat_batches([part.cast(parts[0].schema) for part in parts])
@@ -170,6 +169,10 @@ def _sum_over(profiles: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray],
     return sums
 
 
+def _column_sums(rows: pa.RecordBatch) -> np.ndarray:
+    return np.append(_matrix(rows["company"]).sum(0), rows["total"].to_numpy().sum())
+
+
 def _departures(rows: pa.RecordBatch | pa.Table, overall: np.ndarray) -> np.ndarray:
     """Each profile less the mean, given the sums of all company and of all totals in ``overall``.
 

@@ -40,3 +40,11 @@ def register_table(spark: SparkSession, gold_dir: str, name: str) -> DataFrame:
         )
     spark.catalog.recoverPartitions(name)
     return spark.table(name)
+
+
+def forget_table(spark: SparkSession, name: str) -> None:
+    """Take an external table out of the catalog, if it is there. Its files stay; any other table is refused."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table")
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})

@@ -53,7 +53,8 @@ def test_files_give_the_same_results_whole_and_split(spark, tmp_path):
     chance = random.Random(0)
     text = "0.a) Token,b,c\r\n" + "\n".join(chance.choice(shapes).format(number) for number in range(2_000))
     (tmp_path / "in" / "2024").mkdir(parents=True)
-    for name, content in {"a": text, "copy": text, "crlf": text.replace("a\n", "a\r\n"), "edit": text.replace("999", "#99")}.items():
+    versions = {"a": text, "copy": text, "crlf": text.replace("a\n", "a\r\n"), "edit": text.replace("999", "#99")}
+    for name, content in versions.items():
         (tmp_path / "in" / "2024" / f"{name}.csv").write_bytes((content + "\n1,2,3").encode())
 
     def results(name, **sizes):

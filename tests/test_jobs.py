@@ -1,5 +1,6 @@
 """What the batch jobs leave on disk, also after reruns and stops."""
 
+from collections import Counter
 from datetime import datetime
 from itertools import count, product
 from pathlib import Path
@@ -7,16 +8,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tallylake.jobs import audit, gold, merge, publish, silver, validate
+from tallylake.jobs import audit, gold, merge, publish, queries, release, share_tables, silver, validate
 from tallylake.jobs.flow import Lake, run_flow
 from tallylake.jobs.queries import silver_answers_long
 from tallylake.plans.queries import latest_response_per_token
 from tallylake.plans.reports import REPORTS
-from tallylake.questionnaire import EDITION_NAMES, EDITIONS, GOLD_COLUMNS, GOLD_SCHEMA, Edition
+from tallylake.questionnaire import EDITION_NAMES, EDITIONS, GOLD_COLUMNS, GOLD_SCHEMA, LIST_QUESTIONS, Edition
 from tallylake.sources import catalog, lake
 from tallylake.sources.storage import Folder
 from tallylake.sources.tables import SCHEMAS
-from tests.support import FILES, as_csv, final_plan, frame, rows_of, sample_dir
+from tests.support import FILES, as_csv, final_plan, frame, load_rows, options, rows_of, sample_dir
 
 DELIVERIES = [
     (1, "2023", "\"('a', 'id')\",\"('b', 'Idade')\"\n1,31.5\n2,\n"),
@@ -93,14 +94,64 @@ def test_reports_are_withheld_if_gold_lacks_rows(spark, folders):
     assert not Path(folders.reports).exists()
 
 
-def test_a_share_table_reads_back_as_a_matrix_with_zeros(spark, folders):
-    answers = [("2023", "Masculino"), *[("2024", "Masculino")] * 3, ("2024", "Feminino"), ("2024", "Outro")]
-    rows = [{"ano_pesquisa": edition, "genero": gender} for edition, gender in answers]
+def test_share_tables_are_stored_wide_with_zeros_and_their_exact_answers(spark, folders):
+    answers = [("2023", "Masculino", "Sul"), *[("2024", "Masculino", "sul")] * 3, ("2024", "Feminino", "Sul ")]
+    rows = [dict(zip(("ano_pesquisa", "genero", "regiao"), answer)) for answer in answers]
     lake.write_by_edition(frame(spark, GOLD_SCHEMA, rows), folders.gold)
-    publish.publish_reports(spark, folders.gold, folders.reports)
-    matrix = publish.read_matrix(spark, folders.reports, "gender_mix_by_edition")
-    assert matrix.columns == ["ano_pesquisa", "Feminino", "Masculino"]
-    assert matrix.collect() == [("2023", 0.0, 100.0), ("2024", 25.0, 75.0)]
+
+    def stored(name):
+        table = spark.read.parquet(f"{folders.reports}/{name}")
+        return [field.metadata["answer"] for field in table.schema[1:]], rows_of(table)
+
+    share_tables.publish_share_tables(spark, folders.gold, folders.reports)
+    assert stored("gender_mix_by_edition") == (["Feminino", "Masculino"], [("2023", 0, 100), ("2024", 25, 75)])
+    assert stored("region_mix_by_edition") == (["Sul", "Sul ", "sul"], [("2023", 100, 0, 0), ("2024", 0, 25, 75)])
+    assert stored("ai_use_by_edition") == ([], [])
+    share_tables.publish_share_tables(spark, folders.gold, folders.reports, {"region_mix_by_edition": ["sul", "Norte"]})
+    assert stored("region_mix_by_edition") == (["sul", "Norte"], [("2023", 0, 0), ("2024", 75, 0)])
+
+
+def test_the_release_equals_suppressing_traits_row_by_row(spark, data_dir):
+    rows = load_rows(data_dir, "responses")
+    for row in rows:
+        row["age_decade"] = row["idade"] // 10 * 10 if 14 <= (row["idade"] or 0) <= 100 else None
+
+    def sizes():
+        groups = [tuple(row[name] for name in ("ano_pesquisa", *release.TRAITS)) for row in rows]
+        return list(map(Counter(groups).get, groups))
+
+    for trait in release.TRAITS:
+        rows = [row | {trait: None} if size < 10 else row for row, size in zip(rows, sizes())]
+    kept = [row | {"group_size": size} for row, size in zip(rows, sizes()) if size >= 10]
+    expected = Counter(tuple(row[name] for name in release.RELEASE_SCHEMA.names) for row in kept)
+    assert Counter(rows_of(queries.gold_public_release(spark, data_dir))) == expected
+
+
+def test_the_star_holds_every_row_and_each_answer_once(spark, data_dir):
+    keys, *columns = zip(*rows_of(queries.gold_star_schema(spark, data_dir)))
+    assert len(set(keys) - {None}) == len(keys)
+    rows = load_rows(data_dir, "responses")
+    expected = [row | {name: sorted(options(row[name])) for name in LIST_QUESTIONS} for row in rows]
+    assert Counter(map(repr, zip(*columns))) == Counter(repr(tuple(row.values())) for row in expected)
+    assert spark.table("dim_cargo").count() == len({row["cargo"] for row in rows} - {None})
+    chosen = spark.sql("SELECT * FROM bridge_option JOIN dim_linguagens_utilizadas USING (answer_key)")
+    users = chosen.where("answer = 'SQL'")
+    assert users.count() == sum("SQL" in row["linguagens_utilizadas"] for row in expected) > 0
+
+
+def test_trial_runs_leave_one_catalog_entry(spark, data_dir):
+    first, second = (queries.gold_catalog_table(spark, data_dir) for _ in range(2))
+    assert rows_of(first) == rows_of(second)
+    assert [table.name for table in spark.catalog.listTables() if not table.isTemporary] == [queries.TRIAL_TABLE]
+
+
+def test_a_merge_keeps_the_trace_of_the_rows_that_stay(spark, folders):
+    files = frame(spark, FILES, DELIVERIES).withColumn("file_name", F.col("file_id").cast("string"))
+    run_flow(spark, files, folders, ["silver", "gold"], traced=True)
+    change = {"submission_id": 1, "change_kind": "answer", "ano_pesquisa": "2024", "id": "x"}
+    merge.merge_submissions(frame(spark, SCHEMAS["submissions"], [change]), folders.gold, folders.reports)
+    merged = lake.read_gold(spark, folders.gold, traced=True).where("ano_pesquisa = '2024'")
+    assert rows_of(merged.select("id", "file_name", "record_no")) == [("x", None, None), ("y", "3", 1)]
 
 
 def test_reports_may_not_lie_inside_gold(spark, gold_dir):

@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.cli import QUERIES
+from tallylake.jobs import merge, silver, validate
 from tallylake.plans.reports import REPORTS
+from tallylake.sources import deliveries, lake
 from tallylake.sources.tables import read_table, table_path
-from tests.support import sample_dir, settings
+from tallylake.streaming.queries import STREAMS
+from tests.support import load_rows, rows_of, sample_dir, settings, write_rows
 
 # A cluster in miniature: nothing is small enough to broadcast, and a few kilobytes make a large partition.
 CLUSTER = {
@@ -74,14 +77,14 @@ def spark_settings(event_dir):
 
 @pytest.fixture(scope="module")
 def stages_of(spark, event_dir):
-    """Runs a query and returns, for each of its stages, the metrics of the tasks."""
+    """Runs a named query or any action and returns, for each of its stages, the metrics of the tasks."""
 
-    def run(name, data_dir):
+    def run(name=None, data_dir=None, action=None):
         listeners = spark.sparkContext._jsc.sc().listenerBus()
         listeners.waitUntilEmpty()
         with next(event_dir.glob("local-*")).open() as log:
             log.seek(0, 2)
-            QUERIES[name](spark, data_dir).write.format("noop").mode("overwrite").save()
+            action() if action else QUERIES[name](spark, data_dir).write.format("noop").mode("overwrite").save()
             listeners.waitUntilEmpty()
             stages = defaultdict(list)
             for event in (json.loads(line) for line in log if line.startswith('{"Event":"SparkListenerTaskEnd"')):
@@ -119,3 +122,64 @@ def test_no_task_receives_a_hot_key_alone(spark, stages_of, skewed_dir, name):
     shuffles = [[task["Shuffle Read Metrics"]["Total Records Read"] for task in stage] for stage in stages]
     largest_shares = [max(rows) / sum(rows) for rows in shuffles if sum(rows) > 10_000]
     assert max(largest_shares) < 0.2
+
+
+def summed(stages, group, metric):
+    return sum(task[group][metric] for stage in stages for task in stage)
+
+
+def test_null_ids_are_spread_when_validating(spark, stages_of, tmp_path):
+    gold = read_table(spark, sample_dir("sf0.1"), "responses").withColumn("id", F.expr("if(idade > 30, id, NULL)"))
+    gold.withColumn("ano_pesquisa", F.lit("2024")).repartition(16).write.parquet(str(tmp_path / "gold"))
+    with settings(spark, CLUSTER | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        stages = stages_of(action=lambda: validate.validate_gold(spark, str(tmp_path / "gold"), str(tmp_path / "out")))
+    rows = [task["Shuffle Read Metrics"]["Total Records Read"] for task in stages[-1]]
+    assert max(rows) / sum(rows) < 0.2
+
+
+def test_the_csv_load_scans_twice_and_shuffles_only_oversized_files(spark, stages_of, tmp_path, monkeypatch):
+    files = read_table(spark, sample_dir("sf0.1"), "export_files")
+    sizes = [row[0] for row in files.select(F.octet_length("csv_text")).collect()]
+
+    def load(name):
+        stages = stages_of(action=lambda: silver.load_silver(files, str(tmp_path / name)))
+        scans = [stage for stage in stages if summed([stage], "Input Metrics", "Records Read") == len(sizes)]
+        tables = lake.read_silver(spark, str(tmp_path / name)).values()
+        tables = [table.drop("data_ingestao_silver") for table in tables]
+        return scans, summed(stages, "Shuffle Write Metrics", "Shuffle Bytes Written"), list(map(rows_of, tables))
+
+    _, shuffled, rows = load("ordinary")
+    assert shuffled < 0.01 * sum(sizes)
+    monkeypatch.setattr(deliveries, "ORDINARY_FILE_BYTES", 200_000)
+    scans, shuffled, spread_rows = load("spread")
+    assert len(scans) == 2 and spread_rows == rows
+    assert shuffled == pytest.approx(sum(size for size in sizes if size > 200_000), rel=0.1)
+
+
+def test_the_merge_writes_gold_once(spark, stages_of, tmp_path):
+    gold, submissions = (read_table(spark, sample_dir("sf0.01"), name) for name in ("responses", "submissions"))
+    gold_dir = str(tmp_path / "gold")
+    lake.write_by_edition(gold, gold_dir)
+    stages = stages_of(action=lambda: merge.merge_submissions(submissions, gold_dir, str(tmp_path / "anonymous")))
+    written = summed(stages, "Output Metrics", "Records Written")
+    assert written <= lake.read_gold(spark, gold_dir).count() + submissions.count()
+
+
+@pytest.mark.parametrize(
+    ("name", "table"), [("token-bursts", "bursts"), ("ai-shares", "shares"), ("current-responses", "responses")]
+)
+def test_a_small_batch_touches_a_small_part_of_the_history(spark, stages_of, tmp_path, name, table):
+    rows = sorted(load_rows(sample_dir("sf0.1"), "submissions"), key=lambda row: str(row["submitted_at"] or ""))
+    stream, output = STREAMS[name], str(tmp_path / "output")
+
+    def catch_up(number, batch):
+        write_rows(tmp_path / "source" / f"{number}.parquet", "submissions", batch)
+        feed = stream.feed(spark, str(tmp_path / "source"))
+        stream.start(feed, output, str(tmp_path / "checkpoint")).awaitTermination()
+
+    catch_up(0, rows[:-20])
+    stages = stages_of(action=lambda: catch_up(1, rows[-20:]))
+    assert summed(stages, "Input Metrics", "Records Read") < 0.1 * len(rows)
+    assert summed(stages, "Output Metrics", "Records Written") < 0.05 * len(rows)
+    kept = stream.read(spark, output)
+    assert rows_of(spark.read.parquet(f"{output}/{table}").select(kept.columns)) == rows_of(kept)
