@@ -8,6 +8,7 @@ different, so records can still be linked. That needs no lookup table and no shu
 Kind                  Validation                            What stays
 ====================  ====================================  ==========================================
 ``secret``            assigned to a name such as ``token``  length, and digit or letter in each place
+``api_key``           a well-known issuer's prefix          the same, and that prefix
 ``email``             shape                                 the same, and the top-level domain
 ``iban``              remainder 1 modulo 97                 country, spacing, a right checksum
 ``card``              13 to 19 digits, Luhn digit           first digit, spacing, a right Luhn digit
@@ -29,6 +30,7 @@ from datetime import date
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -39,6 +41,8 @@ from tallylake.llm.frames import in_small_batches
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
+# How the access keys of widely used services begin.
+_KEY_PREFIX = re.compile("AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|[sr]k_live_|sk-|xox[abp]-")
 # Each named group is one kind of value. Where two match at the same place, the earlier one wins.
 CANDIDATES = re.compile(
     r"""
@@ -46,6 +50,7 @@ CANDIDATES = re.compile(
         (?i:api[_-]?key|access[_-]?key|token|secret|password) ["']? [ ]{0,3} [:=] [ ]{0,3} ["']?
             (?P<secret> [A-Za-z0-9_+/-]{12,512} )
       | (?P<email> (?<!\w) \w[\w.%+'-]{0,63} @ (?:[\w-]{1,63}\.){1,8} [A-Za-z]{2,24} )
+      | (?P<api_key> (?:KEY_PREFIX) (?=[A-Za-z0-9_-]{0,64}[A-Za-z0-9]{16}) [A-Za-z0-9_-]{16,512} )
       | (?P<iban> [A-Z]{2}[0-9]{2} (?: [A-Z0-9]{11,30} | (?:[ ][A-Z0-9]{4}){2,7} (?:[ ][0-9]{1,3})? ) )
       | (?P<card> [0-9]{13,19} | [0-9]{4} (?:[ -][0-9]{4}){3} | [0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5} )
       | (?P<date> [0-9]{4}-[0-9]{2}-[0-9]{2} (?:T[0-9]{2})? | [0-9]{4}/[0-9]{2}/[0-9]{2}
@@ -57,11 +62,11 @@ CANDIDATES = re.compile(
                  | \+1 (?:[ .-]?[0-9]){10}
                  | \+[2-9] (?:\)?[ .-]?\(?[0-9]){7,14} )
     ) (?![A-Za-z0-9])
-    """,
+    """.replace("KEY_PREFIX", _KEY_PREFIX.pattern),
     re.VERBOSE,
 )
 # No value reaches over a line break, and each has one of these in it.
-_TRIGGER = re.compile("[0-9@]")
+_TRIGGER = re.compile(f"[0-9@]|{_KEY_PREFIX.pattern}")
 _ALPHANUMERIC = (digits, ascii_lowercase, ascii_uppercase)
 # Hexadecimal letters are kept apart from the others, so that a hexadecimal value stays one.
 _HEX_AWARE = (digits, ascii_lowercase[:6], ascii_lowercase[6:], ascii_uppercase[:6], ascii_uppercase[6:])
@@ -90,7 +95,9 @@ def _replace(docs: DataFrame, permutation: Permutation) -> DataFrame:
         """Only changed texts travel back."""
         for batch in batches:
             for rows in text_portions(batch):
-                results = (replace_values(text or "", permutation) for text in batch[rows].to_pylist())
+                triggered = pc.match_substring_regex(batch[rows], _TRIGGER.pattern).to_pylist()
+                texts = (text.as_py() if hit else "" for text, hit in zip(batch[rows], triggered))
+                results = (replace_values(text, permutation) for text in texts)
                 yield pa.array([(text if spans else None, spans) for text, spans in results], _RESULT)
 
     result = F.arrow_udf(replace, from_arrow_type(_RESULT))("text")
@@ -119,6 +126,11 @@ def _secret(value: str, permutation: Permutation) -> str | None:
     return permutation.characters(value, _HEX_AWARE, "secret") if _digits(value) else None
 
 
+def _api_key(value: str, permutation: Permutation) -> str:
+    prefix = _KEY_PREFIX.match(value)[0]
+    return prefix + permutation.characters(value[len(prefix) :], _ALPHANUMERIC, f"api_key.{prefix}")
+
+
 def _email(value: str, permutation: Permutation) -> str:
     """Letter case is kept but has no say, so all spellings of one address stay linked."""
     name, dot, top_level = value.rpartition(".")
@@ -230,6 +242,7 @@ def _with_digits(layout: str, number: str) -> str:
 
 _FORMATS = {
     "secret": _secret,
+    "api_key": _api_key,
     "email": _email,
     "iban": _iban,
     "card": _card,

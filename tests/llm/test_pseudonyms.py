@@ -17,6 +17,8 @@ KEY = b"made-up key"
 VALUES = [
     ("email", "Ann.Lee+news@mail3.example.org"),
     ("email", "jörg.ñu@bücher.example.de"),
+    ("api_key", "AKIA" + "MADEUPFORTHETEST"),
+    ("api_key", "ghp_" + "madeUp0forTheTest1madeUp2"),
     ("card", "4111111111111111"),
     ("card", "5555 5555 5555 4444"),
     ("card", "3782-822463-10005"),
