@@ -2,9 +2,9 @@
 
 After Dong, Charikar and Li, "Efficient k-nearest neighbor graph construction for generic similarity measures"
 (WWW 2011): a neighbour of a neighbour is likely to be a neighbour. A node's *circle* is the node, its list, and
-the closest of the nodes that list it. One step joins the circles with their members' vectors, compares the members
-of each circle, and merges what is better than before into the lists. The first circles are the leaves of random
-projection trees.
+some of the nodes that list it, the newest and closest first. One step joins the circles with their members' vectors,
+compares the members of each circle, and merges what is better than before into the lists. The first circles are
+the leaves of random projection trees.
 
 Circles and leaves have a bounded size, so a hub cannot swamp a task. They are handled in blocks, so that a vector
 travels once per block. Nodes are compared only within their ``part``. Every step ends in a stored table.
@@ -109,11 +109,11 @@ def neighbour_circles(graph: DataFrame, descent: Descent) -> DataFrame:
     """For each node's ``circle``, one row per member ``node``; it is ``fresh`` if its edge is."""
     listed = F.inline(F.arrays_zip("neighbours", "scores", "fresh")).alias("neighbour", "score", "fresh")
     edges = graph.where(~descent.crowded()).select("node", "part_size", listed)
-    closest = top_per_group(edges, ["neighbour"], [F.desc("score"), "node"], descent.degree)
+    reverse = top_per_group(edges, ["neighbour"], [F.desc("fresh"), F.desc("score"), "node"], descent.degree)
     return (
         graph.select(F.col("node").alias("circle"), "node", "part_size", F.lit(False).alias("fresh"))
         .union(edges.select("node", "neighbour", "part_size", "fresh"))
-        .union(closest.select("neighbour", "node", "part_size", "fresh"))
+        .union(reverse.select("neighbour", "node", "part_size", "fresh"))
     )
 
 

@@ -79,7 +79,8 @@ def build_index(embeddings: DataFrame, max_neighbours: int, shard_vectors: int =
         if (graph.agg(fresh_share).first()[0] or 0) < SETTLED_SHARE:
             break
 
-    adjacent = neighbour_circles(graph, descent).groupBy("circle").agg(F.collect_set("node")).toDF("node", "adjacent")
+    settled = graph.withColumn("fresh", F.transform("fresh", lambda _: F.lit(False)))
+    adjacent = neighbour_circles(settled, descent).groupBy("circle").agg(F.collect_set("node")).toDF("node", "adjacent")
     indexed = graph.select("node", "part", "vector").join(adjacent, "node").join(nodes.select("node", "ids"), "node")
     indexed = materialize(indexed, "vector-index")
     release(nodes, graph)
