@@ -18,13 +18,13 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import AddedToken, Tokenizer
 
 from tallylake.llm.arrays import portions, ranges
-from tallylake.llm.frames import broadcast_if_small, in_small_batches, map_sorted
+from tallylake.llm.frames import broadcast_if_small, in_small_batches, map_sorted, running_start
 from tallylake.llm.vocabulary import read_tokenizer
 from tallylake.session import shuffle_partitions
 from tallylake.sources.storage import materialize
@@ -32,7 +32,6 @@ from tallylake.sources.storage import materialize
 TURN, TEXT, END = MARKERS = ("<turn>", "<text>", "</turn>")
 TRAINED_ROLES = ("assistant",)
 PART_CHARS = 2_000_000
-STRETCH_TURNS = 32
 
 _BATCH_CHARS = 500_000
 _FORMATTED = pa.schema(
@@ -138,16 +137,13 @@ def format_conversations(
                 yield pa.RecordBatch.from_pylist(encoded, _FORMATTED)
 
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    at = F.floor(F.col("turn") / STRETCH_TURNS).alias("at")
-    stretch = F.struct(F.col("conv_id").cast("long").alias("conv_id"), at)
     rows = in_small_batches(turns).select(
-        stretch.alias("stretch"),
+        F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("key"),
         F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text).alias("turn"),
         (F.length(role) + F.length(text) + len("".join(MARKERS))).alias("chars"),
     )
-    rows = rows.join(broadcast_if_small(_parts_of_long_conversations(rows, part_chars)), "stretch", "left")
-    keys = {"conv_id": F.col("stretch.conv_id"), "part": F.coalesce("part", F.lit(0))}
-    grouped = rows.withColumns(keys).repartition(shuffle_partitions(turns.sparkSession), *keys).groupBy(*keys)
+    parts = _with_parts(rows, part_chars).withColumn("conv_id", F.col("key.conv_id"))
+    grouped = parts.repartition(shuffle_partitions(turns.sparkSession), "conv_id", "part").groupBy("conv_id", "part")
     conversations = grouped.agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.sum("chars").alias("chars"))
     return conversations.mapInArrow(encode, from_arrow_schema(_FORMATTED))
 
@@ -196,14 +192,15 @@ def _digest(parts: Iterable[dict]) -> dict:
     return {**sizes, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
 
-def _parts_of_long_conversations(rows: DataFrame, part_chars: int) -> DataFrame:
-    """A stored table of the ``part`` of each ``stretch`` of turns, only for conversations that have several."""
-    stretches = rows.groupBy("stretch").agg(F.sum("chars").alias("chars"))
-    conversation = Window.partitionBy("stretch.conv_id")
-    before = F.sum("chars").over(conversation.orderBy(F.col("stretch.at").asc_nulls_last())) - F.col("chars")
-    parts = stretches.select("stretch", F.floor(before / part_chars).alias("part"))
-    parts = parts.withColumn("last", F.max("part").over(conversation))
-    return materialize(parts.where(F.col("last") > 0).drop("last"), "conversation-parts")
+def _with_parts(rows: DataFrame, part_chars: int) -> DataFrame:
+    """Add each turn's ``part``. Only conversations that have several are sorted for that, and by many tasks."""
+    sizes = rows.groupBy("key").agg(F.sum("chars").alias("chars"))
+    long = broadcast_if_small(materialize(sizes.where(F.col("chars") > part_chars).drop("chars"), "long-conversations"))
+    if long.isEmpty():
+        return rows.withColumn("part", F.lit(0))
+    cut = running_start(rows.join(long, "key", "semi"), "chars", ["key"], ["turn"])
+    cut = cut.select(*rows.columns, F.floor(F.col("start") / part_chars).alias("part"))
+    return cut.union(rows.join(long, "key", "anti").withColumn("part", F.lit(0)))
 
 
 def _unescape(text: str) -> str:

@@ -42,6 +42,21 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
+def sum_before(value: str, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
+    """The sum of the value over the earlier rows of a group that is small enough for one task."""
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(value).over(so_far) - F.col(value)
+
+
+def running_start(rows: DataFrame, value: str, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add ``sum_before`` as ``start`` for groups of any size, by storing the rows in sorted ranges."""
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("range", F.spark_partition_id()), "ranges")
+    totals = ranged.groupBy(*keys, "range").agg(F.sum(value).alias(value))
+    starts = totals.select(*keys, "range", sum_before(value, keys, ["range"]).alias("start"))
+    within = sum_before(value, [*keys, "range"], order)
+    return ranged.join(starts, [*keys, "range"]).withColumn("start", F.col("start") + within).drop("range")
+
+
 def map_sorted(
     rows: DataFrame,
     keys: Sequence[str],

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallylake.llm.frames import running_start, sum_before
 from tallylake.llm.words import WORD_PATTERN
 from tallylake.session import shuffle_partitions
 from tallylake.sources.storage import materialize
@@ -23,13 +24,9 @@ MAX_REPEATS = 2.0
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Each ``source`` with a ``weight``, dealt in turn from the cycle to the sources by code point, null last."""
-    order = F.col("source").asc_nulls_last()
-    sources = docs.select("source").distinct().repartitionByRange(order)
-    sources = materialize(sources.withColumn("range", F.spark_partition_id()), "sources")
-    starts = sources.groupBy("range").count().select("range", _sum_before("count", [], ["range"]).alias("start"))
-    place = F.col("start") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
-    weight = F.get(F.lit([float(weight) for weight in cycle]), (place % len(cycle)).cast("int"))
-    return sources.join(starts, "range").select("source", weight.alias("weight"))
+    sources = docs.select("source").distinct().withColumn("one", F.lit(1))
+    weight = F.get(F.lit([float(weight) for weight in cycle]), (F.col("start") % len(cycle)).cast("int"))
+    return running_start(sources, "one", [], [F.asc_nulls_last("source")]).select("source", weight.alias("weight"))
 
 
 def plan_mix(
@@ -85,8 +82,8 @@ def _draw(sized: DataFrame, weights: DataFrame, budget: float, max_repeats: floa
     targets = _targets(lanes, weights, budget, max_repeats)
 
     sizes = lanes.groupBy("key", "size").agg(F.sum("count").alias("count"))
-    sizes = sizes.select("key", "size", _sum_before("count", ["key"], [F.desc("size")]).alias("longer"))
-    lanes = lanes.select(*cell, _sum_before("count", ["key", "size"], ["lane"]).alias("earlier"))
+    sizes = sizes.select("key", "size", sum_before("count", ["key"], [F.desc("size")]).alias("longer"))
+    lanes = lanes.select(*cell, sum_before("count", ["key", "size"], ["lane"]).alias("earlier"))
     starts = lanes.join(sizes.join(targets, "key"), ["key", "size"])
 
     place = F.col("longer") + F.col("earlier") + F.row_number().over(Window.partitionBy(*cell).orderBy("draw"))
@@ -115,8 +112,3 @@ def _targets(lanes: DataFrame, weights: DataFrame, budget: float, max_repeats: f
         if raised is None or raised <= level:
             return sources.select("key", "source_size", F.least(F.col("weight") * level, ceiling).alias("target"))
         level = raised
-
-
-def _sum_before(value: str, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(value).over(so_far) - F.col(value)

@@ -65,12 +65,12 @@ def test_odd_rows_read_back_whole(spark):
 
 def test_a_huge_conversation_is_encoded_in_parts_that_equal_the_whole(spark):
     rows = [(1, at, ("user", "assistant")[at % 2], f"turn {at} é") for at in range(-100, 900)]
-    rows += [(1, None, "assistant", "last"), (2, 0, "user", "hi")]
+    rows += [(1, None, "assistant", f"tied {at % 7}") for at in range(500)] + [(2, 0, "user", "hi")]
     turns, path = frame(spark, TURNS, rows).repartition(3), tokenizer_path(queries.CHAT_TOKENIZER)
     cut = chat.format_conversations(turns, path, part_chars=3_000)
     parts = sorted(records(cut.where("conv_id = 1")), key=lambda row: row["part"])
     (whole,) = records(chat.format_conversations(turns, path).where("conv_id = 1"))
-    assert len(parts) > 10 and max(len(part["formatted"]) for part in parts) < 4_500
+    assert len(parts) > 10 and max(len(part["formatted"]) for part in parts) < 3_100
     for column in ("token_ids", "loss_mask"):
         assert [value for part in parts for value in part[column]] == whole[column]
     assert found_digests(chat.conversation_digests(cut)) == expected_digests(rows)
