@@ -10,7 +10,7 @@ from tallylake.operators.frequencies import regroup, tally
 from tallylake.operators.joins import attach
 from tallylake.questionnaire import EDITION, GOLD_SCHEMA, PLAUSIBLE_AGES, QUESTIONS
 from tallylake.sources.lake import read_gold, write_by_edition
-from tallylake.sources.storage import materialize, release, require_outside
+from tallylake.sources.storage import materialize, require_outside
 
 MIN_GROUP_ROWS = 10
 # In the order in which they are given up.
@@ -32,19 +32,23 @@ def anonymize(gold: DataFrame, min_rows: int = MIN_GROUP_ROWS) -> DataFrame:
     For each of the ``TRAITS`` in turn, the rows whose group is too small lose that trait, which may put them into
     a larger group. Rows that are still too few without any trait are withheld. ``group_size`` is the final one.
 
-    All this is decided on the tally of trait combinations, and the rows are joined with the outcome once.
+    The final groups are found on the shrinking tally of trait combinations. A group that was ever too small and
+    lost a trait cannot form again, so each combination ends in the first final group on its way.
     """
     decade = F.when(F.col("idade").between(*PLAUSIBLE_AGES), F.col("idade") - F.col("idade") % 10)
     rows = gold.withColumn("age_decade", decade)
-    cells = tally(rows, *_GROUP).withColumns({"given": F.struct(*_GROUP), "group_size": F.col("total")})
-    cells = materialize(cells, "trait-cells")
+    groups = cells = materialize(tally(rows, *_GROUP), "trait-cells")
+    large = F.col("total") >= min_rows
     for trait in TRAITS:
-        reduced = cells.withColumn(trait, F.when(F.col("group_size") >= min_rows, F.col(trait))).drop("group_size")
-        sized = materialize(attach(reduced, regroup(reduced, *_GROUP, name="group_size"), _GROUP), "trait-cells")
-        release(cells)
-        cells = sized
-    shown = cells.where(F.col("group_size") >= min_rows)
-    return rows.withColumn("given", F.struct(*_GROUP)).drop(*_GROUP).join(shown, "given").select(RELEASE_SCHEMA.names)
+        groups = regroup(groups.withColumn(trait, F.when(large, F.col(trait))), *_GROUP)
+    groups = materialize(groups.where(large).withColumnRenamed("total", "group_size"), "release-groups")
+
+    remaining = {trait: F.when(F.col("lost") <= place, F.col(trait)) for place, trait in enumerate(TRAITS)}
+    given = {f"given_{name}": F.col(name) for name in _GROUP}
+    ways = cells.withColumns(given).withColumn("lost", F.explode(F.sequence(F.lit(0), F.lit(len(TRAITS)))))
+    reached = attach(ways.withColumns(remaining), groups, _GROUP).groupBy(*given)
+    outcomes = reached.agg(F.min("lost"), F.min_by("group_size", "lost")).toDF(*_GROUP, "lost", "group_size")
+    return attach(rows, outcomes, _GROUP).withColumns(remaining).select(RELEASE_SCHEMA.names)
 
 
 def write_release(spark: SparkSession, gold_dir: str, release_dir: str, min_rows: int = MIN_GROUP_ROWS) -> None:
