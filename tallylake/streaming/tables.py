@@ -95,7 +95,7 @@ def exactly_once(
         stored.remove()
         (update.new / _LAST_BATCH).mark(str(batch_id))
         update.replaces([_LAST_BATCH])
-        inherits = last >= 0 and any((update.root / name).exists() for name in set(update.folders) - written)
+        inherits = any((update.root / name).exists() for name in set(update.folders) - written)
         update.commit()
         written.update(name for name in update.folders if "/batch=" not in name)
         if not inherits:
