@@ -147,14 +147,8 @@ def _meet(batches: Iterator[pa.RecordBatch], descent: Descent) -> Iterator[pa.Re
         floors = _floors(scores, lengths, descent)
         found, waiting = [(ids[:0], ids[:0], scores[:0])], 0
         for members, fresh in _circles(block):
-            similarity = vectors[members] @ vectors[members].T
-            np.fill_diagonal(similarity, -np.inf)
-            if len(members) > 2 * descent.degree + 1:
-                enough = np.partition(similarity, -descent.degree)[:, -descent.degree]
-                floors[members] = np.maximum(floors[members], np.minimum(enough, descent.link_score))
-            rows, columns = np.nonzero((similarity >= floors[members, None]) & (fresh[:, None] | fresh))
-            found.append((members[rows], members[columns], similarity[rows, columns]))
-            if (waiting := waiting + len(rows)) > _WAITING_OFFERS:
+            found.append(_compare(members, fresh, vectors, floors, descent))
+            if (waiting := waiting + len(found[-1][0])) > _WAITING_OFFERS:
                 found, waiting = [_best_offers(found, len(ids), descent)], 0
 
         owners, mates, scores = _best_offers(found, len(ids), descent)
@@ -167,6 +161,26 @@ def _meet(batches: Iterator[pa.RecordBatch], descent: Descent) -> Iterator[pa.Re
         yield offers.append_column("scores", as_lists(scores[new], runs))
 
 
+def _compare(
+    members: np.ndarray, fresh: np.ndarray, vectors: np.ndarray, floors: np.ndarray, descent: Descent
+) -> tuple[np.ndarray, ...]:
+    """The members, mates and scores that one circle offers. Raises the ``floors`` of those who got enough."""
+    seeking = np.flatnonzero(floors[members] < np.inf)
+    owners = members[seeking]
+    similarity = vectors[owners] @ vectors[members].T
+    similarity[np.arange(len(owners)), seeking] = -np.inf
+    crowded = owners[:0]
+    if len(members) > 2 * descent.degree + 1:
+        enough = np.partition(similarity, -descent.degree)[:, -descent.degree]
+        floors[owners] = np.maximum(floors[owners], np.minimum(enough, descent.link_score))
+        if (full := (similarity >= descent.link_score).sum(axis=1) >= descent.max_degree).any():
+            crowded = owners[full]
+            floors[crowded] = np.partition(similarity[full], -descent.max_degree)[:, -descent.max_degree]
+    rows, columns = np.nonzero((similarity >= floors[owners, None]) & (fresh[seeking, None] | fresh))
+    floors[crowded] = np.inf
+    return owners[rows], members[columns], similarity[rows, columns]
+
+
 def _circles(block: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row numbers of the members of each circle that has news, and which of them are fresh."""
     (fresh_in, fresh_counts), (known_in, known_counts) = from_lists(block["fresh_in"]), from_lists(block["known_in"])
