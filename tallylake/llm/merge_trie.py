@@ -13,6 +13,8 @@ import math
 from collections.abc import Iterable, Sequence
 
 REMEMBERED_PAIRS = 400_000
+# Words hardly ever share more symbols. The rest of a longer word hangs on its last node, which saves memory.
+TRIE_DEPTH = 64
 _START = -1
 _WORD_END = -2
 
@@ -46,7 +48,7 @@ class MergeTrie:
         root: dict = {}
         for number, word in enumerate(words):
             node = root
-            for symbol in word:
+            for symbol in word[:TRIE_DEPTH]:
                 node = node.get(symbol) or node.setdefault(symbol, {})
             node.setdefault(_WORD_END, []).append(number)
         if len(self._compatible) > REMEMBERED_PAIRS:
@@ -59,7 +61,9 @@ class MergeTrie:
             depth, symbol, node = stack.pop()
             if symbol == _WORD_END:
                 for number in node:
-                    encodings[number] = self._read_back(last, depth - 1)
+                    for place, symbol in enumerate(words[number][TRIE_DEPTH:], depth):
+                        last[place] = self._last_token(last, place, symbol)
+                    encodings[number] = self._read_back(last, len(words[number]))
             else:
                 last[depth] = self._last_token(last, depth, symbol)
                 for symbol, child in node.items():

@@ -76,12 +76,15 @@ def near_duplicates(
     verify = partial(_verified, suspects=suspects, min_percent=min_percent, shingle_words=shingle_words)
     links = verify(_pairs_with_centres(members, suspects, min_percent))
     groups = smallest_reachable(links)
+
     mixed = _mixed_buckets(members.where(F.col("doc_id") != F.col("centre")).drop("centre"), groups)
     if not mixed.isEmpty():
         buckets = _split_large_buckets(mixed, groups, suspects, min_percent, shingle_words)
         further = verify(_pairs_across_groups(buckets, suspects, min_percent, block_sketches))
         if not further.isEmpty():
+            release(groups)
             groups = smallest_reachable(links.union(further))
+        release(further)
     release(members, suspects, links, mixed)
 
     set_groups = sets.select("fingerprint", F.col("doc_id").alias("node")).join(groups, "node", "left")

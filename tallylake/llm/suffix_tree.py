@@ -35,6 +35,9 @@ MIN_CONTEXT_SHARE = 1e-5
 MIN_DIVERGENCE = 10.0
 DISCOUNT = 0.9
 
+_OWNER = "struct<doc_id: long, version: int>"
+_SUMS = ("copies", "n_tokens", "n_known", "base_score", "score")
+
 
 class SuffixTreeModel(NamedTuple):
     """A fitted model. The arrays are by node, except ``lanes``, which is by bucket.
@@ -101,6 +104,7 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     owner = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One packet per chunk and cell: its tokens in runs, each with its state and the text that owns it."""
         contexts, states, *_ = shared.value
         locate = Locator(Contexts(*contexts))
         for batch in chunks(batches):
@@ -119,6 +123,7 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
                 yield pa.record_batch({"cell": cells[start : start + 1], "packet": [packet], "owners": owners})
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sum each packet's terms by owner. A cell's stored counts, if it has any, arrive before its packets."""
         contexts, _, totals, kinds = shared.value
         current = table = None
         for batch in batches:
@@ -132,22 +137,20 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
                     ends = np.repeat(vocabulary == END, runs)
                     terms = (ends, np.ones(len(rows)), known, np.log10(base), np.log10(smoothed))
                     by_owner = (np.bincount(rows, term) for term in terms)
-                    yield pa.record_batch([owners.values, *by_owner], ["owner", *sums])
+                    yield pa.record_batch([owners.values, *by_owner], ["owner", *_SUMS])
 
-    sums = ("copies", "n_tokens", "n_known", "base_score", "score")
-    owner_type = "struct<doc_id: long, version: int>"
-    texts = in_small_batches(docs).select("text", owner.cast(owner_type).alias("owner"), F.hash(owner).alias("draw"))
-    packets = texts.mapInArrow(deal, f"cell long, packet binary, owners array<{owner_type}>")
+    texts = in_small_batches(docs).select("text", owner.cast(_OWNER).alias("owner"), F.hash(owner).alias("draw"))
+    packets = texts.mapInArrow(deal, f"cell long, packet binary, owners array<{_OWNER}>")
     tables = model.counts.select(F.explode(F.sequence("first_cell", "last_cell")).alias("cell"), "packet")
     parts = map_sorted(
         packets.unionByName(tables, allowMissingColumns=True),
         ["cell"],
         look_up,
-        f"owner {owner_type}, " + ", ".join(f"{name} double" for name in sums),
+        f"owner {_OWNER}, " + ", ".join(f"{name} double" for name in _SUMS),
         [F.col("owners").isNotNull()],
     )
     # Repeated rows are summed together; their end tokens tell how many they are.
-    texts = parts.groupBy("owner.doc_id", "owner.version").agg(*(F.sum(name).alias(name) for name in sums))
+    texts = parts.groupBy("owner.doc_id", "owner.version").agg(*(F.sum(name).alias(name) for name in _SUMS))
     return texts.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("long")))).select(
         "doc_id",
         *((F.col(name) / F.col("copies")).cast("long").alias(name) for name in ("n_tokens", "n_known")),
