@@ -113,6 +113,7 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream, "source", "output", "checkpoint")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='keep running and poll at this interval, such as "1 minute"')
+    stream.add_argument("--buckets", type=int, help="partitions by id, for current-responses and ai-shares")
     command("snapshot", _snapshot, "kept", result=True).add_argument("name", choices=STREAMS)
     return parser
 
@@ -225,7 +226,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         feed = read_csv_feed(spark, args.source, **pace(spark))
     else:
         feed = stream.feed(spark, args.source)
-    stream.start(feed, args.output, args.checkpoint, args.every).awaitTermination()
+    options = {"buckets": args.buckets} if args.buckets else {}
+    if not options.keys() <= inspect.signature(stream.start).parameters.keys():
+        raise ValueError(f"the stream {args.name} has no buckets")
+    stream.start(feed, args.output, args.checkpoint, args.every, **options).awaitTermination()
 
 
 def _snapshot(spark: SparkSession, args: Namespace) -> None:

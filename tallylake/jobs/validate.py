@@ -11,7 +11,7 @@ from tallylake.operators.conform import require_schema
 from tallylake.operators.frequencies import tally
 from tallylake.operators.joins import salted_join
 from tallylake.questionnaire import EDITION, GOLD_COLUMNS, GOLD_SCHEMA, PLAUSIBLE_AGES, QUESTIONS, RESPONDENT
-from tallylake.sources.lake import read_gold, write_by_edition
+from tallylake.sources.lake import TRACE_COLUMNS, read_gold, write_by_edition
 from tallylake.sources.storage import Folder, materialize, require_outside
 
 ACCEPTED = "accepted"
@@ -44,7 +44,7 @@ def validate_gold(spark: SparkSession, gold_dir: str, output_dir: str) -> None:
     lost between them or land in both. Raises ``ValueError`` if the input lacks the gold schema.
     """
     require_outside(spark, output_dir, gold_dir)
-    stored = spark.read.parquet(gold_dir)
+    stored = spark.read.parquet(gold_dir).drop(*TRACE_COLUMNS)
     # The edition comes from folder names, whose type Spark only guesses.
     require_schema(stored.withColumn(EDITION, F.lit("")) if EDITION in stored.columns else stored, GOLD_SCHEMA)
 

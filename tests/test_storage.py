@@ -1,16 +1,19 @@
 """Where intermediate results go, and what happens to the session's settings."""
 
 import time
+from fractions import Fraction
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallylake.operators.components import connected_components
+from tallylake.operators.itemsets import frequent_itemsets
 from tallylake.session import run_concurrently, session_defaults
 from tallylake.sources.lake import read_gold, write_by_edition
 from tallylake.sources.storage import Folder, materialize, shared_folder
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +61,23 @@ def test_a_folder_does_not_hold_its_namesakes(spark, tmp_path: Path):
     gold = Folder(spark, str(tmp_path / "gold"))
     assert gold.holds(gold) and gold.holds(Folder(spark, f"file://{tmp_path}/gold/reports/"))
     assert not gold.holds(Folder(spark, str(tmp_path / "gold_reports")))
+
+
+def test_a_move_that_was_left_half_done_is_completed(spark, tmp_path):
+    for name in ("source/copied", "source/left", "target/copied", "target/moved"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("rows")
+    root = Folder(spark, str(tmp_path))
+    (root / "source").move_to(root / "target")
+    assert (root / "target").names() == ["copied", "left", "moved"]
+
+
+def test_iterations_release_the_tables_that_they_supersede(spark):
+    before = set(shared_folder(spark).names())
+    labels = connected_components(spark.range(1_000).selectExpr("id AS a", "id + 1 AS b"), batch_edges=200)
+    baskets = frame(spark, "items array<string>, total bigint", [(list("abcd"), 1)])
+    assert frequent_itemsets(baskets, 1, Fraction(1, 2), subsets_per_basket=1).count() == 15
+    assert labels.select("component").distinct().count() == 1
+    kinds = {name.rpartition("-")[0] for name in set(shared_folder(spark).names()) - before}
+    assert kinds == {"renaming", "frequent-sets", "open-sets"}
+    assert sum(name.startswith("open-sets") for name in shared_folder(spark).names()) == 1
