@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import sorted_groups
-from tallylake.llm.frames import TILE, into_tiles, map_sorted, smallest_reachable
+from tallylake.llm.frames import TILE, into_tiles, lowest_draws, map_sorted, smallest_reachable
 from tallylake.llm.neighbour_graph import (
     Descent,
     as_matrix,
@@ -115,7 +115,7 @@ def _descend(graph: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
 def _audit(graph: DataFrame, descent: Descent, seed: int) -> float:
     """Of the links that the lists of ``AUDITED_NODES`` sampled nodes should hold, the share that they do."""
     sample = graph.select("node", "part", "vector", descent.links().alias("links"))
-    sample = sample.orderBy(F.xxhash64(F.lit(seed), "node")).limit(AUDITED_NODES).toArrow()
+    sample = lowest_draws(sample, F.xxhash64(F.lit(seed), "node"), AUDITED_NODES).toArrow()
     parts, ids = sample["part"].to_numpy(), sample["node"].to_numpy()
     by_part = {
         part: (ids[parts == part], as_matrix(sample["vector"].filter(parts == part), unit=True)) for part in set(parts)

@@ -42,6 +42,12 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
+def lowest_draws(rows: DataFrame, draw: Column, count: int) -> DataFrame:
+    """The ``count`` rows with the lowest 64-bit hashes. Only about twice as many meet, however many tasks there are."""
+    share = (2 * count + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(count)
+
+
 def sum_before(value: str, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
     """The sum of the value over the earlier rows of a group that is small enough for one task."""
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -29,7 +29,7 @@ from tallylake.llm.arrays import (
     text_batches,
     text_portions,
 )
-from tallylake.llm.frames import in_small_batches
+from tallylake.llm.frames import in_small_batches, lowest_draws
 from tallylake.llm.words import split_words
 from tallylake.sources.storage import materialize, release
 
@@ -125,7 +125,7 @@ def fit_quality_model(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> Qu
     tally = voted.groupBy("pattern").count().toArrow().sort_by("pattern")
     votes = tally["pattern"].to_numpy()[:, None] // 3 ** np.arange(len(LABELLERS)) % 3
     labels = fit_label_model(votes, tally["count"].to_numpy())
-    cutoff = voted.select("draw").distinct().orderBy("draw").limit(training_docs).agg(F.max("draw")).first()[0]
+    cutoff = lowest_draws(voted.select("draw").distinct(), F.col("draw"), training_docs).agg(F.max("draw")).first()[0]
     release(voted)
     sample = texts.where(F.col("draw") <= F.lit(cutoff)).dropDuplicates(["draw"])
     return QualityModel(labels, _fit_scorer(sample, labels))
