@@ -38,6 +38,7 @@ _FORMATTED = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
+        "is_whole": pa.bool_(),
         "formatted": pa.string(),
         "token_ids": pa.list_(pa.int32()),
         "token_starts": pa.list_(pa.int32()),
@@ -57,6 +58,17 @@ _DIGESTS = pa.schema(
         "loss_tokens": pa.int64(),
     }
 )
+_UNMASKED = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "part": pa.int64(),
+        "formatted": pa.string(),
+        "spans": pa.list_(pa.list_(pa.int32())),
+        "n_tokens": pa.int64(),
+        "loss_tokens": pa.int64(),
+        "finished": pa.struct(_DIGESTS),
+    }
+)
 _RENDERED_TURN = re.compile(f"{TURN}(.*?){TEXT}(.*?){END}", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
@@ -118,7 +130,7 @@ def format_conversations(
 ) -> DataFrame:
     """Render and encode the rows ``conv_id``, ``turn``, ``role`` and ``text``, one result row per conversation.
 
-    Returns ``conv_id``, ``part``, ``formatted``, ``token_ids``, ``token_starts`` and ``token_ends``
+    Returns ``conv_id``, ``part``, ``is_whole``, ``formatted``, ``token_ids``, ``token_starts`` and ``token_ends``
     (in code points) and ``loss_mask``. A conversation far beyond any context window is cut between turns into
     parts of about ``part_chars`` characters, which joined in the order of ``part`` equal the whole.
 
@@ -142,10 +154,11 @@ def format_conversations(
         F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text).alias("turn"),
         (F.length(role) + F.length(text) + len("".join(MARKERS))).alias("chars"),
     )
-    parts = _with_parts(rows, part_chars).withColumn("conv_id", F.col("key.conv_id"))
-    grouped = parts.repartition(shuffle_partitions(turns.sparkSession), "conv_id", "part").groupBy("conv_id", "part")
+    place = F.struct("key.conv_id", "part", "is_whole")
+    parts = _with_parts(rows, part_chars).withColumn("place", place)
+    grouped = parts.repartition(shuffle_partitions(turns.sparkSession), "place").groupBy("place")
     conversations = grouped.agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.sum("chars").alias("chars"))
-    return conversations.mapInArrow(encode, from_arrow_schema(_FORMATTED))
+    return conversations.select("place.*", "turns", "chars").mapInArrow(encode, from_arrow_schema(_FORMATTED))
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
@@ -157,34 +170,36 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """
 
     def unmask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Reduce the token columns to the spans under the mask, which is all that has to be shuffled."""
         for batch in batches:
-            columns = zip(*(batch[name] for name in ("token_starts", "token_ends", "loss_mask")))
-            tokens = [[values.values.to_numpy(zero_copy_only=False) for values in row] for row in columns]
-            added = {
-                "spans": pa.array([masked_spans(*row).ravel() for row in tokens], pa.list_(pa.int32())),
-                "n_tokens": pa.array([len(mask) for *_, mask in tokens], pa.int64()),
-                "loss_tokens": pa.array([mask.sum() for *_, mask in tokens], pa.int64()),
-            }
-            yield pa.record_batch({name: batch[name] for name in ("conv_id", "part", "formatted")} | added)
+            yield pa.RecordBatch.from_pylist(list(map(_unmask, batch.to_struct_array())), _UNMASKED)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in batch.to_pylist())
-        rows = ({"conv_id": conv_id} | _digest(own) for conv_id, own in groupby(parts, itemgetter("conv_id")))
+        rows = (_digest(own) | {"conv_id": conv_id} for conv_id, own in groupby(parts, itemgetter("conv_id")))
         while some := list(islice(rows, 1_000)):
             yield pa.RecordBatch.from_pylist(some, _DIGESTS)
 
-    schema = "conv_id long, part long, formatted string, spans array<int>, n_tokens long, loss_tokens long"
-    parts = formatted.drop("token_ids").mapInArrow(unmask, schema)
+    parts = formatted.drop("token_ids").mapInArrow(unmask, from_arrow_schema(_UNMASKED))
     return map_sorted(parts, ["conv_id"], digest, from_arrow_schema(_DIGESTS), ["part"])
 
 
+def _unmask(row: pa.StructScalar) -> dict:
+    """What must be shuffled of a row: the ``finished`` digests of a whole conversation, or a part's text and spans."""
+    tokens = [row[name].values.to_numpy(zero_copy_only=False) for name in ("token_starts", "token_ends", "loss_mask")]
+    part = {"formatted": row["formatted"].as_py(), "spans": masked_spans(*tokens).tolist()}
+    part |= {"n_tokens": len(tokens[-1]), "loss_tokens": int(tokens[-1].sum())}
+    place = {name: row[name].as_py() for name in ("conv_id", "part")}
+    return place | ({"finished": _digest([part])} if row["is_whole"].as_py() else part)
+
+
 def _digest(parts: Iterable[dict]) -> dict:
     turns, loss, sizes = hashlib.sha256(), hashlib.sha256(), Counter()
     for part in parts:
+        if finished := part.get("finished"):
+            return finished
         formatted, spans = part["formatted"], part["spans"]
         found = read_turns(formatted)
-        trained = "".join(_unescape(formatted[start:end]) for start, end in zip(spans[::2], spans[1::2]))
+        trained = "".join(_unescape(formatted[start:end]) for start, end in spans)
         turns.update("".join(f"{role}\n{text}\n" for role, text in found).encode())
         loss.update(trained.encode())
         sizes.update(n_turns=len(found), loss_chars=len(trained), formatted_chars=len(formatted))
@@ -196,11 +211,12 @@ def _with_parts(rows: DataFrame, part_chars: int) -> DataFrame:
     """Add each turn's ``part``. Only conversations that have several are sorted for that, and by many tasks."""
     sizes = rows.groupBy("key").agg(F.sum("chars").alias("chars"))
     long = broadcast_if_small(materialize(sizes.where(F.col("chars") > part_chars).drop("chars"), "long-conversations"))
+    whole = {"part": F.lit(0).cast("long"), "is_whole": F.lit(True)}
     if long.isEmpty():
-        return rows.withColumn("part", F.lit(0))
+        return rows.withColumns(whole)
     cut = running_start(rows.join(long, "key", "semi"), "chars", ["key"], ["turn"])
-    cut = cut.select(*rows.columns, F.floor(F.col("start") / part_chars).alias("part"))
-    return cut.union(rows.join(long, "key", "anti").withColumn("part", F.lit(0)))
+    cut = cut.withColumns({"part": F.floor(F.col("start") / part_chars), "is_whole": F.lit(False)}).drop("start")
+    return cut.unionByName(rows.join(long, "key", "anti").withColumns(whole))
 
 
 def _unescape(text: str) -> str:
