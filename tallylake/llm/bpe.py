@@ -1,19 +1,20 @@
 """Byte-pair encoding and decoding of whole texts, equal to that of the ``tokenizers`` library.
 
 A task cuts its texts into pieces, ``Splitter`` turns the distinct pieces into words, and ``MergeTrie`` encodes the
-words that the task has not met before. Nothing is shuffled, and what a task remembers is bounded.
+words that the worker has not met before. Nothing is shuffled, and what a worker remembers is bounded.
 """
 
 from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +24,9 @@ from tallylake.llm.merge_trie import MergeTrie
 from tallylake.llm.splitter import Splitter
 from tallylake.llm.vocabulary import read_tokenizer
 
-PORTION_BYTES = 2 << 20
-TRIE_WORDS = 5_000
-REMEMBERED_BYTES = 80 << 20
+PORTION_BYTES = 4 << 20
+TRIE_WORDS = 2_000
+REMEMBERED_BYTES = 32 << 20
 _ENTRY_BYTES = 150
 # The bytes that a byte-level vocabulary writes as themselves; it writes the others from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -38,10 +39,10 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     is treated alone, repeated ones alike. The tokenizer's words must not reach across a space that precedes
     a word, which holds for the usual byte-level and word-level ones.
     """
-    source = _read_supported(tokenizer_file)
+    shared = docs.sparkSession.sparkContext.broadcast({"source": _read_supported(tokenizer_file)})
 
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return _encode_all(batches, source)
+        return _encode_all(batches, shared)
 
     return in_small_batches(docs).withColumn("token_ids", F.arrow_udf(to_ids, "array<int>")("text"))
 
@@ -65,10 +66,11 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``encode`` and ``decode`` in one pass. Also adds ``packed_ids``, the ids as little-endian 32-bit integers."""
     source = _read_supported(tokenizer_file)
+    shared = docs.sparkSession.sparkContext.broadcast({"source": source})
     decoder, names = TextDecoder(source), ("token_ids", "packed_ids", "decoded")
 
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in _encode_all(batches, source):
+        for lists in _encode_all(batches, shared):
             packed = [ids.values.to_numpy().astype("<u4").tobytes() for ids in lists]
             yield pa.StructArray.from_arrays([lists, pa.array(packed, pa.binary()), decoder.decode(lists)], names)
 
@@ -76,11 +78,12 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return in_small_batches(docs).withColumns({name: result[name] for name in names})
 
 
-def _encode_all(batches: Iterator[pa.Array], source: str) -> Iterator[pa.ListArray]:
-    encoder = None
+def _encode_all(batches: Iterator[pa.Array], shared: Broadcast[dict]) -> Iterator[pa.ListArray]:
+    """A worker keeps a broadcast value from task to task, and with it the encoder and all that it remembers."""
     for texts in batches:
-        encoder = encoder or TextEncoder(source)
-        yield from (encoder.encode(texts[rows]) for rows in text_portions(texts, PORTION_BYTES))
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(shared.value["source"])
+        yield from (shared.value["encoder"].encode(texts[rows]) for rows in text_portions(texts, PORTION_BYTES))
 
 
 class TextDecoder:
@@ -106,7 +109,7 @@ class TextDecoder:
 
 
 class TextEncoder:
-    """Encodes batches of texts, remembering the words of earlier batches."""
+    """Encodes batches of texts, remembering the pieces and words of earlier batches."""
 
     def __init__(self, source: str) -> None:
         spec = json.loads(source)
@@ -116,8 +119,8 @@ class TextEncoder:
         self._word_end = model.get("end_of_word_suffix") or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._trie = MergeTrie((ids[left], ids[right], ids[left + right]) for left, right in pairs)
-        self._special_ids = [added["id"] for added in spec["added_tokens"]]
-        self._forget()
+        self._special = {added["id"]: _packed([added["id"]]) for added in spec["added_tokens"]}
+        self._pieces, self._words = _Memo(self._encode_pieces), _Memo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
@@ -125,28 +128,42 @@ class TextEncoder:
         cuts = self._splitter.cuts(data, bounds)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         pieces = pieces.dictionary_encode()
-        packed = pa.array(self._encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, offsets = bytes_of(packed.take(pieces.indices))
+        ids, offsets = bytes_of(self._pieces(pieces.dictionary.cast(pa.string())).take(pieces.indices))
         return as_lists(ids.view(np.int32), offsets[np.searchsorted(cuts, bounds)] // 4)
 
     def _encode_pieces(self, pieces: np.ndarray) -> list[bytes]:
-        if self._remembered > REMEMBERED_BYTES:
-            self._forget()
-        words, parts = self._words, list(map(self._splitter.parts, pieces))
-        new = sorted(set(chain.from_iterable(parts)).difference(words))
-        for start in range(0, len(new), TRIE_WORDS):
-            some = new[start : start + TRIE_WORDS]
-            words.update(zip(some, map(_packed, self._trie.encode(list(map(self._symbols, some))))))
-        self._remembered += _ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
-        return [words[found[0]] if len(found) == 1 else b"".join(map(words.get, found)) for found in parts]
+        parts = list(map(self._splitter.parts, pieces))
+        words = sorted(set(chain.from_iterable(parts)).difference(self._special))
+        encodings = self._words(pa.array(words, pa.string())).to_numpy(zero_copy_only=False)
+        packed = dict(zip(words, encodings)) | self._special
+        return [packed[found[0]] if len(found) == 1 else b"".join(map(packed.get, found)) for found in parts]
+
+    def _encode_words(self, words: np.ndarray) -> list[bytes]:
+        tries = (list(map(self._symbols, words[at : at + TRIE_WORDS])) for at in range(0, len(words), TRIE_WORDS))
+        return [_packed(ids) for some in tries for ids in self._trie.encode(some)]
 
     def _symbols(self, word: str) -> list[int]:
         symbols = list(map(self._vocabulary.get, [*word[:-1], word[-1:] + self._word_end]))
         return [symbol for symbol in symbols if symbol is not None] if None in symbols else symbols
 
-    def _forget(self) -> None:
-        self._words: dict[str | int, bytes] = {number: _packed([number]) for number in self._special_ids}
-        self._remembered = 0
+
+class _Memo:
+    """Remembers a function's results in Arrow arrays, at a fifth of a dict's memory, until they fill the limit."""
+
+    def __init__(self, function: Callable[[np.ndarray], list[bytes]]) -> None:
+        self._function = function
+        self._known = self._nothing = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        keys, results = self._known if sum(part.nbytes for part in self._known) < REMEMBERED_BYTES else self._nothing
+        asked = pc.index_in(keys, value_set=distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(keys) + np.arange(len(new))
+        computed = pa.array(self._function(new.to_numpy(zero_copy_only=False)), pa.binary())
+        self._known = _, results = pa.concat_arrays([keys, new]), pa.concat_arrays([results, computed])
+        return results.take(places)
 
 
 def _packed(ids: list[int]) -> bytes:

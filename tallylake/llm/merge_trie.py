@@ -10,6 +10,7 @@ Tokenization" (2023).
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 REMEMBERED_PAIRS = 400_000
@@ -41,7 +42,7 @@ class MergeTrie:
                 continue
             self._joined[left, right], self._parts[joined], self._rank[joined] = joined, (left, right), rank
             self._width[joined] = self._width.get(left, 1) + self._width.get(right, 1)
-        self._compatible: dict[tuple[int, int], bool] = {}
+        self._options: dict[int, dict[int, tuple | None]] = defaultdict(dict)
 
     def encode(self, words: Sequence[Sequence[int]]) -> list[list[int]]:
         """The token ids of each word. Words are given as the ids of their single symbols."""
@@ -49,55 +50,66 @@ class MergeTrie:
         for number, word in enumerate(words):
             node = root
             for symbol in word[:TRIE_DEPTH]:
-                node = node.get(symbol) or node.setdefault(symbol, {})
-            node.setdefault(_WORD_END, []).append(number)
-        if len(self._compatible) > REMEMBERED_PAIRS:
-            self._compatible.clear()
+                if symbol not in node:
+                    node[symbol] = {}
+                node = node[symbol]
+            node[_WORD_END] = (*node.get(_WORD_END, ()), number)
+        if sum(map(len, self._options.values())) > REMEMBERED_PAIRS:
+            self._options.clear()
 
-        encodings: list[list[int]] = [[]] * len(words)
+        # By length, the state of each prefix on the current path, and the length of the prefix before that token.
         last = [_START] * (max(map(len, words), default=0) + 1)
-        stack = [(1, symbol, child) for symbol, child in root.items()]
-        while stack:
-            depth, symbol, node = stack.pop()
-            if symbol == _WORD_END:
-                for number in node:
-                    for place, symbol in enumerate(words[number][TRIE_DEPTH:], depth):
-                        last[place] = self._last_token(last, place, symbol)
-                    encodings[number] = self._read_back(last, len(words[number]))
-            else:
-                last[depth] = self._last_token(last, depth, symbol)
-                for symbol, child in node.items():
-                    stack.append((depth + 1, symbol, child))
+        begins, options, encodings = list(last), self._options, [[] for _ in words]
+
+        def advance(length: int, token: int) -> None:
+            """Find the state of the prefix that is one symbol longer, trying that symbol and then longer tokens."""
+            start, others = length, ()
+            while True:
+                try:
+                    longer = options[token][last[start]]
+                except KeyError:
+                    longer = options[token][last[start]] = self._longer_tokens(last[start], token)
+                if longer is None:
+                    last[length + 1], begins[length + 1] = token, start
+                    return
+                others = longer + others
+                (token, width), others = others[0], others[1:]
+                start = length + 1 - width
+
+        def finish(length: int, number: int) -> None:
+            for symbol in words[number][TRIE_DEPTH:]:
+                advance(length, symbol)
+                length += 1
+            tokens = encodings[number]
+            while length:
+                tokens.append(last[length])
+                length = begins[length]
+            tokens.reverse()
+
+        def visit(node: dict, length: int) -> None:
+            for symbol in node:
+                if symbol == _WORD_END:
+                    for number in node[symbol]:
+                        finish(length, number)
+                else:
+                    advance(length, symbol)
+                    visit(node[symbol], length + 1)
+
+        visit(root, 0)
         return encodings
 
-    def _last_token(self, last: list[int], depth: int, symbol: int) -> int:
-        """The state of a prefix that ends in the symbol, from the states of the shorter prefixes.
+    def _longer_tokens(self, left: int, token: int) -> tuple[tuple[int, int], ...] | None:
+        """``None`` if the two are compatible; otherwise the tokens to try instead, with their widths.
 
-        Every longer token that can end here joins a shorter one to a right part of the state before that one,
-        so the search starts at the symbol and tries only those few.
+        Every longer token that can end here joins a shorter one to a right part of the state before that one.
         """
-        joined, parts, known, width = self._joined, self._parts, self._compatible, self._width
-        candidates = [symbol]
-        while True:
-            token = candidates.pop()
-            pair = left, _ = last[depth - width.get(token, 1)], token
-            if (fits := known.get(pair)) is None:
-                fits = known[pair] = self._stay_apart(left, token)
-            if fits:
-                return token
-            while True:
-                if (longer := joined.get((left, token))) is not None:
-                    candidates.append(longer)
-                if left not in parts:
-                    break
-                left = parts[left][1]
-
-    def _read_back(self, last: list[int], depth: int) -> list[int]:
-        tokens = []
-        while depth:
-            tokens.append(last[depth])
-            depth -= self._width.get(last[depth], 1)
-        return tokens[::-1]
+        if self._stay_apart(left, token):
+            return None
+        ends = [left]
+        while ends[-1] in self._parts:
+            ends.append(self._parts[ends[-1]][1])
+        longer = (self._joined.get((end, token)) for end in reversed(ends))
+        return tuple((joined, self._width[joined]) for joined in longer if joined is not None)
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undo both tokens' merges, latest first, and look for a merge across the boundary that would have won."""

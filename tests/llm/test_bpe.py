@@ -47,7 +47,7 @@ def test_the_trie_walk_equals_applying_the_merges_in_order(seed):
 
 @pytest.mark.parametrize("name", TOKENIZERS)
 def test_awkward_texts_equal_the_library_whatever_is_remembered(name, monkeypatch):
-    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 500_000)
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 200_000)
     source, texts = read_tokenizer(tokenizer_path(name)), made_up_texts(10_000)
     encoder, column = bpe.TextEncoder(source), pa.array(texts)
     expected = Tokenizer.from_str(source).encode_batch(texts, add_special_tokens=False)
