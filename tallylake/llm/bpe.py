@@ -24,9 +24,9 @@ from tallylake.llm.merge_trie import MergeTrie
 from tallylake.llm.splitter import Splitter
 from tallylake.llm.vocabulary import read_tokenizer
 
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 TRIE_WORDS = 2_000
-REMEMBERED_BYTES = 32 << 20
+REMEMBERED_BYTES = 24 << 20
 _ENTRY_BYTES = 150
 # The bytes that a byte-level vocabulary writes as themselves; it writes the others from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -83,7 +83,11 @@ def _encode_all(batches: Iterator[pa.Array], shared: Broadcast[dict]) -> Iterato
     for texts in batches:
         if "encoder" not in shared.value:
             shared.value["encoder"] = TextEncoder(shared.value["source"])
-        yield from (shared.value["encoder"].encode(texts[rows]) for rows in text_portions(texts, PORTION_BYTES))
+        for rows in text_portions(texts, PORTION_BYTES):
+            ids = shared.value["encoder"].encode(texts[rows])
+            # Arrow's allocator would otherwise hold on to the memos' earlier versions.
+            pa.default_memory_pool().release_unused()
+            yield ids
 
 
 class TextDecoder:

@@ -13,7 +13,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
-REMEMBERED_PAIRS = 400_000
+REMEMBERED_PAIRS = 250_000
 # Words hardly ever share more symbols. The rest of a longer word hangs on its last node, which saves memory.
 TRIE_DEPTH = 64
 _START = -1
