@@ -8,8 +8,9 @@ from tallylake.session import local_session
 @pytest.fixture(scope="package")
 def spark():
     """One session for all corpus tests. Small Arrow batches make groups and texts cross batch boundaries."""
-    settings = {"spark.driver.memory": "4g", "spark.sql.execution.arrow.maxRecordsPerBatch": "97"}
-    session = local_session(3, settings)
+    session = local_session(3, {"spark.driver.memory": "4g"})
+    # Settings given when the JVM starts would carry over into the sessions of later tests.
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
