@@ -33,7 +33,7 @@ from tallylake.sources.deliveries import first_parts
 from tallylake.sources.storage import require_outside
 from tallylake.sources.tables import SCHEMAS
 from tallylake.streaming import queries as stream_queries
-from tallylake.streaming.feed import pace, read_csv_feed
+from tallylake.streaming.inbox import load_dropped_files
 from tallylake.streaming.queries import STREAMS
 
 QUERIES = {
@@ -222,14 +222,14 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run or resume a stream, by default until it has caught up."""
     stream = STREAMS[args.name]
-    if stream.source == "export_files" and not _is_table(args.source):
-        feed = read_csv_feed(spark, args.source, **pace(spark))
-    else:
-        feed = stream.feed(spark, args.source)
     options = {"buckets": args.buckets} if args.buckets else {}
     if not options.keys() <= inspect.signature(stream.start).parameters.keys():
         raise ValueError(f"the stream {args.name} has no buckets")
-    stream.start(feed, args.output, args.checkpoint, args.every, **options).awaitTermination()
+    if stream.source == "export_files" and not _is_table(args.source):
+        running = load_dropped_files(spark, args.source, args.output, args.checkpoint, args.every)
+    else:
+        running = stream.start(stream.feed(spark, args.source), args.output, args.checkpoint, args.every, **options)
+    running.awaitTermination()
 
 
 def _snapshot(spark: SparkSession, args: Namespace) -> None:

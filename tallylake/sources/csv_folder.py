@@ -26,6 +26,7 @@ CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
 
 _FILE = ["file_id", EDITION, "file_name", "arrived_at"]
 _CHUNK = ["file_id", "chunk"]
+_GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
 
 
 def read_csv_folder(
@@ -34,27 +35,29 @@ def read_csv_folder(
     editions: Sequence[Edition] = EDITIONS,
     whole_file_bytes: int = ORDINARY_FILE_BYTES,
     chunk_lines: int = CHUNK_LINES,
+    only: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read all UTF-8 ``*.csv`` files below the folder into the schema of the table ``export_files``.
 
     A file belongs to the first edition named in its path below the folder, as in ``2024/a.csv`` or
     ``answers_2024.csv``; a file that names none raises ``ValueError``. If any file is larger than
     ``whole_file_bytes``, the result also has the columns of ``with_part_columns``. A file that ends inside
-    a quoted cell fails the job that reads it.
+    a quoted cell fails the job that reads it. ``only`` lists the full paths of the files to read instead of all.
     """
     reader, root = spark.read.options(**CSV_FILES), Folder(spark, folder)
     about = describe_file(root, editions)
     small = F.col("_metadata.file_size") <= whole_file_bytes
+    paths = [folder] if only is None else [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in only]
 
-    listing = reader.format("binaryFile").load(folder).select(*about, small.alias("small"))
+    listing = reader.format("binaryFile").load(paths).select(*about, small.alias("small"))
     stray, all_small = listing.agg(F.min(F.when(F.isnull(EDITION), F.col("file_name"))), F.every("small")).first()
     if stray:
         raise ValueError(f"cannot tell the edition of {stray} in {folder}")
 
-    files = as_deliveries(reader.text(folder, wholetext=True).where(small), root, editions)
+    files = _as_deliveries(reader.text(paths, wholetext=True).where(small), about)
     if all_small is not False:
         return files
-    chunks = _read_chunks(reader.text(folder, wholetext=False, lineSep="\n").where(~small), about, chunk_lines)
+    chunks = _read_chunks(reader.text(paths, wholetext=False, lineSep="\n").where(~small), about, chunk_lines)
     return with_part_columns(files).unionByName(_as_parts(chunks))
 
 
@@ -68,11 +71,11 @@ def describe_file(root: Folder, editions: Sequence[Edition] = EDITIONS) -> list[
     return [value.alias(column) for value, column in zip((F.xxhash64(name), edition, name, modified), _FILE)]
 
 
-def as_deliveries(texts: DataFrame, root: Folder, editions: Sequence[Edition] = EDITIONS) -> DataFrame:
-    """Turn the whole texts of a file source below ``root`` into rows of ``export_files``."""
+def _as_deliveries(texts: DataFrame, about: Sequence[Column]) -> DataFrame:
+    """Turn the whole texts of a file source into rows of ``export_files``."""
     left_open = ends_inside_quotes(without_byte_order_mark(F.col("value")))
     checked = F.when(left_open, _refuse_open_quote()).otherwise(F.col("value"))
-    return texts.select(*describe_file(root, editions), "value").select(*_FILE, checked.alias("csv_text"))
+    return texts.select(*about, "value").select(*_FILE, checked.alias("csv_text"))
 
 
 def _refuse_open_quote() -> Column:

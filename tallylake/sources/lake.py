@@ -21,7 +21,8 @@ TRACE_COLUMNS = {"file_name": StringType(), "record_no": LongType()}
 TRACE_PREFIX = "_"
 TRACED_GOLD_SCHEMA = StructType([*(StructField(*column) for column in TRACE_COLUMNS.items()), *GOLD_SCHEMA])
 
-_STREAM_LOG = "_spark_metadata"
+# Where Spark's file sink, and the stream over a folder of CSV files, record what they have added to a table.
+SINK_LOG, INBOX_LOG = "_spark_metadata", "_deliveries"
 
 # Empty files that record how far a silver load has come.
 _BEGUN = "_BEGUN_"
@@ -125,9 +126,9 @@ def rewrite_editions(rows: DataFrame, gold_dir: str, editions: Iterable[str]) ->
 def prepare_for_change(spark: SparkSession, gold_dir: str) -> None:
     """Complete a stopped ``rewrite_editions``. Every job that changes gold in place calls this before it reads it.
 
-    A table that a stream appends to is refused, because its readers see only the files in the stream's own log.
+    A table that a stream appends to is refused, because the stream's log would no longer describe it.
     """
-    if Folder(spark, gold_dir).is_marked(_STREAM_LOG):
+    if any(map(Folder(spark, gold_dir).is_marked, (SINK_LOG, INBOX_LOG))):
         raise ValueError(f"{gold_dir} is written by a stream and cannot be changed in place")
     finish_rewrites(spark, gold_dir)
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _TABLE_FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_BLOCK_FOLDERS: ContextVar[list[OwnFolder]] = ContextVar("block_folders")
 
 
 class Folder:
@@ -133,6 +136,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     true size, so a join broadcasts it only if it is small.
     """
     folder = _new_scratch(rows.sparkSession, label)
+    _BLOCK_FOLDERS.get([]).append(folder)
     path = f"{folder.path}/rows"
     rows.write.parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -146,6 +150,19 @@ def release(*tables: DataFrame) -> None:
         _TABLE_FOLDERS.pop(table).remove()
 
 
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Remove all tables that this thread materializes within the block, so that an endless job leaves none behind."""
+    folders: list[OwnFolder] = []
+    outer = _BLOCK_FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _BLOCK_FOLDERS.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def _new_scratch(spark: SparkSession, label: str) -> OwnFolder:
     folder = OwnFolder(shared_folder(spark), label)
     folder.remove_on_exit()

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallylake.questionnaire import EDITION
 from tallylake.session import session_defaults
-from tallylake.sources.csv_folder import CSV_FILES, as_deliveries
+from tallylake.sources.csv_folder import CSV_FILES
 from tallylake.sources.storage import Folder
 
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
@@ -32,6 +31,7 @@ STATE_SETTINGS = {
 
 # By default Spark skips a new file whose timestamp is a week older than that of one it has read.
 _ANY_AGE = {"maxFileAge": "36500d"}
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 _STARTING = Lock()
 
@@ -48,16 +48,10 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, **options: int
     return spark.readStream.options(**_ANY_AGE, **options).schema(schema).parquet(source)
 
 
-def read_csv_feed(spark: SparkSession, folder: str, **options: int | str) -> DataFrame:
-    """Stream the CSV files that are dropped into a folder, named as for ``read_csv_folder``.
-
-    A file whose path names no edition stops the stream. Each file becomes one row, so exports too
-    large for an executor's memory belong to the batch load.
-    """
-    texts = spark.readStream.options(**_ANY_AGE, **CSV_FILES, **options).text(folder, wholetext=True)
-    files = as_deliveries(texts, Folder(spark, folder))
-    stray = F.raise_error(F.concat(F.lit("cannot tell the edition of "), "file_name"))
-    return files.withColumn(EDITION, F.coalesce(EDITION, stray))
+def list_csv_files(spark: SparkSession, folder: str, **options: int | str) -> DataFrame:
+    """Stream the ``path`` of each CSV file that is dropped below a folder, without opening the file."""
+    reader = spark.readStream.format("binaryFile").options(**_ANY_AGE, **CSV_FILES, **options)
+    return reader.schema(_LISTING).load(folder).select("path")
 
 
 def first_deliveries(feed: DataFrame, key: str) -> DataFrame:

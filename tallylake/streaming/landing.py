@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
@@ -18,6 +18,18 @@ from tallylake.streaming.feed import first_deliveries, start
 
 LOG_SCHEMA = StructType([*SCHEMAS["submissions"], StructField("timeliness", StringType())])
 
+_ANSWERS = [name for name in GOLD_COLUMNS if name != EDITION]
+
+
+def gold_places(editions: Sequence[Edition]) -> Column:
+    """Where a file's header has the source of each gold column."""
+    return source_places({edition.name: list(map(edition.columns.get, _ANSWERS)) for edition in editions}, editions)
+
+
+def gold_rows(blocks: DataFrame) -> DataFrame:
+    """The records of blocks that carry ``gold_places`` as ``places``, in the schema of the gold table."""
+    return conform(pick_cells(blocks, _ANSWERS, EDITION), {name: name for name in GOLD_COLUMNS}, GOLD_SCHEMA)
+
 
 def load_arriving_files(
     files: DataFrame,
@@ -30,11 +42,8 @@ def load_arriving_files(
 
     Repeats are found block by block, so the one shuffle that this takes also spreads an oversized file.
     """
-    names = [name for name in GOLD_COLUMNS if name != EDITION]
-    places = source_places({edition.name: list(map(edition.columns.get, names)) for edition in editions}, editions)
-    blocks = cut_into_blocks(files, "digest", places=places).withColumn("key", F.concat_ws("/", "digest", "block_no"))
-    cells = pick_cells(first_deliveries(blocks, "key"), names, EDITION)
-    rows = conform(cells, {name: name for name in GOLD_COLUMNS}, GOLD_SCHEMA)
+    blocks = cut_into_blocks(files, "digest", places=gold_places(editions))
+    rows = gold_rows(first_deliveries(blocks.withColumn("key", F.concat_ws("/", "digest", "block_no")), "key"))
     writer = rows.writeStream.format("parquet").partitionBy(EDITION).option("path", gold_dir)
     return start(files.sparkSession, writer, checkpoint_dir, every)
 
