@@ -13,19 +13,23 @@ Kind                  Validation                            What stays
 ``iban``              remainder 1 modulo 97                 country, spacing, a right checksum
 ``card``              13 to 19 digits, Luhn digit           first digit, spacing, a right Luhn digit
 ``date``              a calendar day from 1900 to 2099      notation
+``written_date``      the same, with an English month name  notation, the width of day and month
 ``social_security``   issued ranges of a US number          notation
+``cpf``               a Brazilian number's check digits     notation, right check digits
+``dni``               a Spanish number's check letter       notation, a right check letter
 ``ipv4``, ``ipv6``    parts in range                        the width of each part
 ``phone``             8 to 15 digits                        punctuation, first digit after a plus sign
 ====================  ====================================  ==========================================
 
-Names and street addresses have no format to validate and are not found.
+Names and street addresses have no format to validate and are not found. A written date is linked only with those
+in its own notation, and the width of May, August and September tells the month.
 """
 
 from __future__ import annotations
 
 import ipaddress
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -41,6 +45,10 @@ from tallylake.llm.frames import in_small_batches
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
+_MONTHS = "January February March April May June July August September October November December".split()
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
+# The check letter of a Spanish identity number, by its remainder modulo 23.
+_DNI_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
 # How the access keys of widely used services begin.
 _KEY_PREFIX = re.compile("AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|[sr]k_live_|sk-|xox[abp]-")
 # Each named group is one kind of value. Where two match at the same place, the earlier one wins.
@@ -55,14 +63,17 @@ CANDIDATES = re.compile(
       | (?P<card> [0-9]{13,19} | [0-9]{4} (?:[ -][0-9]{4}){3} | [0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5} )
       | (?P<date> [0-9]{4}-[0-9]{2}-[0-9]{2} (?:T[0-9]{2})? | [0-9]{4}/[0-9]{2}/[0-9]{2}
                 | [0-9]{2}\.[0-9]{2}\.[0-9]{4} | [0-9]{2}/[0-9]{2}/[0-9]{4} )
+      | (?P<written_date> (?: [0-9]{1,2} [ -] (?:MONTH) [ -] | (?:MONTH) [ ] [0-9]{1,2} , [ ] ) [0-9]{4} )
       | (?P<social_security> [0-9]{3}-[0-9]{2}-[0-9]{4} )
+      | (?P<cpf> [0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2} )
+      | (?P<dni> [0-9]{8} -? [A-Z] )
       | (?P<ipv4> (?<![0-9]\.) (?:[0-9]{1,3}\.){3}[0-9]{1,3} (?!\.[0-9]) )
       | (?P<ipv6> (?<!:) (?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4} (?!:) )
       | (?P<phone> (?:\+1[ .-]?)? (?:\([0-9]{3}\)[ ]?|[0-9]{3}[.-]) [0-9]{3}[ .-][0-9]{4}
                  | \+1 (?:[ .-]?[0-9]){10}
                  | \+[2-9] (?:\)?[ .-]?\(?[0-9]){7,14} )
     ) (?![A-Za-z0-9])
-    """.replace("KEY_PREFIX", _KEY_PREFIX.pattern),
+    """.replace("KEY_PREFIX", _KEY_PREFIX.pattern).replace("MONTH", "|".join(_MONTHS + _SHORT_MONTHS)),
     re.VERBOSE,
 )
 # No value reaches over a line break, and each has one of these in it.
@@ -175,8 +186,30 @@ def _date(value: str, permutation: Permutation) -> str | None:
     parts = [int(part) for part in re.split("[-./]", value[:10])]
     year, month, day = parts if year_first else reversed(parts)
     month_first = month > 12 and value[2] == "/"
+    if month_first:
+        month, day = day, month
+    found = _other_day(year, month, day, permutation, lambda other: other.day > 12 or not month_first)
+    layout = "%Y%m%d" if year_first else "%m%d%Y" if month_first else "%d%m%Y"
+    return found and _with_digits(value[:10], found.strftime(layout)) + value[10:]
+
+
+def _written_date(value: str, permutation: Permutation) -> str | None:
+    """May is a full name as well as a short one, so it must stay May to fit either notation."""
+    name, (day, year) = re.search("[A-Za-z]+", value)[0], re.findall("[0-9]+", value)
+    names = _MONTHS if name in _MONTHS else _SHORT_MONTHS
+    alike = {other for other in names if len(other) == len(name) and (other in _MONTHS) == (name in _MONTHS)}
+
+    def fits(other: date) -> bool:
+        return names[other.month - 1] in alike and (other.day < 10) == (int(day) < 10)
+
+    found = _other_day(int(year), names.index(name) + 1, int(day), permutation, fits)
+    return found and _with_digits(value.replace(name, names[found.month - 1]), f"{found.day:0{len(day)}}{found.year}")
+
+
+def _other_day(year: int, month: int, day: int, permutation: Permutation, fits: Callable[[date], bool]) -> date | None:
+    """The next day in the secret order that ``fits`` the notation; ``None`` if the given one is not valid."""
     try:
-        found = date(year, day, month) if month_first else date(year, month, day)
+        found = date(year, month, day)
     except ValueError:
         return None
     if not FIRST_DAY <= found <= LAST_DAY:
@@ -184,10 +217,8 @@ def _date(value: str, permutation: Permutation) -> str | None:
     days = range(FIRST_DAY.toordinal(), LAST_DAY.toordinal() + 1)
     while True:
         found = date.fromordinal(*_choices([found.toordinal()], [days], permutation, "date"))
-        if found.day > 12 or not month_first:
-            break
-    layout = "%Y%m%d" if year_first else "%m%d%Y" if month_first else "%d%m%Y"
-    return _with_digits(value[:10], found.strftime(layout)) + value[10:]
+        if fits(found):
+            return found
 
 
 def _social_security(value: str, permutation: Permutation) -> str | None:
@@ -196,6 +227,25 @@ def _social_security(value: str, permutation: Permutation) -> str | None:
     return parts and "{:03}-{:02}-{:04}".format(*parts)
 
 
+def _cpf(value: str, permutation: Permutation) -> str | None:
+    def completed(body: str) -> str:
+        for _ in range(2):
+            body += str(-sum(int(digit) * weight for weight, digit in enumerate(reversed(body), 2)) % 11 % 10)
+        return body
+
+    number = _digits(value)
+    if completed(number[:9]) != number:
+        return None
+    return _with_digits(value, completed(permutation.characters(number[:9], [digits], "cpf")))
+
+
+def _dni(value: str, permutation: Permutation) -> str | None:
+    if _DNI_LETTERS[int(value[:8]) % 23] != value[-1]:
+        return None
+    number = permutation.characters(value[:8], [digits], "dni")
+    return number + value[8:-1] + _DNI_LETTERS[int(number) % 23]
+
+
 def _ipv4(value: str, permutation: Permutation) -> str | None:
     octets = value.split(".")
     parts = _choices([int(octet) for octet in octets], [_OCTETS[len(octet)] for octet in octets], permutation, "ipv4")
@@ -247,7 +297,10 @@ _FORMATS = {
     "iban": _iban,
     "card": _card,
     "date": _date,
+    "written_date": _written_date,
     "social_security": _social_security,
+    "cpf": _cpf,
+    "dni": _dni,
     "ipv4": _ipv4,
     "ipv6": _ipv6,
     "phone": _phone,

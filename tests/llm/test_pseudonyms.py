@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -28,7 +28,14 @@ VALUES = [
     ("date", "31.12.1999"),
     ("date", "03/04/2020"),
     ("date", "12/25/2020"),
+    ("written_date", "29 February 1984"),
+    ("written_date", "March 7, 1991"),
+    ("written_date", "05-May-2003"),
     ("social_security", "123-45-6789"),
+    ("cpf", "123.456.789-09"),
+    ("cpf", "111.444.777-35"),
+    ("dni", "12345678Z"),
+    ("dni", "00000023-T"),
     ("ipv4", "192.0.2.17"),
     ("ipv6", "2001:db8::8a2e:370:7334"),
     ("phone", "+1 (555) 555-0123"),
@@ -72,11 +79,14 @@ def test_one_value_stays_linked_across_notations():
 def test_different_values_stay_different_and_valid():
     days = [date(1999, 1, 1) + timedelta(offset) for offset in range(800)]
     assert len({date.fromisoformat(replaced(day.isoformat())) for day in days}) == len(days)
+    written = [replaced(f"{day.day} {day:%B %Y}") for day in days]
+    assert len({datetime.strptime(day, "%d %B %Y") for day in written}) == len(days)
     assert len({ipaddress.ip_address(replaced(f"10.0.7.{host}")) for host in range(256)}) == 256
 
 
 def test_values_that_fail_validation_stay():
     text = "4111111111111112, 2023-02-30, 999.1.1.1, 1.2.3.4.5, 000-12-3456, DE00370400440532013000, v4.0 at 12:30:45"
+    text += ", 31 June 2001, in May 2004, 123.456.789-00, 12345678A"
     assert replaced(text) == text
 
 
