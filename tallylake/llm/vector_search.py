@@ -1,8 +1,11 @@
 """Approximate nearest neighbours by inner product: greedy search over NN-descent graphs.
 
-The distinct vectors are dealt into shards of a bounded size, and NN-descent builds all shards' graphs together.
-A task then walks one shard's graph for one block of queries, and the shards' findings are merged. Since a graph
-never grows beyond a shard, neither memory nor recall depends on the size of the table.
+The distinct vectors are arranged in regions of similar direction, each region is dealt into shards of a bounded
+size, and NN-descent builds all shards' graphs together. A query goes to the shards of its nearest regions. A task
+walks one shard's graph for one block of queries, and the shards' findings are merged.
+
+Since a graph never grows beyond a shard, memory does not depend on the size of the table. How many regions a query
+visits and how widely it walks are both measured against brute force, so recall does not either.
 """
 
 from __future__ import annotations
@@ -14,11 +17,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import from_lists, owners_of, ranges, sorted_groups
-from tallylake.llm.frames import map_sorted, top_per_group
+from tallylake.llm.frames import lowest_draws, map_sorted, top_per_group
 from tallylake.llm.neighbour_graph import (
     Descent,
     as_matrix,
@@ -28,6 +31,7 @@ from tallylake.llm.neighbour_graph import (
     projection_leaves,
     refine,
 )
+from tallylake.llm.regions import Centres, fit_centres, most_regions, with_regions
 from tallylake.sources.storage import materialize, release
 
 SHARD_VECTORS = 32_768
@@ -39,16 +43,19 @@ SETTLED_SHARE = 0.1
 BEAM = 64
 AUDITED_QUERIES = 64
 TARGET_RECALL = 0.96
+ROUTING_QUERIES = 512
+ROUTING_RECALL = 0.99
 
 _WALKERS = 128
 _EXPANDED_AT_ONCE = 8
 
 
 class VectorIndex(NamedTuple):
-    """Stored tables: the graph's ``nodes``, and the number of ``shards`` per vector length."""
+    """Stored tables of the graph's ``nodes`` and of each region's number of ``shards``, and the regions' centres."""
 
     nodes: DataFrame
     shards: DataFrame
+    centres: Centres
     max_neighbours: int
 
 
@@ -57,18 +64,22 @@ def build_index(embeddings: DataFrame, max_neighbours: int, shard_vectors: int =
 
     Equal vectors share a node, which knows as many of their smallest ids as any search can return. Descent ends
     when less than ``SETTLED_SHARE`` of the edges is new, or after ``MAX_STEPS``; the search makes up for a rough graph.
+    Only the regions' centres are fitted on a sample, which ``fit_centres`` describes.
 
     Rows without an id take no part, nor do vectors that are null, zero, or hold null or non-finite components.
     Of rows that share an id, the greatest vector stands. Vectors of different lengths never meet.
     """
     firsts = top_per_group(_one_vector_per_id(embeddings), ["vector"], ["vec_id"], max_neighbours + 1)
-    nodes = firsts.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
-    nodes = materialize(nodes.withColumns({"node": F.get("ids", 0), "length": F.size("vector")}), "distinct-vectors")
-    shards = nodes.groupBy("length").count().withColumn("shards", F.ceil(F.col("count") / shard_vectors))
+    distinct = firsts.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+    distinct = materialize(distinct.withColumn("node", F.get("ids", 0)), "distinct-vectors")
+    centres = fit_centres(distinct, shard_vectors, min_vectors=max_neighbours + 1)
+    nodes = materialize(_one_row_per_region(with_regions(distinct, centres, 1)), "placed-vectors")
+    release(distinct)
+    shards = nodes.groupBy("region").count().withColumn("shards", F.ceil(F.col("count") / shard_vectors))
     shards = materialize(shards, "shards")
-    part = F.xxhash64("length", F.pmod(F.xxhash64(F.lit("shard"), "node"), F.col("shards")))
+    part = F.xxhash64("region", F.pmod(F.xxhash64(F.lit("shard"), "node"), F.col("shards")))
     part_size = F.ceil(F.col("count") / F.col("shards"))
-    sharded = nodes.join(shards, "length").withColumns({"part": part, "part_size": part_size})
+    sharded = nodes.join(shards, "region").withColumns({"part": part, "part_size": part_size})
 
     descent = Descent(DEGREE, DEGREE)
     graph = empty_graph(sharded)
@@ -84,7 +95,7 @@ def build_index(embeddings: DataFrame, max_neighbours: int, shard_vectors: int =
     indexed = graph.select("node", "part", "vector").join(adjacent, "node").join(nodes.select("node", "ids"), "node")
     indexed = materialize(indexed, "vector-index")
     release(nodes, graph)
-    return VectorIndex(indexed, shards, max_neighbours)
+    return VectorIndex(indexed, shards, centres, max_neighbours)
 
 
 def search(index: VectorIndex, queries: DataFrame, neighbours: int, exact: bool = False) -> DataFrame:
@@ -93,27 +104,31 @@ def search(index: VectorIndex, queries: DataFrame, neighbours: int, exact: bool
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision. Ties go
     to the smaller id. Odd queries are treated as ``build_index`` treats odd rows.
 
-    Each task first answers a few of its queries by brute force, and doubles the beam until the walk finds
-    ``TARGET_RECALL`` of their neighbours. With ``exact``, it answers all of them by brute force.
+    A query visits as many regions as ``regions_needed`` says. Each task first answers a few of its queries by brute
+    force, and doubles the beam until the walk finds ``TARGET_RECALL`` of their neighbours. With ``exact``, all
+    queries are answered by brute force in all regions.
     """
     if neighbours > index.max_neighbours:
         raise ValueError(f"the index serves at most {index.max_neighbours} neighbours")
-    asked = _one_vector_per_id(queries).toDF("node", "vector")
-    blocks = max(math.ceil(asked.count() / BLOCK_QUERIES), 1)
-    asked = asked.join(index.shards, F.size("vector") == F.col("length"))
-    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).select(
-        "node", "vector", F.xxhash64("length", "shard").alias("part"), F.pmod(F.hash("node"), blocks).alias("block")
-    )
-    graphs = index.nodes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    found = map_sorted(
-        graphs.unionByName(asked, allowMissingColumns=True),
-        ["part", "block"],
-        partial(_search_shards, neighbours=neighbours, exact=exact),
-        "query_id long, vec_id long, score double",
-        [F.col("ids").isNull(), "node"],
-    )
-    nearest = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], neighbours)
-    return nearest.select("query_id", "rank", "vec_id", "score")
+    regions = most_regions(index.centres) if exact else regions_needed(index, queries, neighbours)
+    asked = materialize(with_regions(_one_vector_per_id(queries), index.centres, regions), "queries")
+    return _nearest_in_regions(index, asked, neighbours, exact).select("query_id", "rank", "vec_id", "score")
+
+
+def regions_needed(index: VectorIndex, queries: DataFrame, neighbours: int) -> int:
+    """How many of a query's nearest regions hold ``ROUTING_RECALL`` of the true neighbours.
+
+    It is measured by brute force on ``ROUTING_QUERIES`` of the queries, chosen by hash. Clustered vectors need few
+    regions; vectors without structure need nearly all.
+    """
+    if not index.centres:
+        return 1
+    audited = lowest_draws(_one_vector_per_id(queries), F.xxhash64("vec_id"), ROUTING_QUERIES)
+    audited = materialize(with_regions(audited, index.centres, most_regions(index.centres)), "audited-queries")
+    truth = _nearest_in_regions(index, audited, neighbours, exact=True)
+    last_visit = truth.agg(F.percentile("visit", ROUTING_RECALL)).first()[0]
+    release(audited)
+    return most_regions(index.centres) if last_visit is None else math.ceil(last_visit) + 1
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, neighbours: int) -> float:
@@ -129,6 +144,34 @@ def _one_vector_per_id(embeddings: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max("embedding").alias("vector"))
 
 
+def _one_row_per_region(rows: DataFrame) -> DataFrame:
+    """Replace ``regions`` by ``region``, a key across all vector lengths, and ``visit``, its place in the list."""
+    listed = rows.select("*", F.posexplode("regions").alias("visit", "region")).drop("regions")
+    return listed.withColumn("region", F.xxhash64(F.size("vector"), "region"))
+
+
+def _nearest_in_regions(index: VectorIndex, asked: DataFrame, neighbours: int, exact: bool) -> DataFrame:
+    """Search each query's ``regions``. A region that many visit gets more blocks, each with a copy of its graphs."""
+    visits = _one_row_per_region(asked.withColumnRenamed("vec_id", "node"))
+    blocks = visits.groupBy("region").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("blocks"))
+    shards = blocks.join(index.shards, "region").withColumn("shard", _each_below("shards"))
+    shards = materialize(shards.select("region", F.xxhash64("region", "shard").alias("part"), "blocks"), "visited")
+    visits = visits.join(shards, "region").withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
+    graphs = index.nodes.join(shards, "part").withColumn("block", _each_below("blocks"))
+    found = map_sorted(
+        graphs.unionByName(visits, allowMissingColumns=True).drop("region", "blocks"),
+        ["part", "block"],
+        partial(_search_shards, neighbours=neighbours, exact=exact),
+        "query_id long, visit int, vec_id long, score double",
+        [F.col("ids").isNull(), "node"],
+    )
+    return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], neighbours)
+
+
+def _each_below(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
 def _search_shards(batches: Iterator[pa.RecordBatch], neighbours: int, exact: bool) -> Iterator[pa.RecordBatch]:
     for group in sorted_groups(batches, "part", "block"):
         size = len(group) - group["ids"].null_count
@@ -140,9 +183,10 @@ def _search_shards(batches: Iterator[pa.RecordBatch], neighbours: int, exact: bo
         for start in range(0, len(queries), _WALKERS):
             found, scores = shard.nearest(queries[start : start + _WALKERS], neighbours + 1, beam)
             vec_ids, copies = from_lists(nodes["ids"].take(found.ravel()))
-            query_ids = np.repeat(asked["node"].to_numpy()[start : start + _WALKERS], found.shape[1]).repeat(copies)
-            rows = pa.record_batch({"query_id": query_ids, "vec_id": vec_ids, "score": scores.ravel().repeat(copies)})
-            yield rows.filter(query_ids != vec_ids)
+            askers = (start + np.arange(found.size) // found.shape[1]).repeat(copies)
+            query_ids, visits = (asked[name].to_numpy()[askers] for name in ("node", "visit"))
+            rows = {"query_id": query_ids, "visit": visits, "vec_id": vec_ids, "score": scores.ravel().repeat(copies)}
+            yield pa.record_batch(rows).filter(query_ids != vec_ids)
 
 
 class _Shard:

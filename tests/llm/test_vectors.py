@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.llm import embedding_duplicates as duplicates
-from tallylake.llm import neighbour_graph, queries, vector_search
+from tallylake.llm import neighbour_graph, queries, regions, vector_search
 from tests.llm.corpus import EMBEDDINGS, ODD_VECTORS, records, smallest_reachable, with_clashes
 from tests.support import frame, load_rows, rows_of, sample_dir
 
@@ -66,10 +66,38 @@ def test_search_spans_shards_with_uneven_norms_and_a_flood_of_copies(spark):
     rows = embeddings(spark, vectors)
     index, asked = vector_search.build_index(rows, 10, shard_vectors=1_100), rows.where("vec_id % 20 = 0")
     recall = recall_of(records(vector_search.search(index, asked, 10)), vectors, 10)
-    assert index.nodes.select("part").distinct().count() == 3
+    sizes = [row["count"] for row in records(index.nodes.groupBy("part").count())]
+    assert index.shards.count() == 3 and len(sizes) == index.shards.agg(F.sum("shards")).first()[0]
+    assert sum(sizes) == 3_001 and max(sizes) <= 1_100
     assert recall >= 0.93 and vector_search.measure_recall(index, asked, 10) == pytest.approx(recall, abs=0.01)
 
 
+def test_clustered_vectors_are_found_in_few_regions(spark, monkeypatch):
+    monkeypatch.setattr(regions, "SAMPLE_VECTORS", 2_000)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 16)
+    draws = np.random.default_rng(4)
+    topics = draws.standard_normal((60, 32))[draws.integers(0, 60, 6_000)]
+    vectors = (topics + draws.normal(0, 0.4, topics.shape)).astype(np.float32)
+    rows = embeddings(spark, vectors)
+    index, asked = vector_search.build_index(rows, 10, shard_vectors=250), rows.where("vec_id % 20 = 0")
+    assert index.nodes.count() == 6_000 and index.shards.count() >= 20
+    assert vector_search.regions_needed(index, asked, 10) <= 3
+    assert recall_of(records(vector_search.search(index, asked, 10)), vectors, 10) >= 0.93
+
+
+def test_regions_keep_lengths_apart_and_are_never_too_small(spark):
+    draws = np.random.default_rng(5)
+    along_one_line = [[float(step), 0.0] for step in range(1, 301)]
+    vectors = [*draws.standard_normal((900, 3)).tolist(), *along_one_line, [0.0, 1.0], [1.0] * 4]
+    nodes = embeddings(spark, vectors).toDF("node", "vector", "label")
+    centres = regions.fit_centres(nodes, region_vectors=100, min_vectors=90)
+    placed = regions.with_regions(nodes, centres, 2).withColumn("length", F.size("vector"))
+    sizes = placed.groupBy("length", F.get("regions", 0)).agg(F.count("*").alias("size"), F.min(F.size("regions")))
+    found = sorted(rows_of(sizes))
+    assert list(centres) == [3] and (found[0], found[-1]) == ((2, 0, 301, 1), (4, 0, 1, 1))
+    assert len(found) > 4 and all(size >= 90 and listed == 2 for *_, size, listed in found[1:-1])
+
+
 def test_search_with_odd_vectors_and_ties(spark):
     rows = embeddings(spark, [[1.0, 0.0], [1.0, 5.0], [1.0, 0.0], [2.0, 0.0], [1.0, 1.0, 1.0], *ODD_VECTORS])
     rows = with_clashes(rows.union(rows).union(frame(spark, EMBEDDINGS, [(None, [9.0, 9.0], None)])))
