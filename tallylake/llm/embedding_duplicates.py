@@ -5,7 +5,7 @@ saturate are enlarged. A sample of nodes is then compared with all others; while
 descent starts again from new leaves. The edges at or above the threshold are kept.
 
 Lists cannot hold a huge group of near copies, and its pairs are never written down. A component with such
-crowded nodes has its links counted exactly instead: members within half the threshold angle of its first node
+crowded nodes has its links counted exactly instead: members within half the threshold angle of its mean direction
 are all linked by the triangle inequality, and the rest are compared in tiles.
 """
 
@@ -171,8 +171,7 @@ def _count_exactly(crowded: DataFrame, components: DataFrame, nodes: DataFrame,
             yield pa.record_batch({"node": tile["node"], "linked": linked})
 
     vectors = nodes.select("node", "copies", "point.vector")
-    dense = components.join(crowded, "node", "semi").select(F.col("component_id").alias("node")).distinct()
-    centres = materialize(vectors.drop("copies").join(dense, "node").toDF("component_id", "centre"), "centres")
+    centres = materialize(_mean_directions(components.join(crowded, "node")), "centres")
     half_angle = math.cos(math.acos(min_cosine) / 2) + 1e-9
     settled = F.coalesce(F.nanvl(_cosine("vector", "centre"), F.lit(0.0)) >= half_angle, F.lit(False))
     members = components.join(vectors, "node").join(centres, "component_id").withColumn("settled", settled)
@@ -189,8 +188,18 @@ def _count_exactly(crowded: DataFrame, components: DataFrame, nodes: DataFrame,
     return among_settled.union(compared).groupBy("node").agg(F.sum("linked").alias("linked"))
 
 
+def _mean_directions(members: DataFrame) -> DataFrame:
+    """Per ``component_id``, the sum of its unit vectors as ``centre``. Any one member might lie at the rim."""
+    scaled = members.withColumn("norm", F.sqrt(_dot("vector", "vector")))
+    values = scaled.select("component_id", "norm", F.posexplode("vector").alias("axis", "value"))
+    sums = values.groupBy("component_id", "axis").agg(F.sum(F.try_divide("value", "norm")).alias("value"))
+    centre = F.sort_array(F.collect_list(F.struct("axis", "value")))["value"]
+    return sums.groupBy("component_id").agg(centre.alias("centre"))
+
+
 def _cosine(left: str, right: str) -> Column:
-    def dot(a: str, b: str) -> Column:
-        return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda x, y: x + y)
+    return F.try_divide(_dot(left, right), F.sqrt(_dot(left, left)) * F.sqrt(_dot(right, right)))
+
 
-    return F.try_divide(dot(left, right), F.sqrt(dot(left, left)) * F.sqrt(dot(right, right)))
+def _dot(left: str, right: str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda x, y: x + y)

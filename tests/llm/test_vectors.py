@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -124,6 +126,15 @@ def test_duplicates_equal_brute_force_for_pairs_chains_and_crowds(spark):
     assert sorted(rows_of(found.drop("audited_recall"))) == linked_by_brute_force(vectors, labels, 0.93)
 
 
+def test_a_crowd_is_not_compared_in_pairs_when_its_first_row_lies_at_the_rim(spark, monkeypatch):
+    crowd = np.eye(32)[0] + np.random.default_rng(6).normal(0, 0.02, (600, 32))
+    vectors = np.vstack([np.eye(32)[0] + 0.3 * np.eye(32)[1], crowd]).astype(np.float32)
+    monkeypatch.setattr(duplicates, "into_tiles", tiling := Mock(wraps=duplicates.into_tiles))
+    found = duplicates.embedding_duplicates(embeddings(spark, vectors), 0.93)
+    assert sorted(rows_of(found.drop("audited_recall"))) == linked_by_brute_force(vectors, [0] * len(vectors), 0.93)
+    assert rows_of(tiling.call_args.args[0].where("NOT settled").select("node")) == [(0,)]
+
+
 def test_the_audit_restarts_a_descent_that_missed_links(spark, monkeypatch):
     for name, value in {"TREES": 1, "DEGREE": 2}.items():
         monkeypatch.setattr(duplicates, name, value)
