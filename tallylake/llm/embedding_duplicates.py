@@ -5,8 +5,9 @@ saturate are enlarged. A sample of nodes is then compared with all others; while
 descent starts again from new leaves. The edges at or above the threshold are kept.
 
 Lists cannot hold a huge group of near copies, and its pairs are never written down. A component with such
-crowded nodes has its links counted exactly instead: members within half the threshold angle of its mean direction
-are all linked by the triangle inequality, and the rest are compared in tiles.
+crowded nodes is treated exactly instead. It is compared with every node within its reach and takes in those that link,
+until none is left. Then its links are counted: members within half the threshold angle of its mean direction are all
+linked by the triangle inequality, and the rest are compared in tiles.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import sorted_groups
+from tallylake.llm.arrays import run_offsets, sorted_groups
 from tallylake.llm.frames import TILE, into_tiles, lowest_draws, map_sorted, smallest_reachable
 from tallylake.llm.neighbour_graph import (
     Descent,
@@ -31,8 +32,7 @@ from tallylake.llm.neighbour_graph import (
     projection_leaves,
     refine,
 )
-from tallylake.operators.components import least_connected
-from tallylake.sources.storage import materialize
+from tallylake.sources.storage import materialize, release
 
 DEGREE = 12
 MAX_DEGREE = 96
@@ -42,6 +42,9 @@ TARGET_RECALL = 0.99
 MAX_ATTEMPTS = 8
 BLOCK_VECTORS = 1_024
 
+# More than rounding can take from an angle, in radians.
+_ANGLE_SLACK = 1e-5
+
 
 def embedding_duplicates(
     embeddings: DataFrame, min_cosine: float, within: Column | None = None, max_degree: int = MAX_DEGREE
@@ -70,12 +73,12 @@ def embedding_duplicates(
     points = nodes.select("node", "point.*").withColumn("length", F.size("vector"))
     graph, recall = _descend(empty_graph(_with_parts(points, "group", "length")), descent)
     links = graph.select(F.col("node").alias("a"), F.explode(F.slice("neighbours", 1, descent.links())).alias("b"))
-    crowded = graph.where(descent.crowded()).select("node", F.col("part").alias("whole"), "vector")
+    crowded = graph.where(descent.crowded()).select("node", "vector")
     weights = nodes.select("node", "copies")
     if crowded.isEmpty():
         components, linked = smallest_reachable(links), _count_listed(links, weights)
     else:
-        components = smallest_reachable(links.union(_bridges(crowded, min_cosine)))
+        components = _complete_crowds(graph, crowded, smallest_reachable(links), min_cosine)
         counts = _count_listed(links, weights).union(_count_exactly(crowded, components, nodes, min_cosine))
         linked = counts.groupBy("node").agg(F.max("linked").alias("linked"))
 
@@ -138,18 +141,80 @@ def _audit(graph: DataFrame, descent: Descent, seed: int) -> float:
     return float(sample["links"].to_numpy().sum() / wanted) if wanted else 1.0
 
 
-def _bridges(crowded: DataFrame, min_cosine: float) -> DataFrame:
-    """One edge per node and leaf that keeps crowded nodes connected, even by links for which no list had room."""
+def _complete_crowds(graph: DataFrame, crowded: DataFrame, components: DataFrame, min_cosine: float) -> DataFrame:
+    """The components, merged until no link leaves one that has crowded nodes. Each member seeks only once."""
+    points, compared = graph.select("node", "part", "vector"), crowded.select("node").limit(0)
+    while True:
+        dense = components.join(crowded, "node").select("component_id").distinct()
+        members = components.join(dense, "component_id")
+        seeking = materialize(members.join(compared, "node", "anti").join(points, "node"), "seeking-members")
+        if seeking.isEmpty() or (bridges := _bridges(seeking, points, components, min_cosine)).isEmpty():
+            release(seeking)
+            return components
+        compared = members.select("node")
+        components = smallest_reachable(bridges.union(components.select("node", "component_id")))
+        release(seeking, bridges)
+
+
+def _bridges(members: DataFrame, points: DataFrame, components: DataFrame, min_cosine: float) -> DataFrame:
+    """Stored edges from each component to all points outside it that link with one of these members.
+
+    The members lie in shells around their mean direction. A shell meets the points within its radius plus the
+    threshold angle, so a few distant members do not widen the search of the whole crowd.
+    """
+    threshold = math.acos(min_cosine)
+    centres = materialize(_mean_directions(members), "centres")
+    # Directions may cancel out. Any centre gives right bounds, only wider ones.
+    anywhere = F.array_repeat(F.lit(1.0), F.size("centre"))
+    centre = F.when(_dot("centre", "centre") > 1e-12, F.col("centre")).otherwise(anywhere)
+    cosine = F.coalesce(F.nanvl(_cosine("vector", "centre"), F.lit(-1.0)), F.lit(-1.0))
+    angle = F.acos(F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0)))
+    placed = members.join(centres.withColumn("centre", centre), "component_id").withColumn("angle", angle)
+    placed = placed.withColumn("ring", F.floor(F.col("angle") / (threshold / 2)))
+    reach = F.max("angle") + threshold + _ANGLE_SLACK
+    shells = placed.groupBy("part", "component_id", "ring").agg(
+        F.min("node").alias("shell"),
+        F.first("centre").alias("vector"),
+        F.when(reach < math.pi, F.cos(reach)).otherwise(-math.inf).alias("floor"),
+    )
+    shells = materialize(shells, "shells")
+    near = _reached(shells, points, "part").join(shells.select("shell", F.col("component_id").alias("own")), "shell")
+    outside = near.join(components, "node", "left").where(~F.col("own").eqNullSafe(F.col("component_id")))
+    visitors = materialize(outside.select("shell", "node").join(points, "node"), "visitors")
+    hosts = placed.join(shells.select("component_id", "ring", "shell"), ["component_id", "ring"])
+    linked = _reached(hosts.withColumn("floor", F.lit(min_cosine)), visitors, "shell")
+    bridges = materialize(linked.distinct().toDF("a", "b"), "bridges")
+    release(centres, shells, visitors)
+    return bridges
+
 
-    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for leaf in sorted_groups(batches, "part", "circle"):
-            ids, vectors = leaf["node"].to_numpy(), as_matrix(leaf["vector"], unit=True)
-            roots = least_connected(*np.nonzero(np.triu(vectors @ vectors.T >= min_cosine, 1)), len(ids))
-            yield pa.record_batch({"a": ids, "b": ids[roots]})
+def _reached(seekers: DataFrame, points: DataFrame, key: str) -> DataFrame:
+    """Each ``shell`` with every ``node`` whose cosine with one of its seekers is at least that seeker's ``floor``.
 
-    nodes = _with_parts(crowded, "whole")
-    leaves = projection_leaves(nodes, TREES, seed=MAX_ATTEMPTS).join(nodes.select("node", "part", "vector"), "node")
-    return map_sorted(leaves, ["part", "circle"], connect, "a long, b long", ["node"])
+    All seekers and points with the same key meet, in tiles of a bounded size.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in sorted_groups(batches, "key", *TILE):
+            right, left = tile[: tile["floor"].null_count], tile[tile["floor"].null_count :]
+            if len(left) and len(right):
+                cosines = as_matrix(left["vector"], unit=True) @ as_matrix(right["vector"], unit=True).T
+                starts = run_offsets(left["id"].to_numpy())[:-1]
+                rows, columns = np.nonzero(np.logical_or.reduceat(cosines >= left["floor"].to_numpy()[:, None], starts))
+                yield pa.record_batch({"shell": left["id"].take(starts[rows]), "node": right["id"].take(columns)})
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = rows.join(blocks, "key").withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    keyed = F.col(key).alias("key"), F.col("vector").cast("array<double>").alias("vector")
+    seekers = seekers.select(*keyed, F.col("shell").alias("id"), "floor")
+    points = points.select(*keyed, F.col("node").alias("id"))
+    needed = F.ceil(F.count("*") / BLOCK_VECTORS)
+    lefts, rights = (rows.groupBy("key").agg(needed.alias(side)) for rows, side in zip((seekers, points), TILE))
+    blocks = materialize(lefts.join(rights, "key"), "blocks")
+    tiles = tiled(seekers, *TILE).unionByName(tiled(points, *reversed(TILE)), allowMissingColumns=True)
+    return map_sorted(tiles, ["key", *TILE], compare, "shell long, node long", [F.col("floor").isNotNull(), "id"])
 
 
 def _count_listed(links: DataFrame, weights: DataFrame) -> DataFrame:

@@ -135,6 +135,23 @@ def test_a_crowd_is_not_compared_in_pairs_when_its_first_row_lies_at_the_rim(spa
     assert rows_of(tiling.call_args.args[0].where("NOT settled").select("node")) == [(0,)]
 
 
+def test_crowds_of_thousands_are_joined_by_single_links(spark):
+    def towards(angle, tilt=0.0):
+        return np.cos(tilt) * (np.cos(angle) * axes[0] + np.sin(angle) * axes[1]) + np.sin(tilt) * axes[2]
+
+    draws, axes, vectors, links = np.random.default_rng(7), np.eye(16), [], []
+    for crowd in range(4):
+        # The threshold angle is 0.376. Two members reach one of the next crowd each, and a third a lone vector.
+        middle = 0.57 * crowd
+        vectors += [towards(middle - 0.1), towards(middle + 0.1), towards(middle, 0.1), towards(middle, 0.47)]
+        vectors += list(towards(middle) + draws.normal(0, 0.003, (1_997, 16)))
+        links += [1_999 + (crowd > 0), 1_999 + (crowd < 3), 2_000, 1, *[1_999] * 1_997]
+    found = duplicates.embedding_duplicates(embeddings(spark, np.array(vectors, np.float32)), 0.93)
+    found = sorted(rows_of(found.drop("audited_recall")))
+    assert len({row[2] for row in found}) == 1
+    assert found == [(node, count, 0, node == 0) for node, count in enumerate(links)]
+
+
 def test_the_audit_restarts_a_descent_that_missed_links(spark, monkeypatch):
     for name, value in {"TREES": 1, "DEGREE": 2}.items():
         monkeypatch.setattr(duplicates, name, value)
