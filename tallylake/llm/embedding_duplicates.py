@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by NN-descent.
 
 Equal vectors are first reduced to one node. Descent goes on while it finds new links, and lists that links
-saturate are enlarged. A sample of nodes is then compared with all others; while that audit shows missing links,
-descent starts again from new leaves. The edges at or above the threshold are kept.
+saturate are enlarged. A sample of the uncrowded nodes is then compared with all of them; while that audit shows
+missing links, descent starts again from new leaves. The edges at or above the threshold are kept.
 
 Lists cannot hold a huge group of near copies, and its pairs are never written down. A component with such
 crowded nodes is treated exactly instead. It is compared with every node within its reach and takes in those that link,
@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import run_offsets, sorted_groups
-from tallylake.llm.frames import TILE, into_tiles, lowest_draws, map_sorted, smallest_reachable
+from tallylake.llm.arrays import from_lists, offsets_of, run_offsets, run_sums, sorted_groups
+from tallylake.llm.frames import TILE, into_tiles, map_sorted, smallest_reachable
 from tallylake.llm.neighbour_graph import (
     Descent,
     as_matrix,
@@ -38,6 +38,8 @@ DEGREE = 12
 MAX_DEGREE = 96
 TREES = 16
 AUDITED_NODES = 2_000
+AUDITED_LINKS = 1_000
+AUDIT_PASS_NODES = 32_000
 TARGET_RECALL = 0.99
 MAX_ATTEMPTS = 8
 BLOCK_VECTORS = 1_024
@@ -53,7 +55,8 @@ def embedding_duplicates(
 
     Returns one row per ``vec_id`` with ``n_links`` (other rows linked directly), ``component_id`` (the smallest id
     reachable), ``kept`` (whether that is its own) and ``audited_recall``, the share of the sample's links that
-    descent found. If that stays below ``TARGET_RECALL``, a warning is logged. No link is ever below the threshold.
+    descent found where it did worst. If that stays below ``TARGET_RECALL``, a warning is logged. No link is ever
+    below the threshold.
 
     A row links with nothing if ``within`` is null, or its vector is null, zero or holds null or non-finite
     components. Vectors of different lengths never meet. Rows without an id take no part; of rows that share an
@@ -116,29 +119,56 @@ def _descend(graph: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
 
 
 def _audit(graph: DataFrame, descent: Descent, seed: int) -> float:
-    """Of the links that the lists of ``AUDITED_NODES`` sampled nodes should hold, the share that they do."""
-    sample = graph.select("node", "part", "vector", descent.links().alias("links"))
-    sample = lowest_draws(sample, F.xxhash64(F.lit(seed), "node"), AUDITED_NODES).toArrow()
-    parts, ids = sample["part"].to_numpy(), sample["node"].to_numpy()
-    by_part = {
-        part: (ids[parts == part], as_matrix(sample["vector"].filter(parts == part), unit=True)) for part in set(parts)
-    }
-    shared = graph.sparkSession.sparkContext.broadcast(by_part)
+    """The share of the true links among uncrowded nodes that a sample's lists hold, in its worst class of nodes.
+
+    Nodes are classed by the binary order of their number of links, as larger groups are found far more easily and
+    would hide missed pairs. The sample grows until it is worth ``AUDITED_LINKS`` isolated links or has all nodes;
+    a node with several links is worth the inverse of their number.
+    """
+    listed = F.slice("neighbours", 1, descent.links()).alias("listed")
+    nodes = graph.where(~descent.crowded()).select("node", "part", "vector", listed)
+    total, (wanted, found) = nodes.count(), np.zeros((2, 64))
+    start, size, worth = 0, AUDITED_NODES, 0.0
+    while start < total and worth < AUDITED_LINKS:
+        drawn = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(total)).between(start, start + size - 1)
+        links, hits = _true_and_listed(nodes.where(drawn).toArrow(), nodes, descent.link_score)
+        classes = np.log2(links).astype(int)
+        wanted, found = wanted + np.bincount(classes, links, 64), found + np.bincount(classes, hits, 64)
+        start, worth = start + size, worth + (1 / links).sum()
+        lacking = math.ceil(start * (AUDITED_LINKS / max(worth, 1) - 1))
+        size = min(lacking + AUDITED_NODES, AUDIT_PASS_NODES)
+    return float((found[wanted > 0] / wanted[wanted > 0]).min(initial=1.0))
+
+
+def _true_and_listed(sample: pa.Table, nodes: DataFrame, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each sampled node that links with any of the nodes, with how many it does and how many of them it lists."""
+    parts, by_part = sample["part"].to_numpy(), {}
+    for part in set(parts):
+        by_part[part] = [
+            (rows["node"].to_numpy(), as_matrix(rows["vector"], unit=True), *from_lists(rows["listed"]))
+            for rows in sample.filter(parts == part).combine_chunks().to_batches(BLOCK_VECTORS)
+        ]
+    shared = nodes.sparkSession.sparkContext.broadcast(by_part)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for rows in (batch[at : at + BLOCK_VECTORS] for batch in batches for at in range(0, len(batch), BLOCK_VECTORS)):
             parts = rows["part"].to_numpy()
             for part in shared.value.keys() & set(parts):
-                (ids, vectors), own = shared.value[part], rows.filter(parts == part)
-                linked = vectors @ as_matrix(own["vector"], unit=True).T >= descent.link_score
-                totals[part] = totals.get(part, 0) + (linked & (ids[:, None] != own["node"].to_numpy())).sum(axis=1)
-        yield from (pa.record_batch({"node": shared.value[part][0], "links": links}) for part, links in totals.items())
-
-    truth = graph.select("node", "part", "vector").mapInArrow(compare, "node long, links long").groupBy("node")
-    truth = truth.agg(F.least(F.sum("links"), F.lit(descent.max_degree)).alias("links"))
-    wanted = truth.agg(F.sum("links")).first()[0]
-    return float(sample["links"].to_numpy().sum() / wanted) if wanted else 1.0
+                own = rows.filter(parts == part)
+                own_ids, own_vectors = own["node"].to_numpy(), as_matrix(own["vector"], unit=True)
+                for block, (ids, vectors, listed, lengths) in enumerate(shared.value[part]):
+                    links = ((vectors @ own_vectors.T >= min_cosine) & (ids[:, None] != own_ids)).sum(axis=1)
+                    hits = run_sums(np.isin(listed, own_ids), offsets_of(lengths))
+                    totals[part, block] = totals.get((part, block), 0) + np.stack([links, hits])
+        for (part, block), (links, hits) in totals.items():
+            ids = shared.value[part][block][0]
+            yield pa.record_batch({"node": ids, "links": links, "hits": hits}).filter(links > 0)
+
+    counts = nodes.drop("listed").mapInArrow(compare, "node long, links long, hits long")
+    _, links, hits = counts.groupBy("node").sum("links", "hits").toArrow().columns
+    shared.destroy()
+    return links.to_numpy(), hits.to_numpy()
 
 
 def _complete_crowds(graph: DataFrame, crowded: DataFrame, components: DataFrame, min_cosine: float) -> DataFrame:

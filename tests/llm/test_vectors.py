@@ -169,6 +169,18 @@ def test_the_audit_restarts_a_descent_that_missed_links(spark, monkeypatch):
     assert audited == pytest.approx(true, abs=0.01) and audited < duplicates.TARGET_RECALL
 
 
+def test_large_groups_do_not_hide_missed_pairs_from_the_audit(spark, monkeypatch):
+    for name, value in {"TREES": 1, "DEGREE": 2, "AUDITED_NODES": 100}.items():
+        monkeypatch.setattr(duplicates, name, value)
+    draws = np.random.default_rng(8)
+    pairs = np.tile(draws.standard_normal((200, 64)), (2, 1)) + draws.normal(0, 0.2, (400, 64))
+    groups = [draws.standard_normal(64) + draws.normal(0, 0.01, (size, 64)) for size in (300, 80, 80, 80)]
+    vectors = np.vstack([pairs, *groups]).astype(np.float32)
+    wanted = sum(row[1] for row in linked_by_brute_force(vectors[:400], [0] * 400, 0.93))
+    found = duplicates.embedding_duplicates(embeddings(spark, vectors), 0.93).where("vec_id < 400")
+    assert found.agg(F.sum("n_links")).first()[0] / wanted >= duplicates.TARGET_RECALL
+
+
 def test_duplicates_with_odd_rows(spark):
     vectors = [[1.0, 0.0], [3.0, 0.1], [1.0, 0.0], [1.0, 0.0], [1.0, 0.0], [1.0, 0.0, 0.0], *ODD_VECTORS, *ODD_VECTORS]
     rows = embeddings(spark, vectors, [0, 0, 1, None, None] + [0] * (len(vectors) - 5))
