@@ -99,9 +99,14 @@ class Locator:
         return nodes
 
 
+def longer(hashes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The hashes of sequences, given by their hashes or node numbers, with one more token each."""
+    return scramble((hashes.view(np.uint64) + np.uint64(1)) * GOLDEN + tokens)
+
+
 def _extend(tokens: np.ndarray, places: np.ndarray, hashes: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
     """The places whose context can grow to this depth without leaving its text, with its old and its new hash."""
     if depth > 1:
         inside = tokens[places - depth + 1] != END
         places, hashes = places[inside], hashes[inside]
-    return places, hashes, scramble((hashes + np.uint64(1)) * GOLDEN + tokens[places - depth])
+    return places, hashes, longer(hashes, tokens[places - depth])

@@ -87,6 +87,11 @@ def count_successors(texts: DataFrame, contexts: Contexts, lanes: np.ndarray) ->
     return materialize(by_bucket, "successor-counts")
 
 
+def by_cell(counts: DataFrame) -> DataFrame:
+    """Each bucket's ``packet`` of counts, once for every ``cell`` that it is split into."""
+    return counts.select(F.explode(F.sequence("first_cell", "last_cell")).alias("cell"), "packet")
+
+
 class Level(NamedTuple):
     """The pairs of a token and a context of one length, each with its count and its place one level up."""
 

@@ -1,20 +1,21 @@
 """A probabilistic suffix tree over words: a language model whose contexts vary in length.
 
-After Ron, Singer and Tishby, "The Power of Amnesia" (1996). A context is a candidate if it precedes a given share
-of all tokens. It is retained if its next-token distribution diverges from that of its suffix, or if a longer
-context that ends in it does. A token is scored in the state of the longest retained context before it.
+After Ron, Singer and Tishby, "The Power of Amnesia" (1996). Every context is a candidate, however rare. It is
+retained if its next-token distribution diverges from that of its suffix, or if a longer context that ends in it
+does. A token is scored in the state of the longest retained context before it.
 
 Distributions are smoothed by absolute discounting towards the suffix's; the root is the add-one unigram model.
 The divergence is estimated leaving each token out, because on a large vocabulary the plain estimate would find
-every context informative.
+every context informative. By that estimate, a context after which no token repeats cannot diverge.
 
-The tree's shape has a size that the share bounds, so it is broadcast. Its next-token counts grow with the corpus
-and are never pruned or collected; the texts' tokens travel to them.
+The frequent contexts are the trunk, whose size their share bounds, so it is broadcast. Its next-token counts and the
+branches of rarer contexts grow with the corpus and are never collected; the texts' tokens travel to them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -24,26 +25,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import as_lists, owners_of, run_offsets, stable_order
-from tallylake.llm.contexts import END, ROOT, Contexts, Locator, chunks, frequent_contexts, tokens_of
+from tallylake.llm.arrays import as_lists, offsets_of, owners_of, run_offsets, stable_order
+from tallylake.llm.branches import (
+    Events,
+    Factors,
+    Layout,
+    deal_events,
+    decode,
+    examples_of,
+    gather_events,
+    map_with_chances,
+    plan_layout,
+    store_packets,
+)
+from tallylake.llm.contexts import END, ROOT, Contexts, Locator, chunks, frequent_contexts, longer, tokens_of
 from tallylake.llm.frames import in_small_batches, map_sorted
 from tallylake.llm.packets import pack, unpack
-from tallylake.llm.successors import cells_of, count_successors, levels_of, pack_counts, plan_lanes
+from tallylake.llm.successors import Level, by_cell, cells_of, count_successors, levels_of, pack_counts, plan_lanes
+from tallylake.sources.storage import release
 
 MAX_DEPTH = 5
-MIN_CONTEXT_SHARE = 1e-5
+TRUNK_SHARE = 1e-5
 MIN_DIVERGENCE = 10.0
 DISCOUNT = 0.9
 
 _OWNER = "struct<doc_id: long, version: int>"
+_BRANCHES = "bucket long, stems array<long>, n_contexts long, packet binary"
 _SUMS = ("copies", "n_tokens", "n_known", "base_score", "score")
 
 
 class SuffixTreeModel(NamedTuple):
-    """A fitted model. The arrays are by node, except ``lanes``, which is by bucket.
+    """A fitted model. The arrays are by node of the trunk, except ``lanes``, which is by bucket.
 
     ``states`` holds each node's longest retained suffix, ``totals`` and ``kinds`` how many tokens and how many
-    different ones followed it. ``counts`` is a stored table with one packet per bucket.
+    different ones followed it. ``counts`` and ``branches`` are stored tables with one packet per bucket. The latter
+    also tells how many contexts a bucket retains, ``n_contexts``, and the nodes that they grow from, its ``stems``.
     """
 
     contexts: Contexts
@@ -52,21 +68,26 @@ class SuffixTreeModel(NamedTuple):
     kinds: np.ndarray
     lanes: np.ndarray
     counts: DataFrame
+    layout: Layout
+    branches: DataFrame
 
 
 def fit_suffix_tree(
     docs: DataFrame,
     max_depth: int = MAX_DEPTH,
-    min_context_share: float = MIN_CONTEXT_SHARE,
+    trunk_share: float = TRUNK_SHARE,
     min_divergence: float = MIN_DIVERGENCE,
 ) -> SuffixTreeModel:
     """Learn from every ``text``. Its tokens are its words, A to Z in lower case, and then one end token.
 
-    There are at most ``2 * max_depth / min_context_share`` candidates. One is retained if its count times its
-    divergence reaches ``min_divergence`` nats. A null text counts as empty, a repeated row each time.
+    A context is retained if its count times its divergence reaches ``min_divergence`` nats. The ``trunk_share``
+    decides only which contexts are broadcast, at most ``2 * max_depth / trunk_share``, and changes no score.
+    A null text counts as empty, a repeated row each time.
     """
+    if min_divergence <= 0:
+        raise ValueError("the divergence must be positive")
     texts = in_small_batches(docs).select("text")
-    contexts, census = frequent_contexts(texts, max_depth, min_context_share)
+    contexts, census = frequent_contexts(texts, max_depth, trunk_share)
     lanes = plan_lanes(census)
     counts = count_successors(texts, contexts, lanes)
     shared = texts.sparkSession.sparkContext.broadcast(tuple(contexts))
@@ -78,18 +99,24 @@ def fit_suffix_tree(
     totals, kinds = _sum_by_node(counts, sizes, 2, len(contexts.hashes))
 
     def gains(packet: bytes) -> Iterator[tuple[np.ndarray, ...]]:
-        root, *deeper = levels_of(packet, Contexts(*shared.value))[1]
-        shorter = root.counts / (totals[ROOT] + kinds[ROOT])
-        for level in deeper:
-            suffix, others = shorter[level.suffixes], totals[level.nodes] - 1
-            other_kinds = kinds[level.nodes] - (level.counts == 1)
-            smoothed = _smooth(level.counts - 1, np.maximum(others, 1), other_kinds, suffix)
-            shorter = np.where(others > 0, smoothed, suffix)
-            yield level.nodes, level.counts * np.log(shorter / suffix)
+        _, levels = levels_of(packet, Contexts(*shared.value))
+        for level, (shorter, own) in zip(levels[1:], pairwise(_left_out_by_level(levels, totals, kinds))):
+            yield level.nodes, level.counts * np.log(own / shorter[level.suffixes])
+
+    def open_counts(packet: bytes) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]:
+        return _Probabilities(packet, Contexts(*shared.value), totals, kinds, training=True).of_seen
+
+    layout = plan_layout(max_depth, census.total)
+    events = gather_events(texts, contexts, layout)
+    grow = partial(_grow_branches, min_divergence=min_divergence)
+    branches = store_packets(map_with_chances(events, counts, lanes, open_counts, grow, _BRANCHES), "branches")
+    release(events)
 
     (divergence,) = _sum_by_node(counts, gains, 1, len(contexts.hashes))
-    passing = (divergence >= min_divergence) & (totals >= min_context_share * totals[ROOT])
-    return SuffixTreeModel(contexts, _longest_retained(contexts, passing), totals, kinds, lanes, counts)
+    passing = divergence >= min_divergence
+    passing[branches.select(F.explode("stems")).distinct().toArrow()[0].to_numpy()] = True
+    states = _longest_retained(contexts, passing)
+    return SuffixTreeModel(contexts, states, totals, kinds, lanes, counts, layout, branches)
 
 
 def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -100,48 +127,57 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     just the end token. Repeated rows and null ids are scored like any others.
     """
     shared = docs.sparkSession.sparkContext.broadcast((tuple(model.contexts), model.states, model.totals, model.kinds))
-    lanes = model.lanes
+    lanes, layout = model.lanes, model.layout
     owner = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One packet per chunk and cell: its tokens in runs, each with its state and the text that owns it."""
+        """One packet per chunk and cell: its tokens in runs, each with its state and the text that owns it.
+
+        Negative cells stand for the buckets of branches, and get events in place of runs and states.
+        """
         contexts, states, *_ = shared.value
-        locate = Locator(Contexts(*contexts))
+        locate = Locator(trunk := Contexts(*contexts))
         for batch in chunks(batches):
             tokens, lengths = tokens_of(batch["text"])
-            nodes, rows = states[locate(tokens)], owners_of(lengths)
+            nodes, rows = locate(tokens), owners_of(lengths)
+            for bucket, places, encoded in deal_events(tokens, lengths, nodes, trunk.depths, layout):
+                yield _addressed(-1 - bucket, encoded, batch["owner"], rows[places])
             codes, vocabulary = pd.factorize(tokens)
             cells = cells_of(tokens, batch["draw"].to_numpy()[rows], lanes)
             order = stable_order(cells * len(vocabulary) + codes)
-            cells, codes, nodes, rows = cells[order], codes[order], nodes[order], rows[order]
+            cells, codes, nodes, rows = cells[order], codes[order], states[nodes[order]], rows[order]
             for start, end in pairwise(run_offsets(cells)):
                 runs = start + run_offsets(codes[start:end])
-                present = np.bincount(rows[start:end], minlength=len(batch)) > 0
-                places = (present.cumsum() - 1)[rows[start:end]]
-                packet = pack(vocabulary[codes[runs[:-1]]], np.diff(runs), nodes[start:end], places)
-                owners = as_lists(batch["owner"].filter(present), [0, present.sum()])
-                yield pa.record_batch({"cell": cells[start : start + 1], "packet": [packet], "owners": owners})
+                arrays = [vocabulary[codes[runs[:-1]]], np.diff(runs), nodes[start:end]]
+                yield _addressed(int(cells[start]), arrays, batch["owner"], rows[start:end])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sum each packet's terms by owner. A cell's stored counts, if it has any, arrive before its packets."""
+        """Sum each packet's terms by owner. A cell's stored packet, if it has one, arrives before the others."""
         contexts, _, totals, kinds = shared.value
         current = table = None
         for batch in batches:
             for cell, packet, owners in zip(batch["cell"].to_pylist(), batch["packet"], batch["owners"]):
-                if cell != current:
+                if cell != current and cell < 0:
+                    current, table = cell, Factors(pack([], [], [], []) if owners.is_valid else packet.as_py())
+                elif cell != current:
                     stored = pack_counts([], [], []) if owners.is_valid else packet.as_py()
                     current, table = cell, _Probabilities(stored, Contexts(*contexts), totals, kinds)
-                if owners.is_valid:
-                    vocabulary, runs, nodes, rows = unpack(packet.as_py())
+                if not owners.is_valid:
+                    continue
+                *arrays, rows = unpack(packet.as_py())
+                if cell < 0:
+                    terms = (*np.zeros((len(_SUMS) - 1, len(rows))), table.of(decode(*arrays)))
+                else:
+                    vocabulary, runs, nodes = arrays
                     known, base, smoothed = table.of(vocabulary, runs, nodes)
                     ends = np.repeat(vocabulary == END, runs)
                     terms = (ends, np.ones(len(rows)), known, np.log10(base), np.log10(smoothed))
-                    by_owner = (np.bincount(rows, term) for term in terms)
-                    yield pa.record_batch([owners.values, *by_owner], ["owner", *_SUMS])
+                by_owner = (np.bincount(rows, term) for term in terms)
+                yield pa.record_batch([owners.values, *by_owner], ["owner", *_SUMS])
 
     texts = in_small_batches(docs).select("text", owner.cast(_OWNER).alias("owner"), F.hash(owner).alias("draw"))
     packets = texts.mapInArrow(deal, f"cell long, packet binary, owners array<{_OWNER}>")
-    tables = model.counts.select(F.explode(F.sequence("first_cell", "last_cell")).alias("cell"), "packet")
+    tables = by_cell(model.counts).union(model.branches.select(-1 - F.col("bucket"), "packet"))
     parts = map_sorted(
         packets.unionByName(tables, allowMissingColumns=True),
         ["cell"],
@@ -159,14 +195,67 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     )
 
 
+def _addressed(cell: int, arrays: list[np.ndarray], owners: pa.Array, rows: np.ndarray) -> pa.RecordBatch:
+    """A cell's packet of the arrays and of each token's place among the owners that go with it."""
+    present = np.bincount(rows, minlength=len(owners)) > 0
+    packet = pack(*arrays, (present.cumsum() - 1)[rows])
+    listed = as_lists(owners.filter(present), [0, present.sum()])
+    return pa.record_batch({"cell": [cell], "packet": [packet], "owners": listed})
+
+
 def _smooth(counts: np.ndarray | int, totals: np.ndarray, kinds: np.ndarray, by_suffix: np.ndarray | int) -> np.ndarray:
     return (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * kinds * by_suffix) / totals
 
 
+def _leave_out(counts: np.ndarray, totals: np.ndarray, kinds: np.ndarray, by_suffix: np.ndarray) -> np.ndarray:
+    """The smoothed chance of a token if one of its occurrences had not been counted."""
+    smoothed = _smooth(counts - 1, np.maximum(totals - 1, 1), kinds - (counts == 1), by_suffix)
+    return np.where(totals > 1, smoothed, by_suffix)
+
+
+def _left_out_by_level(levels: list[Level], totals: np.ndarray, kinds: np.ndarray) -> Iterator[np.ndarray]:
+    yield (chances := levels[0].counts / (totals[ROOT] + kinds[ROOT]))
+    for level in levels[1:]:
+        yield (chances := _leave_out(level.counts, totals[level.nodes], kinds[level.nodes], chances[level.suffixes]))
+
+
+def _grow_branches(
+    bucket: int, events: Events, chances: np.ndarray, left_out: np.ndarray, min_divergence: float
+) -> pa.RecordBatch:
+    """A bucket's row of retained contexts, from its events and their smoothed and left-out chances in the trunk."""
+    places, starts, levels = np.arange(len(events.nodes)), offsets_of(events.spans), []
+    hashes = parents = events.nodes
+    while len(places):
+        hashes = longer(hashes, events.words[starts[places] + len(levels)])
+        (nodes, contexts), (codes, pairs) = pd.factorize(hashes), pd.factorize(longer(hashes, events.tokens[places]))
+        owners = nodes[at := examples_of(codes)]
+        counts, totals, kinds = np.bincount(codes), np.bincount(nodes), np.bincount(owners)
+        own = _smooth(counts, totals[owners], kinds[owners], chances[at])
+        own_left_out = _leave_out(counts, totals[owners], kinds[owners], left_out[at])
+        passing = np.bincount(owners, counts * np.log(own_left_out / left_out[at])) >= min_divergence
+        unseen, seen = _smooth(0, totals, kinds, 1), own / chances[at]
+        levels.append((passing, parents[examples_of(nodes)], contexts, unseen, owners, pairs, seen))
+        going = (kinds < totals)[nodes] & (events.spans[places] > len(levels))
+        places, hashes, parents = places[going], hashes[going], nodes[going]
+        chances, left_out = own[codes[going]], own_left_out[codes[going]]
+
+    parts, stems = [], events.nodes[:0]
+    for retained, parents, contexts, unseen, owners, pairs, seen in reversed(levels):
+        retained[stems] = True
+        stems, listed = parents[retained], retained[owners]
+        parts.append((contexts[retained], np.log10(unseen[retained]), pairs[listed], np.log10(seen[listed])))
+    arrays = [np.concatenate(column).view(np.uint64) for column in zip(*parts)]
+    stems = np.unique(stems)
+    columns = [[bucket], as_lists(stems, [0, len(stems)]), [len(arrays[0])], [pack(*arrays)]]
+    return pa.record_batch(columns, ["bucket", "stems", "n_contexts", "packet"])
+
+
 class _Probabilities:
     """The smoothed probabilities of one bucket's tokens in any context."""
 
-    def __init__(self, packet: bytes, contexts: Contexts, totals: np.ndarray, kinds: np.ndarray) -> None:
+    def __init__(
+        self, packet: bytes, contexts: Contexts, totals: np.ndarray, kinds: np.ndarray, training: bool = False
+    ) -> None:
         vocabulary, levels = levels_of(packet, contexts)
         self._vocabulary, self._parents, self._size = pd.Index(vocabulary), contexts.parents, len(totals)
         self._passed_on = _smooth(0, np.maximum(totals, 1), kinds, 1)
@@ -177,6 +266,12 @@ class _Probabilities:
         # Token number -1 stands for all unknown tokens and is listed under the root alone.
         self._pairs = pd.Index(np.concatenate([*(level.keys for level in levels), [-self._size]]))
         self._chances = np.concatenate([*chances, [unseen]])
+        self._left_out = np.concatenate([*_left_out_by_level(levels, totals, kinds)]) if training else None
+
+    def of_seen(self, tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """In ``training``, the smoothed and the left-out chances of tokens that were counted under these nodes."""
+        found = self._pairs.get_indexer(self._vocabulary.get_indexer(tokens) * self._size + nodes)
+        return self._chances[found], self._left_out[found]
 
     def of(self, vocabulary: np.ndarray, runs: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
         """For runs of tokens and their states: whether each is known, and its chance at the root and in its state."""

@@ -70,15 +70,30 @@ def test_scores_equal_a_plain_implementation(spark, monkeypatch):
     monkeypatch.setattr(successors, "BUCKET_TOKENS", 250)
     training, unseen = [*patterned_texts(400, 0), *ODD_TEXTS[:-1]], [*patterned_texts(60, 1), *ODD_TEXTS]
     model = suffix_tree.fit_suffix_tree(with_clashes(documents(spark, enumerate(training))), 4, 0.002, 5.0)
-    plain = PlainTree(training, 4, 0.002, 5.0)
+    plain = PlainTree(training, 4, 0, 5.0)
     assert ("a", "x", "y") in plain.retained and ("the", "the", "the") not in plain.retained
-    assert len(set(model.states)) == len(plain.retained) and model.lanes.max() > 5
+    in_branches = sum(row["n_contexts"] for row in records(model.branches))
+    assert len(set(model.states)) + in_branches == len(plain.retained) and model.lanes.max() > 5
     scored = records(suffix_tree.score_texts(with_clashes(documents(spark, enumerate(unseen))), model))
     assert sorted(row["doc_id"] for row in scored) == list(range(len(unseen)))
     for row in scored:
         assert row == pytest.approx({"doc_id": row["doc_id"]} | plain.row(unseen[row["doc_id"]]), rel=1e-9)
 
 
+@pytest.mark.parametrize("share", [0.01, 1.0])
+def test_a_rare_passage_is_learnt_whatever_share_is_broadcast(spark, share):
+    passage = " ".join(f"seldom{number}" for number in range(12))
+    training = [*patterned_texts(200, 2), *[passage, "p m n o q", "r m n o s"] * 9, *["once more"] * 2]
+    texts = [passage, "seldom3 seldom4 the", "p m n o q", "p m n o s", "once more", *patterned_texts(20, 3)]
+    model = suffix_tree.fit_suffix_tree(documents(spark, enumerate(training)), 5, share, 5.0)
+    scored = {row["doc_id"]: row for row in records(suffix_tree.score_texts(documents(spark, enumerate(texts)), model))}
+    assert scored[0]["score"] > scored[0]["base_score"] / 10
+    plain = PlainTree(training, 5, 0, 5.0)
+    assert {("once",), ("p", "m", "n", "o")} <= plain.retained
+    for doc_id, text in enumerate(texts):
+        assert scored[doc_id] == pytest.approx({"doc_id": doc_id} | plain.row(text), rel=1e-9)
+
+
 def test_every_state_has_a_proper_distribution():
     plain = PlainTree(patterned_texts(200, 0), 3, 0.002, 5.0)
     for state in plain.retained:
