@@ -31,6 +31,7 @@ import ipaddress
 import re
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
+from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
@@ -44,6 +45,7 @@ from tallylake.llm.feistel import Permutation
 from tallylake.llm.frames import in_small_batches
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
+BLOCK_CHARS = 512
 
 _MONTHS = "January February March April May June July August September October November December".split()
 _SHORT_MONTHS = [month[:3] for month in _MONTHS]
@@ -56,9 +58,9 @@ CANDIDATES = re.compile(
     r"""
     (?<![A-Za-z0-9]) (?:
         (?i:api[_-]?key|access[_-]?key|token|secret|password) ["']? [ ]{0,3} [:=] [ ]{0,3} ["']?
-            (?P<secret> [A-Za-z0-9_+/-]{12,512} )
+            (?P<secret> [A-Za-z0-9_+/-]{12,} )
       | (?P<email> (?<!\w) \w[\w.%+'-]{0,63} @ (?:[\w-]{1,63}\.){1,8} [A-Za-z]{2,24} )
-      | (?P<api_key> (?:KEY_PREFIX) (?=[A-Za-z0-9_-]{0,64}[A-Za-z0-9]{16}) [A-Za-z0-9_-]{16,512} )
+      | (?P<api_key> (?:KEY_PREFIX) (?=[A-Za-z0-9_-]{0,64}[A-Za-z0-9]{16}) [A-Za-z0-9_-]{16,} )
       | (?P<iban> [A-Z]{2}[0-9]{2} (?: [A-Z0-9]{11,30} | (?:[ ][A-Z0-9]{4}){2,7} (?:[ ][0-9]{1,3})? ) )
       | (?P<card> [0-9]{13,19} | [0-9]{4} (?:[ -][0-9]{4}){3} | [0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5} )
       | (?P<date> [0-9]{4}-[0-9]{2}-[0-9]{2} (?:T[0-9]{2})? | [0-9]{4}/[0-9]{2}/[0-9]{2}
@@ -134,12 +136,24 @@ def replace_values(text: str, permutation: Permutation) -> tuple[str, list[tuple
 
 
 def _secret(value: str, permutation: Permutation) -> str | None:
-    return permutation.characters(value, _HEX_AWARE, "secret") if _digits(value) else None
+    return _in_blocks(value, _HEX_AWARE, permutation, "secret") if _digits(value) else None
 
 
 def _api_key(value: str, permutation: Permutation) -> str:
     prefix = _KEY_PREFIX.match(value)[0]
-    return prefix + permutation.characters(value[len(prefix) :], _ALPHANUMERIC, f"api_key.{prefix}")
+    return prefix + _in_blocks(value[len(prefix) :], _ALPHANUMERIC, permutation, f"api_key.{prefix}")
+
+
+def _in_blocks(value: str, alphabets: Sequence[str], permutation: Permutation, tweak: str) -> str:
+    """Permute a value of any length in linear time, each block in an order of its own.
+
+    The last block takes in the remainder, which alone could be short enough to guess.
+    """
+    bounds = [0, *range(BLOCK_CHARS, len(value) - BLOCK_CHARS + 1, BLOCK_CHARS), len(value)]
+    return "".join(
+        permutation.characters(value[start:end], alphabets, f"{tweak}#{block}" if block else tweak)
+        for block, (start, end) in enumerate(pairwise(bounds))
+    )
 
 
 def _email(value: str, permutation: Permutation) -> str:

@@ -96,6 +96,19 @@ def test_assigned_secrets_are_replaced():
     assert "3fdf5a35" not in new and "b7db7aa4" not in new
 
 
+@pytest.mark.parametrize("length", [513, 1_025, 50_000])
+@pytest.mark.parametrize(("lead", "unit"), [("token=", "madeUp07"), ("secret: ", "made/Up+"), ("ghp_", "madeUp07")])
+def test_long_secrets_and_keys_are_replaced_to_their_end(lead, unit, length):
+    # These credentials are made up for the test.
+    value = ("1" + unit * length)[:length]
+    new, spans = pseudonyms.replace_values(text := f"{lead}{value} end", Permutation(KEY))
+    assert [end for *_, end in spans] == [len(lead) + length]
+    assert new.startswith(lead) and unit * 2 not in new and value[-12:] + " end" not in new
+    blocks = [new[at : at + 512] for at in range(len(lead), len(lead) + length, 512)]
+    assert len(set(blocks)) == len(blocks)
+    assert shape(new) == shape(text) and replaced(new, backward=True) == text
+
+
 def test_the_sample_loses_its_personal_data_and_nothing_else(spark):
     data_dir = sample_dir("sf0.01")
     before = {row["doc_id"]: row["text"] for row in load_rows(data_dir, "documents")}
