@@ -26,6 +26,7 @@ from tallylake.jobs import (
 from tallylake.operators.conform import union_by_name
 from tallylake.plans.editions import column_fill
 from tallylake.questionnaire import EDITION, EDITION_NAMES, EDITIONS, LOAD_TIME
+from tallylake.session import tasks_sized_for
 from tallylake.sources import catalog, lake
 from tallylake.sources.storage import materialize, scratch_folder
 from tallylake.sources.tables import read_table, table_path
@@ -101,8 +102,8 @@ def gold_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.write_by_edition(responses.where(earlier), gold_dir)
     catalog.register_table(spark, gold_dir, table)
     lake.replace_editions(responses.where(~earlier), gold_dir, EDITION_NAMES[-1:])
-    catalog.register_table(spark, gold_dir, table)
-    return materialize(gold.summarize_table(spark, table), "table-summary")
+    with tasks_sized_for(catalog.register_table(spark, gold_dir, table)):
+        return materialize(gold.summarize_table(spark, table), "table-summary")
 
 
 def reload_one_edition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,14 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+TASK_ROWS = 1_000_000
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,7 +23,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # A task writes to only a few editions' folders, so it can keep a file open in each instead of sorting.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    OPEN_FILES_SETTING: "8",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -64,6 +67,22 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def tasks_sized_for(table: DataFrame) -> Iterator[None]:
+    """Within the block, scan and shuffle a stored table in enough tasks for each to get about ``TASK_ROWS`` rows.
+
+    Spark cuts scans by compressed bytes and shuffles into a fixed number of partitions, so what a task sorts or
+    groups would grow with the table. This only ever adds tasks, and yields to the session's own choices.
+    """
+    spark, tasks = table.sparkSession, -(-table.count() // TASK_ROWS)
+    usual = {
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": shuffle_partitions(spark),
+    }
+    with session_defaults(spark, {key: str(tasks) for key, count in usual.items() if tasks > count}):
+        yield
+
+
 def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark action per item at the same time, so that short stages fill each other's gaps.
 

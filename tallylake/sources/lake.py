@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallylake.questionnaire import EDITION, EDITIONS, GOLD_SCHEMA, Edition
+from tallylake.session import OPEN_FILES_SETTING, SETTINGS
 from tallylake.sources.rewrites import Rewrite, finish_rewrites
 from tallylake.sources.storage import Folder
 from tallylake.sources.tables import table_path
@@ -134,4 +135,10 @@ def prepare_for_change(spark: SparkSession, gold_dir: str) -> None:
 
 
 def _overwrite(rows: DataFrame, path: str, partitions: Sequence[str], mode: str) -> None:
+    """Stream the rows into one open file per folder, where Spark by default sorts all rows of a task first.
+
+    The setting stays in the session, since taking it back would break a write that another thread has planned.
+    """
+    if rows.sparkSession.conf.get(OPEN_FILES_SETTING, None) is None:
+        rows.sparkSession.conf.set(OPEN_FILES_SETTING, SETTINGS[OPEN_FILES_SETTING])
     rows.write.option("partitionOverwriteMode", mode).parquet(path, mode="overwrite", partitionBy=partitions)

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tallylake import session
 from tallylake.cli import QUERIES
 from tallylake.jobs import merge, silver, validate
 from tallylake.plans.reports import REPORTS
@@ -183,3 +184,29 @@ def test_a_small_batch_touches_a_small_part_of_the_history(spark, stages_of, tmp
     assert summed(stages, "Output Metrics", "Records Written") < 0.05 * len(rows)
     kept = stream.read(spark, output)
     assert rows_of(spark.read.parquet(f"{output}/{table}").select(kept.columns)) == rows_of(kept)
+
+
+def most_rows_in_a_task(stages):
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for stage in stages for task in stage)
+
+
+def memory_of_writers(stages):
+    tasks = (task for stage in stages for task in stage if task["Output Metrics"]["Records Written"] > 100)
+    return max(task["Peak Execution Memory"] for task in tasks)
+
+
+@pytest.fixture
+def plain_session(spark, monkeypatch):
+    """Spark's own way of writing, and tasks that count as full at a few thousand rows."""
+    monkeypatch.setattr(session, "TASK_ROWS", 2_000)
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
+    small |= {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k", session.OPEN_FILES_SETTING: "0"}
+    with settings(spark, small):
+        spark.conf.unset(session.OPEN_FILES_SETTING)
+        yield
+
+
+def test_the_catalog_table_is_written_unsorted_and_summed_up_in_bounded_tasks(stages_of, plain_session):
+    stages = stages_of("gold_catalog_table", sample_dir("sf0.01"))
+    assert memory_of_writers(stages) == 0
+    assert most_rows_in_a_task(stages) < 2 * session.TASK_ROWS
