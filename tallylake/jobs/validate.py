@@ -11,6 +11,7 @@ from tallylake.operators.conform import require_schema
 from tallylake.operators.frequencies import tally
 from tallylake.operators.joins import salted_join
 from tallylake.questionnaire import EDITION, GOLD_COLUMNS, GOLD_SCHEMA, PLAUSIBLE_AGES, QUESTIONS, RESPONDENT
+from tallylake.session import tasks_sized_for
 from tallylake.sources.lake import TRACE_COLUMNS, read_gold, write_by_edition
 from tallylake.sources.storage import Folder, materialize, require_outside
 
@@ -49,8 +50,9 @@ def validate_gold(spark: SparkSession, gold_dir: str, output_dir: str) -> None:
     require_schema(stored.withColumn(EDITION, F.lit("")) if EDITION in stored.columns else stored, GOLD_SCHEMA)
 
     destination = F.when(F.col("reasons") == "", ACCEPTED).otherwise(QUARANTINE)
-    routed = with_reasons(read_gold(spark, gold_dir)).withColumn("destination", destination)
-    write_by_edition(routed, output_dir, split_by=["destination"])
+    with tasks_sized_for(gold := read_gold(spark, gold_dir)):
+        routed = with_reasons(gold).withColumn("destination", destination)
+        write_by_edition(routed, output_dir, split_by=["destination"])
     for table in (ACCEPTED, QUARANTINE):
         Folder(spark, destination_path(output_dir, table)).create()
 

@@ -214,3 +214,7 @@ def test_the_catalog_table_is_written_unsorted_and_summed_up_in_bounded_tasks(st
 
 def test_reloading_an_edition_holds_no_rows_in_memory(stages_of, plain_session):
     assert memory_of_writers(stages_of("reload_one_edition", sample_dir("sf0.01"))) == 0
+
+
+def test_validation_joins_in_bounded_tasks(stages_of, plain_session):
+    assert most_rows_in_a_task(stages_of("gold_validate_quarantine", sample_dir("sf0.01"))) < 2 * session.TASK_ROWS
