@@ -3,6 +3,9 @@
 A branch is a context that is one word longer than a node of the trunk without being one, and all contexts that end
 in it. Branches lie in buckets by hash. Each precedes less than the trunk's share of the tokens, so no frequent word
 or passage can swamp a bucket.
+
+A token travels to its branch with the words before it, which makes several times the corpus. The buckets are
+therefore worked off in waves, of which only one is on disk at a time. The word before a token tells its wave.
 """
 
 from __future__ import annotations
@@ -19,27 +22,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import offsets_of, ranges, run_offsets, sorted_groups, stable_order
-from tallylake.llm.contexts import Contexts, Locator, chunks, longer, tokens_of
+from tallylake.llm.contexts import Contexts, Locator, TokenCensus, chunks, longer, tokens_of
 from tallylake.llm.frames import map_sorted
 from tallylake.llm.packets import pack, unpack
-from tallylake.llm.successors import MIN_BUCKETS, by_cell, cells_of
+from tallylake.llm.successors import MIN_BUCKETS, bucket_loads, buckets_of, by_cell, cells_of
 from tallylake.session import session_defaults
 from tallylake.sources.storage import materialize
 
 BUCKET_EVENTS = 1_000_000
+SINGLE_WAVE_TOKENS = 16_000_000
+MAX_WAVES = 8
 
+_SLOTS = 1024
 _SMALL_ROW_GROUPS = {
     "parquet.block.size": str(4 << 20),
+    "parquet.enable.dictionary": "false",
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
 }
 
 
 class Layout(NamedTuple):
-    """How long a context may be, and into how many buckets the branches are dealt."""
+    """How long a context may be, and into how many waves of how many buckets each the branches are dealt.
+
+    ``slots`` has the wave of each range of word hashes, ``lexicon`` the frequent words, which travel as short codes.
+    """
 
     max_depth: int
+    waves: int
     buckets: int
+    slots: np.ndarray
+    lexicon: pd.Index
 
 
 class Events(NamedTuple):
@@ -51,27 +64,39 @@ class Events(NamedTuple):
     words: np.ndarray
 
 
-def plan_layout(max_depth: int, tokens: int) -> Layout:
-    return Layout(max_depth, max(MIN_BUCKETS, math.ceil(tokens / BUCKET_EVENTS)))
+def plan_layout(max_depth: int, census: TokenCensus) -> Layout:
+    """Waves with about equally many tokens. Each doubling of the corpus adds one, as thinner packets pack worse."""
+    waves = min(1 + math.ceil(math.log2(max(census.total / SINGLE_WAVE_TOKENS, 1))), MAX_WAVES)
+    buckets = math.ceil(max(MIN_BUCKETS, census.total / BUCKET_EVENTS) / waves)
+    load = bucket_loads(census, _SLOTS)
+    slots = np.minimum((load.cumsum() - load / 2) * waves / max(census.total, 1), waves - 1).astype(np.int8)
+    return Layout(max_depth, waves, buckets, slots, pd.Index(census.frequent))
 
 
 def deal_events(
-    tokens: np.ndarray, lengths: np.ndarray, nodes: np.ndarray, depths: np.ndarray, layout: Layout
+    tokens: np.ndarray, lengths: np.ndarray, locate: Locator, depths: np.ndarray, layout: Layout, wave: int
 ) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
-    """Per bucket, the places of a chunk's tokens whose context goes on there, and their encoded events."""
-    spans = np.minimum(ranges(1, lengths), layout.max_depth) - depths[nodes]
-    places = np.flatnonzero(spans > 0)
-    latest = places - depths[nodes[places]] - 1
-    buckets = (longer(nodes[places], tokens[latest]) % np.uint64(layout.buckets)).view(np.int64)
+    """Per bucket of the wave, the places of a chunk's tokens whose context goes on there, and their encoded events."""
+    places = np.flatnonzero(np.roll((layout.slots == wave)[buckets_of(tokens, _SLOTS)], 1))
+    nodes, offsets = locate(tokens, places), offsets_of(lengths)
+    before = places + 1 - np.repeat(offsets[:-1], np.diff(places.searchsorted(offsets)))
+    spans = np.minimum(before, layout.max_depth) - depths[nodes]
+    going = spans > 0
+    places, nodes, spans = places[going], nodes[going], spans[going]
+    latest = places - depths[nodes] - 1
+    buckets = (longer(nodes, tokens[latest]) % np.uint64(layout.buckets)).view(np.int64)
     order = stable_order(buckets)
     for start, end in pairwise(run_offsets(buckets[order])):
-        own = places[order[start:end]]
-        words = tokens[-ranges(-latest[order[start:end]], spans[own])]
-        yield int(buckets[order[start]]), own, _encode(Events(nodes[own], spans[own], tokens[own], words))
+        own = order[start:end]
+        at, span = places[own], spans[own]
+        events = Events(nodes[own], span, tokens[at], tokens[-ranges(-latest[own], span)])
+        yield wave * layout.buckets + int(buckets[own[0]]), at, _encode(layout, events)
 
 
-def decode(nodes: np.ndarray, spans: np.ndarray, vocabulary: np.ndarray, codes: np.ndarray) -> Events:
-    return Events(nodes, spans, *np.split(vocabulary.view(np.uint64)[codes], [len(nodes)]))
+def decode(layout: Layout, nodes: np.ndarray, spans: np.ndarray, codes: np.ndarray, rare: np.ndarray) -> Events:
+    words = np.append(np.uint64(0), layout.lexicon.to_numpy())[codes]
+    words[np.flatnonzero(codes == 0)] = rare.view(np.uint64)
+    return Events(nodes, spans, words[: len(nodes)], words[len(nodes) :])
 
 
 def store_packets(rows: DataFrame, label: str) -> DataFrame:
@@ -80,34 +105,32 @@ def store_packets(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
-def gather_events(texts: DataFrame, contexts: Contexts, layout: Layout) -> DataFrame:
-    """A stored table with one ``packet`` per ``bucket``: all events of its branches in which some token repeats."""
+def gather_events(texts: DataFrame, contexts: Contexts, layout: Layout, wave: int) -> DataFrame:
+    """A stored table with one ``packet`` per ``bucket`` of the wave: all events of contexts in which a token repeats."""
     shared = texts.sparkSession.sparkContext.broadcast(tuple(contexts))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         locate = Locator(trunk := Contexts(*shared.value))
-        for batch in chunks(batches):
+        for batch in chunks(batches, layout.waves):
             tokens, lengths = tokens_of(batch["text"])
-            for bucket, _, encoded in deal_events(tokens, lengths, locate(tokens), trunk.depths, layout):
+            for bucket, _, encoded in deal_events(tokens, lengths, locate, trunk.depths, layout, wave):
                 yield pa.record_batch({"bucket": [bucket], "packet": [pack(*encoded)]})
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sorted_groups(batches, "bucket"):
-            parts = (decode(*unpack(packet.as_py())) for packet in rows["packet"])
-            nodes, spans, tokens, words = map(np.concatenate, zip(*parts))
-            hashes = longer(nodes, words[offsets_of(spans)[:-1]])
-            owners = pd.factorize(hashes)[0]
-            kept = (np.bincount(owners, pd.Index(longer(hashes, tokens)).duplicated()) > 0)[owners]
-            if kept.any():
-                events = Events(nodes[kept], spans[kept], tokens[kept], words[np.repeat(kept, spans)])
-                yield pa.record_batch({"bucket": rows["bucket"][:1], "packet": [pack(*_encode(events))]})
+            parts = (decode(layout, *unpack(packet.as_py())) for packet in rows["packet"])
+            events = _repeating(Events(*map(np.concatenate, zip(*parts))))
+            if len(events.nodes):
+                yield pa.record_batch({"bucket": rows["bucket"][:1], "packet": [pack(*_encode(layout, events))]})
 
     schema = "bucket long, packet binary"
-    return store_packets(map_sorted(texts.mapInArrow(deal, schema), ["bucket"], gather, schema), "branch-events")
+    gathered = map_sorted(texts.mapInArrow(deal, schema), ["bucket"], gather, schema, waves=layout.waves)
+    return store_packets(gathered, "branch-events")
 
 
 def map_with_chances(
     events: DataFrame,
+    layout: Layout,
     counts: DataFrame,
     lanes: np.ndarray,
     open_counts: Callable[[bytes], Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]],
@@ -131,7 +154,7 @@ def map_with_chances(
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for bucket, packet in zip(batch["bucket"].to_pylist(), batch["packet"]):
-                cells, askers, _ = questions(bucket, own := decode(*unpack(packet.as_py())))
+                cells, askers, _ = questions(bucket, own := decode(layout, *unpack(packet.as_py())))
                 for start, end in pairwise(run_offsets(cells)):
                     codes, vocabulary = pd.factorize(own.tokens[askers[start:end]])
                     question = pack(vocabulary, codes, own.nodes[askers[start:end]])
@@ -145,21 +168,21 @@ def map_with_chances(
                 continue
             vocabulary, codes, nodes = unpack(row["packet"])
             chances = chances_of(vocabulary[codes], nodes)
-            packet = pack(*(column.view(np.uint64) for column in chances))
+            packet = pack(*(column.view(np.int64) for column in chances))
             yield pa.record_batch({"cell": [row["cell"]], "bucket": [row["bucket"]], "packet": [packet]})
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sorted_groups(batches, "bucket"):
-            bucket, own = rows["bucket"][0].as_py(), decode(*unpack(rows["packet"][0].as_py()))
+            bucket, own = rows["bucket"][0].as_py(), decode(layout, *unpack(rows["packet"][0].as_py()))
             answers = map(np.concatenate, zip(*(unpack(packet.as_py()) for packet in rows["packet"][1:])))
             *_, places = questions(bucket, own)
             yield function(bucket, own, *(column.view(np.float64)[places] for column in answers))
 
     letters = "cell long, bucket long, packet binary"
     asked = events.mapInArrow(ask, letters).unionByName(by_cell(counts), allowMissingColumns=True)
-    answered = map_sorted(asked, ["cell"], answer, letters, [F.asc_nulls_first("bucket")])
+    answered = map_sorted(asked, ["cell"], answer, letters, [F.asc_nulls_first("bucket")], layout.waves)
     returned = answered.unionByName(events, allowMissingColumns=True)
-    return map_sorted(returned, ["bucket"], apply, schema, [F.asc_nulls_first("cell")])
+    return map_sorted(returned, ["bucket"], apply, schema, [F.asc_nulls_first("cell")], layout.waves)
 
 
 class Factors:
@@ -196,6 +219,32 @@ def examples_of(codes: np.ndarray) -> np.ndarray:
     return examples
 
 
-def _encode(events: Events) -> list[np.ndarray]:
-    codes, vocabulary = pd.factorize(np.concatenate([events.tokens, events.words]))
-    return [events.nodes, events.spans, vocabulary, codes]
+def _repeating(events: Events) -> Events:
+    """The events without the contexts after which surely no token repeats, as those cannot diverge."""
+    starts, spans = offsets_of(events.spans), np.zeros_like(events.spans)
+    places, hashes = np.arange(len(spans)), events.nodes
+    for step in range(events.spans.max()):
+        hashes = longer(hashes, events.words[starts[places] + step])
+        kept = np.flatnonzero(_may_repeat(hashes, events.tokens[places]))
+        spans[places[kept]] = step + 1
+        kept = kept[events.spans[places[kept]] > step + 1]
+        places, hashes = places[kept], hashes[kept]
+    kept = np.flatnonzero(spans > 0)
+    return Events(events.nodes[kept], spans[kept], events.tokens[kept], events.words[ranges(starts[kept], spans[kept])])
+
+
+def _may_repeat(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Marks all events of each context after which some token repeats, and all events of a few other contexts."""
+    bits = len(contexts).bit_length() + 2
+    shift = np.uint64(64 - bits)
+    pairs = np.sort(contexts ^ tokens >> np.uint64(bits))
+    marked = np.zeros(1 << bits, bool)
+    marked[(pairs[1:][pairs[1:] == pairs[:-1]] >> shift).view(np.int64)] = True
+    return marked[(contexts >> shift).view(np.int64)]
+
+
+def _encode(layout: Layout, events: Events) -> list[np.ndarray]:
+    """Code 0 stands for a word outside the lexicon, whose hash is listed."""
+    words = np.concatenate([events.tokens, events.words])
+    codes = layout.lexicon.get_indexer(words) + 1
+    return [events.nodes, events.spans, codes, words[np.flatnonzero(codes == 0)]]

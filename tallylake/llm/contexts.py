@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import GOLDEN, scramble, text_batches
+from tallylake.llm.arrays import GOLDEN, scramble, text_batches, text_portions
 from tallylake.llm.words import split_words
 from tallylake.sources.storage import materialize, release
 
@@ -19,6 +19,9 @@ CHUNK_BYTES = 8 << 20
 END = np.uint64(0)
 ROOT = 0
 
+# Work on this much at a time stays in the processor's cache.
+_CACHED_BYTES = 1 << 18
+
 
 class Contexts(NamedTuple):
     """A tree of contexts. Node 0 is the empty one; a node's parent is its context without the earliest token."""
@@ -36,15 +39,19 @@ class TokenCensus(NamedTuple):
     counts: np.ndarray
 
 
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in batches that are large enough for their tokens to repeat."""
-    return text_batches(batches, CHUNK_BYTES)
+def chunks(batches: Iterator[pa.RecordBatch], waves: int = 1) -> Iterator[pa.RecordBatch]:
+    """The rows in batches that are large enough for their tokens to repeat, also in one of several waves."""
+    return text_batches(batches, CHUNK_BYTES * max(waves // 2, 1))
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All tokens, and how many each text has. An end token is also the context of the next text's first token."""
-    words = split_words(texts)
-    return np.insert(words.hashes, words.offsets[1:], END), np.diff(words.offsets) + 1
+    tokens, lengths = [], []
+    for rows in text_portions(texts, _CACHED_BYTES):
+        words = split_words(texts[rows])
+        tokens.append(np.insert(words.hashes, words.offsets[1:], END))
+        lengths.append(np.diff(words.offsets) + 1)
+    return np.concatenate(tokens), np.concatenate(lengths)
 
 
 def frequent_contexts(texts: DataFrame, max_depth: int, min_share: float) -> tuple[Contexts, TokenCensus]:
@@ -83,19 +90,25 @@ def frequent_contexts(texts: DataFrame, max_depth: int, min_share: float) -> tup
 
 
 class Locator:
-    """Finds, for each token, the node of the longest context before it that the tree has."""
+    """Finds, for the token in each given place, the node of the longest context before it that the tree has."""
 
     def __init__(self, contexts: Contexts) -> None:
         self._index, self._depth = pd.Index(contexts.hashes), contexts.depths[-1]
 
-    def __call__(self, tokens: np.ndarray) -> np.ndarray:
-        nodes = np.full(len(tokens), ROOT)
-        places, hashes = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
+    def __call__(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
+        blocks = np.array_split(places, places.nbytes // _CACHED_BYTES + 1)
+        return np.concatenate([self._nodes(tokens, block) for block in blocks])
+
+    def _nodes(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
+        nodes = np.full(len(places), ROOT)
+        going, hashes = np.arange(len(places)), np.zeros(len(places), np.uint64)
+        # No context of the tree reaches beyond an end token, so the search stops at a text's start by itself.
         for depth in range(1, self._depth + 1):
-            places, _, hashes = _extend(tokens, places, hashes, depth)
+            hashes = longer(hashes, tokens[places[going] - depth])
             found = self._index.get_indexer(hashes)
-            places, hashes = places[found >= 0], hashes[found >= 0]
-            nodes[places] = found[found >= 0]
+            known = np.flatnonzero(found >= 0)
+            going, hashes = going[known], hashes[known]
+            nodes[going] = found[known]
         return nodes
 
 

@@ -69,9 +69,14 @@ def map_sorted(
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: str,
     order: Sequence[Column | str] = (),
+    waves: int = 1,
 ) -> DataFrame:
-    """Stream the rows through a function so that each group's rows arrive together and in order."""
-    dealt = in_small_batches(rows).repartition(shuffle_partitions(rows.sparkSession), *keys)
+    """Stream the rows through a function so that each group's rows arrive together and in order.
+
+    One of several ``waves`` takes only its share of the session's partitions, as far as that keeps all cores busy.
+    """
+    partitions, cores = shuffle_partitions(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism
+    dealt = in_small_batches(rows).repartition(min(partitions, max(partitions // waves, 2 * cores)), *keys)
     return dealt.sortWithinPartitions(*keys, *order).mapInArrow(function, schema)
 
 

@@ -6,19 +6,25 @@ import numpy as np
 import pyarrow as pa
 
 _CODEC = "zstd"
+_VERBATIM = 9
 
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Pack arrays of non-negative integers.
 
     Each array is stored as planes, lowest bytes first, and only as many as it needs. The planes are compressed
-    apart, as the high ones are nearly constant and the low ones nearly random.
+    apart, as the high ones are nearly constant and the low ones nearly random. Unsigned 64-bit arrays are taken for
+    hashes, which do not compress, and stored as they are.
     """
     header, planes = [len(arrays)], []
-    for values in arrays:
-        values = np.asarray(values).astype("<u8")
+    for values in map(np.asarray, arrays):
+        if values.dtype == np.uint64:
+            header += [len(values), _VERBATIM]
+            planes.append(values.astype("<u8", copy=False).tobytes())
+            continue
+        values = np.ascontiguousarray(values, "<i8").view("<u8")
         width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        own = [pa.compress(values.view(np.uint8)[at::8].tobytes(), _CODEC, asbytes=True) for at in range(width)]
+        own = [pa.compress(values.view(np.uint8)[at::8].copy(), _CODEC, asbytes=True) for at in range(width)]
         header += [len(values), width, *map(len, own)]
         planes += own
     return b"".join([np.array([len(header), *header], "<u4").tobytes(), *planes])
@@ -31,6 +37,10 @@ def unpack(packet: bytes) -> list[np.ndarray]:
     arrays = []
     for _ in range(next(header)):
         length, width = next(header), next(header)
+        if width == _VERBATIM:
+            arrays.append(np.frombuffer(packet, "<i8", length, start).copy())
+            start += 8 * length
+            continue
         values = np.zeros(length, "<i8")
         for at in range(width):
             plane = memoryview(packet)[start : (start := start + next(header))]

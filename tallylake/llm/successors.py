@@ -30,14 +30,25 @@ MIN_BUCKETS = 32
 def plan_lanes(census: TokenCensus) -> np.ndarray:
     """For each bucket, into how many lanes it must be split so that all lanes get about equally many tokens."""
     buckets = max(MIN_BUCKETS, math.ceil(census.total / BUCKET_TOKENS))
-    load = np.bincount(_buckets(census.frequent, buckets), census.counts, buckets)
-    load = load + (census.total - load.sum()) / buckets
-    return np.maximum(np.rint(load * buckets / max(census.total, 1)), 1).astype(np.int64)
+    return np.maximum(np.rint(bucket_loads(census, buckets) * buckets / max(census.total, 1)), 1).astype(np.int64)
+
+
+def bucket_loads(census: TokenCensus, buckets: int) -> np.ndarray:
+    """About how many tokens fall into each of so many buckets."""
+    load = np.bincount(buckets_of(census.frequent, buckets), census.counts, buckets)
+    return load + (census.total - load.sum()) / buckets
+
+
+def buckets_of(tokens: np.ndarray, buckets: int) -> np.ndarray:
+    scaled = (tokens >> np.uint64(33)).view(np.int64)
+    scaled *= buckets
+    scaled >>= 31
+    return scaled
 
 
 def cells_of(tokens: np.ndarray, draws: np.ndarray, lanes: np.ndarray) -> np.ndarray:
     """The lanes of all buckets are numbered through as cells. A text's draw picks the lane, so retries agree."""
-    buckets = _buckets(tokens, len(lanes))
+    buckets = buckets_of(tokens, len(lanes))
     return offsets_of(lanes)[buckets] + draws % lanes[buckets]
 
 
@@ -50,7 +61,8 @@ def count_successors(texts: DataFrame, contexts: Contexts, lanes: np.ndarray) ->
         locate = Locator(Contexts(*shared.value))
         for batch in chunks(batches):
             tokens, lengths = tokens_of(batch["text"])
-            nodes, cells = locate(tokens), cells_of(tokens, np.repeat(batch["draw"].to_numpy(), lengths), lanes)
+            nodes = locate(tokens, np.arange(len(tokens)))
+            cells = cells_of(tokens, np.repeat(batch["draw"].to_numpy(), lengths), lanes)
             order = stable_order(cells)
             for start, end in pairwise(run_offsets(cells[order])):
                 own = order[start:end]
@@ -138,7 +150,3 @@ def _tally(parts: Iterable[tuple[np.ndarray, ...]], size: int) -> tuple[np.ndarr
     runs = run_offsets(keys[order])
     first = order[runs[:-1]]
     return tokens[first], nodes[first], run_sums(counts[order], runs)
-
-
-def _buckets(tokens: np.ndarray, buckets: int) -> np.ndarray:
-    return (tokens >> np.uint64(33)).view(np.int64) * buckets >> 31

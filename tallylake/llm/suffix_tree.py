@@ -9,13 +9,14 @@ The divergence is estimated leaving each token out, because on a large vocabular
 every context informative. By that estimate, a context after which no token repeats cannot diverge.
 
 The frequent contexts are the trunk, whose size their share bounds, so it is broadcast. Its next-token counts and the
-branches of rarer contexts grow with the corpus and are never collected; the texts' tokens travel to them.
+branches of rarer contexts grow with the corpus and are never collected; the texts' tokens travel to them,
+wave by wave. Every wave reads the texts anew, so they must be the same each time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -41,15 +42,26 @@ from tallylake.llm.branches import (
 from tallylake.llm.contexts import END, ROOT, Contexts, Locator, chunks, frequent_contexts, longer, tokens_of
 from tallylake.llm.frames import in_small_batches, map_sorted
 from tallylake.llm.packets import pack, unpack
-from tallylake.llm.successors import Level, by_cell, cells_of, count_successors, levels_of, pack_counts, plan_lanes
-from tallylake.sources.storage import release
+from tallylake.llm.successors import (
+    Level,
+    buckets_of,
+    by_cell,
+    cells_of,
+    count_successors,
+    levels_of,
+    pack_counts,
+    plan_lanes,
+)
+from tallylake.session import session_defaults
+from tallylake.sources.storage import materialize, release
 
 MAX_DEPTH = 5
 TRUNK_SHARE = 1e-5
 MIN_DIVERGENCE = 10.0
 DISCOUNT = 0.9
 
-_OWNER = "struct<doc_id: long, version: int>"
+# Otherwise a finished step's shuffle files stay until the next garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _BRANCHES = "bucket long, stems array<long>, n_contexts long, packet binary"
 _SUMS = ("copies", "n_tokens", "n_known", "base_score", "score")
 
@@ -86,7 +98,31 @@ def fit_suffix_tree(
     """
     if min_divergence <= 0:
         raise ValueError("the divergence must be positive")
-    texts = in_small_batches(docs).select("text")
+    with session_defaults(docs.sparkSession, _FREE_SHUFFLES):
+        return _fit(in_small_batches(docs).select("text"), max_depth, trunk_share, min_divergence)
+
+
+def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
+    """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
+
+    ``score`` is the log10 probability of the whole text with its end, ``base_score`` the same by the root alone.
+    ``n_known`` tokens were seen in training; all others share one count. A null text counts as empty and has
+    just the end token. Repeated rows and null ids are scored like any others.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    texts = in_small_batches(docs).select(doc_id, "text", F.xxhash64(doc_id.isNull(), doc_id, "text").alias("owner"))
+    with session_defaults(docs.sparkSession, _FREE_SHUFFLES):
+        waves = [materialize(_score_wave(texts, model, wave), "wave-scores") for wave in range(model.layout.waves)]
+    # Repeated rows are summed together; their end tokens tell how many they are.
+    return texts.join(_sum_by_owner(reduce(DataFrame.union, waves)), "owner").select(
+        "doc_id",
+        *((F.col(name) / F.col("copies")).cast("long").alias(name) for name in ("n_tokens", "n_known")),
+        F.lit(int(model.totals[ROOT])).cast("long").alias("train_tokens"),
+        *((F.col(name) / F.col("copies")).alias(name) for name in ("base_score", "score")),
+    )
+
+
+def _fit(texts: DataFrame, max_depth: int, trunk_share: float, min_divergence: float) -> SuffixTreeModel:
     contexts, census = frequent_contexts(texts, max_depth, trunk_share)
     lanes = plan_lanes(census)
     counts = count_successors(texts, contexts, lanes)
@@ -106,11 +142,14 @@ def fit_suffix_tree(
     def open_counts(packet: bytes) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]:
         return _Probabilities(packet, Contexts(*shared.value), totals, kinds, training=True).of_seen
 
-    layout = plan_layout(max_depth, census.total)
-    events = gather_events(texts, contexts, layout)
+    layout, waves = plan_layout(max_depth, census), []
     grow = partial(_grow_branches, min_divergence=min_divergence)
-    branches = store_packets(map_with_chances(events, counts, lanes, open_counts, grow, _BRANCHES), "branches")
-    release(events)
+    for wave in range(layout.waves):
+        events = gather_events(texts, contexts, layout, wave)
+        grown = map_with_chances(events, layout, counts, lanes, open_counts, grow, _BRANCHES)
+        waves.append(store_packets(grown, "branches"))
+        release(events)
+    branches = reduce(DataFrame.union, waves)
 
     (divergence,) = _sum_by_node(counts, gains, 1, len(contexts.hashes))
     passing = divergence >= min_divergence
@@ -119,16 +158,12 @@ def fit_suffix_tree(
     return SuffixTreeModel(contexts, states, totals, kinds, lanes, counts, layout, branches)
 
 
-def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
-
-    ``score`` is the log10 probability of the whole text with its end, ``base_score`` the same by the root alone.
-    ``n_known`` tokens were seen in training; all others share one count. A null text counts as empty and has
-    just the end token. Repeated rows and null ids are scored like any others.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast((tuple(model.contexts), model.states, model.totals, model.kinds))
+def _score_wave(texts: DataFrame, model: SuffixTreeModel, wave: int) -> DataFrame:
+    """Each ``owner``'s sums over the wave's branches and over its share of the trunk's buckets."""
+    shared = texts.sparkSession.sparkContext.broadcast((tuple(model.contexts), model.states, model.totals, model.kinds))
     lanes, layout = model.lanes, model.layout
-    owner = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"))
+    first_cells = offsets_of(lanes)[:-1]
+    in_wave = first_cells * layout.waves // lanes.sum() == wave
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One packet per chunk and cell: its tokens in runs, each with its state and the text that owns it.
@@ -137,70 +172,64 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
         """
         contexts, states, *_ = shared.value
         locate = Locator(trunk := Contexts(*contexts))
-        for batch in chunks(batches):
+        for batch in chunks(batches, layout.waves):
             tokens, lengths = tokens_of(batch["text"])
-            nodes, rows = locate(tokens), owners_of(lengths)
-            for bucket, places, encoded in deal_events(tokens, lengths, nodes, trunk.depths, layout):
-                yield _addressed(-1 - bucket, encoded, batch["owner"], rows[places])
+            owners, rows = batch["owner"].to_numpy(), owners_of(lengths)
+            for bucket, places, encoded in deal_events(tokens, lengths, locate, trunk.depths, layout, wave):
+                yield _addressed(-1 - bucket, encoded, owners, rows[places])
+            places = np.flatnonzero(in_wave[buckets_of(tokens, len(lanes))])
+            tokens, nodes, rows = tokens[places], locate(tokens, places), rows[places]
             codes, vocabulary = pd.factorize(tokens)
-            cells = cells_of(tokens, batch["draw"].to_numpy()[rows], lanes)
+            cells = cells_of(tokens, owners[rows], lanes)
             order = stable_order(cells * len(vocabulary) + codes)
             cells, codes, nodes, rows = cells[order], codes[order], states[nodes[order]], rows[order]
             for start, end in pairwise(run_offsets(cells)):
                 runs = start + run_offsets(codes[start:end])
                 arrays = [vocabulary[codes[runs[:-1]]], np.diff(runs), nodes[start:end]]
-                yield _addressed(int(cells[start]), arrays, batch["owner"], rows[start:end])
+                yield _addressed(int(cells[start]), arrays, owners, rows[start:end])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sum each packet's terms by owner. A cell's stored packet, if it has one, arrives before the others."""
+        """Sum each packet's terms by owner. A cell's stored packet, if it has one, arrives before those that ask."""
         contexts, _, totals, kinds = shared.value
         current = table = None
         for batch in batches:
-            for cell, packet, owners in zip(batch["cell"].to_pylist(), batch["packet"], batch["owners"]):
+            for cell, packet, asks in zip(batch["cell"].to_pylist(), batch["packet"], batch["asks"].to_pylist()):
                 if cell != current and cell < 0:
-                    current, table = cell, Factors(pack([], [], [], []) if owners.is_valid else packet.as_py())
+                    current, table = cell, Factors(pack([], [], [], []) if asks else packet.as_py())
                 elif cell != current:
-                    stored = pack_counts([], [], []) if owners.is_valid else packet.as_py()
+                    stored = pack_counts([], [], []) if asks else packet.as_py()
                     current, table = cell, _Probabilities(stored, Contexts(*contexts), totals, kinds)
-                if not owners.is_valid:
+                if not asks:
                     continue
-                *arrays, rows = unpack(packet.as_py())
+                *arrays, owners, rows = unpack(packet.as_py())
                 if cell < 0:
-                    terms = (*np.zeros((len(_SUMS) - 1, len(rows))), table.of(decode(*arrays)))
+                    added = np.bincount(rows, table.of(decode(layout, *arrays)))
+                    sums = (*np.zeros((len(_SUMS) - 1, len(owners))), added)
                 else:
                     vocabulary, runs, nodes = arrays
                     known, base, smoothed = table.of(vocabulary, runs, nodes)
                     ends = np.repeat(vocabulary == END, runs)
                     terms = (ends, np.ones(len(rows)), known, np.log10(base), np.log10(smoothed))
-                by_owner = (np.bincount(rows, term) for term in terms)
-                yield pa.record_batch([owners.values, *by_owner], ["owner", *_SUMS])
-
-    texts = in_small_batches(docs).select("text", owner.cast(_OWNER).alias("owner"), F.hash(owner).alias("draw"))
-    packets = texts.mapInArrow(deal, f"cell long, packet binary, owners array<{_OWNER}>")
-    tables = by_cell(model.counts).union(model.branches.select(-1 - F.col("bucket"), "packet"))
-    parts = map_sorted(
-        packets.unionByName(tables, allowMissingColumns=True),
-        ["cell"],
-        look_up,
-        f"owner {_OWNER}, " + ", ".join(f"{name} double" for name in _SUMS),
-        [F.col("owners").isNotNull()],
-    )
-    # Repeated rows are summed together; their end tokens tell how many they are.
-    texts = parts.groupBy("owner.doc_id", "owner.version").agg(*(F.sum(name).alias(name) for name in _SUMS))
-    return texts.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("long")))).select(
-        "doc_id",
-        *((F.col(name) / F.col("copies")).cast("long").alias(name) for name in ("n_tokens", "n_known")),
-        F.lit(int(model.totals[ROOT])).cast("long").alias("train_tokens"),
-        *((F.col(name) / F.col("copies")).alias(name) for name in ("base_score", "score")),
-    )
+                    sums = (np.bincount(rows, term) for term in terms)
+                yield pa.record_batch([owners, *sums], ["owner", *_SUMS])
+
+    packets = texts.select("text", "owner").mapInArrow(deal, "cell long, packet binary, asks boolean")
+    counts = model.counts.where(F.col("first_cell").isin(first_cells[in_wave].tolist()))
+    branches = model.branches.where(F.col("bucket").between(wave * layout.buckets, (wave + 1) * layout.buckets - 1))
+    tables = by_cell(counts).union(branches.select(-1 - F.col("bucket"), "packet")).withColumn("asks", F.lit(False))
+    schema = "owner long, " + ", ".join(f"{name} double" for name in _SUMS)
+    return _sum_by_owner(map_sorted(packets.union(tables), ["cell"], look_up, schema, ["asks"], layout.waves))
+
+
+def _sum_by_owner(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("owner").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
-def _addressed(cell: int, arrays: list[np.ndarray], owners: pa.Array, rows: np.ndarray) -> pa.RecordBatch:
-    """A cell's packet of the arrays and of each token's place among the owners that go with it."""
+def _addressed(cell: int, arrays: list[np.ndarray], owners: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+    """A cell's packet of the arrays, of the owners that go with it and of each token's place among those."""
     present = np.bincount(rows, minlength=len(owners)) > 0
-    packet = pack(*arrays, (present.cumsum() - 1)[rows])
-    listed = as_lists(owners.filter(present), [0, present.sum()])
-    return pa.record_batch({"cell": [cell], "packet": [packet], "owners": listed})
+    packet = pack(*arrays, owners[present].view(np.uint64), (present.cumsum() - 1)[rows])
+    return pa.record_batch({"cell": [cell], "packet": [packet], "asks": [True]})
 
 
 def _smooth(counts: np.ndarray | int, totals: np.ndarray, kinds: np.ndarray, by_suffix: np.ndarray | int) -> np.ndarray:
@@ -244,9 +273,10 @@ def _grow_branches(
         retained[stems] = True
         stems, listed = parents[retained], retained[owners]
         parts.append((contexts[retained], np.log10(unseen[retained]), pairs[listed], np.log10(seen[listed])))
-    arrays = [np.concatenate(column).view(np.uint64) for column in zip(*parts)]
+    contexts, unseen, pairs, seen = map(np.concatenate, zip(*parts))
+    packet = pack(contexts, unseen.view(np.int64), pairs, seen.view(np.int64))
     stems = np.unique(stems)
-    columns = [[bucket], as_lists(stems, [0, len(stems)]), [len(arrays[0])], [pack(*arrays)]]
+    columns = [[bucket], as_lists(stems, [0, len(stems)]), [len(contexts)], [packet]]
     return pa.record_batch(columns, ["bucket", "stems", "n_contexts", "packet"])
 
 

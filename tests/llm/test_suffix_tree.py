@@ -4,10 +4,11 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
-from tallylake.llm import contexts, queries, successors, suffix_tree
+from tallylake.llm import branches, contexts, queries, successors, suffix_tree
 from tests.llm.corpus import ODD_TEXTS, documents, records, with_clashes, words_of
 from tests.support import load_rows, sample_dir
 
@@ -120,3 +121,22 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     scored = Counter(tuple(row.values()) for row in records(suffix_tree.score_texts(docs, model)))
     assert scored == Counter((*start, 0, 0, 0.0, 0.0) for start in [(1, 3), (1, 3), (1, 2), (None, 2), (None, 1)])
     assert not records(suffix_tree.score_texts(nothing, suffix_tree.fit_suffix_tree(docs)))
+
+
+def test_waves_change_no_score_and_leave_no_shuffled_tokens_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(branches, "SINGLE_WAVE_TOKENS", 1_500)
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    training = [*patterned_texts(200, 2), *["p m n o q", "r m n o s"] * 9, None]
+    texts, earlier = ["p m n o q", "p m n o s", None, *patterned_texts(20, 3)], shuffle_files()
+    model = suffix_tree.fit_suffix_tree(documents(spark, enumerate(training)), 5, 0.01, 5.0)
+    scores = suffix_tree.score_texts(documents(spark, enumerate(texts)), model)
+    # Files are freed in the background, so those of the last step may linger.
+    assert len({path.name.split("_")[1] for path in shuffle_files() - earlier}) <= 4
+    scored, plain = records(scores), PlainTree(training, 5, 0, 5.0)
+    assert model.layout.waves == 3 and len(scored) == len(texts)
+    for row in scored:
+        assert row == pytest.approx({"doc_id": row["doc_id"]} | plain.row(texts[row["doc_id"]]), rel=1e-9)
