@@ -6,182 +6,245 @@ or passage can swamp a bucket.
 
 A token travels to its branch with the words before it, which makes several times the corpus. The buckets are
 therefore worked off in waves, of which only one is on disk at a time. The word before a token tells its wave.
+To be scored, a token takes along only the words that a sieve of the retained contexts lets through.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import offsets_of, ranges, run_offsets, sorted_groups, stable_order
-from tallylake.llm.contexts import Contexts, Locator, TokenCensus, chunks, longer, tokens_of
+from tallylake.llm.arrays import offsets_of, owners_of, run_offsets, sorted_groups, stable_order
+from tallylake.llm.contexts import Contexts, TokenCensus, longer
 from tallylake.llm.frames import map_sorted
+from tallylake.llm.keys import KeyIndex, cut, order_of_few, sort_hashes
 from tallylake.llm.packets import pack, unpack
-from tallylake.llm.successors import MIN_BUCKETS, bucket_loads, buckets_of, by_cell, cells_of
-from tallylake.session import session_defaults
-from tallylake.sources.storage import materialize
+from tallylake.llm.successors import MIN_BUCKETS, bucket_loads, buckets_of, by_cell, packets_by_cell
+from tallylake.llm.token_chunks import Chunk, packets_by_key, read_chunks, store_packets
 
 BUCKET_EVENTS = 1_000_000
 SINGLE_WAVE_TOKENS = 16_000_000
 MAX_WAVES = 8
+BUCKET_SIEVE_BYTES = 64 << 10
+WAVE_SIEVE_BYTES = 16 << 20
 
 _SLOTS = 1024
-_SMALL_ROW_GROUPS = {
-    "parquet.block.size": str(4 << 20),
-    "parquet.enable.dictionary": "false",
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "1",
-}
 
 
 class Layout(NamedTuple):
     """How long a context may be, and into how many waves of how many buckets each the branches are dealt.
 
     ``slots`` has the wave of each range of word hashes, ``lexicon`` the frequent words, which travel as short codes.
+    A bucket's sieve has ``sieve_bytes``, fewer where the sieves of a wave would be too large to broadcast.
     """
 
     max_depth: int
     waves: int
     buckets: int
     slots: np.ndarray
-    lexicon: pd.Index
+    lexicon: np.ndarray
+    sieve_bytes: int
+
+
+class Spots(NamedTuple):
+    """Places in a chunk, their nodes in the trunk, and how many words before those go to which bucket."""
+
+    places: np.ndarray
+    nodes: np.ndarray
+    spans: np.ndarray
+    buckets: np.ndarray
 
 
 class Events(NamedTuple):
-    """Tokens with their nodes in the trunk. Each has ``spans`` of the ``words`` before that context, latest first."""
+    """Tokens with their nodes in the trunk.
+
+    At its start, the ``words`` have the token and then ``spans`` of the words before that context, latest first.
+    """
 
     nodes: np.ndarray
     spans: np.ndarray
-    tokens: np.ndarray
+    starts: np.ndarray
     words: np.ndarray
 
 
+class Level(NamedTuple):
+    """The contexts that lie equally far beyond the trunk, each with a run of ``kinds`` pairs, one per next token.
+
+    A pair has its count, and in ``suffixes`` the place of the same token's pair one level nearer the trunk.
+    """
+
+    contexts: np.ndarray
+    kinds: np.ndarray
+    counts: np.ndarray
+    suffixes: np.ndarray
+
+
+class Candidates(NamedTuple):
+    """A bucket's levels. The first grows from the trunk's nodes ``stems``, and from its pairs with the ``tokens``."""
+
+    tokens: np.ndarray
+    stems: np.ndarray
+    levels: list[Level]
+
+
 def plan_layout(max_depth: int, census: TokenCensus) -> Layout:
     """Waves with about equally many tokens. Each doubling of the corpus adds one, as thinner packets pack worse."""
     waves = min(1 + math.ceil(math.log2(max(census.total / SINGLE_WAVE_TOKENS, 1))), MAX_WAVES)
     buckets = math.ceil(max(MIN_BUCKETS, census.total / BUCKET_EVENTS) / waves)
     load = bucket_loads(census, _SLOTS)
     slots = np.minimum((load.cumsum() - load / 2) * waves / max(census.total, 1), waves - 1).astype(np.int8)
-    return Layout(max_depth, waves, buckets, slots, pd.Index(census.frequent))
+    sieve_bytes = max(min(BUCKET_SIEVE_BYTES, WAVE_SIEVE_BYTES // buckets), 1)
+    return Layout(max_depth, waves, buckets, slots, census.frequent, sieve_bytes)
 
 
-def deal_events(
-    tokens: np.ndarray, lengths: np.ndarray, locate: Locator, depths: np.ndarray, layout: Layout, wave: int
-) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
-    """Per bucket of the wave, the places of a chunk's tokens whose context goes on there, and their encoded events."""
-    places = np.flatnonzero(np.roll((layout.slots == wave)[buckets_of(tokens, _SLOTS)], 1))
-    nodes, offsets = locate(tokens, places), offsets_of(lengths)
+def find_spots(chunk: Chunk, depths: np.ndarray, layout: Layout, wave: int, sieves: np.ndarray | None = None) -> Spots:
+    """The tokens whose context goes on in the wave; given its ``sieves``, as far as that may be retained."""
+    in_wave = (layout.slots == wave)[buckets_of(chunk.words, _SLOTS)]
+    places, offsets = np.flatnonzero(np.roll(in_wave.take(chunk.codes), 1)), offsets_of(chunk.lengths)
+    nodes = chunk.nodes[places].astype(np.int64)
     before = places + 1 - np.repeat(offsets[:-1], np.diff(places.searchsorted(offsets)))
-    spans = np.minimum(before, layout.max_depth) - depths[nodes]
-    going = spans > 0
-    places, nodes, spans = places[going], nodes[going], spans[going]
-    latest = places - depths[nodes] - 1
-    buckets = (longer(nodes, tokens[latest]) % np.uint64(layout.buckets)).view(np.int64)
-    order = stable_order(buckets)
-    for start, end in pairwise(run_offsets(buckets[order])):
-        own = order[start:end]
-        at, span = places[own], spans[own]
-        events = Events(nodes[own], span, tokens[at], tokens[-ranges(-latest[own], span)])
-        yield wave * layout.buckets + int(buckets[own[0]]), at, _encode(layout, events)
+    spans, latest = np.minimum(before, layout.max_depth) - (depths := depths[nodes]), places - depths - 1
+    hashes = longer(nodes, chunk.words.take(chunk.codes.take(latest, mode="wrap")))
+    buckets = buckets_of(hashes << np.uint64(33), layout.buckets)
+    if sieves is not None:
+        going, whole, spans = np.flatnonzero(spans > 0), spans, np.zeros_like(spans)
+        hashes, size = hashes[going], layout.sieve_bytes
+        for step in range(1, layout.max_depth + 1):
+            bits = buckets_of(hashes, 8 * size)
+            passing = (sieves.take(buckets[going] * size + (bits >> 3)) >> (bits.astype(np.uint8) & 7) & 1).view(bool)
+            spans[going] = step - 1 + passing
+            going = going[kept := np.flatnonzero(passing & (whole[going] > step))]
+            hashes = longer(hashes[kept], chunk.words.take(chunk.codes[latest[going] - step]))
+    going = np.flatnonzero(spans > 0)
+    nodes, spans = chunk.nodes[places := places[going]], spans.astype(np.min_scalar_type(layout.max_depth))[going]
+    return Spots(places, nodes, spans, buckets[going])
+
+
+def encode(chunk: Chunk, spots: Spots, depths: np.ndarray, layout: Layout, owned: bool = False) -> Iterator[tuple]:
+    """Each bucket with the arrays for ``decode``. The code after the lexicon's stands for a word that is listed.
+
+    If ``owned``, two more arrays have the owner and the length of each text's run of events.
+    """
+    order = order_of_few(spots.buckets)
+    buckets = np.flatnonzero(sizes := np.bincount(spots.buckets))
+    places, nodes, spans, runs = spots.places[order], spots.nodes[order], spots.spans[order], offsets_of(sizes[buckets])
+    starts = offsets_of(widths := spans.astype(np.int64) + 1)
+    sources = np.repeat(places - depths.take(nodes) + starts[:-1], widths)
+    sources -= np.arange(len(sources))
+    sources[starts[:-1]] = places
+    codes, listed, bounds = chunk.codes[sources], np.uint32(len(layout.lexicon)), starts[runs]
+    rare = np.flatnonzero(codes >= listed)
+    columns = [cut(nodes, runs), cut(spans, runs)]
+    columns.append(cut(np.minimum(codes, listed).astype(np.min_scalar_type(listed)), bounds))
+    columns.append(cut(chunk.words.take(codes[rare]), rare.searchsorted(bounds)))
+    if owned:
+        rows = owners_of(np.diff(spots.places.searchsorted(offsets_of(chunk.lengths))))[order]
+        bounds = (texts := run_offsets(owners_of(np.diff(runs)), rows)).searchsorted(runs)
+        columns += [cut(chunk.owners[rows[texts[:-1]]].view(np.uint64), bounds), cut(np.diff(texts), bounds)]
+    return zip(buckets.tolist(), *columns)
 
 
 def decode(layout: Layout, nodes: np.ndarray, spans: np.ndarray, codes: np.ndarray, rare: np.ndarray) -> Events:
-    words = np.append(np.uint64(0), layout.lexicon.to_numpy())[codes]
-    words[np.flatnonzero(codes == 0)] = rare.view(np.uint64)
-    return Events(nodes, spans, words[: len(nodes)], words[len(nodes) :])
+    words = np.append(layout.lexicon, np.uint64(0)).take(codes)
+    words[np.flatnonzero(codes == len(layout.lexicon))] = rare.view(np.uint64)
+    return Events(nodes.astype(np.int64), spans := spans.astype(np.int64), offsets_of(spans + 1)[:-1], words)
+
 
+def sieve_of(contexts: np.ndarray, size: int) -> bytes:
+    """So many bytes with a bit set for each of a bucket's retained contexts. A few others share those bits."""
+    bits = np.zeros(8 * size, bool)
+    bits[buckets_of(contexts, 8 * size)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
 
-def store_packets(rows: DataFrame, label: str) -> DataFrame:
-    """Store rows of several megabytes each. By default, a reader would have to hold up to a hundred at once."""
-    with session_defaults(rows.sparkSession, _SMALL_ROW_GROUPS):
-        return materialize(rows, label)
 
+def collect_sieves(branches: DataFrame, layout: Layout) -> np.ndarray:
+    """The sieves of one wave's branches, a row for each of its buckets: ``WAVE_SIEVE_BYTES`` at most."""
+    sieves = np.zeros((layout.buckets, layout.sieve_bytes), np.uint8)
+    for bucket, sieve in branches.select("bucket", "sieve").collect():
+        sieves[bucket % layout.buckets] = np.frombuffer(sieve, np.uint8)
+    return sieves
+
+
+def count_candidates(stored: DataFrame, contexts: Contexts, lanes: np.ndarray, layout: Layout, wave: int) -> DataFrame:
+    """A stored table with one ``packet`` per ``bucket`` of the wave: the counts of contexts in which a token repeats.
+
+    A bucket's ``questions`` name its distinct tokens and nodes of the trunk, for each cell that has their counts.
+    """
+    shared, size = stored.sparkSession.sparkContext.broadcast(contexts.depths), len(contexts.hashes)
 
-def gather_events(texts: DataFrame, contexts: Contexts, layout: Layout, wave: int) -> DataFrame:
-    """A stored table with one ``packet`` per ``bucket`` of the wave: all events of contexts in which a token repeats."""
-    shared = texts.sparkSession.sparkContext.broadcast(tuple(contexts))
+    def pieces(chunk: Chunk) -> Iterator[tuple]:
+        return encode(chunk, find_spots(chunk, shared.value, layout, wave), shared.value, layout)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        locate = Locator(trunk := Contexts(*shared.value))
-        for batch in chunks(batches, layout.waves):
-            tokens, lengths = tokens_of(batch["text"])
-            for bucket, _, encoded in deal_events(tokens, lengths, locate, trunk.depths, layout, wave):
-                yield pa.record_batch({"bucket": [bucket], "packet": [pack(*encoded)]})
+        for bucket, packet in packets_by_key(read_chunks(batches, layout.lexicon), pieces, layout.waves):
+            yield pa.record_batch({"bucket": [wave * layout.buckets + bucket], "packet": [packet]})
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sorted_groups(batches, "bucket"):
-            parts = (decode(layout, *unpack(packet.as_py())) for packet in rows["packet"])
-            events = _repeating(Events(*map(np.concatenate, zip(*parts))))
-            if len(events.nodes):
-                yield pa.record_batch({"bucket": rows["bucket"][:1], "packet": [pack(*_encode(layout, events))]})
-
-    schema = "bucket long, packet binary"
-    gathered = map_sorted(texts.mapInArrow(deal, schema), ["bucket"], gather, schema, waves=layout.waves)
-    return store_packets(gathered, "branch-events")
+            parts = (decode(layout, *unpack(packet.as_py(), narrow=True)) for packet in rows["packet"])
+            events, tokens, hashes = _repeating(parts)
+            if not len(tokens):
+                continue
+            order, tokens = sort_hashes(tokens)
+            vocabulary = tokens[(runs := run_offsets(tokens))[:-1]]
+            by_node = stable_order(keys := owners_of(np.diff(runs)) * size + events.nodes[order])
+            asked = run_offsets(keys := keys[by_node])
+            numbers = (keys := keys[asked[:-1]]) // size
+            runs, nodes = np.bincount(numbers), keys - numbers * size
+            levels = [*_count_levels(events, hashes, order[by_node], owners_of(np.diff(asked)))]
+            stems = nodes[levels[0].suffixes[offsets_of(levels[0].kinds)[:-1]]]
+            packet = pack(vocabulary, runs, stems, *(column for level in levels for column in level))
+            letters = packets_by_cell(vocabulary, runs, [nodes], bucket := rows["bucket"][0].as_py(), lanes)
+            questions = [{"cell": cell, "packet": question} for cell, question in letters]
+            yield pa.record_batch({"bucket": [bucket], "packet": [packet], "questions": [questions]})
+
+    dealt = stored.mapInArrow(deal, "bucket long, packet binary")
+    schema = "bucket long, packet binary, questions array<struct<cell: long, packet: binary>>"
+    return store_packets(map_sorted(dealt, ["bucket"], count, schema, waves=layout.waves), "branch-candidates")
 
 
 def map_with_chances(
-    events: DataFrame,
+    candidates: DataFrame,
     layout: Layout,
     counts: DataFrame,
-    lanes: np.ndarray,
-    open_counts: Callable[[bytes], Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]],
+    open_counts: Callable[[bytes], Callable[..., tuple[np.ndarray, ...]]],
     function: Callable[..., pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
-    """Call the function with each bucket's number, its stored events, and their chances in the trunk.
+    """Call the function with each bucket's number, its stored ``Candidates``, and their tokens' chances in the trunk.
 
-    ``open_counts`` makes of a packet of counts a function from tokens and nodes to such chances. Each distinct
-    token and node of a bucket travels to its counts, and the answers come back in the order of their cells.
+    ``open_counts`` makes of a packet of counts a function from tokens and their runs of nodes to such chances. A
+    bucket's questions travel to their counts, and the answers come back in the order of their cells.
     """
 
-    def questions(bucket: int, events: Events) -> tuple[np.ndarray, ...]:
-        """The cells of the questions in order, an event that asks each, and each event's question."""
-        codes = pd.factorize(longer(events.nodes, events.tokens))[0]
-        askers = examples_of(codes)
-        cells = cells_of(events.tokens[askers], np.full(len(askers), bucket), lanes)
-        order = stable_order(cells)
-        return cells[order], askers[order], examples_of(order)[codes]
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bucket, packet in zip(batch["bucket"].to_pylist(), batch["packet"]):
-                cells, askers, _ = questions(bucket, own := decode(layout, *unpack(packet.as_py())))
-                for start, end in pairwise(run_offsets(cells)):
-                    codes, vocabulary = pd.factorize(own.tokens[askers[start:end]])
-                    question = pack(vocabulary, codes, own.nodes[askers[start:end]])
-                    yield pa.record_batch({"cell": cells[start : start + 1], "bucket": [bucket], "packet": [question]})
-
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chances_of = None
         for row in (row for batch in batches for row in batch.to_pylist()):
             if row["bucket"] is None:
                 chances_of = open_counts(row["packet"])
                 continue
-            vocabulary, codes, nodes = unpack(row["packet"])
-            chances = chances_of(vocabulary[codes], nodes)
-            packet = pack(*(column.view(np.int64) for column in chances))
+            packet = pack(*(column.view(np.uint64) for column in chances_of(*unpack(row["packet"]))))
             yield pa.record_batch({"cell": [row["cell"]], "bucket": [row["bucket"]], "packet": [packet]})
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sorted_groups(batches, "bucket"):
-            bucket, own = rows["bucket"][0].as_py(), decode(layout, *unpack(rows["packet"][0].as_py()))
-            answers = map(np.concatenate, zip(*(unpack(packet.as_py()) for packet in rows["packet"][1:])))
-            *_, places = questions(bucket, own)
-            yield function(bucket, own, *(column.view(np.float64)[places] for column in answers))
+            (vocabulary, runs, stems, *columns), *answers = (unpack(packet.as_py()) for packet in rows["packet"])
+            width = len(Level._fields)
+            levels = [Level(*columns[at : at + width]) for at in range(0, len(columns), width)]
+            own = Candidates(np.repeat(vocabulary.view(np.uint64), runs), stems, levels)
+            chances = (np.concatenate(column).view(np.float64) for column in zip(*answers))
+            yield function(rows["bucket"][0].as_py(), own, *chances)
 
     letters = "cell long, bucket long, packet binary"
-    asked = events.mapInArrow(ask, letters).unionByName(by_cell(counts), allowMissingColumns=True)
+    asked = candidates.select("bucket", F.inline("questions")).unionByName(by_cell(counts), allowMissingColumns=True)
     answered = map_sorted(asked, ["cell"], answer, letters, [F.asc_nulls_first("bucket")], layout.waves)
-    returned = answered.unionByName(events, allowMissingColumns=True)
+    returned = answered.unionByName(candidates.drop("questions"), allowMissingColumns=True)
     return map_sorted(returned, ["bucket"], apply, schema, [F.asc_nulls_first("cell")], layout.waves)
 
 
@@ -194,57 +257,63 @@ class Factors:
 
     def __init__(self, packet: bytes) -> None:
         contexts, unseen, pairs, seen = unpack(packet)
-        self._contexts, self._pairs = pd.Index(contexts.view(np.uint64)), pd.Index(pairs.view(np.uint64))
+        self._contexts, self._pairs = KeyIndex(contexts), KeyIndex(pairs)
         self._unseen, self._seen = unseen.view(np.float64), seen.view(np.float64)
 
     def of(self, events: Events) -> np.ndarray:
         """What each event's branch adds to its log10 probability in the trunk."""
-        sums, starts = np.zeros(len(events.nodes)), offsets_of(events.spans)
-        places, hashes = np.arange(len(sums)), events.nodes
-        for step in range(events.spans.max()):
-            inside = events.spans[places] > step
-            places = places[inside]
-            hashes = longer(hashes[inside], events.words[starts[places] + step])
-            found = self._contexts.get_indexer(hashes)
-            places, hashes, found = places[found >= 0], hashes[found >= 0], found[found >= 0]
-            pairs = self._pairs.get_indexer(longer(hashes, events.tokens[places]))
-            sums[places] += np.where(pairs >= 0, self._seen[pairs], self._unseen[found])
+        sums = np.zeros(len(events.nodes))
+        places, hashes, tokens = np.arange(len(sums)), events.nodes, events.words[events.starts]
+        for step in range(1, events.spans.max() + 1):
+            hashes = longer(hashes, events.words[events.starts[places] + step])
+            kept = np.flatnonzero((found := self._contexts.find(hashes)) >= 0)
+            places, hashes, factors = places[kept], hashes[kept], self._unseen[found[kept]]
+            seen = np.flatnonzero((pairs := self._pairs.find(longer(hashes, tokens[places]))) >= 0)
+            factors[seen] = self._seen[pairs[seen]]
+            sums[places] += factors
+            kept = np.flatnonzero(events.spans[places] > step)
+            places, hashes = places[kept], hashes[kept]
         return sums
 
 
-def examples_of(codes: np.ndarray) -> np.ndarray:
-    """For each code from zero to the greatest, a place that has it."""
-    examples = np.empty(codes.max(initial=-1) + 1, np.int64)
-    examples[codes] = np.arange(len(codes))
-    return examples
+def _repeating(parts: Iterable[Events]) -> tuple[Events, np.ndarray, np.ndarray]:
+    """The events, their tokens and their branches' hashes, without branches in which surely no token repeats."""
+    columns, n_words = [], 0
+    for nodes, spans, starts, words in parts:
+        columns.append((nodes, spans, starts + n_words, words, words[starts], longer(nodes, words[starts + 1])))
+        n_words += len(words)
+    nodes, spans, starts, words, tokens, hashes = [np.concatenate(column) for column in zip(*columns)]
+    kept = np.flatnonzero(_may_repeat(hashes, tokens >> np.uint64(32)))
+    return Events(nodes[kept], spans[kept], starts[kept], words), tokens[kept], hashes[kept]
 
 
-def _repeating(events: Events) -> Events:
-    """The events without the contexts after which surely no token repeats, as those cannot diverge."""
-    starts, spans = offsets_of(events.spans), np.zeros_like(events.spans)
-    places, hashes = np.arange(len(spans)), events.nodes
-    for step in range(events.spans.max()):
-        hashes = longer(hashes, events.words[starts[places] + step])
-        kept = np.flatnonzero(_may_repeat(hashes, events.tokens[places]))
-        spans[places[kept]] = step + 1
-        kept = kept[events.spans[places[kept]] > step + 1]
-        places, hashes = places[kept], hashes[kept]
-    kept = np.flatnonzero(spans > 0)
-    return Events(events.nodes[kept], spans[kept], events.tokens[kept], events.words[ranges(starts[kept], spans[kept])])
+def _count_levels(events: Events, hashes: np.ndarray, places: np.ndarray, suffixes: np.ndarray) -> Iterator[Level]:
+    """Count the events in these places, which come ordered by their pairs in the trunk, ``suffixes``.
+
+    Sorting them stably by context keeps equal tokens together, so each level takes one sort. Contexts after which
+    surely no token repeats are left out, as those cannot diverge.
+    """
+    # A cursor has the place of an event's current word in its low half, and in its high half how many more follow.
+    hashes, cursors, half = hashes[places], ((events.spans - 1) << 32 | (events.starts + 1))[places], 1 << 32
+    while len(cursors):
+        order, hashes = sort_hashes(hashes)
+        cursors, suffixes = cursors[order], suffixes[order]
+        pairs = run_offsets(hashes, suffixes)
+        runs, counts = run_offsets(owners := hashes[pairs[:-1]]), np.diff(pairs)
+        yield Level(owners[runs[:-1]], np.diff(runs), counts, suffixes[pairs[:-1]])
+        going = np.flatnonzero(cursors >= half)
+        cursors, suffixes = cursors[going] + (1 - half), owners_of(counts)[going]
+        hashes = longer(hashes[going], events.words[cursors & (half - 1)])
+        kept = np.flatnonzero(_may_repeat(hashes, suffixes.view(np.uint64)))
+        cursors, hashes, suffixes = cursors[kept], hashes[kept], suffixes[kept]
 
 
 def _may_repeat(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Marks all events of each context after which some token repeats, and all events of a few other contexts."""
-    bits = len(contexts).bit_length() + 2
+    """Marks all events of each context after which some 32-bit token repeats, and all of a few other contexts."""
+    bits = min(len(contexts).bit_length() + 2, 32)
     shift = np.uint64(64 - bits)
-    pairs = np.sort(contexts ^ tokens >> np.uint64(bits))
+    pairs = contexts ^ tokens
+    pairs.sort()
     marked = np.zeros(1 << bits, bool)
-    marked[(pairs[1:][pairs[1:] == pairs[:-1]] >> shift).view(np.int64)] = True
-    return marked[(contexts >> shift).view(np.int64)]
-
-
-def _encode(layout: Layout, events: Events) -> list[np.ndarray]:
-    """Code 0 stands for a word outside the lexicon, whose hash is listed."""
-    words = np.concatenate([events.tokens, events.words])
-    codes = layout.lexicon.get_indexer(words) + 1
-    return [events.nodes, events.spans, codes, words[np.flatnonzero(codes == 0)]]
+    marked[(pairs[np.flatnonzero(pairs[1:] == pairs[:-1])] >> shift).view(np.int64)] = True
+    return marked.take((contexts >> shift).view(np.int64))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import GOLDEN, scramble, text_batches, text_portions
+from tallylake.llm.arrays import GOLDEN, run_offsets, scramble, text_batches, text_portions
+from tallylake.llm.keys import KeyIndex
 from tallylake.llm.words import split_words
 from tallylake.sources.storage import materialize, release
 
@@ -39,9 +42,17 @@ class TokenCensus(NamedTuple):
     counts: np.ndarray
 
 
-def chunks(batches: Iterator[pa.RecordBatch], waves: int = 1) -> Iterator[pa.RecordBatch]:
-    """The rows in batches that are large enough for their tokens to repeat, also in one of several waves."""
-    return text_batches(batches, CHUNK_BYTES * max(waves // 2, 1))
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches that are large enough for their tokens to repeat. A short rest joins the batch before."""
+    held = next(batches := text_batches(batches, CHUNK_BYTES), None)
+    for batch in batches:
+        if batch.nbytes < CHUNK_BYTES // 2:
+            held = pa.concat_batches([held, batch])
+        else:
+            yield held
+            held = batch
+    if held is not None:
+        yield held
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,15 +78,15 @@ def frequent_contexts(texts: DataFrame, max_depth: int, min_share: float) -> tup
             places, hashes = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
             yield pa.record_batch([[0], [0], [0], [0], [len(tokens)]], [*keys, "count"])
             for depth in range(1, max_depth + 1):
-                places, suffixes, hashes = _extend(tokens, places, hashes, depth)
-                codes, distinct = pd.factorize(hashes)
-                counts, example = np.bincount(codes), np.empty(len(distinct), np.int64)
-                example[codes] = np.arange(len(codes))
-                frequent = counts >= min_share / 2 * len(tokens)
-                at = example[frequent]
-                columns = [np.full(len(at), depth), hashes[at], suffixes[at], tokens[places[at] - 1], counts[frequent]]
+                suffixes, hashes = hashes, _blockwise(longer, hashes, latest := tokens[places - depth])
+                frequent, counts = _repeated(hashes, math.ceil(min_share / 2 * len(tokens)))
+                codes = _blockwise(KeyIndex(frequent).find, hashes)
+                at = np.empty(len(frequent) + 1, np.int64)
+                at[codes] = np.arange(len(codes))
+                columns = [np.full(len(frequent), depth), frequent, suffixes[at[:-1]], latest[at[:-1]], counts]
                 yield pa.record_batch([column.view(np.int64) for column in columns], [*keys, "count"])
-                places, hashes = places[frequent[codes]], hashes[frequent[codes]]
+                going = np.flatnonzero((codes >= 0) & (latest != END))
+                places, hashes = places[going], hashes[going]
 
     keys = ("depth", "context", "suffix", "latest")
     reports = texts.mapInArrow(report, ", ".join(f"{name} long" for name in (*keys, "count")))
@@ -93,19 +104,18 @@ class Locator:
     """Finds, for the token in each given place, the node of the longest context before it that the tree has."""
 
     def __init__(self, contexts: Contexts) -> None:
-        self._index, self._depth = pd.Index(contexts.hashes), contexts.depths[-1]
+        self._index, self._depth = KeyIndex(contexts.hashes), contexts.depths[-1]
 
     def __call__(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
-        blocks = np.array_split(places, places.nbytes // _CACHED_BYTES + 1)
-        return np.concatenate([self._nodes(tokens, block) for block in blocks])
+        return _blockwise(partial(self._nodes, tokens), places)
 
     def _nodes(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
         nodes = np.full(len(places), ROOT)
         going, hashes = np.arange(len(places)), np.zeros(len(places), np.uint64)
         # No context of the tree reaches beyond an end token, so the search stops at a text's start by itself.
         for depth in range(1, self._depth + 1):
-            hashes = longer(hashes, tokens[places[going] - depth])
-            found = self._index.get_indexer(hashes)
+            hashes = longer(hashes, tokens.take(places[going] - depth, mode="wrap"))
+            found = self._index.find(hashes)
             known = np.flatnonzero(found >= 0)
             going, hashes = going[known], hashes[known]
             nodes[going] = found[known]
@@ -117,9 +127,16 @@ def longer(hashes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return scramble((hashes.view(np.uint64) + np.uint64(1)) * GOLDEN + tokens)
 
 
-def _extend(tokens: np.ndarray, places: np.ndarray, hashes: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-    """The places whose context can grow to this depth without leaving its text, with its old and its new hash."""
-    if depth > 1:
-        inside = tokens[places - depth + 1] != END
-        places, hashes = places[inside], hashes[inside]
-    return places, hashes, longer(hashes, tokens[places - depth])
+def _blockwise(function: Callable[..., np.ndarray], *columns: np.ndarray) -> np.ndarray:
+    """Apply a function of single elements to as many at a time as stay in the cache."""
+    blocks = (np.array_split(column, columns[0].nbytes // _CACHED_BYTES + 1) for column in columns)
+    return np.concatenate([*map(function, *blocks)])
+
+
+def _repeated(hashes: np.ndarray, times: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes that occur at least so many times, and their counts."""
+    ranked = np.sort(hashes)
+    later = ranked[(skipped := max(times - 1, 0)) :]
+    surplus = later[later == ranked[: len(later)]]
+    runs = run_offsets(surplus)
+    return surplus[runs[:-1]], np.diff(runs) + skipped

@@ -22,16 +22,20 @@ def pack(*arrays: np.ndarray) -> bytes:
             header += [len(values), _VERBATIM]
             planes.append(values.astype("<u8", copy=False).tobytes())
             continue
-        values = np.ascontiguousarray(values, "<i8").view("<u8")
-        width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        own = [pa.compress(values.view(np.uint8)[at::8].copy(), _CODEC, asbytes=True) for at in range(width)]
+        values = values.view(np.uint64) if values.dtype == np.int64 else values
+        greatest = int(values.max(initial=0))
+        values, width = values.astype(np.min_scalar_type(greatest), copy=False), (greatest.bit_length() + 7) // 8
+        own = [pa.compress((values >> 8 * at).astype(np.uint8), _CODEC, asbytes=True) for at in range(width)]
         header += [len(values), width, *map(len, own)]
         planes += own
     return b"".join([np.array([len(header), *header], "<u4").tobytes(), *planes])
 
 
-def unpack(packet: bytes) -> list[np.ndarray]:
-    """The packed arrays, with their bits read as signed 64-bit integers."""
+def unpack(packet: bytes, narrow: bool = False) -> list[np.ndarray]:
+    """The packed arrays, with their bits read as signed 64-bit integers.
+
+    With ``narrow``, all but hashes get the smallest unsigned type that holds them.
+    """
     fields = int.from_bytes(packet[:4], "little")
     header, start = iter(np.frombuffer(packet, "<u4", fields, 4).tolist()), 4 * (fields + 1)
     arrays = []
@@ -41,9 +45,9 @@ def unpack(packet: bytes) -> list[np.ndarray]:
             arrays.append(np.frombuffer(packet, "<i8", length, start).copy())
             start += 8 * length
             continue
-        values = np.zeros(length, "<i8")
+        values = np.zeros(length, np.min_scalar_type((1 << 8 * width) - 1))
         for at in range(width):
             plane = memoryview(packet)[start : (start := start + next(header))]
-            values.view(np.uint8)[at::8] = np.frombuffer(pa.decompress(plane, length, _CODEC), np.uint8)
-        arrays.append(values)
+            values |= np.frombuffer(pa.decompress(plane, length, _CODEC), np.uint8).astype(values.dtype) << 8 * at
+        arrays.append(values if narrow else values.astype(np.int64))
     return arrays

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,14 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import offsets_of, owners_of, run_offsets, run_sums, stable_order
-from tallylake.llm.contexts import Contexts, Locator, TokenCensus, chunks, tokens_of
+from tallylake.llm.arrays import offsets_of, run_offsets, run_sums, stable_order
+from tallylake.llm.contexts import Contexts, TokenCensus
 from tallylake.llm.frames import map_sorted
+from tallylake.llm.keys import cut, sort_hashes
 from tallylake.llm.packets import pack, unpack
+from tallylake.llm.token_chunks import read_chunks
 from tallylake.sources.storage import materialize
 
 BUCKET_TOKENS = 4_000_000
 MIN_BUCKETS = 32
+NO_PAIRS = pack([], [], [], [], [])
 
 
 def plan_lanes(census: TokenCensus) -> np.ndarray:
@@ -47,34 +49,44 @@ def buckets_of(tokens: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def cells_of(tokens: np.ndarray, draws: np.ndarray, lanes: np.ndarray) -> np.ndarray:
-    """The lanes of all buckets are numbered through as cells. A text's draw picks the lane, so retries agree."""
+    """The lanes of all buckets are numbered through as cells. A draw from the data picks the lane, so retries agree."""
     buckets = buckets_of(tokens, len(lanes))
-    return offsets_of(lanes)[buckets] + draws % lanes[buckets]
+    cells, split = offsets_of(lanes)[buckets], np.flatnonzero((lanes > 1)[buckets])
+    cells[split] += draws[split] % lanes[buckets[split]]
+    return cells
 
 
-def count_successors(texts: DataFrame, contexts: Contexts, lanes: np.ndarray) -> DataFrame:
-    """Count each token under its longest candidate context, merging first within lanes and then within buckets."""
-    shared, size = texts.sparkSession.sparkContext.broadcast(tuple(contexts)), len(contexts.hashes)
+def packets_by_cell(
+    tokens: np.ndarray, runs: np.ndarray, columns: list[np.ndarray], draw: int, lanes: np.ndarray
+) -> Iterator[tuple[int, bytes]]:
+    """Sorted tokens with their runs of the columns, as one packet for a cell of each bucket."""
+    bounds = run_offsets(cells := cells_of(tokens, np.full(len(tokens), draw), lanes))
+    pieces = (cut(column, offsets_of(runs)[bounds]) for column in columns)
+    return zip(cells[bounds[:-1]].tolist(), map(pack, cut(tokens, bounds), cut(runs, bounds), *pieces))
+
+
+def count_successors(stored: DataFrame, lexicon: np.ndarray, contexts: Contexts, lanes: np.ndarray) -> DataFrame:
+    """Count each stored token under its longest context, merging first within lanes and then within buckets."""
+    shared, size = stored.sparkSession.sparkContext.broadcast(tuple(contexts)), len(contexts.hashes)
     first_cells = offsets_of(lanes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        locate = Locator(Contexts(*shared.value))
-        for batch in chunks(batches):
-            tokens, lengths = tokens_of(batch["text"])
-            nodes = locate(tokens, np.arange(len(tokens)))
-            cells = cells_of(tokens, np.repeat(batch["draw"].to_numpy(), lengths), lanes)
-            order = stable_order(cells)
-            for start, end in pairwise(run_offsets(cells[order])):
-                own = order[start:end]
-                packet = pack_counts(*_tally([(tokens[own], nodes[own], np.ones(len(own), np.int64))], size))
-                yield pa.record_batch({"key": cells[own[:1]], "packet": [packet]})
-
-    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+        for chunk in read_chunks(batches, lexicon):
+            order, words = sort_hashes(chunk.words)
+            roots = np.empty_like(order)
+            roots[order] = np.arange(len(order)) * size
+            counted = run_offsets(keys := np.sort(roots.take(chunk.codes) + chunk.nodes))
+            runs = run_offsets(numbers := (keys := keys[counted[:-1]]) // size)
+            tokens, columns = words[numbers[runs[:-1]]], [keys - numbers * size, np.diff(counted)]
+            for cell, packet in packets_by_cell(tokens, np.diff(runs), columns, chunk.owners.sum(), lanes):
+                yield pa.record_batch({"key": [cell], "packet": [packet]})
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
         parts, waiting, current = [], 0, None
         for batch in batches:
             for key, packet in zip(batch["key"].to_pylist(), batch["packet"]):
                 if parts and key != current:
-                    yield current, pack_counts(*_tally(parts, size))
+                    yield current, _tally(parts, size)
                     parts, waiting = [], 0
                 current = key
                 parts.append(_unpack_counts(packet.as_py()))
@@ -82,18 +94,20 @@ def count_successors(texts: DataFrame, contexts: Contexts, lanes: np.ndarray) ->
                 if waiting > BUCKET_TOKENS // 2:
                     parts, waiting = [_tally(parts, size)], 0
         if parts:
-            yield current, pack_counts(*_tally(parts, size))
+            yield current, _tally(parts, size)
 
     def merge_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell, packet in merged(batches):
+        for cell, tallies in merged(batches):
+            packet = _pack_counts(*tallies)
             yield pa.record_batch({"key": [first_cells.searchsorted(cell, "right") - 1], "packet": [packet]})
 
     def merge_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, packet in merged(batches):
+        for bucket, tallies in merged(batches):
+            packet = _pack_pairs(*tallies, Contexts(*shared.value))
             first, beyond = first_cells[bucket : bucket + 2]
             yield pa.record_batch({"first_cell": [first], "last_cell": [beyond - 1], "packet": [packet]})
 
-    packets = texts.withColumn("draw", F.hash("text")).mapInArrow(count, "key long, packet binary")
+    packets = stored.mapInArrow(count, "key long, packet binary")
     by_lane = map_sorted(packets, ["key"], merge_lane, "key long, packet binary")
     by_bucket = map_sorted(by_lane, ["key"], merge_bucket, "first_cell long, last_cell long, packet binary")
     return materialize(by_bucket, "successor-counts")
@@ -104,35 +118,49 @@ def by_cell(counts: DataFrame) -> DataFrame:
     return counts.select(F.explode(F.sequence("first_cell", "last_cell")).alias("cell"), "packet")
 
 
-class Level(NamedTuple):
-    """The pairs of a token and a context of one length, each with its count and its place one level up."""
+class Pairs(NamedTuple):
+    """A bucket's sorted tokens, each with a run of the sorted nodes that it follows, the root first.
 
-    keys: np.ndarray
+    Such a pair has its count, and lies ``distances`` places after the pair of its token and its node's parent.
+    """
+
+    vocabulary: np.ndarray
+    runs: np.ndarray
     nodes: np.ndarray
     counts: np.ndarray
-    suffixes: np.ndarray | None
+    distances: np.ndarray
+
+    def levels(self, contexts: Contexts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length of context from one up, the places of its pairs and of those one level nearer the root."""
+        depths = contexts.depths[self.nodes]
+        for depth in range(1, contexts.depths[-1] + 1):
+            places = np.flatnonzero(depths == depth)
+            yield places, places - self.distances[places]
+
+
+def _pack_pairs(tokens: np.ndarray, nodes: np.ndarray, counts: np.ndarray, contexts: Contexts) -> bytes:
+    """A bucket's packet of ``Pairs``. A count also holds for all suffixes of its context."""
+    size, runs = len(contexts.hashes), run_offsets(tokens)
+    vocabulary, numbers = np.unique(tokens[runs[:-1]], return_inverse=True)
+    keys, depths = np.repeat(numbers * size, np.diff(runs)) + nodes, contexts.depths[nodes]
+    to_parent = contexts.parents - np.arange(size)
+    levels, lifted, summed = [], keys[:0], counts[:0]
+    for depth in range(contexts.depths[-1], -1, -1):
+        own = np.flatnonzero(depths == depth)
+        level, summed = np.concatenate([lifted, keys[own]]), np.concatenate([summed, counts[own]])
+        order = stable_order(level)
+        runs = run_offsets(level := level[order])
+        level, summed = level[runs[:-1]], run_sums(summed[order], runs)
+        lifted = level + to_parent[level % size]
+        levels.append((level, summed))
+    keys, counts = map(np.concatenate, zip(*levels))
+    order = stable_order(keys)
+    numbers, nodes = np.divmod(keys := keys[order], size)
+    distances = np.arange(len(keys)) - keys.searchsorted(keys + to_parent[nodes])
+    return pack(vocabulary, np.bincount(numbers), nodes, counts[order], distances)
 
 
-def levels_of(packet: bytes, contexts: Contexts) -> tuple[np.ndarray, list[Level]]:
-    """A bucket's tokens and its levels from the root down. A count also holds for all suffixes of its context."""
-    vocabulary, runs, nodes, counts = unpack(packet)
-    size = len(contexts.hashes)
-    keys, depths = owners_of(runs) * size + nodes, contexts.depths[nodes]
-    levels, lifted, lifted_counts = [], keys[:0], counts[:0]
-    for depth in range(contexts.depths[-1], -1, -1):
-        own = depths == depth
-        codes, distinct = pd.factorize(np.concatenate([lifted, keys[own]]))
-        if levels:
-            levels[-1] = levels[-1]._replace(suffixes=codes[: len(lifted)])
-        summed = np.bincount(codes, np.concatenate([lifted_counts, counts[own]]))
-        level = Level(distinct, distinct % size, summed, None)
-        lifted, lifted_counts = distinct - level.nodes + contexts.parents[level.nodes], level.counts
-        levels.append(level)
-    return vocabulary, levels[::-1]
-
-
-def pack_counts(tokens: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> bytes:
-    tokens = np.asarray(tokens, np.uint64)
+def _pack_counts(tokens: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> bytes:
     runs = run_offsets(tokens)
     return pack(tokens[runs[:-1]], np.diff(runs), nodes, counts)
 

@@ -10,48 +10,41 @@ every context informative. By that estimate, a context after which no token repe
 
 The frequent contexts are the trunk, whose size their share bounds, so it is broadcast. Its next-token counts and the
 branches of rarer contexts grow with the corpus and are never collected; the texts' tokens travel to them,
-wave by wave. Every wave reads the texts anew, so they must be the same each time.
+wave by wave. The texts are split once for all waves, but read twice, so they must be the same each time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import as_lists, offsets_of, owners_of, run_offsets, stable_order
+from tallylake.llm.arrays import as_lists, offsets_of, owners_of, run_sums
 from tallylake.llm.branches import (
-    Events,
+    Candidates,
     Factors,
     Layout,
-    deal_events,
+    Spots,
+    collect_sieves,
+    count_candidates,
     decode,
-    examples_of,
-    gather_events,
+    encode,
+    find_spots,
     map_with_chances,
     plan_layout,
-    store_packets,
+    sieve_of,
 )
-from tallylake.llm.contexts import END, ROOT, Contexts, Locator, chunks, frequent_contexts, longer, tokens_of
+from tallylake.llm.contexts import END, ROOT, Contexts, frequent_contexts, longer
 from tallylake.llm.frames import in_small_batches, map_sorted
+from tallylake.llm.keys import KeyIndex
 from tallylake.llm.packets import pack, unpack
-from tallylake.llm.successors import (
-    Level,
-    buckets_of,
-    by_cell,
-    cells_of,
-    count_successors,
-    levels_of,
-    pack_counts,
-    plan_lanes,
-)
+from tallylake.llm.successors import NO_PAIRS, Pairs, buckets_of, by_cell, cells_of, count_successors, plan_lanes
+from tallylake.llm.token_chunks import Chunk, packets_by_key, read_chunks, store_chunks, store_packets
 from tallylake.session import session_defaults
 from tallylake.sources.storage import materialize, release
 
@@ -62,7 +55,7 @@ DISCOUNT = 0.9
 
 # Otherwise a finished step's shuffle files stay until the next garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_BRANCHES = "bucket long, stems array<long>, n_contexts long, packet binary"
+_BRANCHES = "bucket long, stems array<long>, n_contexts long, sieve binary, packet binary"
 _SUMS = ("copies", "n_tokens", "n_known", "base_score", "score")
 
 
@@ -71,7 +64,8 @@ class SuffixTreeModel(NamedTuple):
 
     ``states`` holds each node's longest retained suffix, ``totals`` and ``kinds`` how many tokens and how many
     different ones followed it. ``counts`` and ``branches`` are stored tables with one packet per bucket. The latter
-    also tells how many contexts a bucket retains, ``n_contexts``, and the nodes that they grow from, its ``stems``.
+    also tells how many contexts a bucket retains, ``n_contexts``, and the nodes that they grow from, its ``stems``,
+    and has their ``sieve``.
     """
 
     contexts: Contexts
@@ -112,7 +106,9 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     doc_id = F.col("doc_id").cast("long")
     texts = in_small_batches(docs).select(doc_id, "text", F.xxhash64(doc_id.isNull(), doc_id, "text").alias("owner"))
     with session_defaults(docs.sparkSession, _FREE_SHUFFLES):
-        waves = [materialize(_score_wave(texts, model, wave), "wave-scores") for wave in range(model.layout.waves)]
+        stored = store_chunks(texts, model.contexts, model.layout.lexicon)
+        waves = [materialize(_score_wave(stored, model, wave), "wave-scores") for wave in range(model.layout.waves)]
+    release(stored)
     # Repeated rows are summed together; their end tokens tell how many they are.
     return texts.join(_sum_by_owner(reduce(DataFrame.union, waves)), "owner").select(
         "doc_id",
@@ -124,31 +120,32 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
 def _fit(texts: DataFrame, max_depth: int, trunk_share: float, min_divergence: float) -> SuffixTreeModel:
     contexts, census = frequent_contexts(texts, max_depth, trunk_share)
-    lanes = plan_lanes(census)
-    counts = count_successors(texts, contexts, lanes)
+    lanes, layout, waves = plan_lanes(census), plan_layout(max_depth, census), []
+    stored = store_chunks(texts.withColumn("owner", F.xxhash64("text")), contexts, layout.lexicon)
+    counts = count_successors(stored, layout.lexicon, contexts, lanes)
     shared = texts.sparkSession.sparkContext.broadcast(tuple(contexts))
 
-    def sizes(packet: bytes) -> Iterator[tuple[np.ndarray, ...]]:
-        _, levels = levels_of(packet, Contexts(*shared.value))
-        return ((level.nodes, level.counts, level.counts > 0) for level in levels)
+    def sizes(packet: bytes) -> tuple[np.ndarray, ...]:
+        pairs = Pairs(*unpack(packet))
+        return pairs.nodes, pairs.counts, pairs.counts > 0
 
     totals, kinds = _sum_by_node(counts, sizes, 2, len(contexts.hashes))
 
-    def gains(packet: bytes) -> Iterator[tuple[np.ndarray, ...]]:
-        _, levels = levels_of(packet, Contexts(*shared.value))
-        for level, (shorter, own) in zip(levels[1:], pairwise(_left_out_by_level(levels, totals, kinds))):
-            yield level.nodes, level.counts * np.log(own / shorter[level.suffixes])
+    def gains(packet: bytes) -> tuple[np.ndarray, ...]:
+        own = _left_out_chances(pairs := Pairs(*unpack(packet)), Contexts(*shared.value), totals, kinds)
+        return pairs.nodes, pairs.counts * np.log(own / own[np.arange(len(own)) - pairs.distances])
 
-    def open_counts(packet: bytes) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]:
-        return _Probabilities(packet, Contexts(*shared.value), totals, kinds, training=True).of_seen
+    def open_counts(packet: bytes) -> Callable[..., tuple[np.ndarray, ...]]:
+        return _SeenChances(Pairs(*unpack(packet)), totals, kinds).of
 
-    layout, waves = plan_layout(max_depth, census), []
-    grow = partial(_grow_branches, min_divergence=min_divergence)
+    grow = partial(_grow_branches, min_divergence=min_divergence, sieve_bytes=layout.sieve_bytes)
     for wave in range(layout.waves):
-        events = gather_events(texts, contexts, layout, wave)
-        grown = map_with_chances(events, layout, counts, lanes, open_counts, grow, _BRANCHES)
+        candidates = count_candidates(stored, contexts, lanes, layout, wave)
+        if wave == layout.waves - 1:
+            release(stored)
+        grown = map_with_chances(candidates, layout, counts, open_counts, grow, _BRANCHES)
         waves.append(store_packets(grown, "branches"))
-        release(events)
+        release(candidates)
     branches = reduce(DataFrame.union, waves)
 
     (divergence,) = _sum_by_node(counts, gains, 1, len(contexts.hashes))
@@ -158,35 +155,34 @@ def _fit(texts: DataFrame, max_depth: int, trunk_share: float, min_divergence: f
     return SuffixTreeModel(contexts, states, totals, kinds, lanes, counts, layout, branches)
 
 
-def _score_wave(texts: DataFrame, model: SuffixTreeModel, wave: int) -> DataFrame:
+def _score_wave(stored: DataFrame, model: SuffixTreeModel, wave: int) -> DataFrame:
     """Each ``owner``'s sums over the wave's branches and over its share of the trunk's buckets."""
-    shared = texts.sparkSession.sparkContext.broadcast((tuple(model.contexts), model.states, model.totals, model.kinds))
-    lanes, layout = model.lanes, model.layout
+    lanes, layout, context = model.lanes, model.layout, stored.sparkSession.sparkContext
     first_cells = offsets_of(lanes)[:-1]
     in_wave = first_cells * layout.waves // lanes.sum() == wave
+    counts = model.counts.where(F.col("first_cell").isin(first_cells[in_wave].tolist()))
+    branches = model.branches.where(F.col("bucket").between(wave * layout.buckets, (wave + 1) * layout.buckets - 1))
+    shared = context.broadcast((tuple(model.contexts), model.states, model.totals, model.kinds))
+    sieves = context.broadcast(collect_sieves(branches, layout))
+
+    def pieces(chunk: Chunk) -> Iterator[tuple]:
+        (_, _, depths), states, *_ = shared.value
+        spots = find_spots(chunk, depths, layout, wave, sieves.value)
+        for bucket, *arrays in encode(chunk, spots, depths, layout, owned=True):
+            yield -1 - wave * layout.buckets - bucket, *arrays
+        places = np.flatnonzero(in_wave[buckets_of(chunk.words, len(lanes))].take(chunk.codes))
+        owners = np.repeat(chunk.owners, np.diff(places.searchsorted(offsets_of(chunk.lengths))))
+        cells = cells_of(chunk.words.take(chunk.codes[places]), owners, lanes)
+        spots = Spots(places, states.astype(np.int32).take(chunk.nodes[places]), np.zeros(len(places), np.uint8), cells)
+        yield from encode(chunk, spots, depths, layout, owned=True)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One packet per chunk and cell: its tokens in runs, each with its state and the text that owns it.
+        """One packet per chunk and cell: its tokens with their states, in runs by the text that owns them.
 
-        Negative cells stand for the buckets of branches, and get events in place of runs and states.
+        Negative cells stand for the buckets of branches, whose tokens come with their nodes and earlier words.
         """
-        contexts, states, *_ = shared.value
-        locate = Locator(trunk := Contexts(*contexts))
-        for batch in chunks(batches, layout.waves):
-            tokens, lengths = tokens_of(batch["text"])
-            owners, rows = batch["owner"].to_numpy(), owners_of(lengths)
-            for bucket, places, encoded in deal_events(tokens, lengths, locate, trunk.depths, layout, wave):
-                yield _addressed(-1 - bucket, encoded, owners, rows[places])
-            places = np.flatnonzero(in_wave[buckets_of(tokens, len(lanes))])
-            tokens, nodes, rows = tokens[places], locate(tokens, places), rows[places]
-            codes, vocabulary = pd.factorize(tokens)
-            cells = cells_of(tokens, owners[rows], lanes)
-            order = stable_order(cells * len(vocabulary) + codes)
-            cells, codes, nodes, rows = cells[order], codes[order], states[nodes[order]], rows[order]
-            for start, end in pairwise(run_offsets(cells)):
-                runs = start + run_offsets(codes[start:end])
-                arrays = [vocabulary[codes[runs[:-1]]], np.diff(runs), nodes[start:end]]
-                yield _addressed(int(cells[start]), arrays, owners, rows[start:end])
+        for cell, packet in packets_by_key(read_chunks(batches, layout.lexicon), pieces, layout.waves):
+            yield pa.record_batch({"cell": [cell], "packet": [packet], "asks": [True]})
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sum each packet's terms by owner. A cell's stored packet, if it has one, arrives before those that ask."""
@@ -197,25 +193,21 @@ def _score_wave(texts: DataFrame, model: SuffixTreeModel, wave: int) -> DataFram
                 if cell != current and cell < 0:
                     current, table = cell, Factors(pack([], [], [], []) if asks else packet.as_py())
                 elif cell != current:
-                    stored = pack_counts([], [], []) if asks else packet.as_py()
-                    current, table = cell, _Probabilities(stored, Contexts(*contexts), totals, kinds)
+                    pairs = Pairs(*unpack(NO_PAIRS if asks else packet.as_py()))
+                    current, table = cell, _LogChances(pairs, Contexts(*contexts), totals, kinds)
                 if not asks:
                     continue
-                *arrays, owners, rows = unpack(packet.as_py())
+                *arrays, owners, runs = unpack(packet.as_py(), narrow=True)
+                events, firsts = decode(layout, *arrays), offsets_of(runs)[:-1]
                 if cell < 0:
-                    added = np.bincount(rows, table.of(decode(layout, *arrays)))
-                    sums = (*np.zeros((len(_SUMS) - 1, len(owners))), added)
+                    sums = (*np.zeros((len(_SUMS) - 1, len(owners))), np.add.reduceat(table.of(events), firsts))
                 else:
-                    vocabulary, runs, nodes = arrays
-                    known, base, smoothed = table.of(vocabulary, runs, nodes)
-                    ends = np.repeat(vocabulary == END, runs)
-                    terms = (ends, np.ones(len(rows)), known, np.log10(base), np.log10(smoothed))
-                    sums = (np.bincount(rows, term) for term in terms)
+                    columns = (events.words == END, *table.of(events.words, events.nodes))
+                    copies, *others = (np.add.reduceat(column, firsts, dtype=np.float64) for column in columns)
+                    sums = (copies, runs.astype(np.float64), *others)
                 yield pa.record_batch([owners, *sums], ["owner", *_SUMS])
 
-    packets = texts.select("text", "owner").mapInArrow(deal, "cell long, packet binary, asks boolean")
-    counts = model.counts.where(F.col("first_cell").isin(first_cells[in_wave].tolist()))
-    branches = model.branches.where(F.col("bucket").between(wave * layout.buckets, (wave + 1) * layout.buckets - 1))
+    packets = stored.mapInArrow(deal, "cell long, packet binary, asks boolean")
     tables = by_cell(counts).union(branches.select(-1 - F.col("bucket"), "packet")).withColumn("asks", F.lit(False))
     schema = "owner long, " + ", ".join(f"{name} double" for name in _SUMS)
     return _sum_by_owner(map_sorted(packets.union(tables), ["cell"], look_up, schema, ["asks"], layout.waves))
@@ -225,13 +217,6 @@ def _sum_by_owner(parts: DataFrame) -> DataFrame:
     return parts.groupBy("owner").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
-def _addressed(cell: int, arrays: list[np.ndarray], owners: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
-    """A cell's packet of the arrays, of the owners that go with it and of each token's place among those."""
-    present = np.bincount(rows, minlength=len(owners)) > 0
-    packet = pack(*arrays, owners[present].view(np.uint64), (present.cumsum() - 1)[rows])
-    return pa.record_batch({"cell": [cell], "packet": [packet], "asks": [True]})
-
-
 def _smooth(counts: np.ndarray | int, totals: np.ndarray, kinds: np.ndarray, by_suffix: np.ndarray | int) -> np.ndarray:
     return (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * kinds * by_suffix) / totals
 
@@ -242,89 +227,111 @@ def _leave_out(counts: np.ndarray, totals: np.ndarray, kinds: np.ndarray, by_suf
     return np.where(totals > 1, smoothed, by_suffix)
 
 
-def _left_out_by_level(levels: list[Level], totals: np.ndarray, kinds: np.ndarray) -> Iterator[np.ndarray]:
-    yield (chances := levels[0].counts / (totals[ROOT] + kinds[ROOT]))
-    for level in levels[1:]:
-        yield (chances := _leave_out(level.counts, totals[level.nodes], kinds[level.nodes], chances[level.suffixes]))
+def _chances(pairs: Pairs, contexts: Contexts, totals: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    chances = (pairs.counts + 1) / (totals[ROOT] + kinds[ROOT] + 1)
+    for places, suffixes in pairs.levels(contexts):
+        nodes = pairs.nodes[places]
+        chances[places] = _smooth(pairs.counts[places], totals[nodes], kinds[nodes], chances[suffixes])
+    return chances
+
+
+def _left_out_chances(pairs: Pairs, contexts: Contexts, totals: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    chances = pairs.counts / (totals[ROOT] + kinds[ROOT])
+    for places, suffixes in pairs.levels(contexts):
+        nodes = pairs.nodes[places]
+        chances[places] = _leave_out(pairs.counts[places], totals[nodes], kinds[nodes], chances[suffixes])
+    return chances
 
 
 def _grow_branches(
-    bucket: int, events: Events, chances: np.ndarray, left_out: np.ndarray, min_divergence: float
+    bucket: int, found: Candidates, chances: np.ndarray, left_out: np.ndarray, min_divergence: float, sieve_bytes: int
 ) -> pa.RecordBatch:
-    """A bucket's row of retained contexts, from its events and their smoothed and left-out chances in the trunk."""
-    places, starts, levels = np.arange(len(events.nodes)), offsets_of(events.spans), []
-    hashes = parents = events.nodes
-    while len(places):
-        hashes = longer(hashes, events.words[starts[places] + len(levels)])
-        (nodes, contexts), (codes, pairs) = pd.factorize(hashes), pd.factorize(longer(hashes, events.tokens[places]))
-        owners = nodes[at := examples_of(codes)]
-        counts, totals, kinds = np.bincount(codes), np.bincount(nodes), np.bincount(owners)
-        own = _smooth(counts, totals[owners], kinds[owners], chances[at])
-        own_left_out = _leave_out(counts, totals[owners], kinds[owners], left_out[at])
-        passing = np.bincount(owners, counts * np.log(own_left_out / left_out[at])) >= min_divergence
-        unseen, seen = _smooth(0, totals, kinds, 1), own / chances[at]
-        levels.append((passing, parents[examples_of(nodes)], contexts, unseen, owners, pairs, seen))
-        going = (kinds < totals)[nodes] & (events.spans[places] > len(levels))
-        places, hashes, parents = places[going], hashes[going], nodes[going]
-        chances, left_out = own[codes[going]], own_left_out[codes[going]]
-
-    parts, stems = [], events.nodes[:0]
-    for retained, parents, contexts, unseen, owners, pairs, seen in reversed(levels):
+    """A bucket's row of retained contexts, from its candidates and the smoothed and left-out chances in the trunk."""
+    tokens, owners, levels = found.tokens, None, []
+    for contexts, kinds, counts, suffixes in found.levels:
+        runs = offsets_of(kinds)
+        parents = owners[suffixes[runs[:-1]]] if levels else found.stems
+        tokens, owners, totals = tokens[suffixes], owners_of(kinds), run_sums(counts, runs)
+        sizes, shorter, shorter_left_out = (totals[owners], kinds[owners]), chances[suffixes], left_out[suffixes]
+        chances, left_out = _smooth(counts, *sizes, shorter), _leave_out(counts, *sizes, shorter_left_out)
+        passing = np.bincount(owners, counts * np.log(left_out / shorter_left_out)) >= min_divergence
+        unseen, seen = _smooth(0, totals, kinds, 1), chances / shorter
+        levels.append((passing, parents, contexts.view(np.uint64), unseen, owners, tokens, seen))
+
+    parts, stems = [], found.stems[:0]
+    for retained, parents, contexts, unseen, owners, tokens, seen in reversed(levels):
         retained[stems] = True
         stems, listed = parents[retained], retained[owners]
-        parts.append((contexts[retained], np.log10(unseen[retained]), pairs[listed], np.log10(seen[listed])))
+        pairs = longer(contexts[owners[listed]], tokens[listed])
+        parts.append((contexts[retained], np.log10(unseen[retained]), pairs, np.log10(seen[listed])))
     contexts, unseen, pairs, seen = map(np.concatenate, zip(*parts))
     packet = pack(contexts, unseen.view(np.int64), pairs, seen.view(np.int64))
-    stems = np.unique(stems)
-    columns = [[bucket], as_lists(stems, [0, len(stems)]), [len(contexts)], [packet]]
-    return pa.record_batch(columns, ["bucket", "stems", "n_contexts", "packet"])
-
-
-class _Probabilities:
-    """The smoothed probabilities of one bucket's tokens in any context."""
-
-    def __init__(
-        self, packet: bytes, contexts: Contexts, totals: np.ndarray, kinds: np.ndarray, training: bool = False
-    ) -> None:
-        vocabulary, levels = levels_of(packet, contexts)
-        self._vocabulary, self._parents, self._size = pd.Index(vocabulary), contexts.parents, len(totals)
-        self._passed_on = _smooth(0, np.maximum(totals, 1), kinds, 1)
+    stems, sieve = np.unique(stems), sieve_of(contexts, sieve_bytes)
+    columns = [[bucket], as_lists(stems, [0, len(stems)]), [len(contexts)], [sieve], [packet]]
+    return pa.record_batch(columns, ["bucket", "stems", "n_contexts", "sieve", "packet"])
+
+
+class _SeenChances:
+    """The smoothed and the left-out chances of one bucket's tokens under the nodes that they were counted under."""
+
+    def __init__(self, pairs: Pairs, totals: np.ndarray, kinds: np.ndarray) -> None:
+        self._pairs, self._totals, self._kinds = pairs, totals, kinds
+        self._vocabulary, self._roots = KeyIndex(pairs.vocabulary), offsets_of(pairs.runs)
+        self._keys = np.repeat(self._roots[:-1] * len(totals), pairs.runs) + pairs.nodes
+
+    def of(self, tokens: np.ndarray, runs: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
+        places, inner = np.repeat(self._roots[self._vocabulary.find(tokens)], runs), np.flatnonzero(nodes != ROOT)
+        places[inner] = self._keys.searchsorted(places[inner] * len(self._totals) + nodes[inner])
+        return self._at(places)
+
+    def _at(self, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        counts, nodes = self._pairs.counts[places], self._pairs.nodes[places]
+        whole = self._totals[ROOT] + self._kinds[ROOT]
+        chances, left_out = (counts + 1) / (whole + 1), counts / whole
+        if len(inner := np.flatnonzero(nodes != ROOT)):
+            places, nodes = places[inner], nodes[inner]
+            shorter, shorter_left_out = self._at(places - self._pairs.distances[places])
+            sizes = counts[inner], self._totals[nodes], self._kinds[nodes]
+            chances[inner], left_out[inner] = _smooth(*sizes, shorter), _leave_out(*sizes, shorter_left_out)
+        return chances, left_out
+
+
+class _LogChances:
+    """The smoothed log10 probabilities of one bucket's tokens in any context."""
+
+    def __init__(self, pairs: Pairs, contexts: Contexts, totals: np.ndarray, kinds: np.ndarray) -> None:
+        self._vocabulary, self._parents, self._size = KeyIndex(pairs.vocabulary), contexts.parents, len(totals)
+        self._passed_on = np.log10(_smooth(0, np.maximum(totals, 1), np.maximum(kinds, 1), 1))
+        self._pairs = KeyIndex(owners_of(pairs.runs) * self._size + pairs.nodes)
+        # Token number -1 stands for all unknown tokens, whose chance at the root comes after all pairs.
         unseen = 1 / (totals[ROOT] + kinds[ROOT] + 1)
-        chances = [(levels[0].counts + 1) * unseen]
-        for level in levels[1:]:
-            chances.append(_smooth(level.counts, totals[level.nodes], kinds[level.nodes], chances[-1][level.suffixes]))
-        # Token number -1 stands for all unknown tokens and is listed under the root alone.
-        self._pairs = pd.Index(np.concatenate([*(level.keys for level in levels), [-self._size]]))
-        self._chances = np.concatenate([*chances, [unseen]])
-        self._left_out = np.concatenate([*_left_out_by_level(levels, totals, kinds)]) if training else None
-
-    def of_seen(self, tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """In ``training``, the smoothed and the left-out chances of tokens that were counted under these nodes."""
-        found = self._pairs.get_indexer(self._vocabulary.get_indexer(tokens) * self._size + nodes)
-        return self._chances[found], self._left_out[found]
-
-    def of(self, vocabulary: np.ndarray, runs: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For runs of tokens and their states: whether each is known, and its chance at the root and in its state."""
-        roots = self._vocabulary.get_indexer(vocabulary) * self._size
-        base = np.repeat(self._chances[self._pairs.get_indexer(roots)], runs)
-        roots = np.repeat(roots, runs)
-        chances, places = np.ones(len(nodes)), np.arange(len(nodes))
-        while len(places):
-            found = self._pairs.get_indexer(roots[places] + nodes)
-            chances[places] *= np.where(found >= 0, self._chances[found], self._passed_on[nodes])
-            places, nodes = places[found < 0], self._parents[nodes[found < 0]]
-        return roots >= 0, base, chances
-
-
-def _sum_by_node(counts: DataFrame, terms: Callable[[bytes], Iterator[tuple]], width: int, size: int) -> np.ndarray:
-    """Sum, over all buckets and by node, the ``width`` columns that ``terms`` yields beside nodes for a packet."""
+        self._scores = np.log10(np.append(_chances(pairs, contexts, totals, kinds), unseen))
+        self._base = self._scores[offsets_of(pairs.runs)]
+
+    def of(self, tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For tokens and their states: whether each is known, and its score at the root and in its state."""
+        base = self._base[numbers := self._vocabulary.find(tokens)]
+        listed, passed_on, places = base.copy(), np.zeros(len(nodes)), np.arange(len(nodes))
+        while len(going := np.flatnonzero(nodes != ROOT)):
+            places, nodes = places[going], nodes[going]
+            found = self._pairs.find(numbers[places] * self._size + nodes)
+            seen, unseen = np.flatnonzero(found >= 0), np.flatnonzero(found < 0)
+            listed[places[seen]] = self._scores[found[seen]]
+            places, nodes = places[unseen], nodes[unseen]
+            passed_on[places] += self._passed_on[nodes]
+            nodes = self._parents[nodes]
+        return numbers >= 0, base, listed + passed_on
+
+
+def _sum_by_node(counts: DataFrame, terms: Callable[[bytes], tuple], width: int, size: int) -> np.ndarray:
+    """Sum, over all buckets and by node, the ``width`` columns that ``terms`` returns beside nodes for a packet."""
     names = [f"sum_{at}" for at in range(width)]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((width, size))
         for packet in (packet for batch in batches for packet in batch["packet"]):
-            for nodes, *columns in terms(packet.as_py()):
-                sums += [np.bincount(nodes, column, size) for column in columns]
+            nodes, *columns = terms(packet.as_py())
+            sums += [np.bincount(nodes, column, size) for column in columns]
         used = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch([used, *sums[:, used].copy(order="C")], ["node", *names])
 

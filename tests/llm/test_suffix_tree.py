@@ -140,3 +140,32 @@ def test_waves_change_no_score_and_leave_no_shuffled_tokens_on_disk(spark, monke
     assert model.layout.waves == 3 and len(scored) == len(texts)
     for row in scored:
         assert row == pytest.approx({"doc_id": row["doc_id"]} | plain.row(texts[row["doc_id"]]), rel=1e-9)
+
+
+def test_more_waves_do_not_read_the_texts_more_often(spark, monkeypatch):
+    monkeypatch.setattr(branches, "SINGLE_WAVE_TOKENS", 1_500)
+    docs, read = documents(spark, enumerate(patterned_texts(200, 2))), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    watched = docs.mapInArrow(counted, docs.schema)
+    model = suffix_tree.fit_suffix_tree(watched, 5, 0.01, 5.0)
+    assert (model.layout.waves, read.value) == (3, 2 * 200)
+    assert len(records(suffix_tree.score_texts(watched, model))) == 200
+    assert read.value == 4 * 200
+
+
+def test_a_crowded_sieve_and_a_lone_empty_text_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(branches, "WAVE_SIEVE_BYTES", 1)
+    training = patterned_texts(200, 2)
+    model = suffix_tree.fit_suffix_tree(documents(spark, enumerate(training)), 5, 0.01, 5.0)
+    plain = PlainTree(training, 5, 0, 5.0)
+    assert model.layout.sieve_bytes == 1
+    for texts in (patterned_texts(20, 3), [""]):
+        scored = records(suffix_tree.score_texts(documents(spark, enumerate(texts)), model))
+        assert len(scored) == len(texts)
+        for row in scored:
+            assert row == pytest.approx({"doc_id": row["doc_id"]} | plain.row(texts[row["doc_id"]]), rel=1e-9)
