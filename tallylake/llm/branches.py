language_model_scores: read the model's stored tables in place

Symptom: Fitting and scoring shuffled about twelve times the input.
Evidence: Each wave shuffled stored tables again by the key they were built on. On 0.51 GB that was about 90 MB of counts and 150 MB of candidates per training wave, and 180 MB of branches and counts per scoring wave.
Fix: Store these tables bucketed by that key, so that only tokens, questions and answers travel. A bucketed table needs a catalog entry for a moment. Where a session ignores buckets, Spark shuffles them and the scores stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1181 -> 1044 s, shuffle 8.10 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 9.08 -> 8.35 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 151 -> 118 MB; at 6 GB of input CPU 9349 -> 8968 s, shuffle 96.18 -> 66.04 GB, spill 0.00 -> 0.00 GB, read 131.18 -> 115.05 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 0.6 GB of input CPU 632 -> 590 s, shuffle 2.48 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.20 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import offsets_of, owners_of, run_offsets, sorted_groups, stable_order
@@ -25,8 +25,9 @@ from tallylake.llm.contexts import Contexts, TokenCensus, longer
 from tallylake.llm.frames import map_sorted
 from tallylake.llm.keys import KeyIndex, cut, order_of_few, sort_hashes
 from tallylake.llm.packets import pack, unpack
-from tallylake.llm.successors import MIN_BUCKETS, bucket_loads, buckets_of, by_cell, packets_by_cell
-from tallylake.llm.token_chunks import Chunk, packets_by_key, read_chunks, store_packets
+from tallylake.llm.successors import MIN_BUCKETS, bucket_loads, buckets_of, packets_by_cell
+from tallylake.llm.token_chunks import Chunk, packets_by_key, read_chunks, store_dealt_packets
+from tallylake.session import shuffle_partitions
 
 BUCKET_EVENTS = 1_000_000
 SINGLE_WAVE_TOKENS = 16_000_000
@@ -42,6 +43,7 @@ class Layout(NamedTuple):
 
     ``slots`` has the wave of each range of word hashes, ``lexicon`` the frequent words, which travel as short codes.
     A bucket's sieve has ``sieve_bytes``, fewer where the sieves of a wave would be too large to broadcast.
+    All shuffles and stored tables of a wave have the same ``partitions``, so a stored table is read where it lies.
     """
 
     max_depth: int
@@ -50,6 +52,11 @@ class Layout(NamedTuple):
     slots: np.ndarray
     lexicon: np.ndarray
     sieve_bytes: int
+    partitions: int
+
+    def first_bucket(self, wave: int) -> int:
+        """Where the numbers of a wave's buckets begin. All are negative, unlike those of the trunk's cells."""
+        return -(wave + 1) * self.buckets
 
 
 class Spots(NamedTuple):
@@ -93,14 +100,19 @@ class Candidates(NamedTuple):
     levels: list[Level]
 
 
-def plan_layout(max_depth: int, census: TokenCensus) -> Layout:
-    """Waves with about equally many tokens. Each doubling of the corpus adds one, as thinner packets pack worse."""
+def plan_layout(spark: SparkSession, max_depth: int, census: TokenCensus) -> Layout:
+    """Waves with about equally many tokens. Each doubling of the corpus adds one, as thinner packets pack worse.
+
+    A wave takes only its share of the session's partitions, as far as that keeps all cores busy.
+    """
     waves = min(1 + math.ceil(math.log2(max(census.total / SINGLE_WAVE_TOKENS, 1))), MAX_WAVES)
     buckets = math.ceil(max(MIN_BUCKETS, census.total / BUCKET_EVENTS) / waves)
     load = bucket_loads(census, _SLOTS)
     slots = np.minimum((load.cumsum() - load / 2) * waves / max(census.total, 1), waves - 1).astype(np.int8)
     sieve_bytes = max(min(BUCKET_SIEVE_BYTES, WAVE_SIEVE_BYTES // buckets), 1)
-    return Layout(max_depth, waves, buckets, slots, census.frequent, sieve_bytes)
+    whole, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
+    partitions = min(whole, max(whole // waves, 2 * cores))
+    return Layout(max_depth, waves, buckets, slots, census.frequent, sieve_bytes, partitions)
 
 
 def find_spots(chunk: Chunk, depths: np.ndarray, layout: Layout, wave: int, sieves: np.ndarray | None = None) -> Spots:
@@ -183,7 +195,7 @@ def count_candidates(stored: DataFrame, contexts: Contexts, lanes: np.ndarray, l
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, packet in packets_by_key(read_chunks(batches, layout.lexicon), pieces, layout.waves):
-            yield pa.record_batch({"bucket": [wave * layout.buckets + bucket], "packet": [packet]})
+            yield pa.record_batch({"bucket": [layout.first_bucket(wave) + bucket], "packet": [packet]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sorted_groups(batches, "bucket"):
@@ -206,7 +218,8 @@ def count_candidates(stored: DataFrame, contexts: Contexts, lanes: np.ndarray, l
 
     dealt = stored.mapInArrow(deal, "bucket long, packet binary")
     schema = "bucket long, packet binary, questions array<struct<cell: long, packet: binary>>"
-    return store_packets(map_sorted(dealt, ["bucket"], count, schema, waves=layout.waves), "branch-candidates")
+    counted = map_sorted(dealt, ["bucket"], count, schema, partitions=layout.partitions)
+    return store_dealt_packets(counted, "branch-candidates", "bucket", layout.partitions)
 
 
 def map_with_chances(
@@ -219,8 +232,8 @@ def map_with_chances(
 ) -> DataFrame:
     """Call the function with each bucket's number, its stored ``Candidates``, and their tokens' chances in the trunk.
 
-    ``open_counts`` makes of a packet of counts a function from tokens and their runs of nodes to such chances. A
-    bucket's questions travel to their counts, and the answers come back in the order of their cells.
+    ``open_counts`` makes of a cell's packet of ``counts`` a function from tokens and their runs of nodes to such
+    chances. A bucket's questions travel to their counts, and the answers come back in the order of their cells.
     """
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,10 +255,9 @@ def map_with_chances(
             yield function(rows["bucket"][0].as_py(), own, *chances)
 
     letters = "cell long, bucket long, packet binary"
-    asked = candidates.select("bucket", F.inline("questions")).unionByName(by_cell(counts), allowMissingColumns=True)
-    answered = map_sorted(asked, ["cell"], answer, letters, [F.asc_nulls_first("bucket")], layout.waves)
-    returned = answered.unionByName(candidates.drop("questions"), allowMissingColumns=True)
-    return map_sorted(returned, ["bucket"], apply, schema, [F.asc_nulls_first("cell")], layout.waves)
+    asked, waiting = candidates.select("bucket", F.inline("questions")), candidates.drop("questions")
+    answered = map_sorted(asked, ["cell"], answer, letters, [F.asc_nulls_first("bucket")], layout.partitions, counts)
+    return map_sorted(answered, ["bucket"], apply, schema, [F.asc_nulls_first("cell")], layout.partitions, waiting)
 
 
 class Factors:

@@ -69,15 +69,21 @@ def map_sorted(
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: str,
     order: Sequence[Column | str] = (),
-    waves: int = 1,
+    partitions: int | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Stream the rows through a function so that each group's rows arrive together and in order.
 
-    One of several ``waves`` takes only its share of the session's partitions, as far as that keeps all cores busy.
+    The rows of a ``stored`` table join their groups, with null in the columns that it lacks. They are not shuffled
+    if that table is bucketed by the keys into as many ``partitions``, by default those of the session.
     """
-    partitions, cores = shuffle_partitions(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism
-    dealt = in_small_batches(rows).repartition(min(partitions, max(partitions // waves, 2 * cores)), *keys)
-    return dealt.sortWithinPartitions(*keys, *order).mapInArrow(function, schema)
+    partitions = partitions or shuffle_partitions(rows.sparkSession)
+    dealt = in_small_batches(rows).repartition(partitions, *keys)
+    if stored is None:
+        return dealt.sortWithinPartitions(*keys, *order).mapInArrow(function, schema)
+    # Spark skips this second shuffle if both sides are dealt alike, but keeps a table's buckets only for a grouping.
+    both = dealt.unionByName(stored, allowMissingColumns=True).repartition(partitions, *keys)
+    return both.sortWithinPartitions(*keys, *order).groupBy(*keys).applyInArrow(function, schema)
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:

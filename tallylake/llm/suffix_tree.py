@@ -44,7 +44,7 @@ from tallylake.llm.frames import in_small_batches, map_sorted
 from tallylake.llm.keys import KeyIndex
 from tallylake.llm.packets import pack, unpack
 from tallylake.llm.successors import NO_PAIRS, Pairs, buckets_of, by_cell, cells_of, count_successors, plan_lanes
-from tallylake.llm.token_chunks import Chunk, packets_by_key, read_chunks, store_chunks, store_packets
+from tallylake.llm.token_chunks import Chunk, packets_by_key, read_chunks, store_chunks, store_dealt_packets
 from tallylake.session import session_defaults
 from tallylake.sources.storage import materialize, release
 
@@ -63,9 +63,9 @@ class SuffixTreeModel(NamedTuple):
     """A fitted model. The arrays are by node of the trunk, except ``lanes``, which is by bucket.
 
     ``states`` holds each node's longest retained suffix, ``totals`` and ``kinds`` how many tokens and how many
-    different ones followed it. ``counts`` and ``branches`` are stored tables with one packet per bucket. The latter
-    also tells how many contexts a bucket retains, ``n_contexts``, and the nodes that they grow from, its ``stems``,
-    and has their ``sieve``.
+    different ones followed it. ``counts`` is a stored table with one packet per ``cell``, ``branches`` has one per
+    ``bucket``. The latter also tells how many contexts a bucket retains, ``n_contexts``, and the nodes that they grow
+    from, its ``stems``, and has their ``sieve``.
     """
 
     contexts: Contexts
@@ -120,7 +120,7 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
 def _fit(texts: DataFrame, max_depth: int, trunk_share: float, min_divergence: float) -> SuffixTreeModel:
     contexts, census = frequent_contexts(texts, max_depth, trunk_share)
-    lanes, layout, waves = plan_lanes(census), plan_layout(max_depth, census), []
+    lanes, layout, waves = plan_lanes(census), plan_layout(texts.sparkSession, max_depth, census), []
     stored = store_chunks(texts.withColumn("owner", F.xxhash64("text")), contexts, layout.lexicon)
     counts = count_successors(stored, layout.lexicon, contexts, lanes)
     shared = texts.sparkSession.sparkContext.broadcast(tuple(contexts))
@@ -138,30 +138,34 @@ def _fit(texts: DataFrame, max_depth: int, trunk_share: float, min_divergence: f
     def open_counts(packet: bytes) -> Callable[..., tuple[np.ndarray, ...]]:
         return _SeenChances(Pairs(*unpack(packet)), totals, kinds).of
 
+    (divergence,) = _sum_by_node(counts, gains, 1, len(contexts.hashes))
+    dealt = by_cell(counts).repartition(layout.partitions, "cell")
+    cells = store_dealt_packets(dealt, "cell-counts", "cell", layout.partitions)
+    release(counts)
+
     grow = partial(_grow_branches, min_divergence=min_divergence, sieve_bytes=layout.sieve_bytes)
     for wave in range(layout.waves):
         candidates = count_candidates(stored, contexts, lanes, layout, wave)
         if wave == layout.waves - 1:
             release(stored)
-        grown = map_with_chances(candidates, layout, counts, open_counts, grow, _BRANCHES)
-        waves.append(store_packets(grown, "branches"))
+        grown = map_with_chances(candidates, layout, cells, open_counts, grow, _BRANCHES)
+        waves.append(store_dealt_packets(grown, "branches", "bucket", layout.partitions))
         release(candidates)
     branches = reduce(DataFrame.union, waves)
 
-    (divergence,) = _sum_by_node(counts, gains, 1, len(contexts.hashes))
     passing = divergence >= min_divergence
     passing[branches.select(F.explode("stems")).distinct().toArrow()[0].to_numpy()] = True
     states = _longest_retained(contexts, passing)
-    return SuffixTreeModel(contexts, states, totals, kinds, lanes, counts, layout, branches)
+    return SuffixTreeModel(contexts, states, totals, kinds, lanes, cells, layout, branches)
 
 
 def _score_wave(stored: DataFrame, model: SuffixTreeModel, wave: int) -> DataFrame:
     """Each ``owner``'s sums over the wave's branches and over its share of the trunk's buckets."""
     lanes, layout, context = model.lanes, model.layout, stored.sparkSession.sparkContext
-    first_cells = offsets_of(lanes)[:-1]
+    first_cells, first_bucket = offsets_of(lanes)[:-1], layout.first_bucket(wave)
     in_wave = first_cells * layout.waves // lanes.sum() == wave
-    counts = model.counts.where(F.col("first_cell").isin(first_cells[in_wave].tolist()))
-    branches = model.branches.where(F.col("bucket").between(wave * layout.buckets, (wave + 1) * layout.buckets - 1))
+    counts = model.counts.where(F.col("cell").isin(np.flatnonzero(np.repeat(in_wave, lanes)).tolist()))
+    branches = model.branches.where(F.col("bucket").between(first_bucket, first_bucket + layout.buckets - 1))
     shared = context.broadcast((tuple(model.contexts), model.states, model.totals, model.kinds))
     sieves = context.broadcast(collect_sieves(branches, layout))
 
@@ -169,7 +173,7 @@ def _score_wave(stored: DataFrame, model: SuffixTreeModel, wave: int) -> DataFra
         (_, _, depths), states, *_ = shared.value
         spots = find_spots(chunk, depths, layout, wave, sieves.value)
         for bucket, *arrays in encode(chunk, spots, depths, layout, owned=True):
-            yield -1 - wave * layout.buckets - bucket, *arrays
+            yield first_bucket + bucket, *arrays
         places = np.flatnonzero(in_wave[buckets_of(chunk.words, len(lanes))].take(chunk.codes))
         owners = np.repeat(chunk.owners, np.diff(places.searchsorted(offsets_of(chunk.lengths))))
         cells = cells_of(chunk.words.take(chunk.codes[places]), owners, lanes)
@@ -208,9 +212,9 @@ def _score_wave(stored: DataFrame, model: SuffixTreeModel, wave: int) -> DataFra
                 yield pa.record_batch([owners, *sums], ["owner", *_SUMS])
 
     packets = stored.mapInArrow(deal, "cell long, packet binary, asks boolean")
-    tables = by_cell(counts).union(branches.select(-1 - F.col("bucket"), "packet")).withColumn("asks", F.lit(False))
+    tables = counts.union(branches.select("bucket", "packet")).withColumn("asks", F.lit(False))
     schema = "owner long, " + ", ".join(f"{name} double" for name in _SUMS)
-    return _sum_by_owner(map_sorted(packets.union(tables), ["cell"], look_up, schema, ["asks"], layout.waves))
+    return _sum_by_owner(map_sorted(packets, ["cell"], look_up, schema, ["asks"], layout.partitions, tables))
 
 
 def _sum_by_owner(parts: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from tallylake.llm.contexts import Contexts, Locator, chunks, tokens_of
 from tallylake.llm.keys import regroup
 from tallylake.llm.packets import pack, unpack
-from tallylake.session import session_defaults
-from tallylake.sources.storage import materialize
+from tallylake.session import OPEN_FILES_SETTING, SETTINGS, session_defaults
+from tallylake.sources.storage import materialize, materialize_bucketed
 
 _SMALL_ROW_GROUPS = {
     "parquet.block.size": str(4 << 20),
@@ -41,6 +41,12 @@ def store_packets(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def store_dealt_packets(rows: DataFrame, label: str, key: str, partitions: int) -> DataFrame:
+    """Store such rows so that they stay dealt into their partitions by the key. The writers stream without sorting."""
+    with session_defaults(rows.sparkSession, {**_SMALL_ROW_GROUPS, OPEN_FILES_SETTING: SETTINGS[OPEN_FILES_SETTING]}):
+        return materialize_bucketed(rows, label, key, partitions)
+
+
 def store_chunks(texts: DataFrame, contexts: Contexts, lexicon: np.ndarray) -> DataFrame:
     """Store every ``text`` with its 64-bit ``owner``. The words of the lexicon have the first codes in all chunks."""
     shared = texts.sparkSession.sparkContext.broadcast(tuple(contexts))

@@ -144,6 +144,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return table
 
 
+def materialize_bucketed(rows: DataFrame, label: str, key: str, partitions: int) -> DataFrame:
+    """Like ``materialize``, for a table that is read back dealt into so many partitions by the key, without a shuffle.
+
+    Spark knows of buckets only through its catalog, so the table has an entry there until it is opened.
+    """
+    spark, name = rows.sparkSession, f"tallylake_scratch_{uuid4().hex}"
+    folder = _new_scratch(spark, label)
+    _BLOCK_FOLDERS.get([]).append(folder)
+    rows.write.bucketBy(partitions, key).saveAsTable(name, "parquet", path=f"{folder.uri}/rows")
+    table = spark.table(name)
+    spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    _TABLE_FOLDERS[table] = folder
+    return table
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` returned, once nothing will read them again."""
     for table in tables:

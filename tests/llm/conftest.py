@@ -6,9 +6,10 @@ from tallylake.session import local_session
 
 
 @pytest.fixture(scope="package")
-def spark():
+def spark(tmp_path_factory):
     """One session for all corpus tests. Small Arrow batches make groups and texts cross batch boundaries."""
-    session = local_session(3, {"spark.driver.memory": "4g"})
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
+    session = local_session(3, {"spark.driver.memory": "4g", "spark.sql.warehouse.dir": warehouse})
     # Settings given when the JVM starts would carry over into the sessions of later tests.
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
     session.sparkContext.setLogLevel("ERROR")

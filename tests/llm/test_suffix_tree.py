@@ -2,15 +2,16 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
 
-from tallylake.llm import branches, contexts, queries, successors, suffix_tree
+from tallylake.llm import branches, contexts, frames, queries, successors, suffix_tree
 from tests.llm.corpus import ODD_TEXTS, documents, records, with_clashes, words_of
-from tests.support import load_rows, sample_dir
+from tests.support import load_rows, sample_dir, settings
 
 END = " "
 
@@ -169,3 +170,44 @@ def test_a_crowded_sieve_and_a_lone_empty_text_change_no_score(spark, monkeypatc
         assert len(scored) == len(texts)
         for row in scored:
             assert row == pytest.approx({"doc_id": row["doc_id"]} | plain.row(texts[row["doc_id"]]), rel=1e-9)
+
+
+def check_odd_rows(spark) -> suffix_tree.SuffixTreeModel:
+    """Fit and score null and empty texts, null and repeated ids and repeated rows, as the plain tree does."""
+    odd = [(None, "p m n o q"), (None, None), (1, ""), (2, None), *[(3, "r m n o s")] * 9]
+    training, rows = [*enumerate(patterned_texts(200, 2)), *odd], [*enumerate(patterned_texts(20, 3)), *odd]
+    model = suffix_tree.fit_suffix_tree(documents(spark, training), 5, 0.01, 5.0)
+    plain = PlainTree([text for _, text in training], 5, 0, 5.0)
+
+    def in_order(scores):
+        numbered = (row | {"doc_id": -1} if row["doc_id"] is None else row for row in scores)
+        return sorted(numbered, key=lambda row: (row["doc_id"], row["n_tokens"]))
+
+    expected = in_order({"doc_id": doc_id} | plain.row(text) for doc_id, text in rows)
+    scored = in_order(records(suffix_tree.score_texts(documents(spark, rows), model)))
+    assert scored == [pytest.approx(row, rel=1e-9) for row in expected]
+    return model
+
+
+def test_the_stored_tables_of_the_model_are_not_shuffled_again(spark, monkeypatch):
+    monkeypatch.setattr(branches, "SINGLE_WAVE_TOKENS", 3_000)
+    plans, tables = [], spark.catalog.listTables()
+
+    def watched(*arguments, **options):
+        mapped = frames.map_sorted(*arguments, **options)
+        plans.append(mapped._jdf.queryExecution().executedPlan().toString())
+        return mapped
+
+    for module in (branches, suffix_tree):
+        monkeypatch.setattr(module, "map_sorted", watched)
+    assert check_odd_rows(spark).layout.waves == 2
+    united = [plan for plan in plans if "Union" in plan]
+    assert len(united) == 2 * 3
+    assert not any(re.search(r"Exchange .*\n\W*Union", plan) for plan in united)
+    assert spark.catalog.listTables() == tables
+
+
+@pytest.mark.parametrize("setting", ["spark.sql.sources.bucketing.enabled", "spark.sql.unionOutputPartitioning"])
+def test_a_session_that_ignores_buckets_gives_the_same_scores(spark, setting):
+    with settings(spark, {setting: "false"}):
+        check_odd_rows(spark)
