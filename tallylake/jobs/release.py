gold_public_release: find outcomes on the shrinking tallies

Symptom: Releasing 2.5 million rows (0.04 GB) shuffled 1,000 MB.
Evidence: Every trait combination was copied eight times, once per number of lost traits, then joined to the final groups and grouped again. Those two shuffles wrote 428 and 142 MB.
Fix: Set a group aside as soon as it is final, merge only the others without their next trait, and hand each merged group's outcome back to its parts. Nothing is copied, and the keys get shorter with each step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 810 -> 926 s, shuffle 3.85 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.89 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 260 -> 472 MB; at 6 GB of input CPU 3082 -> 2890 s, shuffle 20.82 -> 12.74 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 4.83 GB, longest task 33 -> 40 s, peak JVM execution memory of a task 973 -> 235 MB; with hot keys, at 1 GB of input CPU 762 -> 858 s, shuffle 3.79 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.87 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 260 -> 439 MB.

@@ -32,23 +32,13 @@ def anonymize(gold: DataFrame, min_rows: int = MIN_GROUP_ROWS) -> DataFrame:
     For each of the ``TRAITS`` in turn, the rows whose group is too small lose that trait, which may put them into
     a larger group. Rows that are still too few without any trait are withheld. ``group_size`` is the final one.
 
-    The final groups are found on the shrinking tally of trait combinations. A group that was ever too small and
-    lost a trait cannot form again, so each combination ends in the first final group on its way.
+    The final groups are found on the shrinking tally of trait combinations, and the rows are joined to it once.
     """
     decade = F.when(F.col("idade").between(*PLAUSIBLE_AGES), F.col("idade") - F.col("idade") % 10)
     rows = gold.withColumn("age_decade", decade)
-    groups = cells = materialize(tally(rows, *_GROUP), "trait-cells")
-    large = F.col("total") >= min_rows
-    for trait in TRAITS:
-        groups = regroup(groups.withColumn(trait, F.when(large, F.col(trait))), *_GROUP)
-    groups = materialize(groups.where(large).withColumnRenamed("total", "group_size"), "release-groups")
-
+    cells = materialize(tally(rows, *_GROUP), "trait-cells")
     remaining = {trait: F.when(F.col("lost") <= place, F.col(trait)) for place, trait in enumerate(TRAITS)}
-    given = {f"given_{name}": F.col(name) for name in _GROUP}
-    ways = cells.withColumns(given).withColumn("lost", F.explode(F.sequence(F.lit(0), F.lit(len(TRAITS)))))
-    reached = attach(ways.withColumns(remaining), groups, _GROUP).groupBy(*given)
-    outcomes = reached.agg(F.min("lost"), F.min_by("group_size", "lost")).toDF(*_GROUP, "lost", "group_size")
-    return attach(rows, outcomes, _GROUP).withColumns(remaining).select(RELEASE_SCHEMA.names)
+    return attach(rows, _outcomes(cells, 0, min_rows), _GROUP).withColumns(remaining).select(RELEASE_SCHEMA.names)
 
 
 def write_release(spark: SparkSession, gold_dir: str, release_dir: str, min_rows: int = MIN_GROUP_ROWS) -> None:
@@ -60,3 +50,29 @@ def write_release(spark: SparkSession, gold_dir: str, release_dir: str, min_rows
 def read_release(spark: SparkSession, release_dir: str) -> DataFrame:
     """Read the table that ``write_release`` writes."""
     return spark.read.schema(RELEASE_SCHEMA).parquet(release_dir).select(RELEASE_SCHEMA.names)
+
+
+def _outcomes(groups: DataFrame, lost: int, min_rows: int) -> DataFrame:
+    """How many traits each group has ``lost`` in the end, and its ``group_size`` then; withheld groups are left out.
+
+    The groups are a stored tally by edition and all but the first ``lost`` traits. Those that are not final merge
+    without the next trait and share the outcome of the merged group.
+    """
+    final, merging = _split_final(groups, lost, min_rows)
+    if lost == len(TRAITS):
+        return final
+    keys = [EDITION, *TRAITS[lost + 1 :]]
+    merged = materialize(regroup(merging, *keys), "release-groups")
+    return final.unionByName(attach(merging.drop("total"), _outcomes(merged, lost + 1, min_rows), keys))
+
+
+def _split_final(groups: DataFrame, lost: int, min_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The outcomes of the groups that cannot change any more, and the tally of the others.
+
+    A large group is not final while its next trait is null, because rows that lose that trait may still join it.
+    """
+    is_final = F.col("total") >= min_rows
+    if lost < len(TRAITS):
+        is_final &= F.isnotnull(TRAITS[lost])
+    final = groups.where(is_final).withColumnRenamed("total", "group_size").withColumn("lost", F.lit(lost))
+    return final, groups.where(~is_final)

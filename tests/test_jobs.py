@@ -127,6 +127,30 @@ def test_the_release_equals_suppressing_traits_row_by_row(spark, data_dir):
     assert Counter(rows_of(queries.gold_public_release(spark, data_dir))) == expected
 
 
+def test_rows_that_lose_traits_join_groups_that_never_gave_them(spark):
+    def forms(count, edition="2024", **traits):
+        return [{"id": "repeated", "ano_pesquisa": edition, **traits}] * count
+
+    rows = [
+        *forms(3, estado="A", genero="F"),
+        *forms(3, genero="F"),
+        *forms(1, estado="a", genero="F"),
+        *forms(2, estado="", cargo="typed in", genero="F"),
+        *forms(2, genero="M"),
+        *forms(1, genero="m"),
+        *forms(2, "2023", estado="A", genero="F"),
+        *forms(3, None, estado="A", id=None),
+    ]
+    released = release.anonymize(frame(spark, GOLD_SCHEMA, rows), 3)
+    assert Counter(rows_of(released.select("ano_pesquisa", "estado", "cargo", "genero", "group_size"))) == {
+        ("2024", "A", None, "F", 3): 3,
+        ("2024", None, None, "F", 6): 6,
+        ("2024", None, None, None, 3): 3,
+        (None, "A", None, None, 3): 3,
+    }
+    assert not rows_of(release.anonymize(frame(spark, GOLD_SCHEMA, [])))
+
+
 def test_the_star_holds_every_row_and_each_answer_once(spark, data_dir):
     keys, *columns = zip(*rows_of(queries.gold_star_schema(spark, data_dir)))
     assert len(set(keys) - {None}) == len(keys)

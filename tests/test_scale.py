@@ -218,3 +218,10 @@ def test_reloading_an_edition_holds_no_rows_in_memory(stages_of, plain_session):
 
 def test_validation_joins_in_bounded_tasks(stages_of, plain_session):
     assert most_rows_in_a_task(stages_of("gold_validate_quarantine", sample_dir("sf0.01"))) < 2 * session.TASK_ROWS
+
+
+def test_no_shuffle_of_the_release_has_more_rows_than_gold(spark, stages_of):
+    with settings(spark, CLUSTER):
+        stages = stages_of("gold_public_release", sample_dir("sf0.01"))
+    rows = read_table(spark, sample_dir("sf0.01"), "responses").count()
+    assert max(summed([stage], "Shuffle Write Metrics", "Shuffle Records Written") for stage in stages) <= rows
