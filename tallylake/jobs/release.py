gold_public_release: keep the largest groups' rows out of the shuffle

Symptom: Releasing 2.5 million rows (0.04 GB) still shuffled 492 MB.
Evidence: 277 MB of that were the full rows, shuffled only to look up their group's outcome, although 58% of them belong to just 20,000 large groups that keep every trait.
Fix: Broadcast the outcomes of at most 20,000 such groups, whatever the table's size, and shuffle only the remaining rows. This costs one more scan of gold and also takes hot trait combinations out of the shuffled join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 810 -> 926 s, shuffle 3.85 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.89 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 260 -> 472 MB; at 6 GB of input CPU 3082 -> 2890 s, shuffle 20.82 -> 12.74 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 4.83 GB, longest task 33 -> 40 s, peak JVM execution memory of a task 973 -> 235 MB; with hot keys, at 1 GB of input CPU 762 -> 858 s, shuffle 3.79 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.87 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 260 -> 439 MB.

@@ -13,6 +13,8 @@ from tallylake.sources.lake import read_gold, write_by_edition
 from tallylake.sources.storage import materialize, require_outside
 
 MIN_GROUP_ROWS = 10
+# At a few hundred bytes each, about the 10 MB that Spark broadcasts by default.
+BROADCAST_GROUPS = 20_000
 # In the order in which they are given up.
 TRAITS = ("estado", "cor_raca_etnia", "cargo", "age_decade", "nivel_ensino", "regiao", "genero")
 RELEASE_SCHEMA = StructType(
@@ -32,13 +34,18 @@ def anonymize(gold: DataFrame, min_rows: int = MIN_GROUP_ROWS) -> DataFrame:
     For each of the ``TRAITS`` in turn, the rows whose group is too small lose that trait, which may put them into
     a larger group. Rows that are still too few without any trait are withheld. ``group_size`` is the final one.
 
-    The final groups are found on the shrinking tally of trait combinations, and the rows are joined to it once.
+    The final groups are found on the shrinking tally of trait combinations. Of those that keep all traits, the
+    ``BROADCAST_GROUPS`` largest are broadcast, so only the rows of the others are shuffled to learn their outcome.
     """
     decade = F.when(F.col("idade").between(*PLAUSIBLE_AGES), F.col("idade") - F.col("idade") % 10)
     rows = gold.withColumn("age_decade", decade)
     cells = materialize(tally(rows, *_GROUP), "trait-cells")
+    intact, _ = _split_final(cells, 0, min_rows)
+    # Stored, so that both joins see the same groups however ties are broken.
+    largest = F.broadcast(materialize(intact.orderBy(F.desc("group_size")).limit(BROADCAST_GROUPS), "largest-groups"))
+    others = attach(attach(rows, largest, _GROUP, "anti"), _outcomes(cells, 0, min_rows), _GROUP)
     remaining = {trait: F.when(F.col("lost") <= place, F.col(trait)) for place, trait in enumerate(TRAITS)}
-    return attach(rows, _outcomes(cells, 0, min_rows), _GROUP).withColumns(remaining).select(RELEASE_SCHEMA.names)
+    return attach(rows, largest, _GROUP).unionByName(others).withColumns(remaining).select(RELEASE_SCHEMA.names)
 
 
 def write_release(spark: SparkSession, gold_dir: str, release_dir: str, min_rows: int = MIN_GROUP_ROWS) -> None:

@@ -127,7 +127,10 @@ def test_the_release_equals_suppressing_traits_row_by_row(spark, data_dir):
     assert Counter(rows_of(queries.gold_public_release(spark, data_dir))) == expected
 
 
-def test_rows_that_lose_traits_join_groups_that_never_gave_them(spark):
+@pytest.mark.parametrize("broadcast_groups", [1, 100])
+def test_rows_that_lose_traits_join_groups_that_never_gave_them(spark, monkeypatch, broadcast_groups):
+    monkeypatch.setattr(release, "BROADCAST_GROUPS", broadcast_groups)
+
     def forms(count, edition="2024", **traits):
         return [{"id": "repeated", "ano_pesquisa": edition, **traits}] * count
 

@@ -225,3 +225,10 @@ def test_no_shuffle_of_the_release_has_more_rows_than_gold(spark, stages_of):
         stages = stages_of("gold_public_release", sample_dir("sf0.01"))
     rows = read_table(spark, sample_dir("sf0.01"), "responses").count()
     assert max(summed([stage], "Shuffle Write Metrics", "Shuffle Records Written") for stage in stages) <= rows
+
+
+def test_the_release_does_not_shuffle_the_rows_of_its_largest_groups(spark, stages_of, skewed_dir):
+    with settings(spark, CLUSTER):
+        stages = stages_of("gold_public_release", skewed_dir)
+    rows = read_table(spark, skewed_dir, "responses").count()
+    assert max(summed([stage], "Shuffle Write Metrics", "Shuffle Records Written") for stage in stages) < 0.7 * rows
