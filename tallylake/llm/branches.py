language_model_scores: send more words as short codes

Symptom: Fitting and scoring still shuffled 10.3 times the input.
Evidence: About 3,860 of 5,264 MB were tokens with the words before them. Only words frequent enough for the trunk had a short code; every other word travelled as an eight-byte hash, up to six times per occurrence in training.
Fix: Fill the lexicon with the most common repeated words, counted in the existing first pass and limited to 262,144 words (2 MB) at any corpus size. The lexicon decides only how words are coded, so no score changes.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1181 -> 1044 s, shuffle 8.10 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 9.08 -> 8.35 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 151 -> 118 MB; at 6 GB of input CPU 9349 -> 8968 s, shuffle 96.18 -> 66.04 GB, spill 0.00 -> 0.00 GB, read 131.18 -> 115.05 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 0.6 GB of input CPU 632 -> 590 s, shuffle 2.48 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.20 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import offsets_of, owners_of, run_offsets, sorted_groups, stable_order
-from tallylake.llm.contexts import Contexts, TokenCensus, longer
+from tallylake.llm.contexts import Contexts, Lexicon, TokenCensus, longer
 from tallylake.llm.frames import map_sorted
 from tallylake.llm.keys import KeyIndex, cut, order_of_few, sort_hashes
 from tallylake.llm.packets import pack, unpack
@@ -41,7 +41,7 @@ _SLOTS = 1024
 class Layout(NamedTuple):
     """How long a context may be, and into how many waves of how many buckets each the branches are dealt.
 
-    ``slots`` has the wave of each range of word hashes, ``lexicon`` the frequent words, which travel as short codes.
+    ``slots`` has the wave of each range of word hashes, ``lexicon`` the common words, which travel as short codes.
     A bucket's sieve has ``sieve_bytes``, fewer where the sieves of a wave would be too large to broadcast.
     All shuffles and stored tables of a wave have the same ``partitions``, so a stored table is read where it lies.
     """
@@ -50,7 +50,7 @@ class Layout(NamedTuple):
     waves: int
     buckets: int
     slots: np.ndarray
-    lexicon: np.ndarray
+    lexicon: Lexicon
     sieve_bytes: int
     partitions: int
 
@@ -112,7 +112,7 @@ def plan_layout(spark: SparkSession, max_depth: int, census: TokenCensus) -> Lay
     sieve_bytes = max(min(BUCKET_SIEVE_BYTES, WAVE_SIEVE_BYTES // buckets), 1)
     whole, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
     partitions = min(whole, max(whole // waves, 2 * cores))
-    return Layout(max_depth, waves, buckets, slots, census.frequent, sieve_bytes, partitions)
+    return Layout(max_depth, waves, buckets, slots, census.lexicon, sieve_bytes, partitions)
 
 
 def find_spots(chunk: Chunk, depths: np.ndarray, layout: Layout, wave: int, sieves: np.ndarray | None = None) -> Spots:
@@ -150,7 +150,7 @@ def encode(chunk: Chunk, spots: Spots, depths: np.ndarray, layout: Layout, owned
     sources = np.repeat(places - depths.take(nodes) + starts[:-1], widths)
     sources -= np.arange(len(sources))
     sources[starts[:-1]] = places
-    codes, listed, bounds = chunk.codes[sources], np.uint32(len(layout.lexicon)), starts[runs]
+    codes, listed, bounds = chunk.codes[sources], np.uint32(len(layout.lexicon.words)), starts[runs]
     rare = np.flatnonzero(codes >= listed)
     columns = [cut(nodes, runs), cut(spans, runs)]
     columns.append(cut(np.minimum(codes, listed).astype(np.min_scalar_type(listed)), bounds))
@@ -163,8 +163,8 @@ def encode(chunk: Chunk, spots: Spots, depths: np.ndarray, layout: Layout, owned
 
 
 def decode(layout: Layout, nodes: np.ndarray, spans: np.ndarray, codes: np.ndarray, rare: np.ndarray) -> Events:
-    words = np.append(layout.lexicon, np.uint64(0)).take(codes)
-    words[np.flatnonzero(codes == len(layout.lexicon))] = rare.view(np.uint64)
+    words = layout.lexicon.words.take(codes, mode="clip")
+    words[np.flatnonzero(codes == len(layout.lexicon.words))] = rare.view(np.uint64)
     return Events(nodes.astype(np.int64), spans := spans.astype(np.int64), offsets_of(spans + 1)[:-1], words)
 
 

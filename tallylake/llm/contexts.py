@@ -21,9 +21,13 @@ from tallylake.sources.storage import materialize, release
 CHUNK_BYTES = 8 << 20
 END = np.uint64(0)
 ROOT = 0
+# Every task gets the lexicon, so it stops at 2 MB of word hashes however large the corpus is.
+LEXICON_WORDS = 1 << 18
 
 # Work on this much at a time stays in the processor's cache.
 _CACHED_BYTES = 1 << 18
+# The depth under which chunks report their words for the lexicon.
+_LEXICON_DEPTH = -1
 
 
 class Contexts(NamedTuple):
@@ -34,12 +38,23 @@ class Contexts(NamedTuple):
     depths: np.ndarray
 
 
+class Lexicon(NamedTuple):
+    """The common ``words``, which travel as short codes, and always the end token. Which they are changes no count.
+
+    The first ``n_frequent`` are the tree's contexts of one word, in the order of their nodes.
+    """
+
+    words: np.ndarray
+    n_frequent: int
+
+
 class TokenCensus(NamedTuple):
-    """The number of all tokens, and the frequent ones with lower bounds of their counts."""
+    """The number of all tokens, the frequent ones with lower bounds of their counts, and their lexicon."""
 
     total: int
     frequent: np.ndarray
     counts: np.ndarray
+    lexicon: Lexicon
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,6 +85,7 @@ def frequent_contexts(texts: DataFrame, max_depth: int, min_share: float) -> tup
 
     A chunk reports the contexts that have half the share in it. What goes unreported is less than half the
     share overall, so a context that has the whole share is reported with at least the other half.
+    It also reports the words that repeat in it, of which the most common make up the lexicon.
     """
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,6 +93,10 @@ def frequent_contexts(texts: DataFrame, max_depth: int, min_share: float) -> tup
             tokens, _ = tokens_of(batch["text"])
             places, hashes = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
             yield pa.record_batch([[0], [0], [0], [0], [len(tokens)]], [*keys, "count"])
+            words, counts = _repeated(tokens, 2)
+            unused = np.zeros_like(counts)
+            columns = [np.full_like(counts, _LEXICON_DEPTH), unused, unused, words.view(np.int64), counts]
+            yield pa.record_batch(columns, [*keys, "count"])
             for depth in range(1, max_depth + 1):
                 suffixes, hashes = hashes, _blockwise(longer, hashes, latest := tokens[places - depth])
                 frequent, counts = _repeated(hashes, math.ceil(min_share / 2 * len(tokens)))
@@ -93,11 +113,14 @@ def frequent_contexts(texts: DataFrame, max_depth: int, min_share: float) -> tup
     reports = materialize(reports.groupBy(*keys).agg(F.sum("count").alias("count")), "context-reports")
     total = reports.where(F.col("depth") == 0).agg(F.sum("count")).first()[0] or 0
     found = reports.where((F.col("depth") > 0) & (F.col("count") >= min_share / 2 * total)).toArrow()
+    common = _commonest_words(reports.where(F.col("depth") == _LEXICON_DEPTH))
     release(reports)
     found = found.sort_by([("depth", "ascending"), ("count", "descending")])
     depths, hashes, suffixes, latest, counts = (np.append(0, column.to_numpy()) for column in found.columns)
     contexts = Contexts(hashes.view(np.uint64), pd.Index(hashes).get_indexer(suffixes), depths)
-    return contexts, TokenCensus(total, latest[depths == 1].view(np.uint64), counts[depths == 1])
+    frequent = latest[depths == 1].view(np.uint64)
+    lexicon = Lexicon(pd.unique(np.concatenate([frequent, common, [END]])), len(frequent))
+    return contexts, TokenCensus(total, frequent, counts[depths == 1], lexicon)
 
 
 class Locator:
@@ -127,6 +150,14 @@ def longer(hashes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return scramble((hashes.view(np.uint64) + np.uint64(1)) * GOLDEN + tokens)
 
 
+def _commonest_words(reports: DataFrame) -> np.ndarray:
+    """At most ``LEXICON_WORDS`` reported words, commonest first. A histogram finds the cut without sorting them all."""
+    histogram = reports.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
+    beyond = histogram["count"].to_numpy()[histogram["words"].to_numpy().cumsum() > LEXICON_WORDS]
+    words = reports.where(F.col("count") > int(beyond.max(initial=0))).select("latest", "count").toArrow()
+    return words.sort_by([("count", "descending"), ("latest", "ascending")])["latest"].to_numpy().view(np.uint64)
+
+
 def _blockwise(function: Callable[..., np.ndarray], *columns: np.ndarray) -> np.ndarray:
     """Apply a function of single elements to as many at a time as stay in the cache."""
     blocks = (np.array_split(column, columns[0].nbytes // _CACHED_BYTES + 1) for column in columns)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import offsets_of, run_offsets, run_sums, stable_order
-from tallylake.llm.contexts import Contexts, TokenCensus
+from tallylake.llm.contexts import Contexts, Lexicon, TokenCensus
 from tallylake.llm.frames import map_sorted
 from tallylake.llm.keys import cut, sort_hashes
 from tallylake.llm.packets import pack, unpack
@@ -65,7 +65,7 @@ def packets_by_cell(
     return zip(cells[bounds[:-1]].tolist(), map(pack, cut(tokens, bounds), cut(runs, bounds), *pieces))
 
 
-def count_successors(stored: DataFrame, lexicon: np.ndarray, contexts: Contexts, lanes: np.ndarray) -> DataFrame:
+def count_successors(stored: DataFrame, lexicon: Lexicon, contexts: Contexts, lanes: np.ndarray) -> DataFrame:
     """Count each stored token under its longest context, merging first within lanes and then within buckets."""
     shared, size = stored.sparkSession.sparkContext.broadcast(tuple(contexts)), len(contexts.hashes)
     first_cells = offsets_of(lanes)

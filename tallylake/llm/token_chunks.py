@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallylake.llm.contexts import Contexts, Locator, chunks, tokens_of
+from tallylake.llm.contexts import Contexts, Lexicon, Locator, chunks, tokens_of
 from tallylake.llm.keys import regroup
 from tallylake.llm.packets import pack, unpack
 from tallylake.session import OPEN_FILES_SETTING, SETTINGS, session_defaults
@@ -47,7 +47,7 @@ def store_dealt_packets(rows: DataFrame, label: str, key: str, partitions: int)
         return materialize_bucketed(rows, label, key, partitions)
 
 
-def store_chunks(texts: DataFrame, contexts: Contexts, lexicon: np.ndarray) -> DataFrame:
+def store_chunks(texts: DataFrame, contexts: Contexts, lexicon: Lexicon) -> DataFrame:
     """Store every ``text`` with its 64-bit ``owner``. The words of the lexicon have the first codes in all chunks."""
     shared = texts.sparkSession.sparkContext.broadcast(tuple(contexts))
 
@@ -55,8 +55,8 @@ def store_chunks(texts: DataFrame, contexts: Contexts, lexicon: np.ndarray) -> D
         locate = Locator(Contexts(*shared.value))
         for batch in chunks(batches):
             tokens, lengths = tokens_of(batch["text"])
-            codes, words = pd.factorize(np.concatenate([lexicon, tokens]), size_hint=len(tokens) // 8)
-            rare, codes, owners = words[len(lexicon) :], codes[len(lexicon) :], batch["owner"].to_numpy()
+            codes, words = pd.factorize(np.concatenate([lexicon.words, tokens]), size_hint=len(tokens) // 8)
+            rare, codes, owners = words[len(lexicon.words) :], codes[len(lexicon.words) :], batch["owner"].to_numpy()
             surprises = locate(tokens, np.arange(len(tokens))) ^ _likely_nodes(codes, lexicon)
             packet = pack(rare, codes, surprises, lengths, owners.view(np.uint64))
             yield pa.record_batch({"packet": [packet]})
@@ -64,11 +64,12 @@ def store_chunks(texts: DataFrame, contexts: Contexts, lexicon: np.ndarray) -> D
     return store_packets(texts.select("text", "owner").mapInArrow(encode, "packet binary"), "token-chunks")
 
 
-def read_chunks(batches: Iterator[pa.RecordBatch], lexicon: np.ndarray) -> Iterator[Chunk]:
+def read_chunks(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[Chunk]:
     for packet in (packet for batch in batches for packet in batch["packet"]):
         rare, codes, surprises, lengths, owners = unpack(packet.as_py(), narrow=True)
         nodes = surprises ^ _likely_nodes(codes, lexicon)
-        yield Chunk(np.concatenate([lexicon, rare.view(np.uint64)]), codes, nodes, lengths.astype(np.int64), owners)
+        words = np.concatenate([lexicon.words, rare.view(np.uint64)])
+        yield Chunk(words, codes, nodes, lengths.astype(np.int64), owners)
 
 
 def packets_by_key(
@@ -81,7 +82,7 @@ def packets_by_key(
             yield key, pack(*arrays)
 
 
-def _likely_nodes(codes: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
+def _likely_nodes(codes: np.ndarray, lexicon: Lexicon) -> np.ndarray:
     """Each token's node if only the word before it counts. What differs from that packs better than the nodes."""
-    before, known = np.roll(codes, 1), np.uint32(len(lexicon))
+    before, known = np.roll(codes, 1), np.uint32(lexicon.n_frequent)
     return (before.astype(np.min_scalar_type(known)) + 1) * (before < known)

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tallylake.llm import branches, contexts, frames, queries, successors, suffix_tree
@@ -211,3 +212,14 @@ def test_the_stored_tables_of_the_model_are_not_shuffled_again(spark, monkeypatc
 def test_a_session_that_ignores_buckets_gives_the_same_scores(spark, setting):
     with settings(spark, {setting: "false"}):
         check_odd_rows(spark)
+
+
+@pytest.mark.parametrize("limit", [0, 30, 1_000])
+def test_repeated_words_get_short_codes_up_to_a_limit_that_changes_no_score(spark, monkeypatch, limit):
+    monkeypatch.setattr(contexts, "LEXICON_WORDS", limit)
+    text = " ".join(["the"] * 2_000 + [f"w{times}" for times in range(1, 50) for _ in range(times)])
+    _, census = contexts.frequent_contexts(documents(spark, [(1, text)]).select("text"), 1, 0.5)
+    repeated = ["the", *(f"w{times}" for times in range(49, 1, -1))]
+    expected, _ = contexts.tokens_of(pa.array([" ".join(repeated[: max(limit, 1)])]))
+    assert (census.lexicon.words.tolist(), census.lexicon.n_frequent) == (expected.tolist(), 1)
+    check_odd_rows(spark)
